@@ -1,0 +1,14 @@
+"""Looking up a feed's settings by topic, without a join."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def by_topic(values: Mapping[str, str | int], data_type: str) -> Column:
+    """The value for the row's ``topic``, or null for a topic without one."""
+    entries = [F.lit(item) for entry in values.items() for item in entry]
+    return F.try_element_at(F.create_map(*entries).cast(f"map<string,{data_type}>"), "topic")
