@@ -11,6 +11,7 @@ NO_ANSWER = "-1"
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = r"\.".join([_OCTET] * 4)
+_LISTED_ADDRESS = rf"(?<![^;]){_ADDRESS}(?![^;])"
 
 
 def ip_number(text: Column) -> Column:
@@ -48,8 +49,12 @@ def first_answer(answers: Column) -> Column:
 
 def answer_addresses(answers: Column) -> Column:
     """The distinct well-formed addresses of a ``;`` list, in order of first appearance."""
-    entry = F.lit(rf"(?<![^;]){_ADDRESS}(?![^;])")
-    return F.array_distinct(F.regexp_extract_all(answers, entry, 0))
+    return F.array_distinct(F.regexp_extract_all(answers, F.lit(_LISTED_ADDRESS), 0))
+
+
+def has_address(answers: Column) -> Column:
+    """Whether a ``;`` list holds a well-formed address. It stops at the first."""
+    return answers.rlike(_LISTED_ADDRESS)
 
 
 def network(address: Column | str, octets: int) -> Column:

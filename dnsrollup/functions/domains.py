@@ -20,7 +20,8 @@ SUFFIX_LABELS = """
 
 _BLANKS = r"[\x00-\x20]*+"
 _VALID_NAME = rf"[0-9a-z][0-9a-z.-]{{0,{MAX_DOMAIN_LENGTH - 1}}}(?<=\.[a-z]{{2,4}})"
-_SUFFIX = rf"(?:{'|'.join(SUFFIX_LABELS)})(?![^.])"
+# The length test in front spares most labels from being compared with the whole list.
+_SUFFIX = rf"(?![^.]{{{max(map(len, SUFFIX_LABELS)) + 1}}})(?:{'|'.join(SUFFIX_LABELS)})(?![^.])"
 _LABEL = r"(?<![^.])[^.]*+"
 
 

@@ -1,0 +1,22 @@
+"""Small settings as part of the plan, so that using them needs no join."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(text: str) -> str:
+    """SQL for any text. One that would need escapes is spelled in hex."""
+    if re.fullmatch(r"[0-9A-Za-z_. -]*", text):
+        return f"'{text}'"
+    return f"string(X'{text.encode().hex()}')"
+
+
+def by_topic(values: Mapping[str, str | int], data_type: str) -> Column:
+    """The value for the row's ``topic``, or null for a topic without one."""
+    entries = ", ".join(quoted(str(item)) for entry in values.items() for item in entry)
+    return F.expr(f"try_element_at(CAST(map({entries}) AS MAP<STRING, {data_type}>), topic)")

@@ -7,11 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dnsrollup.jobs import counts, delivery, lines, ranges, reports, security, streams, warehouse
+from dnsrollup.jobs import (
+    counts,
+    delivery,
+    lines,
+    models,
+    ranges,
+    reports,
+    security,
+    streams,
+    warehouse,
+)
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (streams, counts, lines, ranges, delivery, warehouse, reports, security)
+_MODULES = (streams, counts, lines, ranges, delivery, warehouse, reports, security, models)
 
 
 def all_jobs() -> dict[str, Job]:

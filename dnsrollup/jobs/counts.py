@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.functions.topics import by_topic
+from dnsrollup.functions.literals import by_topic
 from dnsrollup.jobs.inputs import Inputs, job_folder
 from dnsrollup.operators import counting
 from dnsrollup.operators.address_plan import AddressPlan

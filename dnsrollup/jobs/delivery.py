@@ -19,7 +19,7 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every partition of every feed: where a restart begins, what expired and what waits."""
     inputs = Inputs(spark, data_dir)
     starts = _starts(inputs, delivery.last_commits(inputs.table("offset_commits")))
-    return delivery.with_backlog(starts, inputs.messages())
+    return delivery.with_backlog(starts, inputs.table("dns_messages"))
 
 
 def resume_from_offsets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, out_dir: str | None
 
     starts = _starts(inputs, positions.over(delivery.last_commits(inputs.table("offset_commits"))))
     replace_table(starts.where("status != 'saved'"), f"{folder}/resets/run={run}")
-    ranges = positions.claim(delivery.unread_ranges(inputs.messages(), starts))
+    ranges = positions.claim(delivery.unread_ranges(inputs.table("dns_messages"), starts))
 
     unread = delivery.unread(inputs.messages(), broadcast_if_small(ranges, "offset-ranges"))
     checked = check_lines(unread.where("msg_offset < until_offset"))
@@ -58,7 +58,7 @@ def consumed_offset_ranges(
     """
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "consumed_offset_ranges")
-    ranges = delivery.consumed_ranges(inputs.messages(), inputs.feeds)
+    ranges = delivery.consumed_ranges(inputs.table("dns_messages"), inputs.feeds)
     audit = replace_partitions(ranges, f"{folder}/audit", "topic")
     ends = audit.groupBy(*delivery.PARTITION).agg(F.max("until_offset").alias("until_offset"))
     PositionStore(spark, f"{folder}/positions").save(ends, inputs.feeds)
@@ -67,17 +67,17 @@ def consumed_offset_ranges(
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of messages that are missing from the archived log."""
-    return delivery.missing_offsets(Inputs(spark, data_dir).messages())
+    return delivery.missing_offsets(Inputs(spark, data_dir).table("dns_messages"))
 
 
 def resolver_silences(
     spark: SparkSession, data_dir: str, longer_than: int = delivery.SILENCE_SECONDS
 ) -> DataFrame:
     """When resolvers sent nothing, so that low counts are not mistaken for low traffic."""
-    return delivery.silences(Inputs(spark, data_dir).messages(), longer_than)
+    return delivery.silences(Inputs(spark, data_dir).table("dns_messages"), longer_than)
 
 
 def _starts(inputs: Inputs, saved: DataFrame) -> DataFrame:
     marks = inputs.table("retention_marks")
-    starts = delivery.start_positions(inputs.messages(), saved, marks, inputs.feeds)
+    starts = delivery.start_positions(inputs.table("dns_messages"), saved, marks, inputs.feeds)
     return broadcast_if_small(starts, "start-positions")

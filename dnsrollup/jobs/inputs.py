@@ -13,7 +13,7 @@ from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.operators.validation import check_lines, passing, split_lines
 from dnsrollup.plans.scratch import new_folder
-from dnsrollup.sources.tables import load_feeds, read_table, table_path
+from dnsrollup.sources.tables import load_feeds, read_for_parsing, read_table, table_path
 
 
 class Inputs:
@@ -43,7 +43,12 @@ class Inputs:
         return SiteRules(self.table("cdn_domains"))
 
     def messages(self) -> DataFrame:
-        return self.table("dns_messages")
+        """The log, ready to have its lines parsed."""
+        return read_for_parsing(self._spark, self._data_dir, "dns_messages", "msg_offset")
+
+    def stored_counters(self) -> DataFrame:
+        """The counter table's dump, ready to have its keys decoded."""
+        return read_for_parsing(self._spark, self._data_dir, "stored_counters", "row_key")
 
     def split_lines(self) -> DataFrame:
         return split_lines(self.messages())
@@ -63,7 +68,7 @@ class Inputs:
 
     def facts(self) -> DataFrame:
         """The sound rows of the stored counters, decoded."""
-        return sound_rows(self.table("stored_counters"))
+        return sound_rows(self.stored_counters())
 
     def site_facts(self) -> DataFrame:
         return self.sites.with_site(self.facts())

@@ -28,7 +28,7 @@ def warehouse_day_load(
     Unsound rows are quarantined with their cells and a reason in the same pass. Loading a day
     again replaces that day only.
     """
-    stored = Inputs(spark, data_dir).table("stored_counters")
+    stored = Inputs(spark, data_dir).stored_counters()
     day_of_key = key_day(F.col("row_key"))
     if day is not None:
         stored = stored.where(day_of_key == _checked_day(day))
@@ -43,7 +43,7 @@ def warehouse_day_load(
 
 def counter_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of the counter table: damaged keys, salts, times, counts and day cells."""
-    return counters.faults(Inputs(spark, data_dir).table("stored_counters"))
+    return counters.faults(Inputs(spark, data_dir).stored_counters())
 
 
 def recount_day(
@@ -84,10 +84,10 @@ def rekey_counters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "rekey_counters")
-    stored = inputs.table("stored_counters")
-    quarantined = replace_table(counters.unsound_rows(stored), f"{folder}/quarantine")
+    unsound = counters.unsound_rows(inputs.stored_counters())
+    quarantined = replace_table(unsound, f"{folder}/quarantine")
     migrated = replace_table(counters.rekey(inputs.facts(), inputs.sites), f"{folder}/counters")
-    if missing := counters.unaccounted_count(stored, quarantined, migrated):
+    if missing := counters.unaccounted_count(inputs.table("stored_counters"), quarantined, migrated):
         raise RuntimeError(f"the migrated table under {folder} is off by {-missing} lookups")
     return migrated
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dnsrollup.feeds import CLIENT, Feed
 from dnsrollup.functions.addresses import ip_number
 from dnsrollup.functions.lines import field
-from dnsrollup.functions.topics import by_topic
+from dnsrollup.functions.literals import by_topic
 from dnsrollup.plans.columns import with_computed
 from dnsrollup.plans.intervals import (
     BLOCK,
@@ -24,6 +24,7 @@ from dnsrollup.plans.intervals import (
     disjoint_pieces,
     enclosing_blocks,
     joined_pieces,
+    smallest_values,
 )
 
 UNKNOWN_USER_TYPE = "-1"
@@ -34,7 +35,7 @@ _PRECEDENCE = (
     "struct(CAST(int_endip AS DECIMAL(20)) - int_startip AS width,"
     " int_startip, user_type, int_endip)"
 )
-_BEYOND_ADDRESSES = 2**33
+_LAST_BLOCK = 2**24 - 1
 
 
 def usable_ranges(ip_ranges: DataFrame) -> DataFrame:
@@ -163,28 +164,29 @@ def unmatched_blocks(located: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("province", F.expr("ip_number >> 8 << 8 AS block_start"))
         .agg(F.expr("count(*) AS line_count"), F.expr("count(DISTINCT ip_number) AS clients"))
         .selectExpr("*", "explode(array('overlapping', 'below', 'above')) AS side")
+        .selectExpr("*", "side || province AS key", "block_start >> 8 AS number")
     )
-    # For each side, the block starts that a range is a candidate for, and its rank among those.
+    # For each side, the blocks that a range is a candidate for, and its rank among the candidates.
     candidates = ranges.selectExpr(
-        "*", f"greatest(int_startip, -{_BEYOND_ADDRESSES}) - 255 AS reach"
-    ).selectExpr(
-        "province",
-        "user_type",
+        "*",
         f"""stack(3,
-            'overlapping', reach, int_endip, 0L,
-            'below', int_endip, {_BEYOND_ADDRESSES}, ~int_endip,
-            'above', 0L, reach, int_startip) AS (side, first, last, rank)""",
+            'overlapping', int_startip >> 8, int_endip >> 8, 0L,
+            'below', (int_endip >> 8) + 1, {_LAST_BLOCK}L, ~int_endip,
+            'above', 0L, (int_startip >> 8) - 1, int_startip) AS (side, first, last, rank)""",
+    ).selectExpr(
+        "side || province AS key",
+        "greatest(first, 0) AS first",
+        f"least(last, {_LAST_BLOCK}) AS last",
+        "struct(rank, user_type) AS value",
     )
-    key = F.expr("concat(side, province)")
-    index = AddressIndex(candidates.withColumns({"key": key, "value": F.struct("rank", "user_type")}))
-    distance = """CASE side WHEN 'below' THEN try_subtract(block_start, ~found.rank)
-                            WHEN 'above' THEN found.rank - block_start - 255
-                            ELSE found.rank END"""
+    distance = """CASE side WHEN 'below' THEN try_subtract(block_start, ~value.rank)
+                            WHEN 'above' THEN value.rank - block_start - 255
+                            ELSE value.rank END"""
     return (
-        index.attach(blocks, key, "block_start", "found")
-        .withColumn("distance", F.expr(distance))
+        smallest_values(blocks, "number", candidates, _LAST_BLOCK.bit_length())
+        .selectExpr("*", f"{distance} AS distance")
         .groupBy("province", "block_start", "line_count", "clients")
-        .agg(F.expr("min(struct(distance, found.user_type)) FILTER (WHERE distance >= 0) AS best"))
+        .agg(F.expr("min(struct(distance, value.user_type)) FILTER (WHERE distance >= 0) AS best"))
         .selectExpr(
             "* EXCEPT (best)",
             "best.distance AS nearest_distance",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed
 from dnsrollup.functions.times import period_number, seconds_between, whole_seconds_between
-from dnsrollup.functions.topics import by_topic
+from dnsrollup.functions.literals import by_topic
 from dnsrollup.plans.ordering import with_previous
 from dnsrollup.sources.tables import MESSAGE_ID
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.feeds import ANSWERS, CLIENT, DOMAIN, TIME
-from dnsrollup.functions.addresses import answer_addresses
+from dnsrollup.functions.addresses import answer_addresses, has_address
 from dnsrollup.functions.domains import clean_domain
 from dnsrollup.functions.lines import field
 from dnsrollup.functions.times import day_of_digits, day_text, epoch_seconds, parse_time
@@ -28,10 +28,14 @@ def to_lookups(messages: DataFrame) -> DataFrame:
     ``is_unanswered``.
     """
     typed = _typed(passing(check_lines(messages)))
+    extras = {
+        "second": epoch_seconds(F.col("event_time")),
+        "is_unanswered": ~has_address(field(ANSWERS)),
+    }
     return (
         typed.where("domain IS NOT NULL AND event_time IS NOT NULL")
-        .selectExpr(*LOOKUP_COLUMNS, "size(addresses) = 0 AS is_unanswered")
-        .withColumn("second", epoch_seconds(F.col("event_time")))
+        .withColumns(extras)
+        .selectExpr(*LOOKUP_COLUMNS, *extras)
     )
 
 

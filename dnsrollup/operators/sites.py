@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.domains import from_first_run, from_last_run, label_count, origin_domain
+from dnsrollup.functions.literals import quoted
 from dnsrollup.plans.columns import with_computed
 from dnsrollup.plans.joins import join_hot_keys
 
@@ -34,38 +35,43 @@ class SiteRules:
         smallest such ``cdn_domain``, and its site ends with that first suffix:
         ``www.example.com.somecdn.net`` belongs to ``example.com``.
         """
-        domain, tail, registered = F.col("domain"), F.col("_tail"), F.col("_registered")
-        has_no_suffix, is_cdn = tail == "", F.isnotnull("cdn_domain")
-        rows = self._with_cdn_domain(rows.withColumn("_tail", from_first_run(domain)))
-        rows = rows.withColumn("_registered", F.when(is_cdn, tail).otherwise(from_last_run(tail)))
-        site = F.when(has_no_suffix, domain).when(is_cdn, origin_domain(tail)).otherwise(registered)
+        domain, registered = F.col("domain"), F.col("_registered")
+        has_no_suffix, is_cdn = registered == "", F.isnotnull("cdn_domain")
+        rows = self._with_cdn_domain(rows).withColumn(
+            "_registered", F.when(is_cdn, from_first_run(domain)).otherwise(from_last_run(domain))
+        )
+        site = F.when(has_no_suffix, domain).when(is_cdn, origin_domain(domain)).otherwise(registered)
         level = F.when(has_no_suffix, NO_LEVEL).otherwise(
             label_count(domain) - label_count(registered) + 1
         )
-        return with_computed(rows, site=site).withColumn("level", level).drop("_tail", "_registered")
+        return with_computed(rows, site=site).withColumn("level", level).drop("_registered")
 
     def _with_cdn_domain(self, rows: DataFrame) -> DataFrame:
         if self._inline is None:
-            return join_hot_keys(rows, self._cdn_domains_by_tail(rows), ["_tail"], "left")
-        tail = F.col("_tail")
-        provider = F.when(tail == "", F.expr("string(NULL)"))
-        for cdn_domain in self._inline:
-            provider = provider.when(tail.contains(cdn_domain), cdn_domain)
-        return rows.withColumn("cdn_domain", provider)
-
-    def _cdn_domains_by_tail(self, rows: DataFrame) -> DataFrame:
+            return join_hot_keys(rows, self._cdn_domains_by_name(rows), ["domain"], "left")
+        # Most names mention no CDN anywhere, which is cheaper to see than where their suffix is.
+        tail = F.when(self._smallest_in("domain").isNotNull(), from_first_run(F.col("domain")))
+        provider = F.when(F.col("_tail") != "", self._smallest_in("_tail"))
+        return with_computed(rows.withColumn("_tail", tail), cdn_domain=provider).drop("_tail")
+
+    def _smallest_in(self, column: str) -> Column:
+        """The smallest listed CDN domain that the column contains."""
+        cases = [f"if(contains({column}, {text}), {text}, NULL)" for text in map(quoted, self._inline)]
+        return F.expr(f"coalesce({', '.join([*cases, 'string(NULL)'])})")
+
+    def _cdn_domains_by_name(self, rows: DataFrame) -> DataFrame:
         """A substring search as a hash join, on the characters that every CDN domain starts with."""
         shortest = self._cdn_domains.agg(F.min(F.length("cdn_domain"))).first()[0]
         entries = self._cdn_domains.selectExpr("*", f"left(cdn_domain, {shortest}) AS opening")
+        names = rows.select("domain").distinct()
         return (
-            rows.select("_tail")
-            .distinct()
-            .where("_tail != ''")
-            .selectExpr("_tail", "explode(sequence(1, length(_tail))) AS start")
-            .selectExpr("_tail", f"substring(_tail, start, {shortest}) AS opening")
+            with_computed(names, tail=from_first_run(F.col("domain")))
+            .where("tail != ''")
+            .selectExpr("*", "explode(sequence(1, length(tail))) AS start")
+            .selectExpr("*", f"substring(tail, start, {shortest}) AS opening")
             .join(entries, "opening")
-            .where("contains(_tail, cdn_domain)")
-            .groupBy("_tail")
+            .where("contains(tail, cdn_domain)")
+            .groupBy("domain")
             .agg(F.min("cdn_domain").alias("cdn_domain"))
         )
 

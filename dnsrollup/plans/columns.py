@@ -11,8 +11,8 @@ def pinned(rows: DataFrame, *names: str) -> DataFrame:
     The columns pass through a one-row generator, which stays inside generated code. Filters on
     them cannot be pushed below it, while filters on other columns still reach the scan.
     """
-    others = [f"`{name}`" for name in rows.columns if name not in names]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
+    listed = ", ".join(names)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,13 +1,14 @@
 """Joins between integer intervals and points, as hash joins.
 
-Intervals are rows with ``key``, ``first`` and ``last`` (both included, ``first <= last``), and only
-meet points and intervals of the same key. Spark plans a bare ``BETWEEN`` join as a comparison of
-every point with every interval of its key, so everything here joins on aligned blocks instead.
+Intervals are rows with ``key``, ``first``, ``last`` (both included) and ``value``, and only meet
+points and intervals of the same key. Spark plans a bare ``BETWEEN`` join as a comparison of every
+point with every interval of its key, so everything here joins on aligned blocks instead. Any bigint
+bounds give right results; the work is balanced for 32-bit addresses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small
@@ -16,129 +17,152 @@ from dnsrollup.plans.ordering import with_previous
 BLOCK = ("key", "level", "block")
 
 _BIGINT_BITS = 63
-_ADDRESS_BITS = 32
+_LAST_ADDRESS = 2**32 - 1
 
+# Overlaps are resolved within zones of 2**20 addresses. Zone -1 holds all negative numbers, and
+# the last zone all numbers beyond the addresses.
+_ZONE_BITS = 20
+_LAST_ZONE = (_LAST_ADDRESS >> _ZONE_BITS) + 1
+_ZONE_END = f"if(zone = {_LAST_ZONE}, {2**_BIGINT_BITS - 1}, ((zone + 1) << {_ZONE_BITS}) - 1)"
 
-def covering_blocks(intervals: DataFrame, bits: int = _BIGINT_BITS) -> DataFrame:
+
+def covering_blocks(intervals: DataFrame, top_level: int | str = _BIGINT_BITS) -> DataFrame:
     """Cut each interval into the fewest aligned blocks, as an address range is cut into prefixes.
 
     A block holds the numbers ``n`` with ``n >> level == block``. There are at most two per level.
     """
     return (
-        intervals.selectExpr("*", f"explode(sequence(0, {bits})) AS level")
+        intervals.selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
         .selectExpr(
             "*",
-            "(first >> level) + int((first >> level << level) != first) AS _low",
-            "(last >> level) - int((~last >> level << level) != ~last) AS _high",
+            "(first >> level) + int((first >> level << level) != first) AS low",
+            "(last >> level) - int((~last >> level << level) != ~last) AS high",
         )
-        .where("_low <= _high")
+        .where("low <= high")
         .selectExpr(
-            "* EXCEPT (_low, _high)",
-            "explode(array(if(_low % 2 != 0, _low, NULL), if(_high % 2 = 0, _high, NULL))) AS block",
+            "* EXCEPT (low, high)",
+            "explode(array(if(low % 2 != 0, low, NULL), if(high % 2 = 0, high, NULL))) AS block",
         )
         .where("block IS NOT NULL")
     )
 
 
-def enclosing_blocks(points: DataFrame, point: str, bits: int = _BIGINT_BITS) -> DataFrame:
+def enclosing_blocks(
+    points: DataFrame, point: str, top_level: int | str = _BIGINT_BITS
+) -> DataFrame:
     """The block of every level around each point.
 
     An interval holds the point exactly if one of these is among its ``covering_blocks``.
     """
-    levels = points.selectExpr("*", f"explode(sequence(0, {bits})) AS level")
+    levels = points.selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
     return levels.selectExpr("*", f"{point} >> level AS block")
 
 
-def disjoint_pieces(intervals: DataFrame, bits: int = _BIGINT_BITS) -> DataFrame:
-    """Resolve overlaps: every covered number gets the smallest ``value`` among its intervals.
+def smallest_values(
+    points: DataFrame, point: str, intervals: DataFrame, top_level: int | str = _BIGINT_BITS
+) -> DataFrame:
+    """Every distinct row of ``points`` with the smallest ``value`` among its intervals, or null.
 
-    The intervals are cut wherever one of them begins or ends. The work grows with their number,
-    however deeply they nest.
+    The work grows with the points plus the intervals, however deeply those nest.
     """
-    blocks = covering_blocks(intervals, bits).groupBy(*BLOCK).agg(F.min("value").alias("value"))
-    # Decimals, because an interval may end on the largest bigint.
-    cuts = intervals.selectExpr(
-        "key", "explode(array(first, CAST(last AS DECIMAL(20)) + 1)) AS cut"
-    ).selectExpr("*", "try_cast(cut AS BIGINT) AS point")
-    winners = (
-        enclosing_blocks(cuts, "point", bits)
+    smallest = F.expr("min(value) AS value")
+    blocks = covering_blocks(intervals, top_level).groupBy(*BLOCK).agg(smallest)
+    return (
+        enclosing_blocks(points, point, top_level)
         .join(blocks, list(BLOCK), "left")
-        .groupBy("key", "cut")
-        .agg(F.min("value").alias("value"))
+        .where("value IS NOT NULL OR level = 0")
+        .groupBy(*points.columns)
+        .agg(smallest)
+    )
+
+
+def disjoint_pieces(intervals: DataFrame) -> DataFrame:
+    """Resolve overlaps: disjoint intervals that give every number the smallest of its values."""
+    first_zone, last_zone = (
+        f"least(greatest({bound} >> {_ZONE_BITS}, -1), {_LAST_ZONE})" for bound in ("first", "last")
+    )
+    parts = intervals.selectExpr(
+        "*", f"explode(sequence({first_zone}, {last_zone})) AS zone"
+    ).selectExpr(
+        "key",
+        "zone",
+        f"if(zone < 0, first, greatest(first, zone << {_ZONE_BITS})) AS first",
+        f"least(last, {_ZONE_END}) AS last",
+        "value",
+    )
+    cuts = parts.selectExpr(
+        "key", "zone", f"explode(if(last < {_ZONE_END}, array(first, last + 1), array(first))) AS cut"
     )
+    top_level = f"if(zone IN (-1, {_LAST_ZONE}), {_BIGINT_BITS}, {_ZONE_BITS})"
+    next_cut = F.lead("cut").over(Window.partitionBy("key", "zone").orderBy("cut"))
     return (
-        with_previous(winners, ["key"], "cut", F.expr("cut DIV 1048576"), ["cut", "value"])
-        .where("previous.value IS NOT NULL")
-        .selectExpr(
-            "key",
-            "bigint(previous.cut) AS first",
-            "bigint(cut - 1) AS last",
-            "previous.value AS value",
-        )
+        smallest_values(cuts, "cut", parts, top_level)
+        .withColumn("next_cut", next_cut)
+        .where("value IS NOT NULL")
+        .selectExpr("key", "cut AS first", f"coalesce(next_cut - 1, {_ZONE_END}) AS last", "value")
     )
 
 
 def joined_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge disjoint pieces that adjoin and have the same ``value``."""
-    # A bound between two such pieces is named by both, so the bounds named once are the runs'.
+    """Merge disjoint intervals that adjoin and have the same ``value``."""
+    # Decimals, because an interval may end on the largest bigint.
+    steps = "stack(2, CAST(first AS DECIMAL(21)), 1, CAST(last AS DECIMAL(20)) + 1, -1)"
+    # Where one ends and the next begins, the steps cancel and only the runs' bounds remain.
     bounds = (
-        pieces.selectExpr(
-            "key",
-            "value",
-            "stack(2, CAST(first AS DECIMAL(21)), 1, CAST(last AS DECIMAL(20)) + 1, -1) AS (cut, step)",
-        )
+        pieces.selectExpr("key", "value", f"{steps} AS (cut, step)")
         .groupBy("key", "value", "cut")
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
     )
+    stretch = F.expr(f"cut DIV {2**_ZONE_BITS}")
     return (
-        with_previous(bounds, ["key", "value"], "cut", F.expr("cut DIV 1048576"), ["cut"])
+        with_previous(bounds, ["key", "value"], "cut", stretch, ["cut"])
         .where("step < 0")
         .selectExpr("key", "bigint(previous.cut) AS first", "bigint(cut - 1) AS last", "value")
     )
 
 
 class AddressIndex:
-    """Finds the smallest ``value`` among the intervals that hold a 32-bit address.
+    """Gives each row of a large table the smallest ``value`` among the intervals of its address.
 
-    The disjoint pieces are filed in three tiers by width, under buckets of 2**8, 2**16 or 2**24
-    addresses. Whatever the intervals are, a bucket holds at most 257 pieces and a piece lies in at
-    most 512 buckets. A lookup is one hash probe per tier and never adds a row.
+    The disjoint pieces are filed in two tiers: narrow ones under buckets of 2**9 addresses, the
+    others under buckets of 2**18. Whatever the intervals are, a bucket then holds at most 513
+    pieces. A lookup is one hash probe per tier and never adds a row.
 
     The index is built once, when the object is made, and is broadcast if it proves small.
     """
 
-    _TIERS = (8, 16, 24)
+    _NARROW, _WIDE = 9, 18
 
     def __init__(self, intervals: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> None:
-        limit = 2**_ADDRESS_BITS - 1
-        clipped = intervals.selectExpr(
-            "key", f"greatest(first, {-limit}) AS first", f"least(last, {limit}) AS last", "value"
+        reachable = intervals.selectExpr(
+            "key",
+            f"greatest(first, -{_LAST_ADDRESS}) AS first",
+            f"least(last, {_LAST_ADDRESS}) AS last",
+            "value",
         ).where("first <= last")
-        buckets = (
-            disjoint_pieces(clipped, _ADDRESS_BITS)
-            .selectExpr(
-                "key AS _key",
-                "first AS _first",
-                "last AS _last",
-                "value AS _value",
-                "CASE WHEN last - first < 255 THEN 8 WHEN last - first < 65535 THEN 16 ELSE 24 END"
-                " AS _tier",
-            )
-            .selectExpr("*", "explode(sequence(_first >> _tier, _last >> _tier)) AS _bucket")
+        tier = f"if(last - first < {2**self._NARROW}, {self._NARROW}, {self._WIDE})"
+        buckets = disjoint_pieces(reachable).selectExpr(
+            *(f"{name} AS _{name}" for name in ("key", "first", "last", "value")),
+            f"explode(sequence({_bucket('first', tier)}, {_bucket('last', tier)}, 32)) AS _bucket",
         )
         self._buckets = broadcast_if_small(buckets, "address-index", max_broadcast_rows)
 
     def attach(self, rows: DataFrame, key: Column, address: str, name: str) -> DataFrame:
         """Add the column ``name``: the value for the row's key and address, or null."""
-        rows = rows.withColumn("_wanted", key)
-        for tier in self._TIERS:
+        rows = rows.withColumns({"_wanted": key, name: F.lit(None)})
+        for tier in (self._NARROW, self._WIDE):
             match = F.expr(
-                f"_key = _wanted AND _bucket * 32 + _tier = ({address} >> {tier}) * 32 + {tier}"
-                f" AND {address} >= _first AND {address} <= _last"
+                f"_key = _wanted AND _bucket = {_bucket(address, tier)}"
+                f" AND _first <= {address} AND {address} <= _last"
             )
             rows = rows.join(self._buckets, match, "left").selectExpr(
-                "* EXCEPT (_key, _first, _last, _value, _tier, _bucket)", f"_value AS _found{tier}"
+                f"* EXCEPT ({name}, _key, _first, _last, _value, _bucket)",
+                f"coalesce({name}, _value) AS {name}",
             )
-        found = ", ".join(f"_found{tier}" for tier in self._TIERS)
-        return rows.selectExpr(f"* EXCEPT (_wanted, {found})", f"coalesce({found}) AS {name}")
+        return rows.drop("_wanted")
+
+
+def _bucket(address: str, tier: int | str) -> str:
+    """SQL for a number that names both the tier and the address's bucket in it."""
+    return f"({address} >> {tier}) * 32 + {tier}"

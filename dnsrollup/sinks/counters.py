@@ -79,4 +79,4 @@ class CounterTable:
 
     def _add(self, load: str, counts: DataFrame, is_counted: bool) -> bool:
         columns = {"is_counted": F.lit(is_counted), "key_day": key_day(F.col("row_key"))}
-        return self.ledger.add(load, counts.withColumns(columns))
+        return self.ledger.add(load, counts.withColumns(columns), by_day=not is_counted)

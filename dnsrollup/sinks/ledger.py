@@ -3,7 +3,7 @@
 Adding a load costs as much as the load, not as much as the table, which is what lets a stream
 keep totals that never expire. On disk::
 
-    entry=<first>-<last>-<attempt>-<load>/[day=...]/*.parquet
+    entry=<first>-<last>-<attempt>-<load>/part=<day, or "mixed">/*.parquet
     _committed/<first>-<last>-<attempt>-<load>
 
 Loads are numbered from 0, and an entry holds the loads ``first`` to ``last``. It counts once its
@@ -18,19 +18,21 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
 from dnsrollup.sources.tables import column_names, empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
+DayTest = Callable[[Column], Column]
 
 FOLD_EVERY = 16
 MAX_PRUNING_DAYS = 1000
 
 _LOAD_NAME = re.compile(r"[0-9A-Za-z][0-9A-Za-z_.-]*")
 _FOLDED = "_folded"
+_MIXED_DAYS = "mixed"
 
 
 def merge_by(keys: Sequence[str], **aggregates: str) -> Merge:
@@ -63,7 +65,9 @@ class Ledger:
     """A table whose content is ``merge`` applied to the rows of all its loads.
 
     ``merge`` keeps the columns, and merging some loads beforehand must not change its result.
-    ``day_column`` names a column of the schema to partition by.
+
+    ``day_column`` names a column that readers select by. A fresh load is written as it lies, which
+    saves a shuffle; it is partitioned by day when it is folded together with others.
     """
 
     def __init__(
@@ -91,10 +95,10 @@ class Ledger:
     def load_count(self) -> int:
         return max((entry.last + 1 for entry in self._entries()), default=0)
 
-    def add(self, load: str, rows: DataFrame) -> bool:
+    def add(self, load: str, rows: DataFrame, by_day: bool = False) -> bool:
         """Add the rows unless a load of this name is there, and say whether it is there now.
 
-        An empty load is not recorded.
+        An empty load is not recorded. ``by_day`` partitions a load of many days at once.
         """
         if not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"a load name holds letters, digits, '_', '.' and '-' only: {load!r}")
@@ -102,23 +106,22 @@ class Ledger:
             return True
         number = self.load_count()
         self._fold_before(number)
-        return self._commit(number, number, load, rows)
+        return self._commit(number, number, load, rows, by_day)
 
     def load_rows(self, load: str) -> DataFrame:
         """The rows that one load added; none for an unknown or empty load."""
         return self._scan([entry for entry in self._entries() if entry.load == load])
 
-    def rows(self, days: DataFrame | None = None, before: str | None = None) -> DataFrame:
+    def rows(self, days: DataFrame | DayTest | None = None, before: str | None = None) -> DataFrame:
         """The stored rows, not merged yet.
 
-        ``days`` is a one-column table of the days needed; other partitions are not read, unless
-        there are too many days to list. ``before`` leaves out the load of that name and later ones.
+        ``days`` spares reading other days. It is a test on the day, or a table of the days needed
+        as ``among_days`` takes it. ``before`` leaves out the load of that name and later ones.
         """
         entries = self._entries()
         end = next((entry.first for entry in entries if entry.load == before), None)
         live = _live([entry for entry in entries if end is None or entry.last < end])
-        rows = self._scan(live)
-        return only_days(rows, self._day_column, days) if live and days is not None else rows
+        return self._scan(live, among_days(days) if live and isinstance(days, DataFrame) else days)
 
     def read(self) -> DataFrame:
         """The table's content."""
@@ -151,12 +154,15 @@ class Ledger:
     def _folder(self, entry: _Entry) -> str:
         return f"{self.path}/entry={entry.name}"
 
-    def _scan(self, entries: Sequence[_Entry]) -> DataFrame:
+    def _scan(self, entries: Sequence[_Entry], days: DayTest | None = None) -> DataFrame:
         if not entries:
             return empty_table(self.spark, self._schema)
-        reader = self.spark.read.schema(f"{self._schema}, entry STRING")
+        reader = self.spark.read.schema(f"{self._schema}, entry STRING, part STRING")
         rows = reader.option("basePath", self.path).parquet(*map(self._folder, entries))
-        return rows.selectExpr(*self._columns)
+        if days:
+            part = F.col("part")
+            rows = rows.where(((part == _MIXED_DAYS) | days(part)) & days(F.col(self._day_column)))
+        return rows.drop("entry", "part")
 
     def _fold_before(self, number: int) -> None:
         """Merge every 16 loads into one entry, every 16 of those into one, and so on.
@@ -168,23 +174,23 @@ class Ledger:
             span *= self._fold_every
         parts = [entry for entry in _live(self._entries()) if entry.first >= number - span]
         if len(parts) > 1:
-            self._commit(number - span, number - 1, _FOLDED, self._merge(self._scan(parts)))
+            folded = self._merge(self._scan(parts))
+            self._commit(number - span, number - 1, _FOLDED, folded, by_day=True)
 
-    def _commit(self, first: int, last: int, load: str, rows: DataFrame) -> bool:
+    def _commit(self, first: int, last: int, load: str, rows: DataFrame, by_day: bool) -> bool:
         entry = _Entry(first, last, uuid.uuid4().hex[:12], load)
-        folder = self._folder(entry)
         declared = map(str.split, self._schema.split(","))
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
-        if self._day_column:
-            clustered = rows.hint("rebalance", self._day_column)
-            clustered.write.partitionBy(self._day_column).parquet(folder)
-            filled = any("=" in name for name in SharedPath(self.spark, folder).names())
+        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in declared]
+        if by_day and self._day_column:
+            rows = rows.selectExpr(*columns, f"{self._day_column} AS part").hint("rebalance", "part")
         else:
-            rows.write.parquet(folder)
-            filled = not self._scan([entry]).isEmpty()
-        if filled:
+            rows = rows.selectExpr(*columns, f"'{_MIXED_DAYS}' AS part")
+        rows.write.partitionBy("part").parquet(self._folder(entry))
+        written = SharedPath(self.spark, self._folder(entry)).names()
+        has_rows = any(name.startswith("part=") for name in written)
+        if has_rows:
             SharedPath(self.spark, f"{self.path}/_committed/{entry.name}").touch()
-        return filled
+        return has_rows
 
 
 class UpsertTable:
@@ -211,13 +217,13 @@ class UpsertTable:
         return self._ledger.read().drop("revision")
 
 
-def only_days(rows: DataFrame, day_column: str, days: DataFrame) -> DataFrame:
-    """Skip the partitions of other days than those in the one-column table ``days``.
+def among_days(days: DataFrame) -> DayTest:
+    """A test that lets a scan skip all days but those in a one-column table.
 
-    This only saves reading: with more days than fit a filter, all rows come back.
+    It only saves reading: with more days than fit into a filter, every day passes.
     """
     wanted = [day for (day,) in days.distinct().take(MAX_PRUNING_DAYS + 1)]
-    return rows if len(wanted) > MAX_PRUNING_DAYS else rows.where(F.col(day_column).isin(wanted))
+    return lambda day: F.lit(True) if len(wanted) > MAX_PRUNING_DAYS else day.isin(wanted)
 
 
 def _live(entries: Sequence[_Entry]) -> list[_Entry]:

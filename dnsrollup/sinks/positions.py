@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dnsrollup.feeds import Feed
-from dnsrollup.functions.topics import by_topic
+from dnsrollup.functions.literals import by_topic
 from dnsrollup.sinks.ledger import UpsertTable
 
 _PARTITION = ["topic", "partition_id"]

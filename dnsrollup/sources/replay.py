@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
@@ -28,41 +28,46 @@ def replay_source(
 
     A file stream never splits a file between batches. An archive with enough files is read in
     place. One with too few, or one that has to come in arrival order, is first copied to
-    ``staging`` in that order; a restart finds the copy and does not make it again.
+    ``staging``; a restart finds the copy and does not make it again.
     """
     size = SharedPath(spark, archive).size()
     batches = max(batches, math.ceil(size / MAX_BATCH_BYTES))
-    files = len(MessageFiles(archive).read(spark).inputFiles())
-    if files >= max(batches, 2) and not in_arrival_order:
-        return MessageFiles(archive, math.ceil(files / batches))
-
-    batch_bytes = size / batches
-    files_per_batch = max(
-        min(int(batch_bytes // _SMALLEST_FILE_BYTES), spark.sparkContext.defaultParallelism),
-        math.ceil(batch_bytes / _LARGEST_FILE_BYTES),
-        1,
-    )
     ready = SharedPath(spark, f"{staging}/_READY")
     if not ready.exists():
-        _copy_in_arrival_order(spark, archive, staging, batches * files_per_batch)
-        if not _date_files_by_name(spark, staging) and in_arrival_order:
-            raise OSError(f"an ordered replay needs settable file times, which {staging} lacks")
+        messages = MessageFiles(archive).read(spark)
+        files = len(messages.inputFiles())
+        if files >= max(batches, 2) and not in_arrival_order:
+            return MessageFiles(archive, math.ceil(files / batches))
+        _stage(messages, staging, batches * _files_for(spark, size / batches), in_arrival_order)
         ready.touch()
-    return MessageFiles(staging, files_per_batch)
+    return MessageFiles(staging, math.ceil(len(_parts(spark, staging)) / batches))
 
 
-def _copy_in_arrival_order(spark: SparkSession, archive: str, staging: str, files: int) -> None:
-    # The row index lets a burst with one arrival time spread over several files.
-    order = ("arrived_at", F.col("_metadata.row_index"))
-    messages = MessageFiles(archive).read(spark)
-    messages.repartitionByRange(files, *order).write.mode("overwrite").parquet(staging)
+def _files_for(spark: SparkSession, batch_bytes: float) -> int:
+    """Enough files for a batch to keep the cores busy, but none tiny or huge."""
+    busy = min(int(batch_bytes // _SMALLEST_FILE_BYTES), spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(batch_bytes / _LARGEST_FILE_BYTES), 1)
+
+
+def _stage(messages: DataFrame, staging: str, files: int, in_arrival_order: bool) -> None:
+    if in_arrival_order:
+        # The row index lets a burst with one arrival time spread over several files.
+        writer = messages.repartitionByRange(files, "arrived_at", F.col("_metadata.row_index")).write
+    else:
+        writer = messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / files))
+    writer.mode("overwrite").parquet(staging)
+    if not _date_files_by_name(messages.sparkSession, staging) and in_arrival_order:
+        raise OSError(f"an ordered replay needs settable file times, which {staging} lacks")
 
 
 def _date_files_by_name(spark: SparkSession, folder: str) -> bool:
     """Make file times, which order a file stream, follow the file names. False if they cannot."""
-    root = SharedPath(spark, folder)
-    parts = [name for name in root.names() if name.startswith("part-")]
-    start = (root.modified() // 1000 - len(parts)) * 1000
-    for position, name in enumerate(parts):
-        SharedPath(spark, f"{folder}/{name}").set_modified(start + position * 1000)
-    return not parts or SharedPath(spark, f"{folder}/{parts[0]}").modified() == start
+    parts = [SharedPath(spark, f"{folder}/{name}") for name in _parts(spark, folder)]
+    start = (SharedPath(spark, folder).modified() // 1000 - len(parts)) * 1000
+    for position, part in enumerate(parts):
+        part.set_modified(start + position * 1000)
+    return not parts or parts[0].modified() == start
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in SharedPath(spark, folder).names() if name.startswith("part-")]

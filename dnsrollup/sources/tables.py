@@ -34,6 +34,10 @@ MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 
 MAX_FEEDS = 10_000
 
+# Spark does not cut files finer than this by default.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_SHARE_BYTES = 256 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -44,6 +48,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str, spread_by: str) -> DataFrame:
+    """Like ``read_table``, but a table too small to split over the cores is dealt out to them.
+
+    Parsing a row costs several times as much as moving it. A larger table is never shuffled here.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    size = SharedPath(spark, table_path(data_dir, name)).size()
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    is_unsplit = tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES / 2
+    return rows.repartition(tasks, spread_by) if is_unsplit else rows
+
+
 def read_as(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet files with the declared columns, in that order, however they are partitioned."""
     return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dnsrollup.feeds import Feed
 from dnsrollup.functions.times import day_text
 from dnsrollup.operators.validation import check_feed_lines, check_lines, passing
-from dnsrollup.sinks.ledger import Ledger, merge_by, only_days
+from dnsrollup.sinks.ledger import Ledger, among_days, merge_by
 from dnsrollup.sinks.tables import write_partitions
 from dnsrollup.sources.tables import MESSAGE_ID, SCHEMAS, read_if_present
 from dnsrollup.streaming.base import StreamJob, cached
@@ -123,9 +123,10 @@ class LogArchive(StreamJob):
         # A batch covers few blocks of offsets, so this keeps most of a day out of the shuffle.
         block = ["topic", "partition_id", "msg_offset >> 12 AS block"]
         with cached(rows):
-            stored = only_days(self._stored(), "arrival_day", rows.select("arrival_day"))
+            in_batch = among_days(rows.select("arrival_day"))
             nearby = (
-                stored.where(F.col("batch") != load)
+                self._stored()
+                .where(in_batch(F.col("arrival_day")) & (F.col("batch") != load))
                 .selectExpr(*block, "msg_offset")
                 .join(rows.selectExpr(*block).distinct(), [*block[:2], "block"], "left_semi")
             )
