@@ -41,6 +41,11 @@ class SharedPath:
     def set_modified(self, milliseconds: int) -> None:
         self._fs.setTimes(self._path, milliseconds, -1)
 
+    def remove_if_empty(self) -> None:
+        """Remove a folder that a write has just made, if nothing was put into it."""
+        if not self.names():
+            self._fs.delete(self._path, False)
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

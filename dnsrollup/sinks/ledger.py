@@ -185,12 +185,14 @@ class Ledger:
             rows = rows.selectExpr(*columns, f"{self._day_column} AS part").hint("rebalance", "part")
         else:
             rows = rows.selectExpr(*columns, f"'{_MIXED_DAYS}' AS part")
-        rows.write.partitionBy("part").parquet(self._folder(entry))
-        written = SharedPath(self.spark, self._folder(entry)).names()
-        has_rows = any(name.startswith("part=") for name in written)
-        if has_rows:
-            SharedPath(self.spark, f"{self.path}/_committed/{entry.name}").touch()
-        return has_rows
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy("part").parquet(self._folder(entry))
+        written = SharedPath(self.spark, self._folder(entry))
+        if not any(name.startswith("part=") for name in written.names()):
+            written.remove_if_empty()
+            return False
+        SharedPath(self.spark, f"{self.path}/_committed/{entry.name}").touch()
+        return True
 
 
 class UpsertTable:
