@@ -11,10 +11,11 @@ from dnsrollup.functions.literals import by_topic
 from dnsrollup.jobs.inputs import Inputs, job_folder
 from dnsrollup.operators import counting
 from dnsrollup.operators.address_plan import AddressPlan
-from dnsrollup.operators.validation import check_feed_lines, passing, vet_feeds
+from dnsrollup.operators.validation import check_feed_lines, check_lines, passing, vet_feeds
 from dnsrollup.sinks.cells import CellLayout, FolderCellStore, as_cells, cells_as_text
 from dnsrollup.sinks.counters import CounterTable
 from dnsrollup.sinks.tables import replace_partitions, replace_table
+from dnsrollup.sources.messages import MessageFiles, TextFiles
 from dnsrollup.sources.tables import MESSAGE_ID
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,20 @@ def countable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*MESSAGE_ID, *counting.DIMENSIONS)
 
 
-def five_minute_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def five_minute_counts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: MessageFiles | TextFiles | None = None,
+) -> DataFrame:
     """Backfill the lookups per five-minute slot, domain, first answer, user type and province.
 
-    The table is partitioned by day. A rerun replaces the days that its input has lines of.
+    The table is partitioned by day. A rerun replaces every day that its input has a line of, so
+    the input must hold those days whole. ``source`` reads the log from elsewhere, such as text.
     """
     inputs = Inputs(spark, data_dir)
-    counts = counting.count_slots(counting.countable(inputs.checked_lines(), inputs.address_plan))
+    checked = check_lines(source.read(spark) if source else inputs.messages())
+    counts = counting.count_slots(counting.countable(checked, inputs.address_plan))
     return replace_partitions(counts, job_folder(spark, out_dir, "five_minute_counts"), "day")
 
 

@@ -41,9 +41,8 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, out_dir: str | None
     replace_table(starts.where("status != 'saved'"), f"{folder}/resets/run={run}")
     ranges = positions.claim(delivery.unread_ranges(inputs.table("dns_messages"), starts))
 
-    unread = delivery.unread(inputs.messages(), broadcast_if_small(ranges, "offset-ranges"))
-    checked = check_lines(unread.where("msg_offset < until_offset"))
-    counters.add(run, keyed_counts(checked, inputs.address_plan))
+    unread = delivery.in_ranges(inputs.messages(), broadcast_if_small(ranges, "offset-ranges"))
+    counters.add(run, keyed_counts(check_lines(unread), inputs.address_plan))
     positions.save(ranges, inputs.feeds)
     return counters.added_by(run)
 

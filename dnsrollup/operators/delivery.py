@@ -61,9 +61,18 @@ def unread(messages: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def unread_ranges(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each partition with unread messages, its ``start_offset`` and ``until_offset``."""
-    by_partition = unread(messages, starts).groupBy(*PARTITION, "start_offset")
-    return by_partition.agg(F.expr("max(msg_offset) + 1 AS until_offset"))
+    """Each partition's unread messages as ``start_offset``, ``until_offset`` and ``first_arrival``."""
+    return (
+        unread(messages, starts)
+        .groupBy(*PARTITION, "start_offset")
+        .agg(F.expr("max(msg_offset) + 1 AS until_offset"), F.expr("min(arrived_at) AS first_arrival"))
+    )
+
+
+def in_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages of ``unread_ranges``. The scan skips what arrived before all of them."""
+    recent = messages.where(F.col("arrived_at") >= ranges.agg(F.min("first_arrival")).scalar())
+    return unread(recent, ranges).where("msg_offset < until_offset")
 
 
 def with_backlog(starts: DataFrame, messages: DataFrame) -> DataFrame:

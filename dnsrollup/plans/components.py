@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
-Every node merges into the neighbour with the smallest hash, which shrinks the graph by a constant
-factor whatever its shape, so even long chains need a logarithmic number of passes. See Boegeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020.
+Every node merges into a nearby node with a small hash. That shrinks the graph by a constant factor
+whatever its shape, so even long chains need a logarithmic number of passes. See Boegeholz, Brand
+and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
 from __future__ import annotations
@@ -41,10 +41,13 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``: itself or a neighbour, whichever hashes lowest under this seed."""
-    ends = [f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("a", "b")]
-    return (
-        edges.selectExpr(f"least({', '.join(ends)}) AS lower", "explode(array(a, b)) AS node")
+    """Each node's ``target``: its lowest neighbour under this seed, or that neighbour's lowest."""
+    a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("a", "b"))
+    lowest = (
+        edges.selectExpr(f"stack(2, a, {b}, b, {a}) AS (node, near)")
         .groupBy("node")
-        .agg(F.expr("min(lower).node AS target"))
+        .agg(F.min("near").alias("near"))
     )
+    onward = lowest.selectExpr("node AS via", "near AS far")
+    two_steps = join_hot_keys(lowest.selectExpr("*", "near.node AS via"), onward, ["via"])
+    return two_steps.selectExpr("node", "least(near, far).node AS target")

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from dnsrollup.plans.joins import join_hot_keys
 from dnsrollup.plans.scratch import materialize
 
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 16
+STEPS_PER_QUERY = 4
 
 
 def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """A ``score`` for every ``node``, given links with ``source``, ``target`` and ``weight``.
 
@@ -43,18 +44,21 @@ def pagerank(
     state = nodes.selectExpr("node", "0D AS y", "1D AS step_0")
     error = 1.0
     while error > tolerance:
-        for step in range(STEPS_PER_CYCLE):
+        for step in range(1, STEPS_PER_CYCLE + 1):
             state = _follow_links(state, moves, step)
-        state, error = _combine_steps(materialize(state, "steps"))
+            if step % STEPS_PER_QUERY == 0:
+                state = materialize(state, "steps")
+        state, error = _combine_steps(state)
     return state.select("node", (F.col("y") / state.agg(F.sum("y")).scalar()).alias("score"))
 
 
 def _follow_links(state: DataFrame, moves: DataFrame, step: int) -> DataFrame:
-    """Add the column of the next step: what the links carry over from this step's column."""
-    kept = [F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in state.columns[1:]]
-    arrived = F.expr(f"coalesce(sum(share * step_{step}), 0) AS step_{step + 1}")
+    """Add this step's column: what the links carry over from the column of the step before."""
+    earlier = ["y", *(f"step_{number}" for number in range(step))]
+    kept = "".join(f"sum(if(share IS NULL, {name}, 0)) AS {name}, " for name in earlier)
+    sums = F.expr(f"struct({kept}coalesce(sum(share * step_{step - 1}), 0) AS step_{step}) AS sums")
     moved = join_hot_keys(moves, state, ["node"])
-    return moved.groupBy(F.expr("target AS node")).agg(*kept, arrived)
+    return moved.groupBy("target").agg(sums).selectExpr("target AS node", "sums.*")
 
 
 def _combine_steps(steps: DataFrame) -> tuple[DataFrame, float]:
@@ -95,7 +99,7 @@ def _fitted_weights(steps: DataFrame) -> np.ndarray:
     lengths = np.sqrt(products.diagonal()[:-1])
     lengths[lengths == 0] = 1.0
     normal_matrix = products[:-1, :-1] / np.outer(lengths, lengths)
-    return np.linalg.lstsq(normal_matrix, products[:-1, -1] / lengths, rcond=1e-13)[0] / lengths
+    return np.linalg.lstsq(normal_matrix, products[:-1, -1] / lengths, rcond=1e-15)[0] / lengths
 
 
 def _effect(step: int) -> str:

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
+from dnsrollup.plans.joins import join_hot_keys
+from dnsrollup.sinks.tables import clustered
 from dnsrollup.sources.tables import column_names, empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -131,7 +133,8 @@ class Ledger:
         """The content, as of a load, for the keys that it added to. Only its days are read."""
         added = self.load_rows(load)
         earlier = self.rows(added.select(self._day_column) if self._day_column else None, load)
-        return self.merged(added.unionByName(earlier.join(added, list(keys), "left_semi")))
+        touched = join_hot_keys(earlier, added.select(*keys).distinct(), keys, "left_semi")
+        return self.merged(added.unionByName(touched))
 
     def merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).selectExpr(*self._columns)
@@ -182,7 +185,7 @@ class Ledger:
         declared = map(str.split, self._schema.split(","))
         columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in declared]
         if by_day and self._day_column:
-            rows = rows.selectExpr(*columns, f"{self._day_column} AS part").hint("rebalance", "part")
+            rows = clustered(rows.selectExpr(*columns, f"{self._day_column} AS part"), "part")
         else:
             rows = rows.selectExpr(*columns, f"'{_MIXED_DAYS}' AS part")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -20,7 +20,10 @@ class PositionStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         saved = f"consumer_group STRING, {_PARTITION_SCHEMA}, saved_offset BIGINT"
-        claimed = f"{_PARTITION_SCHEMA}, start_offset BIGINT, until_offset BIGINT"
+        claimed = (
+            f"{_PARTITION_SCHEMA}, start_offset BIGINT, until_offset BIGINT,"
+            " first_arrival TIMESTAMP_NTZ"
+        )
         self._saved = UpsertTable(spark, f"{path}/saved", saved, _KEYS)
         self._claimed = UpsertTable(spark, f"{path}/claimed", claimed, _PARTITION)
 

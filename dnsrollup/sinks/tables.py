@@ -1,7 +1,12 @@
-"""Plain Parquet tables. A writer that returns a table returns it as it reads back."""
+"""Plain Parquet tables. Partition columns hold text and are never null.
+
+A writer that returns a table returns it as it reads back.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +15,20 @@ from dnsrollup.files import SharedPath
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+_SHARES_PER_PARTITION = 4
+
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the rows in place of whatever an earlier run wrote there."""
-    writer = _clustered(rows, partition_by).write.option("partitionOverwriteMode", "static")
+    writer = clustered(rows, *partition_by).write.option("partitionOverwriteMode", "static")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return _read_back(rows, path)
+    return _read_back(rows, path, partition_by)
 
 
 def write_once(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the rows unless an earlier run has finished writing this table."""
     if SharedPath(rows.sparkSession, f"{path}/_SUCCESS").exists():
-        return _read_back(rows, path)
+        return _read_back(rows, path, partition_by)
     return replace_table(rows, path, *partition_by)
 
 
@@ -30,7 +37,7 @@ def write_partitions(rows: DataFrame, path: str, *partition_by: str, cluster: bo
 
     Switch ``cluster`` off to save the shuffle when each task already holds few partitions.
     """
-    arranged = _clustered(rows, partition_by) if cluster else rows
+    arranged = clustered(rows, *partition_by) if cluster else rows
     writer = arranged.write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
@@ -40,7 +47,7 @@ def replace_partitions(
 ) -> DataFrame:
     """``write_partitions``, and then the whole table."""
     write_partitions(rows, path, *partition_by, cluster=cluster)
-    return _read_back(rows, path)
+    return _read_back(rows, path, partition_by)
 
 
 def replace_days_with_quarantine(rows: DataFrame, path: str, cluster: bool = True) -> DataFrame:
@@ -55,10 +62,20 @@ def replace_days_with_quarantine(rows: DataFrame, path: str, cluster: bool = Tru
     return table.where(F.col("status") == ACCEPTED).drop("status", "reject_reason")
 
 
-def _clustered(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Gather each partition into few files; adaptive execution splits the large ones again."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Arrange rows so that each partition is written as few files, and none by one task alone.
 
-
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    Adaptive execution then joins the shares that are small and splits those that are large.
+    """
+    if not partition_by:
+        return rows
+    shares = rows.selectExpr("*", f"pmod(hash(*), {_SHARES_PER_PARTITION}) AS _share")
+    return shares.hint("rebalance", *partition_by, "_share").drop("_share")
+
+
+def _read_back(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    # In a folder name, Spark does not tell the empty text from null.
+    columns = [
+        f"coalesce({name}, '') AS {name}" if name in partition_by else name for name in rows.columns
+    ]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*columns)

@@ -10,7 +10,7 @@ from dnsrollup.functions.times import HOUR, MINUTE, period_start
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.operators.validation import check_lines
-from dnsrollup.plans.joins import broadcast_if_small
+from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
 from dnsrollup.sinks.ledger import Ledger, UpsertTable, merge_by
 from dnsrollup.sinks.tables import write_once
 from dnsrollup.sources.tables import MESSAGE_ID
@@ -200,7 +200,7 @@ class WatchlistHits(StreamJob):
         parents = rows.withColumn("listed_domain", F.explode(parent_names(F.col("domain"))))
         by_entry = merge_by(["client", "domain", "listed_domain"], **self._MEASURES)
         longest = (
-            by_entry(parents.join(self._watchlist, "listed_domain", "left_semi"))
+            by_entry(join_hot_keys(parents, self._watchlist, ["listed_domain"]))
             .groupBy("client", "domain", *self._MEASURES)
             .agg(F.expr("max_by(listed_domain, length(listed_domain)) AS listed_domain"))
         )
