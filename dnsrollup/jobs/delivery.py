@@ -22,7 +22,9 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.with_backlog(starts, inputs.table("dns_messages"))
 
 
-def resume_from_offsets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_from_offsets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count what each partition holds beyond its saved position, then save the new positions.
 
     Returns the counts that this run adds to its counter table. Partitions whose position was

@@ -45,7 +45,7 @@ def flatten_ip_ranges(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ip_range_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of ranges that give an address two user types, for the table's keepers to settle."""
+    """The pairs of ranges that give an address two user types, for their keepers to settle."""
     return address_plan.conflicts(Inputs(spark, data_dir).table("ip_ranges"))
 
 

@@ -14,7 +14,8 @@ WITH names AS (
   FROM names
 ), runs AS (
   SELECT *,
-    list_filter(range(2, len(labels) + 1), lambda i: is_suffix[i] AND NOT is_suffix[i - 1]) AS starts
+    list_filter(range(2, len(labels) + 1), lambda i: is_suffix[i] AND NOT is_suffix[i - 1])
+      AS starts
   FROM flagged
 ), providers AS (
   SELECT *, (

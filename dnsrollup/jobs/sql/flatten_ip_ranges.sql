@@ -17,5 +17,6 @@ WITH cuts AS (
 ), runs AS (
   SELECT *, count_if(starts_run) OVER (PARTITION BY location_code ORDER BY cut) AS run FROM marked
 )
-SELECT location_code, min(cut)::BIGINT AS int_startip, max(piece_end)::BIGINT AS int_endip, user_type
+SELECT location_code, min(cut)::BIGINT AS int_startip, max(piece_end)::BIGINT AS int_endip,
+  user_type
 FROM runs GROUP BY location_code, run, user_type

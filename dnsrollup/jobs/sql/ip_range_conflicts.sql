@@ -1,5 +1,6 @@
 -- uses: usable_ranges
-SELECT DISTINCT location_code, a.int_startip AS a_start, a.int_endip AS a_end, a.user_type AS a_type,
+SELECT DISTINCT location_code,
+  a.int_startip AS a_start, a.int_endip AS a_end, a.user_type AS a_type,
   b.int_startip AS b_start, b.int_endip AS b_end, b.user_type AS b_type,
   TRY_CAST(least(a_end, b_end)::HUGEINT - greatest(a_start, b_start) + 1 AS BIGINT)
     AS shared_addresses,

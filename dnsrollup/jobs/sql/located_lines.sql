@@ -3,7 +3,8 @@
 WITH lines AS (
   SELECT * FROM dated_lines LEFT JOIN feed_provinces USING (topic)
 ), winners AS (
-  SELECT * FROM (SELECT DISTINCT province, ip_number FROM lines) JOIN province_ranges USING (province)
+  SELECT *
+  FROM (SELECT DISTINCT province, ip_number FROM lines) JOIN province_ranges USING (province)
   WHERE ip_number BETWEEN int_startip AND int_endip
   QUALIFY row_number() OVER (
     PARTITION BY province, ip_number

@@ -87,7 +87,8 @@ def rekey_counters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     unsound = counters.unsound_rows(inputs.stored_counters())
     quarantined = replace_table(unsound, f"{folder}/quarantine")
     migrated = replace_table(counters.rekey(inputs.facts(), inputs.sites), f"{folder}/counters")
-    if missing := counters.unaccounted_count(inputs.table("stored_counters"), quarantined, migrated):
+    missing = counters.unaccounted_count(inputs.table("stored_counters"), quarantined, migrated)
+    if missing:
         raise RuntimeError(f"the migrated table under {folder} is off by {-missing} lookups")
     return migrated
 

@@ -72,7 +72,9 @@ def score(signals: DataFrame, normal: DataFrame) -> DataFrame:
     The score is the distance from the type's median day, in robust standard deviations. Only excess
     counts, so a quiet day scores 0 and has no main signal.
     """
-    excesses = ", ".join(f"struct({_excess(name)} AS excess, '{name}' AS signal)" for name in SIGNALS)
+    excesses = ", ".join(
+        f"struct({_excess(name)} AS excess, '{name}' AS signal)" for name in SIGNALS
+    )
     squares = " + ".join(f"pow(excesses[{place}].excess, 2)" for place in range(len(SIGNALS)))
     return (
         signals.join(normal, "user_type")

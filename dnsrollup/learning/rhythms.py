@@ -12,7 +12,7 @@ _ATTEMPTS = 10
 
 
 def daily_profiles(site_facts: DataFrame, min_lookups: int = 100) -> DataFrame:
-    """Each site with enough ``lookups``, and its ``profile``: their 24 shares by hour of the day."""
+    """Each site with enough ``lookups``, and its ``profile``: their shares by hour of the day."""
     shares = ", ".join(f"try_divide(sum(if(at = {hour}, cnt, 0)), sum(cnt))" for hour in _HOURS)
     return (
         site_facts.selectExpr("site", "hour(slot_start) AS at", "cnt")

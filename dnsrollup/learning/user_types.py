@@ -63,7 +63,7 @@ def predict(habits: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def quality(predictions: DataFrame) -> DataFrame:
-    """One row on the held-out clients: the accuracy, and that of always naming the commonest type."""
+    """One row on the held-out clients: the accuracy, and the share of the commonest type."""
     return (
         predictions.where("held_out AND known_type IS NOT NULL")
         .groupBy("known_type")

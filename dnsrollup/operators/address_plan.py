@@ -110,7 +110,8 @@ def conflicts(ip_ranges: DataFrame) -> DataFrame:
     """
     ranges = _as_intervals(usable_ranges(ip_ranges), "location_code", "user_type").distinct()
     blocks = covering_blocks(ranges)
-    starts = enclosing_blocks(ranges.selectExpr("key", "struct(first, last, value) AS b"), "b.first")
+    later = ranges.selectExpr("key", "struct(first, last, value) AS b")
+    starts = enclosing_blocks(later, "b.first")
     return (
         starts.join(blocks.select(*BLOCK, "value").distinct(), list(BLOCK))
         .where("value != b.value")

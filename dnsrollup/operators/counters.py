@@ -34,7 +34,9 @@ def decode(stored: DataFrame) -> DataFrame:
     The reason is the first fault of an unsound row, and null for a sound one.
     """
     row_key = F.col("row_key")
-    pieces = [f"get(_pieces, {KEY_PIECES.index(name)}) AS {name}" for name in ("slot", "hour", *SUBJECT)]
+    pieces = [
+        f"get(_pieces, {KEY_PIECES.index(name)}) AS {name}" for name in ("slot", "hour", *SUBJECT)
+    ]
     split = with_computed(stored, _pieces=key_pieces(row_key)).selectExpr(
         "* EXCEPT (_pieces)", f"size(_pieces) = {len(KEY_PIECES)} AS has_shape", *pieces
     )

@@ -1,7 +1,7 @@
 """The count itself: from checked lines to lookups per five-minute slot.
 
 Everything up to the count is a single stage without a shuffle, and works on streams too. The count
-combines rows inside each task first, so a domain in a third of all lines is no heavier than another.
+combines rows inside each task first, so a domain in a third of all lines overloads no task.
 """
 
 from __future__ import annotations
@@ -60,7 +60,9 @@ def with_keys(counts: DataFrame, sites: SiteRules | None = None) -> DataFrame:
     return keyed.withColumn("row_key", salted(F.col("result_key")))
 
 
-def keyed_counts(checked: DataFrame, plan: AddressPlan, sites: SiteRules | None = None) -> DataFrame:
+def keyed_counts(
+    checked: DataFrame, plan: AddressPlan, sites: SiteRules | None = None
+) -> DataFrame:
     """Checked lines all the way to counts under their row keys."""
     return with_keys(count_slots(countable(checked, plan)), sites)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed
-from dnsrollup.functions.times import period_number, seconds_between, whole_seconds_between
 from dnsrollup.functions.literals import by_topic
+from dnsrollup.functions.times import period_number, seconds_between, whole_seconds_between
 from dnsrollup.plans.ordering import with_previous
 from dnsrollup.sources.tables import MESSAGE_ID
 
@@ -48,7 +48,8 @@ def start_positions(
         .selectExpr(
             "*",
             """CASE WHEN saved_offset IS NULL THEN 'unsaved'
-                    WHEN saved_offset < earliest_offset THEN 'expired' ELSE 'saved' END AS status""",
+                    WHEN saved_offset < earliest_offset THEN 'expired'
+                    ELSE 'saved' END AS status""",
             "greatest(saved_offset, earliest_offset) AS start_offset",
             "if(saved_offset < earliest_offset, earliest_offset - saved_offset, 0) AS lost_offsets",
         )
@@ -56,16 +57,19 @@ def start_positions(
 
 
 def unread(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """The messages at or after the ``start_offset`` of their partition, with the start's columns."""
+    """The messages from their partition's ``start_offset`` on, with the start's columns."""
     return messages.join(starts, PARTITION).where("msg_offset >= start_offset")
 
 
 def unread_ranges(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each partition's unread messages as ``start_offset``, ``until_offset`` and ``first_arrival``."""
+    """Per partition: ``start_offset``, ``until_offset`` and ``first_arrival`` of what is unread."""
     return (
         unread(messages, starts)
         .groupBy(*PARTITION, "start_offset")
-        .agg(F.expr("max(msg_offset) + 1 AS until_offset"), F.expr("min(arrived_at) AS first_arrival"))
+        .agg(
+            F.expr("max(msg_offset) + 1 AS until_offset"),
+            F.expr("min(arrived_at) AS first_arrival"),
+        )
     )
 
 

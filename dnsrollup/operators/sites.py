@@ -40,7 +40,9 @@ class SiteRules:
         rows = self._with_cdn_domain(rows).withColumn(
             "_registered", F.when(is_cdn, from_first_run(domain)).otherwise(from_last_run(domain))
         )
-        site = F.when(has_no_suffix, domain).when(is_cdn, origin_domain(domain)).otherwise(registered)
+        site = (
+            F.when(has_no_suffix, domain).when(is_cdn, origin_domain(domain)).otherwise(registered)
+        )
         level = F.when(has_no_suffix, NO_LEVEL).otherwise(
             label_count(domain) - label_count(registered) + 1
         )
@@ -56,11 +58,11 @@ class SiteRules:
 
     def _smallest_in(self, column: str) -> Column:
         """The smallest listed CDN domain that the column contains."""
-        cases = [f"if(contains({column}, {text}), {text}, NULL)" for text in map(quoted, self._inline)]
+        cases = [f"if(contains({column}, {cdn}), {cdn}, NULL)" for cdn in map(quoted, self._inline)]
         return F.expr(f"coalesce({', '.join([*cases, 'string(NULL)'])})")
 
     def _cdn_domains_by_name(self, rows: DataFrame) -> DataFrame:
-        """A substring search as a hash join, on the characters that every CDN domain starts with."""
+        """A substring search as a hash join, on the first characters of each CDN domain."""
         shortest = self._cdn_domains.agg(F.min(F.length("cdn_domain"))).first()[0]
         entries = self._cdn_domains.selectExpr("*", f"left(cdn_domain, {shortest}) AS opening")
         names = rows.select("domain").distinct()

@@ -39,7 +39,7 @@ def check_feed_lines(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         return check_lines(wanted, *topics_by_rules)
 
     def by_rules(build: Callable[[LineRules], Column]) -> Column:
-        cases = [F.when(topic.isin(names), build(rules)) for rules, names in topics_by_rules.items()]
+        cases = [F.when(topic.isin(names), build(own)) for own, names in topics_by_rules.items()]
         return F.coalesce(*cases)
 
     line, fields = F.col("log_line"), F.col("fields")

@@ -91,7 +91,9 @@ def disjoint_pieces(intervals: DataFrame) -> DataFrame:
         "value",
     )
     cuts = parts.selectExpr(
-        "key", "zone", f"explode(if(last < {_ZONE_END}, array(first, last + 1), array(first))) AS cut"
+        "key",
+        "zone",
+        f"explode(if(last < {_ZONE_END}, array(first, last + 1), array(first))) AS cut",
     )
     top_level = f"if(zone IN (-1, {_LAST_ZONE}), {_BIGINT_BITS}, {_ZONE_BITS})"
     next_cut = F.lead("cut").over(Window.partitionBy("key", "zone").orderBy("cut"))

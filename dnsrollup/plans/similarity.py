@@ -82,7 +82,8 @@ def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
     )
     larger = members.where(_in_prefix("position", "group_size", smallest_partner)).selectExpr(
         "member",
-        f"explode(sequence(length(bin({smallest_partner})), length(bin(group_size)))) AS size_class",
+        f"explode(sequence(length(bin({smallest_partner})), length(bin(group_size))))"
+        " AS size_class",
         "struct(group_size AS size, owner, position) AS l",
     )
     needed = _times(overlap, "s.size + l.size")

@@ -238,5 +238,5 @@ def _live(entries: Sequence[_Entry]) -> list[_Entry]:
         if not live or entry.last > live[-1].last:
             live.append(entry)
         elif entry.first == entry.last == live[-1].first == live[-1].last:
-            raise RuntimeError(f"two writers committed the same number: {live[-1].name}, {entry.name}")
+            raise RuntimeError(f"two writers committed at once: {live[-1].name}, {entry.name}")
     return live

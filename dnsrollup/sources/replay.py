@@ -52,7 +52,8 @@ def _files_for(spark: SparkSession, batch_bytes: float) -> int:
 def _stage(messages: DataFrame, staging: str, files: int, in_arrival_order: bool) -> None:
     if in_arrival_order:
         # The row index lets a burst with one arrival time spread over several files.
-        writer = messages.repartitionByRange(files, "arrived_at", F.col("_metadata.row_index")).write
+        order = ("arrived_at", F.col("_metadata.row_index"))
+        writer = messages.repartitionByRange(files, *order).write
     else:
         writer = messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / files))
     writer.mode("overwrite").parquet(staging)

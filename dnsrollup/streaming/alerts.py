@@ -183,7 +183,11 @@ class WatchlistHits(StreamJob):
         "client STRING, listed_domain STRING, hits BIGINT, first_time TIMESTAMP_NTZ,"
         " last_time TIMESTAMP_NTZ"
     )
-    _MEASURES = {"hits": "sum(hits)", "first_time": "min(first_time)", "last_time": "max(last_time)"}
+    _MEASURES = {
+        "hits": "sum(hits)",
+        "first_time": "min(first_time)",
+        "last_time": "max(last_time)",
+    }
 
     def __init__(self, spark: SparkSession, path: str, watchlist: DataFrame) -> None:
         super().__init__(spark, path)

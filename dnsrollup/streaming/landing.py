@@ -66,7 +66,8 @@ class CheckResults(StreamJob):
     """
 
     _SCHEMA = (
-        "topic STRING, partition_id BIGINT, msg_offset BIGINT, reject_reason STRING, log_line STRING"
+        "topic STRING, partition_id BIGINT, msg_offset BIGINT, reject_reason STRING,"
+        " log_line STRING"
     )
 
     def __init__(

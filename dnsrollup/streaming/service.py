@@ -20,13 +20,13 @@ def open_count(spark: SparkSession, settings: StreamSettings) -> RunningCounts:
     _, refused = vet_feeds(spark, settings.feeds)
     if refused:
         raise ValueError("; ".join(f"feed {topic}: {why}" for topic, why in refused.items()))
-    export, cdn_domains = settings.export, settings.cdn_domains
+    export = settings.export
     count = RunningCounts(
         spark,
         settings.output,
         settings.feeds,
         settings.ranges.read(spark),
-        sites=SiteRules(read_as(spark, cdn_domains, SCHEMAS["cdn_domains"])) if cdn_domains else None,
+        sites=_site_rules(spark, settings.cdn_domains) if settings.cdn_domains else None,
         cell_store=(export.client or FolderCellStore(spark, export.path)) if export else None,
         cell_layout=export.layout if export else None,
     )
@@ -46,14 +46,18 @@ def start_streams(
     jobs: list[StreamJob] = [open_count(spark, settings)]
     if checks := settings.check_results:
         jobs.append(
-            CheckResults(spark, checks.path, settings.feeds, checks.correct_files, checks.error_files)
+            CheckResults(
+                spark, checks.path, settings.feeds, checks.correct_files, checks.error_files
+            )
         )
     interval = None if until_caught_up else settings.batch_seconds
     return [job.start(settings.source.stream(spark), interval) for job in jobs]
 
 
-def run_streams(spark: SparkSession, settings: StreamSettings, until_caught_up: bool = False) -> None:
-    """Run the streams to their end. If one fails, the others are stopped and its error is raised."""
+def run_streams(
+    spark: SparkSession, settings: StreamSettings, until_caught_up: bool = False
+) -> None:
+    """Run the streams to their end. If one fails, the others stop and its error is raised."""
     queries = start_streams(spark, settings, until_caught_up)
     try:
         running = queries
@@ -62,3 +66,7 @@ def run_streams(spark: SparkSession, settings: StreamSettings, until_caught_up:
     finally:
         for query in queries:
             query.stop()
+
+
+def _site_rules(spark: SparkSession, cdn_domains: str) -> SiteRules:
+    return SiteRules(read_as(spark, cdn_domains, SCHEMAS["cdn_domains"]))

@@ -52,7 +52,8 @@ class SlidingTopSites(StreamJob):
         reach = HOUR - SLOT
         added = self._slots.load_rows(load)
         around = added.selectExpr(
-            "site", f"explode(sequence((second - {reach}) DIV {HOUR}, (second + {reach}) DIV {HOUR}))"
+            "site",
+            f"explode(sequence((second - {reach}) DIV {HOUR}, (second + {reach}) DIV {HOUR}))",
         ).toDF("site", "hour")
         earlier = (
             self._slots.rows(around.select(day_text(time_at(F.col("hour") * HOUR))), before=load)

@@ -48,7 +48,7 @@ DOMAINS = [
     "x.example.gov.com.cn.testedge.com.examplecdn.net",
     "d1.examplecdn.net",
     "a.com.b.com.cn",
-    "Kiosk.example.org",
+    "\u212aiosk.example.org",
 ]
 ANSWERS = [
     "",
@@ -68,11 +68,11 @@ BROKEN_LINES = [
     "10.0.0.7|a.com|20240228120000|",
     "10.0.0.7|a.com|20240228120000||||x",
     "10.0.0.7|a.com|20240228120000|192.0.2.1\n",
-    "10.0.0.7|a.com |20240228120000|;",
+    "10.0.0.7|a.com\u2028|20240228120000|;",
     "10.0.0.7|a.com\n.|20240228120000|;",
-    "10.0.0.7|İ.com|20240228120000|;",
+    "10.0.0.7|\u0130.com|20240228120000|;",
     " 10.-1.+3.99999999999|a.com|20240228120000| ;; ",
-    "10.0.0.７|_srv.a.com|2024022812| 192.0.2.1 ;x",
+    "10.0.0.\uff17|_srv.a.com|2024022812| 192.0.2.1 ;x",
     line("10.0.0.7", "a" * 252 + ".com.", "20240228120000"),
     line("10.0.0.7", "a" * 253 + ".com", "20240228120000"),
     line("10.0.0.7", "a.com", "20240230120000"),
@@ -100,7 +100,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         job_settings=[
             feed("north", "1"),
             feed("metro", "750000", min_fields=2, batch_seconds=7),
-            feed("coast", "760000", "::", 5, ["[ 0-9.-]+", "[ -~]+", "[0-9]+", "[0-9.;]*|NXDOMAIN"]),
+            feed("coast", "760000", "::", 5, ["[ 0-9.-]+", "[ -~]+", "[0-9]+", "[0-9.;]*|[A-Z]+"]),
             feed("bare", "0760000", batch_seconds=0),
             feed("it's quiet", "770000"),
         ],
@@ -177,9 +177,9 @@ def _counters(chance: random.Random) -> Iterator[tuple]:
     for _ in range(1500):
         yield counter(time(), f"site{chance.randrange(200)}.org", pick([1, 1, 2]))
     yield counter(days[0], count=0, province="780000")
-    for count in (None, "", "-3", "2.0", " 4", "4\n", "٤", "1" * 19):
+    for count in (None, "", "-3", "2.0", " 4", "4\n", "\u0664", "1" * 19):
         yield counter(MOMENTS[0], pick(DOMAINS), count, pick(answers))
-    for slot in ("00|2024022812", "13|2024022812", "1|2024022812", "01|2024023012", "01|1969123123"):
+    for slot in "00|2024022812 13|2024022812 1|2024022812 01|2024023012 01|1969123123".split():
         yield (salted(f"{slot}|a.com|NULL|3|-1|1|750000"), "1", "20240228")
     for site in ("NULL|3", "-1|-1", "a.com|1"):
         yield (salted(f"01|2024022812|a.com|{site}|-1|1|750000"), "2", pick([None, "2024-02-28"]))
@@ -191,7 +191,8 @@ def _counters(chance: random.Random) -> Iterator[tuple]:
 def _ranges(chance: random.Random) -> list[tuple]:
     rows = []
     for _ in range(60):
-        start = ip("10.0.0.0") + chance.choice([0, 1, 7, 8, 16, 17, 255, 256, 263, 1024, 3583, 3584])
+        place = chance.choice([0, 1, 7, 8, 16, 17, 255, 256, 263, 1024, 3583, 3584])
+        start = ip("10.0.0.0") + place
         width = chance.choice([-1, 0, 0, 8, 9, 16, 255])
         rows.append((start, start + width, chance.choice("123"), chance.choice([750000, 760000])))
     return rows + [

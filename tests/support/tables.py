@@ -121,7 +121,8 @@ def write_rows(path: Path | str, table: str, rows: Iterable[tuple]) -> None:
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write all input tables: the given rows, else ``DEFAULT_ROWS``, else none."""
     for name in SCHEMAS:
-        write_rows(table_path(str(folder), name), name, tables.get(name, DEFAULT_ROWS.get(name, [])))
+        rows = tables.get(name, DEFAULT_ROWS.get(name, []))
+        write_rows(table_path(str(folder), name), name, rows)
     return str(folder)
 
 

@@ -25,7 +25,8 @@ def tables(tmp_path_factory):
 
 
 def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, tables, out):
-    counts.five_minute_counts(spark, tables(dns_messages=messages([line(), line(time=NEXT_DAY)])), out)
+    two_days = tables(dns_messages=messages([line(), line(time=NEXT_DAY)]))
+    counts.five_minute_counts(spark, two_days, out)
     again = counts.five_minute_counts(spark, tables(dns_messages=messages([line()] * 5)), out)
     assert rows_of(again, "day", "cnt") == [("20240101", 5), ("20240102", 1)]
 
@@ -42,7 +43,8 @@ def test_refused_feeds_are_reported_and_harm_no_other(spark, tables, out):
     log = [row for topic, *_ in settings for row in messages([line()], topic=topic)]
     data = tables(job_settings=settings, dns_messages=log)
 
-    assert rows_of(counts.configured_feed_counts(spark, data, out), "topic") == [("good",), ("java",)]
+    counted = counts.configured_feed_counts(spark, data, out)
+    assert rows_of(counted, "topic") == [("good",), ("java",)]
     refused = spark.read.parquet(f"{out}/configured_feed_counts/refused")
     assert rows_of(refused, "topic") == [("blank",), ("broken",), ("holed",), ("short",)]
 
@@ -59,7 +61,8 @@ def test_a_merge_can_be_stopped_repeated_and_followed_by_another(spark, tables,
         counts.merge_counts(spark, data, out)
     for _ in range(2):
         assert rows_of(counts.merge_counts(spark, data, out), *report) == [(40, 2, 42, "updated")]
-    assert rows_of(counts.merge_counts(spark, data, out, "next"), *report) == [(42, 2, 44, "updated")]
+    next_load = counts.merge_counts(spark, data, out, "next")
+    assert rows_of(next_load, *report) == [(42, 2, 44, "updated")]
     dump = CounterTable(spark, f"{out}/merge_counts/counters").as_stored_counters()
     assert rows_of(dump) == [counter(count=44)]
 
@@ -132,7 +135,8 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tables, out):
 def test_a_recount_repairs_one_day_and_leaves_the_rest(spark, tables, out):
     other_days = [counter(NEXT_DAY, count="n/a"), ("odd key", "1", "20240101")]
     stored = [counter(count=9), counter(domain="gone.com"), *other_days]
-    data = tables(stored_counters=stored, dns_messages=messages([line(), line(domain="new.com")]) * 2)
+    delivered_twice = messages([line(), line(domain="new.com")]) * 2
+    data = tables(stored_counters=stored, dns_messages=delivered_twice)
 
     def repaired(day):
         warehouse.recount_day(spark, data, out, day)

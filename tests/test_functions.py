@@ -1,7 +1,6 @@
 """The rules for single values. The damaged texts are made up for the tests."""
 
 import random
-import re
 from datetime import datetime
 
 import pytest
@@ -51,7 +50,8 @@ def test_delimiter_is_a_literal_of_any_length(check, delimiter):
     chance = random.Random(0)
     pieces = [delimiter, delimiter[0], "x"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(200)]
-    check(lambda line: lines.split_fields(line, delimiter), {text: expected(text) for text in texts})
+    cases = {text: expected(text) for text in texts}
+    check(lambda line: lines.split_fields(line, delimiter), cases)
 
 
 def test_reject_reason_is_the_first_broken_rule(check):
@@ -83,7 +83,9 @@ def test_loose_rules_still_need_four_fields_and_a_minute(check):
     )
 
 
-@pytest.mark.parametrize("pattern", [r"a|a\.b", r"\Qa.b", r"\Qa\E\.b", r"(?x) a \. b # c", r"a[.#]b"])
+@pytest.mark.parametrize(
+    "pattern", [r"a|a\.b", r"\Qa.b", r"\Qa\E\.b", r"(?x) a \. b # c", r"a[.#]b"]
+)
 def test_any_pattern_must_match_the_whole_text(check, pattern):
     cases = {"a.b": True, "axb": False, "a.b\n": False, "xa.b": False}
     check(lambda text: lines.matches(text, pattern), cases)
@@ -142,13 +144,13 @@ def test_answer_addresses_are_distinct_and_well_formed(check):
 def test_clean_domain(check):
     longest = "a" * 252 + ".com"
     invalid = ["a" + longest, "example.com..", "example.com\n.", "example.com .", "_x.example.com"]
-    invalid += ["-a.com", ".com", "example.museum", "localhost", "1.2.3.4", "İ.com", "", None]
+    invalid += ["-a.com", ".com", "example.museum", "localhost", "1.2.3.4", "\u0130.com", "", None]
     check(
         domains.clean_domain,
         {
             "WWW.Example.COM.": "www.example.com",
             "\texample.com? ": "example.com",
-            "K.com": "k.com",
+            "\u212a.com": "k.com",
             longest + ".": longest,
             **{name: name for name in ("a..com", "a-.com", "4.3.2.1.in-addr.arpa", longest)},
             **dict.fromkeys(invalid),

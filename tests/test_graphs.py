@@ -30,10 +30,11 @@ def solved_pagerank(nodes, weights):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"c{number:03d}" for number in range(300)]
     star = ["hub", *(f"s{number}" for number in range(50))]
-    edges = [*pairwise(chain), *((leaf, "hub") for leaf in star), ("x", "y"), ("y", "x"), ("z", "z")]
+    pair_and_loop = [("x", "y"), ("y", "x"), ("z", "z")]
+    rows = [*pairwise(chain), *((leaf, "hub") for leaf in star), *pair_and_loop]
 
     members = {}
-    for node, component in connected_components(frame(spark, edges, "a STRING, b STRING")).collect():
+    for node, component in connected_components(frame(spark, rows, "a STRING, b STRING")).collect():
         members.setdefault(component, []).append(node)
 
     assert sorted(map(sorted, members.values())) == [chain, sorted(star), ["x", "y"]]

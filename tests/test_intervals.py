@@ -40,7 +40,7 @@ def test_address_index_finds_the_smallest_value(spark, count, max_broadcast_rows
     found = index.attach(frame(spark, points, "key STRING, at BIGINT"), F.col("key"), "at", "found")
 
     def smallest(key, point):
-        holding = (value for own, first, last, value in intervals if own == key and first <= point <= last)
+        holding = (row[3] for row in intervals if row[0] == key and row[1] <= point <= row[2])
         return min(holding, default=None)
 
     assert rows_of(found) == sorted((*point, smallest(*point)) for point in points)

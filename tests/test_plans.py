@@ -33,7 +33,7 @@ def test_offset_jobs_do_not_read_the_lines(spark, small_tables):
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, small_tables):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_domains(spark, small_tables)))
+    assert "row_number(), 10, Partial" in plan_of(reports.top_domains(spark, small_tables))
 
 
 @pytest.mark.parametrize("max_rows, broadcasts", [(10, 1), (9, 0)])

@@ -26,7 +26,10 @@ def test_distinct_clients_at_every_grain(spark, medium_tables):
 
 def test_a_large_audience_has_a_small_summary(spark):
     lookups = spark.range(400_000).selectExpr(
-        "'a.com' AS site", "'19700101' AS day", "id DIV 50 AS second", "string(id % 250000) AS client"
+        "'a.com' AS site",
+        "'19700101' AS day",
+        "id DIV 50 AS second",
+        "string(id % 250000) AS client",
     )
     hourly = sketches.hourly_audiences(lookups)
     overall = sketches.audience_estimates(hourly).where("grain = 'all'").first()

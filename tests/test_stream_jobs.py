@@ -61,7 +61,8 @@ def test_checked_lines_are_kept_exactly_and_once(spark, tmp_path, deliver):
     texts = [line() + "\r\né ", None, ""]
     deliver(job, texts)
     verdicts = ["correct", "error", "error"]
-    assert rows_of(job.read(), "msg_offset", "verdict", "log_line") == [*zip(count(), verdicts, texts)]
+    kept = rows_of(job.read(), "msg_offset", "verdict", "log_line")
+    assert kept == list(zip(count(), verdicts, texts))
 
 
 def test_the_archive_drops_redelivered_messages_only(spark, tmp_path, deliver):
@@ -169,7 +170,7 @@ def test_failures_and_successes_meet_in_either_order(spark, tmp_path, deliver):
     assert rows_of(job.read(), "recovered_after") == [(None,), (None,), (0,), (31,), (60,)]
 
 
-def test_many_batches_with_a_stop_and_a_fold_give_the_same_sessions(spark, tmp_path, awkward_tables):
+def test_sessions_over_many_batches_with_a_stop_and_a_fold(spark, tmp_path, awkward_tables):
     archive = table_path(awkward_tables, "dns_messages")
     with stopping(ClientSessions, "add_batch", after_call=True):
         ClientSessions(spark, str(tmp_path)).replay(archive, batches=18)
