@@ -6,7 +6,9 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from dnsrollup.jobs.catalog import Job, all_jobs
 from dnsrollup.session import build_session
@@ -55,6 +57,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("settings", help="a TOML file")
     stream.add_argument("--until-caught-up", action="store_true", help="stop when all is read")
     stream.set_defaults(action=_stream)
+
+    for command in (run, stream):
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -71,7 +78,7 @@ def _run(options: argparse.Namespace) -> None:
         if "out_dir" not in inspect.signature(job).parameters:
             raise ValueError(f"{options.job} keeps no tables; use --save to store its result")
         parameters["out_dir"] = options.out
-    result = job(build_session(options.job), options.data, **parameters)
+    result = job(_session(options.job, options), options.data, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -80,10 +87,14 @@ def _run(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     settings = load_settings(options.settings)
-    run_streams(build_session("streaming_counts"), settings, options.until_caught_up)
+    run_streams(_session("streaming_counts", options), settings, options.until_caught_up)
+
+
+def _session(name: str, options: argparse.Namespace) -> SparkSession:
+    return build_session(name, settings=dict(setting.split("=", 1) for setting in options.conf))
 
 
-def _parameter_readers(job: Job) -> dict[str, typing.Callable[[str], object]]:
+def _parameter_readers(job: Job) -> dict[str, Callable[[str], object]]:
     """How to read each of the job's parameters that can be given as text."""
     readers = {str: str, int: int, float: float, bool: _boolean}
     hints = typing.get_type_hints(job)

@@ -20,6 +20,13 @@ class SharedPath:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def size_up_to(self, limit: int) -> int:
+        """Like ``size``, but it stops listing, and returns ``limit``, once that much is found."""
+        files, found = self._fs.listFiles(self._path, True), 0
+        while found < limit and files.hasNext():
+            found += files.next().getLen()
+        return min(found, limit)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -66,6 +66,12 @@ def consumed_offset_ranges(
     return audit
 
 
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group was behind the log, hour by hour, and when it stalled."""
+    inputs = Inputs(spark, data_dir)
+    return delivery.hourly_lag(inputs.table("dns_messages"), inputs.table("offset_commits"))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of messages that are missing from the archived log."""
     return delivery.missing_offsets(Inputs(spark, data_dir).table("dns_messages"))

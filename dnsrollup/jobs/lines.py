@@ -9,7 +9,7 @@ from dnsrollup.functions.lines import field
 from dnsrollup.jobs.inputs import Inputs, job_folder
 from dnsrollup.operators import fields
 from dnsrollup.operators.lookups import LOOKUP_COLUMNS, sort_out_lookups
-from dnsrollup.operators.sites import cdn_names
+from dnsrollup.operators.sites import cdn_names, unlisted_cdns
 from dnsrollup.operators.validation import passing
 from dnsrollup.sinks.tables import replace_days_with_quarantine
 from dnsrollup.sources.tables import MESSAGE_ID
@@ -76,6 +76,11 @@ def cdn_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdn_names(_tagged_domains(Inputs(spark, data_dir)))
 
 
+def cdn_candidates(spark: SparkSession, data_dir: str, min_origins: int = 3) -> DataFrame:
+    """Sites that carry other sites' names as a CDN does, but are missing from the CDN list."""
+    return unlisted_cdns(_tagged_domains(Inputs(spark, data_dir)), min_origins)
+
+
 def lookup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the log into a typed table of single lookups, partitioned by day.
 

@@ -24,11 +24,12 @@ WITH names AS (
   ) AS cdn_domain
   FROM runs
 )
-SELECT domain, cdn_domain,
+SELECT domain, cdn_domain, len(starts) AS suffix_runs,
+  CASE WHEN is_suffix[starts[1] + 1] THEN array_to_string(labels[starts[1] - 1:starts[1] + 1], '.')
+       ELSE array_to_string(labels[starts[1] - 1:starts[1]], '.') END AS origin,
   CASE WHEN len(starts) = 0 THEN domain
        WHEN cdn_domain IS NULL THEN array_to_string(labels[starts[-1] - 1:], '.')
-       WHEN is_suffix[starts[1] + 1] THEN array_to_string(labels[starts[1] - 1:starts[1] + 1], '.')
-       ELSE array_to_string(labels[starts[1] - 1:starts[1]], '.') END AS site,
+       ELSE origin END AS site,
   CASE WHEN len(starts) = 0 THEN -1
        WHEN cdn_domain IS NULL THEN starts[-1] - 1
        ELSE starts[1] - 1 END::INTEGER AS level

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed
 from dnsrollup.functions.literals import by_topic
-from dnsrollup.functions.times import period_number, seconds_between, whole_seconds_between
+from dnsrollup.functions.times import (
+    HOUR,
+    period_number,
+    period_start,
+    seconds_between,
+    whole_seconds_between,
+)
 from dnsrollup.plans.ordering import with_previous
 from dnsrollup.sources.tables import MESSAGE_ID
 
@@ -98,6 +104,39 @@ def consumed_ranges(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return _offset_summary(batched, [*PARTITION, "batch_id"])
 
 
+def hourly_lag(messages: DataFrame, offset_commits: DataFrame) -> DataFrame:
+    """How far each consumer group was behind in each of its partitions at the end of every hour.
+
+    An hour has a row if a message arrived or the group saved in it. ``lag`` is ``log_end`` less the
+    last ``saved_offset``: negative for a position beyond the log, and null while either is unknown.
+    The group ``is_stalled`` if it is behind and its position has not advanced since its row before.
+    """
+    consumer = ["consumer_group", *PARTITION]
+    arrivals = messages.groupBy(*PARTITION, _hour_start("arrived_at")).agg(
+        F.expr("max(msg_offset) + 1 AS log_end")
+    )
+    commits = offset_commits.groupBy(*consumer, _hour_start("saved_at")).agg(
+        F.expr("max(struct(commit_id, saved_offset)) AS latest"), F.expr("count(*) AS commits")
+    )
+    so_far = Window.partitionBy(*consumer).orderBy("hour_start")
+    return (
+        arrivals.join(offset_commits.select(*consumer).distinct(), PARTITION)
+        .join(commits, [*consumer, "hour_start"], "full")
+        .withColumn("log_end", F.max("log_end").over(so_far))
+        .withColumn("saved_offset", F.max("latest").over(so_far)["saved_offset"])
+        .withColumn("saved_before", F.lag("saved_offset").over(so_far))
+        .selectExpr(
+            *consumer,
+            "hour_start",
+            "coalesce(commits, 0) AS commits",
+            "saved_offset",
+            "log_end",
+            "log_end - saved_offset AS lag",
+            "(saved_offset < log_end AND saved_offset <= saved_before) IS TRUE AS is_stalled",
+        )
+    )
+
+
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The runs of offsets that are absent between two messages of a partition."""
     once = messages.select(*MESSAGE_ID, "arrived_at").distinct()
@@ -147,6 +186,10 @@ def silences(messages: DataFrame, longer_than: int = SILENCE_SECONDS) -> DataFra
     )
 
 
+def _hour_start(time: str) -> Column:
+    return period_start(F.col(time), HOUR).alias("hour_start")
+
+
 def _offset_summary(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bounds, distinct offsets and repeats per group.
 

@@ -13,6 +13,8 @@ from dnsrollup.plans.joins import join_hot_keys
 MAX_INLINE_CDN_DOMAINS = 200
 NO_LEVEL = -1
 
+_OPENING = 8
+
 
 class SiteRules:
     """Tags the ``domain`` column of any table, given the domains of content delivery networks.
@@ -63,14 +65,15 @@ class SiteRules:
 
     def _cdn_domains_by_name(self, rows: DataFrame) -> DataFrame:
         """A substring search as a hash join, on the first characters of each CDN domain."""
-        shortest = self._cdn_domains.agg(F.min(F.length("cdn_domain"))).first()[0]
-        entries = self._cdn_domains.selectExpr("*", f"left(cdn_domain, {shortest}) AS opening")
+        entries = self._cdn_domains.selectExpr("*", f"left(cdn_domain, {_OPENING}) AS opening")
+        lengths = entries.agg(F.collect_set(F.length("opening"))).first()[0]
         names = rows.select("domain").distinct()
         return (
             with_computed(names, tail=from_first_run(F.col("domain")))
             .where("tail != ''")
+            .withColumn("length", F.explode(F.lit(lengths)))
             .selectExpr("*", "explode(sequence(1, length(tail))) AS start")
-            .selectExpr("*", f"substring(tail, start, {shortest}) AS opening")
+            .selectExpr("*", "substring(tail, start, length) AS opening")
             .join(entries, "opening")
             .where("contains(tail, cdn_domain)")
             .groupBy("domain")
@@ -85,3 +88,25 @@ def cdn_names(tagged_domains: DataFrame) -> DataFrame:
         .where("is_alias IS NOT NULL")
         .selectExpr("domain", "cdn_domain", "site AS origin_domain", "is_alias", "line_count")
     )
+
+
+def unlisted_cdns(tagged_domains: DataFrame, min_origins: int = 3) -> DataFrame:
+    """Sites that are not on the CDN list, yet have the names of other sites in front of their own.
+
+    In ``www.example.com.somecdn.net`` the origin is ``example.com``. Until ``somecdn.net`` is
+    listed, all its customers' traffic is reported as its own.
+    """
+    domain = F.col("domain")
+    has_two_runs = F.isnull("cdn_domain") & (F.length(from_first_run(domain)) > F.length("site"))
+    return (
+        tagged_domains.where(has_two_runs)
+        .withColumn("origin", origin_domain(domain))
+        .groupBy("site")
+        .agg(
+            F.expr("count(DISTINCT origin) AS origins"),
+            F.expr("count(*) AS aliases"),
+            F.expr("sum(line_count) AS line_count"),
+            F.expr("min(domain) AS example"),
+        )
+        .where(f"origins >= {min_origins}")
+    )

@@ -15,22 +15,21 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
 from dnsrollup.plans.joins import join_hot_keys
 from dnsrollup.sinks.tables import clustered
-from dnsrollup.sources.tables import column_names, empty_table
+from dnsrollup.sources.partitions import listed_days, partition_folders, read_folders
+from dnsrollup.sources.tables import column_names
 
 Merge = Callable[[DataFrame], DataFrame]
-DayTest = Callable[[Column], Column]
 
 FOLD_EVERY = 16
-MAX_PRUNING_DAYS = 1000
 
 _LOAD_NAME = re.compile(r"[0-9A-Za-z][0-9A-Za-z_.-]*")
 _FOLDED = "_folded"
@@ -114,16 +113,15 @@ class Ledger:
         """The rows that one load added; none for an unknown or empty load."""
         return self._scan([entry for entry in self._entries() if entry.load == load])
 
-    def rows(self, days: DataFrame | DayTest | None = None, before: str | None = None) -> DataFrame:
-        """The stored rows, not merged yet.
+    def rows(self, days: Collection[str] | None = None, before: str | None = None) -> DataFrame:
+        """The stored rows, not merged yet, of these ``days`` or of all.
 
-        ``days`` spares reading other days. It is a test on the day, or a table of the days needed
-        as ``among_days`` takes it. ``before`` leaves out the load of that name and later ones.
+        ``before`` leaves out the load of that name and the later ones.
         """
         entries = self._entries()
         end = next((entry.first for entry in entries if entry.load == before), None)
-        live = _live([entry for entry in entries if end is None or entry.last < end])
-        return self._scan(live, among_days(days) if live and isinstance(days, DataFrame) else days)
+        earlier = [entry for entry in entries if end is None or entry.last < end]
+        return self._scan(_live(earlier), days)
 
     def read(self) -> DataFrame:
         """The table's content."""
@@ -132,7 +130,8 @@ class Ledger:
     def touched_by(self, load: str, keys: Sequence[str]) -> DataFrame:
         """The content, as of a load, for the keys that it added to. Only its days are read."""
         added = self.load_rows(load)
-        earlier = self.rows(added.select(self._day_column) if self._day_column else None, load)
+        days = listed_days(added.select(self._day_column)) if self._day_column else None
+        earlier = self.rows(days, before=load)
         touched = join_hot_keys(earlier, added.select(*keys).distinct(), keys, "left_semi")
         return self.merged(added.unionByName(touched))
 
@@ -157,15 +156,14 @@ class Ledger:
     def _folder(self, entry: _Entry) -> str:
         return f"{self.path}/entry={entry.name}"
 
-    def _scan(self, entries: Sequence[_Entry], days: DayTest | None = None) -> DataFrame:
-        if not entries:
-            return empty_table(self.spark, self._schema)
-        reader = self.spark.read.schema(f"{self._schema}, entry STRING, part STRING")
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, entries))
-        if days:
-            part = F.col("part")
-            rows = rows.where(((part == _MIXED_DAYS) | days(part)) & days(F.col(self._day_column)))
-        return rows.drop("entry", "part")
+    def _scan(self, entries: Sequence[_Entry], days: Collection[str] | None = None) -> DataFrame:
+        folders = [self._folder(entry) for entry in entries]
+        if days is not None:
+            parts = {*days, _MIXED_DAYS}
+            folders = [sub for top in folders for sub in partition_folders(self.spark, top, parts)]
+        schema = f"{self._schema}, entry STRING, part STRING"
+        rows = read_folders(self.spark, self.path, folders, schema).drop("entry", "part")
+        return rows if days is None else rows.where(F.col(self._day_column).isin(sorted(days)))
 
     def _fold_before(self, number: int) -> None:
         """Merge every 16 loads into one entry, every 16 of those into one, and so on.
@@ -189,10 +187,10 @@ class Ledger:
         else:
             rows = rows.selectExpr(*columns, f"'{_MIXED_DAYS}' AS part")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy("part").parquet(self._folder(entry))
-        written = SharedPath(self.spark, self._folder(entry))
-        if not any(name.startswith("part=") for name in written.names()):
-            written.remove_if_empty()
+        folder = self._folder(entry)
+        writer.partitionBy("part").parquet(folder)
+        if not partition_folders(self.spark, folder, None):
+            SharedPath(self.spark, folder).remove_if_empty()
             return False
         SharedPath(self.spark, f"{self.path}/_committed/{entry.name}").touch()
         return True
@@ -219,16 +217,8 @@ class UpsertTable:
         return self._ledger.load_rows(load).drop("revision")
 
     def read(self) -> DataFrame:
-        return self._ledger.read().drop("revision")
-
-
-def among_days(days: DataFrame) -> DayTest:
-    """A test that lets a scan skip all days but those in a one-column table.
-
-    It only saves reading: with more days than fit into a filter, every day passes.
-    """
-    wanted = [day for (day,) in days.distinct().take(MAX_PRUNING_DAYS + 1)]
-    return lambda day: F.lit(True) if len(wanted) > MAX_PRUNING_DAYS else day.isin(wanted)
+        rows = self._ledger.rows()
+        return (self._ledger.merged(rows) if self.load_count() > 1 else rows).drop("revision")
 
 
 def _live(entries: Sequence[_Entry]) -> list[_Entry]:

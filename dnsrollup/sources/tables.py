@@ -55,10 +55,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str, spread_by: s
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = SharedPath(spark, table_path(data_dir, name)).size()
+    large_enough = cores * _SMALLEST_SPLIT_BYTES // 2
+    size = SharedPath(spark, table_path(data_dir, name)).size_up_to(large_enough)
     tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    is_unsplit = tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES / 2
-    return rows.repartition(tasks, spread_by) if is_unsplit else rows
+    return rows.repartition(tasks, spread_by) if tasks > 1 and size < large_enough else rows
 
 
 def read_as(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -66,16 +66,6 @@ def read_as(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like ``read_as``, but a table that nothing has been written to yet is empty."""
-    present = SharedPath(spark, path).exists()
-    return read_as(spark, path, schema) if present else empty_table(spark, schema)
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.sql(f"SELECT CAST(NULL AS STRUCT<{schema}>) AS row LIMIT 0").select("row.*")
-
-
 def column_names(schema: str) -> list[str]:
     """The names in a schema text whose types hold no comma."""
     return [column.split()[0] for column in schema.split(",")]

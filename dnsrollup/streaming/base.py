@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,10 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dnsrollup.files import SharedPath
 from dnsrollup.sources.replay import MIN_BATCHES, replay_source
 
-_STREAM_ID_PROPERTY = "sql.streaming.queryId"
-
 
 class StreamJob(ABC):
     """A consumer of the message stream, with its tables and its checkpoint under ``path``."""
@@ -45,10 +45,12 @@ class StreamJob(ABC):
             if every_seconds
             else {"availableNow": True}
         )
+        checkpoint = f"{self.path}/checkpoint"
+        name = _stream_name(self.spark, checkpoint)
         return (
             self.prepare(messages)
-            .writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .writeStream.foreachBatch(lambda rows, number: self.add_batch(f"{name}-{number}", rows))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -60,10 +62,16 @@ class StreamJob(ABC):
         self.start(source.stream(self.spark)).awaitTermination()
         return self.read()
 
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Batch ids start again with a new checkpoint; the stream's id tells such batches apart.
-        stream_id = self.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
-        self.add_batch(f"{stream_id}-{batch_id}", rows)
+
+def _stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that lives as long as the checkpoint.
+
+    Batch numbers start again with a new checkpoint, and its batches must not pass for replays.
+    """
+    folder = f"{checkpoint}/name"
+    if not SharedPath(spark, folder).names():
+        SharedPath(spark, f"{folder}/{uuid.uuid4().hex}").touch()
+    return SharedPath(spark, folder).names()[0]
 
 
 @contextmanager

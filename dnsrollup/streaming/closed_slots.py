@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.times import (
+    DAY,
     MINUTE,
     SLOT,
     day_of_digits,
-    day_text,
     epoch_seconds,
     slot_start,
     time_at,
@@ -20,15 +22,16 @@ from dnsrollup.operators.validation import check_lines
 from dnsrollup.plans.columns import with_computed
 from dnsrollup.sinks.ledger import Ledger, merge_by
 from dnsrollup.sinks.tables import write_partitions
+from dnsrollup.sources.partitions import MAX_LISTED_DAYS, read_partitions
 from dnsrollup.sources.replay import MIN_BATCHES
-from dnsrollup.sources.tables import MESSAGE_ID, read_if_present
+from dnsrollup.sources.tables import MESSAGE_ID
 from dnsrollup.streaming.base import StreamJob, cached
 
 _KEYS = ["slot_start", "province", "user_type", "domain"]
 _TOTALS = "slot_start TIMESTAMP_NTZ, province STRING, user_type STRING, domain STRING, cnt BIGINT"
 _DIVERTED = (
     "topic STRING, partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP_NTZ, "
-    + ", ".join(f"{name} STRING" for name in (*DIMENSIONS, "reason"))
+    + ", ".join(f"{name} STRING" for name in (*DIMENSIONS, "reason", "batch"))
 )
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
@@ -109,7 +112,7 @@ class ClosedSlots(StreamJob):
 
     def diverted(self) -> DataFrame:
         """The records that were not counted, with their ``reason``."""
-        return read_if_present(self.spark, f"{self.path}/diverted", _DIVERTED)
+        return read_partitions(self.spark, f"{self.path}/diverted", _DIVERTED)
 
     def _horizon_before(self, load: str) -> int:
         earlier = self._horizon.rows(before=load).orderBy(F.desc("second")).first()
@@ -118,10 +121,16 @@ class ClosedSlots(StreamJob):
     def _publish(self, load: str, horizon: int, new_horizon: int) -> None:
         if new_horizon <= horizon:
             return
-        first, last = time_at(horizon + 1), time_at(new_horizon)
-        closing = self._open.rows().where(
-            F.col("day").between(day_text(first), day_text(last))
-            & F.col("slot_start").between(first, last)
+        closing = self._open.rows(_days_between(horizon + 1, new_horizon)).where(
+            F.col("slot_start").between(time_at(horizon + 1), time_at(new_horizon))
         )
         self._published.add(load, self._open.merged(closing))
         self._horizon.add(load, self.spark.sql(f"SELECT {new_horizon} AS second"))
+
+
+def _days_between(first_second: int, last_second: int) -> list[str] | None:
+    """The days from one second to another; ``None``, for any day, if they are too many."""
+    numbers = range(first_second // DAY, last_second // DAY + 1)
+    if len(numbers) > MAX_LISTED_DAYS:
+        return None
+    return [f"{date(1970, 1, 1) + timedelta(days=number):%Y%m%d}" for number in numbers]

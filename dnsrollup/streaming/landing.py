@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from dnsrollup.feeds import Feed
 from dnsrollup.functions.times import day_text
 from dnsrollup.operators.validation import check_feed_lines, check_lines, passing
-from dnsrollup.sinks.ledger import Ledger, among_days, merge_by
+from dnsrollup.sinks.ledger import Ledger, merge_by
 from dnsrollup.sinks.tables import write_partitions
-from dnsrollup.sources.tables import MESSAGE_ID, SCHEMAS, read_if_present
+from dnsrollup.sources.partitions import listed_days, read_partitions
+from dnsrollup.sources.tables import MESSAGE_ID, SCHEMAS
 from dnsrollup.streaming.base import StreamJob, cached
 
 
@@ -67,7 +68,7 @@ class CheckResults(StreamJob):
 
     _SCHEMA = (
         "topic STRING, partition_id BIGINT, msg_offset BIGINT, reject_reason STRING,"
-        " log_line STRING"
+        " log_line STRING, batch STRING"
     )
 
     def __init__(
@@ -93,7 +94,7 @@ class CheckResults(StreamJob):
 
     def read(self) -> DataFrame:
         correct, error = (
-            read_if_present(self.spark, f"{self.path}/{verdict}", self._SCHEMA).selectExpr(
+            read_partitions(self.spark, f"{self.path}/{verdict}", self._SCHEMA).selectExpr(
                 *MESSAGE_ID, f"'{verdict}' AS verdict", "reject_reason", "log_line"
             )
             for verdict in self._files
@@ -124,10 +125,9 @@ class LogArchive(StreamJob):
         # A batch covers few blocks of offsets, so this keeps most of a day out of the shuffle.
         block = ["topic", "partition_id", "msg_offset >> 12 AS block"]
         with cached(rows):
-            in_batch = among_days(rows.select("arrival_day"))
             nearby = (
-                self._stored()
-                .where(in_batch(F.col("arrival_day")) & (F.col("batch") != load))
+                self._stored(listed_days(rows.select("arrival_day")))
+                .where(F.col("batch") != load)
                 .selectExpr(*block, "msg_offset")
                 .join(rows.selectExpr(*block).distinct(), [*block[:2], "block"], "left_semi")
             )
@@ -139,6 +139,6 @@ class LogArchive(StreamJob):
     def read(self) -> DataFrame:
         return self._stored().drop("batch")
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, days: set[str] | None = None) -> DataFrame:
         schema = f"{SCHEMAS['dns_messages']}, arrival_day STRING, batch STRING"
-        return read_if_present(self.spark, self.archive_path, schema)
+        return read_partitions(self.spark, self.archive_path, schema, days)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dnsrollup.functions.times import MINUTE, day_text, time_at
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.sinks.ledger import Ledger, merge_by
+from dnsrollup.sources.partitions import listed_days
 from dnsrollup.sources.tables import MESSAGE_ID
 from dnsrollup.streaming.base import StreamJob, cached
 
@@ -86,7 +87,7 @@ class FailureRecovery(StreamJob):
         )
 
 
-def _days_of(rows: DataFrame, first: str, last: str) -> DataFrame:
+def _days_of(rows: DataFrame, first: str, last: str) -> set[str] | None:
     """The days from one second to another, for every row."""
     dates = F.sequence(*(time_at(F.expr(second)).cast("date") for second in (first, last)))
-    return rows.select(F.explode(dates).alias("date")).select(day_text(F.col("date")))
+    return listed_days(rows.select(F.explode(dates).alias("date")).select(day_text(F.col("date"))))

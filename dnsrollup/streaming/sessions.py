@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dnsrollup.functions.times import DAY, day_text, time_at
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.sinks.ledger import Ledger, merge_by
+from dnsrollup.sources.partitions import listed_days
 from dnsrollup.streaming.base import StreamJob, cached
 
 _SPAN = ["client", "opens", "closes"]
@@ -64,7 +65,7 @@ class ClientSessions(StreamJob):
 
     def _stored_near(self, pieces: DataFrame) -> DataFrame:
         reached = _by_day(pieces, margin=self._gap).select("client", "day")
-        rows = self._sessions.rows(reached.select("day"))
+        rows = self._sessions.rows(listed_days(reached.select("day")))
         sessions = _net(rows.join(reached, ["client", "day"], "left_semi"))
         return sessions.select(*_SPAN, *_COUNTS).distinct()
 

@@ -10,6 +10,7 @@ from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.plans.ordering import top_per_group
 from dnsrollup.sinks.ledger import Ledger, merge_by
+from dnsrollup.sources.partitions import listed_days
 from dnsrollup.streaming.base import StreamJob
 
 
@@ -55,8 +56,9 @@ class SlidingTopSites(StreamJob):
             "site",
             f"explode(sequence((second - {reach}) DIV {HOUR}, (second + {reach}) DIV {HOUR}))",
         ).toDF("site", "hour")
+        days = listed_days(around.select(day_text(time_at(F.col("hour") * HOUR))))
         earlier = (
-            self._slots.rows(around.select(day_text(time_at(F.col("hour") * HOUR))), before=load)
+            self._slots.rows(days, before=load)
             .selectExpr("*", f"second DIV {HOUR} AS hour")
             .join(around.distinct(), ["site", "hour"], "left_semi")
         )

@@ -160,6 +160,8 @@ def _lookups(chance: random.Random) -> Iterator[tuple[datetime, str]]:
             yield lookup(client, f"site{number}.org", pick(MOMENTS), pick(STEPS), servers)
     for typo in ("exmaple.com", "exampl.com", "examples.com", "example.co", "xeampel.com"):
         yield lookup("10.0.0.0", typo, MOMENTS[0], 0, ";")
+    for front in ("www", "a.com", "www.a.com", "b.com.cn", "c.org.d.net"):
+        yield lookup("10.0.0.0", f"{front}.mirror.net", MOMENTS[0], 0, ";")
 
 
 def _counters(chance: random.Random) -> Iterator[tuple]:

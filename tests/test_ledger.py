@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from dnsrollup.sinks import ledger
 from dnsrollup.sinks.ledger import Ledger, UpsertTable, merge_by
+from dnsrollup.sources import partitions
 from tests.support.tables import frame, rows_of
 
 SCHEMA = "key STRING, day STRING, total BIGINT"
@@ -68,17 +68,16 @@ def test_folding_keeps_the_content_and_the_names(sums, load, tmp_path):
     assert read | obsolete == {entry.name for entry in Path(sums.path).glob("entry=*")}
 
 
-def test_other_days_are_not_opened(spark, sums, load):
+def test_other_days_are_not_opened(sums, load):
     sums.add("history", load(("a", "01", 1), ("a", "02", 2)), by_day=True)
     sums.add("fresh", load(("a", "01", 10), ("b", "02", 20)))
     # Made-up damage: opening this file would fail the read.
     next(Path(sums.path).glob("*/part=02/*.parquet")).write_bytes(b"damaged")
-    day = frame(spark, [("01",)], "day STRING")
-    assert rows_of(sums.rows(days=day)) == [("a", "01", 1), ("a", "01", 10)]
+    assert rows_of(sums.rows(days=["01"])) == [("a", "01", 1), ("a", "01", 10)]
 
 
 def test_too_many_days_to_list_loses_no_row(sums, load, monkeypatch):
-    monkeypatch.setattr(ledger, "MAX_PRUNING_DAYS", 1)
+    monkeypatch.setattr(partitions, "MAX_LISTED_DAYS", 1)
     sums.add("first", load(("a", "01", 1), ("a", "02", 2), ("a", "03", 3), ("b", "01", 4)))
     sums.add("second", load(("a", "01", 10), ("a", "02", 20), ("a", "03", 30)))
     assert rows_of(sums.touched_by("second", ["key"]), "total") == [(11,), (22,), (33,)]

@@ -1,22 +1,38 @@
 """Every job that SQL can state gives that result, on realistic and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dnsrollup.jobs.catalog import all_jobs
 from dnsrollup.jobs.sql import statement_names
-from tests.support.compare import assert_as_stated, assert_same_table, stated
+from tests.support.compare import assert_same_table, stated
 
 JOBS = all_jobs()
-STATED = [name for name in JOBS if name in statement_names()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_sample_tables(spark, small_tables, name):
-    assert_as_stated(JOBS[name](spark, small_tables), name, small_tables)
+@pytest.fixture(scope="module")
+def folders(small_tables, awkward_tables):
+    return {"sample": small_tables, "awkward": awkward_tables}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' results as futures: on tables this small, one job leaves cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(params["name"], params["tables"]) for params in selected]
+
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_awkward_tables(spark, awkward_tables, name):
-    expected = stated(name, awkward_tables)
-    assert expected.num_rows, "the tables must give the job something to find"
-    assert_same_table(JOBS[name](spark, awkward_tables).toArrow(), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name in statement_names()])
+def test_job_gives_the_stated_result(results, folders, name, tables):
+    expected = stated(name, folders[tables])
+    assert expected.num_rows or tables == "sample", "the awkward tables must hold something to find"
+    assert_same_table(results[name, tables].result(), expected)

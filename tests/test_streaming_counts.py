@@ -1,5 +1,6 @@
 """The main job, from its settings file to the counter table."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -82,6 +83,15 @@ def test_totals_survive_restarts_late_lines_and_a_replayed_batch(spark, tmp_path
     assert job.run() == {NEXT_SLOT: 1, BUSY_SLOT: 3, NO_ANSWER: 2}
 
 
+def test_batches_of_a_new_checkpoint_are_not_taken_for_replays(spark, tmp_path_factory):
+    old, new = (Deployment(spark, tmp_path_factory.mktemp("job")) for _ in range(2))
+    old.deliver(FIRST_BATCH)
+    old.run()
+    shutil.copytree(old.folder / "out/counters", new.folder / "out/counters")
+    new.deliver(LATE_BATCH)
+    assert new.run() == {NEXT_SLOT: 1, BUSY_SLOT: 3, NO_ANSWER: 2}
+
+
 def test_a_batch_without_countable_lines_writes_nothing(spark, tmp_path):
     job = Deployment(spark, tmp_path)
     job.deliver(FIRST_BATCH[4:])
