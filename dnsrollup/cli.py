@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or start the streaming count."""
+"""The command line: list the jobs, run one, start the streaming count, or dump its totals."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from dnsrollup.jobs.catalog import Job, all_jobs
 from dnsrollup.session import build_session
 from dnsrollup.settings import load_settings
+from dnsrollup.sinks.counters import CounterTable
 from dnsrollup.streaming.service import run_streams
 
 
@@ -22,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.action(options)
-    except ValueError as error:
+    except (OSError, ValueError) as error:
         parser.error(str(error))
 
 
@@ -58,7 +59,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--until-caught-up", action="store_true", help="stop when all is read")
     stream.set_defaults(action=_stream)
 
-    for command in (run, stream):
+    dump = commands.add_parser("dump", help="write a counter table's totals as stored_counters")
+    dump.add_argument("counters", help="the counter table: 'counters' below a job's folder")
+    dump.add_argument("target", help="a new Parquet folder")
+    dump.set_defaults(action=_dump)
+
+    for command in (run, stream, dump):
         command.add_argument(
             "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
         )
@@ -90,6 +96,13 @@ def _stream(options: argparse.Namespace) -> None:
     run_streams(_session("streaming_counts", options), settings, options.until_caught_up)
 
 
+def _dump(options: argparse.Namespace) -> None:
+    table = CounterTable(_session("dump", options), options.counters)
+    if not table.ledger.load_count():
+        raise ValueError(f"there are no totals under {options.counters}")
+    table.as_stored_counters().write.parquet(options.target)
+
+
 def _session(name: str, options: argparse.Namespace) -> SparkSession:
     return build_session(name, settings=dict(setting.split("=", 1) for setting in options.conf))
 

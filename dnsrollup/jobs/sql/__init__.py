@@ -1,7 +1,8 @@
 """What each job returns, stated in plain DuckDB SQL over the input tables.
 
 The statements are written for clarity, not for scale, and the tests hold the jobs against them.
-A file's ``-- uses:`` line names the other files that it reads like tables.
+A file's ``-- uses:`` line names the other files that it reads like tables; ``a as b`` puts the
+file ``a`` in the place of ``b`` for all that follow.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ def statement(name: str) -> str:
     """One self-contained query, with everything it uses as common table expressions."""
     texts: dict[str, str] = {}
 
-    def collect(part: str) -> None:
-        text = (files(__name__) / f"{part}.sql").read_text(encoding="utf-8")
-        for used in " ".join(_USES.findall(text)).replace(",", " ").split():
-            collect(used)
-        texts.setdefault(part, text)
+    def include(use: str) -> None:
+        file, _, alias = use.partition(" as ")
+        text = (files(__name__) / f"{file}.sql").read_text(encoding="utf-8")
+        for uses in _USES.findall(text):
+            for used in uses.split(", "):
+                include(used)
+        texts.setdefault(alias or file, text)
 
-    collect(name)
+    include(name)
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
     return f"WITH {parts}\nSELECT * FROM {name}"

@@ -1,3 +1,3 @@
--- uses: located_lines
+-- uses: feed_lines as checked_lines, counted_lines
 SELECT topic, slot, hour, domain, answer_ip, user_type, province, count(*) AS cnt
-FROM located_lines WHERE rules = 'own' AND domain IS NOT NULL AND user_type != '-1' GROUP BY ALL
+FROM counted_lines GROUP BY ALL

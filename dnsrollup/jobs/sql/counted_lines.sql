@@ -1,2 +1,2 @@
 -- uses: located_lines
-SELECT * FROM located_lines WHERE rules = 'standard' AND domain IS NOT NULL AND user_type != '-1'
+SELECT * FROM located_lines WHERE domain IS NOT NULL AND user_type != '-1'

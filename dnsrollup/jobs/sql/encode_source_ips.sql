@@ -1,3 +1,3 @@
 -- uses: parsed_lines
 SELECT fields[1] AS src_ip, ip_number, count(*) AS line_count
-FROM parsed_lines WHERE rules = 'standard' AND fields[1] IS NOT NULL GROUP BY ALL
+FROM parsed_lines WHERE fields[1] IS NOT NULL GROUP BY ALL

@@ -5,7 +5,7 @@ WITH split AS (
   FROM dns_messages m JOIN job_settings s USING (topic)
   WHERE field_delimiter != ''
 )
-SELECT * EXCLUDE (min_fields, patterns) FROM split
+SELECT * EXCLUDE (min_fields, patterns), NULL::VARCHAR AS reject_reason FROM split
 WHERE len(list_filter(fields[greatest(min_fields, 4):], lambda f: f != '')) > 0
   AND regexp_full_match(fields[1], patterns[1]) AND regexp_full_match(fields[2], patterns[2])
   AND regexp_full_match(fields[3], patterns[3]) AND regexp_full_match(fields[4], patterns[4])

@@ -1,3 +1,3 @@
 -- uses: parsed_lines
 SELECT fields[4] AS answers, answer_ip, count(*) AS line_count
-FROM parsed_lines WHERE rules = 'standard' AND fields[4] IS NOT NULL GROUP BY ALL
+FROM parsed_lines WHERE fields[4] IS NOT NULL GROUP BY ALL

@@ -1,3 +1,3 @@
 -- uses: dated_lines
 SELECT hour, slot, time_bucket(INTERVAL 5 MINUTE, event_time) AS slot_start, count(*) AS line_count
-FROM dated_lines WHERE rules = 'standard' GROUP BY ALL
+FROM dated_lines GROUP BY ALL

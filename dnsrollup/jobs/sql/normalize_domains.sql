@@ -1,3 +1,3 @@
 -- uses: parsed_lines
 SELECT fields[2] AS raw_domain, domain, count(*) AS line_count
-FROM parsed_lines WHERE rules = 'standard' AND fields[2] IS NOT NULL GROUP BY ALL
+FROM parsed_lines WHERE fields[2] IS NOT NULL GROUP BY ALL

@@ -1,17 +1,13 @@
--- uses: checked_lines, feed_lines
--- The fields interpreted, once under the standard rules and once under each feed's own.
-WITH lines AS (
-  SELECT *, 'standard' AS rules FROM checked_lines
-  UNION ALL BY NAME
-  SELECT *, 'own' AS rules FROM feed_lines
-), stripped AS (
+-- uses: checked_lines
+-- Every line with its fields interpreted.
+WITH stripped AS (
   SELECT *,
     -- U+0130 has a lower case of two characters, which lower() shortens to an ASCII letter.
     regexp_replace(lower(replace(
       regexp_replace(fields[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), chr(304), '_')),
       '[.?]$', '') AS name,
     regexp_replace(fields[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS answer_list
-  FROM lines
+  FROM checked_lines
 )
 SELECT * EXCLUDE (name, answer_list),
   CASE WHEN fields[1] = '' THEN -1 ELSE list_sum(list_transform(

@@ -5,7 +5,7 @@ WITH outcomes AS (
   SELECT topic, arrived_at,
     CASE WHEN domain IS NULL THEN 'invalid_domain'
          WHEN coalesce(user_type, '-1') = '-1' THEN 'unmatched_ip' ELSE 'counted' END
-  FROM located_lines WHERE rules = 'standard'
+  FROM located_lines
 ), counts AS (
   SELECT topic, strftime(arrived_at, '%Y%m%d') AS arrival_day, outcome, count(*) AS line_count
   FROM outcomes GROUP BY ALL

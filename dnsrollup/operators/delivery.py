@@ -140,7 +140,7 @@ def hourly_lag(messages: DataFrame, offset_commits: DataFrame) -> DataFrame:
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The runs of offsets that are absent between two messages of a partition."""
     once = messages.select(*MESSAGE_ID, "arrived_at").distinct()
-    stretch = F.expr("msg_offset >> 16")
+    stretch = F.expr("msg_offset >> 14")
     return (
         with_previous(once, PARTITION, "msg_offset", stretch, ["msg_offset", "arrived_at"])
         .where("msg_offset > previous.msg_offset + 1")

@@ -4,15 +4,13 @@ The scores are proportional to the solution of ``y = 1 + damping * P'y``, where
 link's share of its source's outgoing weight. That form needs no sum over the dangling nodes, so
 several steps along the links run as one query.
 
-Plain iteration can need over a hundred steps. Instead, the results of a few steps are combined so
-that the remaining error is least, which is restarted GMRES (Saad and Schultz, 1986). Only the
-small matrix of their inner products ever leaves the executors.
+Plain iteration can need over a hundred steps. Instead, the results of a cycle of steps are combined
+so that the least error remains, which is restarted GMRES (Saad and Schultz, 1986). Only the small
+matrix of their inner products ever leaves the executors.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,45 +18,96 @@ from pyspark.sql import functions as F
 from dnsrollup.plans.joins import join_hot_keys
 from dnsrollup.plans.scratch import materialize
 
-STEPS_PER_CYCLE = 16
-STEPS_PER_QUERY = 4
+_STEPS_PER_QUERY = 4
+_STEPS_PER_CYCLE = 16
+_CHAIN_DOUBLINGS = 4
 
 
 def pagerank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
-    """A ``score`` for every ``node``, given links with ``source``, ``target`` and ``weight``.
+    """Add a ``score`` to every ``node``, given links with ``source``, ``target`` and ``weight``.
 
     The scores sum to 1, and each is within about ``tolerance`` of its exact value, relatively.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    moves = join_hot_keys(links, outgoing, ["source"]).selectExpr(
-        "source AS node", "target", f"{damping}D * weight / outgoing AS share"
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    shares = materialize(_shares(nodes, links, damping), "shares")
+    chained = _chain_shortcuts(shares)
+    # A node's link to itself, which has no share, carries its columns through a step.
+    moves = materialize(
+        shares.join(chained, "target", "left_anti")
+        .unionByName(chained.drop("inherited"))
+        .unionByName(nodes.selectExpr("id", "id AS target", "NULL AS share")),
+        "moves",
     )
-    # Each node's link to itself, which has no share, carries its columns through a step.
-    moves = materialize(moves.union(nodes.selectExpr("node", "node", "NULL")), "moves")
 
     # step_0 is the residual of the equation. Its largest entry bounds the relative error of y.
-    state = nodes.selectExpr("node", "0D AS y", "1D AS step_0")
+    state = nodes.join(chained.selectExpr("target AS id", "inherited"), "id", "left").selectExpr(
+        "id", "0D AS y", "1 + coalesce(inherited, 0) AS step_0"
+    )
     error = 1.0
     while error > tolerance:
-        for step in range(1, STEPS_PER_CYCLE + 1):
-            state = _follow_links(state, moves, step)
-            if step % STEPS_PER_QUERY == 0:
-                state = materialize(state, "steps")
-        state, error = _combine_steps(state)
-    return state.select("node", (F.col("y") / state.agg(F.sum("y")).scalar()).alias("score"))
+        state, error = _combine_steps(_take_steps(state, moves))
+    scores = state.select("id", (F.col("y") / state.agg(F.sum("y")).scalar()).alias("score"))
+    return nodes.join(scores, "id").drop("id")
 
 
-def _follow_links(state: DataFrame, moves: DataFrame, step: int) -> DataFrame:
-    """Add this step's column: what the links carry over from the column of the step before."""
-    earlier = ["y", *(f"step_{number}" for number in range(step))]
-    kept = "".join(f"sum(if(share IS NULL, {name}, 0)) AS {name}, " for name in earlier)
-    sums = F.expr(f"struct({kept}coalesce(sum(share * step_{step - 1}), 0) AS step_{step}) AS sums")
-    moved = join_hot_keys(moves, state, ["node"])
-    return moved.groupBy("target").agg(sums).selectExpr("target AS node", "sums.*")
+def _shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The links by number, from ``id`` to ``target``, with their damped ``share``."""
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    sources = outgoing.join(nodes.selectExpr("node AS source", "id"), "source")
+    targets = nodes.selectExpr("node AS target", "id AS target_id")
+    numbered = join_hot_keys(join_hot_keys(links, sources, ["source"]), targets, ["target"])
+    share = f"{damping}D * weight / outgoing AS share"
+    return numbered.selectExpr("id", "target_id AS target", share)
+
+
+def _chain_shortcuts(shares: DataFrame) -> DataFrame:
+    """For each ``target`` with a single incoming link, an equivalent link from far up its chain.
+
+    Then ``y[target] = 1 + inherited + share * y[id]``. Along a chain, no combination of steps
+    converges faster than plain iteration, and a client that walks through generated names makes
+    long ones.
+    """
+    chained = materialize(
+        shares.groupBy("target")
+        .agg(F.expr("count(*) AS links"), F.expr("max(id) AS id"), F.expr("max(share) AS share"))
+        .where("links = 1")
+        .selectExpr("target", "id", "share", "0D AS inherited"),
+        "chains",
+    )
+    for _ in range(_CHAIN_DOUBLINGS):
+        above = chained.selectExpr("target AS id", "struct(id, share, inherited) AS above")
+        doubled = join_hot_keys(chained, above, ["id"], "left").selectExpr(
+            "target",
+            "coalesce(above.id, id) AS id",
+            "share * coalesce(above.share, 1) AS share",
+            "inherited + share * coalesce(1 + above.inherited, 0) AS inherited",
+        )
+        chained = materialize(doubled, "chains")
+    return chained
+
+
+def _take_steps(state: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add a cycle's columns, from ``step_1`` on: what the links carry over from the one before."""
+    steps = latest = state
+    for taken in range(0, _STEPS_PER_CYCLE, _STEPS_PER_QUERY):
+        hops = materialize(_hops(latest.selectExpr("id", f"step_{taken} AS hop_0"), moves), "hops")
+        latest = hops.toDF("id", *(f"step_{taken + 1 + hop}" for hop in range(_STEPS_PER_QUERY)))
+        steps = steps.join(latest, "id")
+    return materialize(steps, "steps")
+
+
+def _hops(values: DataFrame, moves: DataFrame) -> DataFrame:
+    """``hop_0`` after one step along the links, after two, and so on, as one column each."""
+    for hop in range(1, _STEPS_PER_QUERY + 1):
+        sums = [f"sum(if(share IS NULL, hop_{kept}, 0)) AS hop_{kept}" for kept in range(1, hop)]
+        sums.append(f"coalesce(sum(share * hop_{hop - 1}), 0) AS hop_{hop}")
+        moved = join_hot_keys(moves, values, ["id"])
+        values = moved.groupBy(F.expr("target AS id")).agg(*map(F.expr, sums))
+    return values
 
 
 def _combine_steps(steps: DataFrame) -> tuple[DataFrame, float]:
@@ -67,39 +116,37 @@ def _combine_steps(steps: DataFrame) -> tuple[DataFrame, float]:
     Adding up the steps as they are is sure to shrink the summed residual, so the fitted weights
     are only taken where they do better than that.
     """
-    choices = [_advanced(steps, np.ones(STEPS_PER_CYCLE)), _advanced(steps, _fitted_weights(steps))]
-    plain, fitted = (
-        state.selectExpr(f"{number} AS choice", "abs(step_0) AS residual")
-        for number, state in enumerate(choices)
-    )
-    best = (
-        plain.union(fitted)
-        .groupBy("choice")
-        .agg(F.expr("sum(residual) AS total"), F.expr("max(residual) AS error"))
-        .orderBy("total")
-        .first()
-    )
-    return (choices[best.choice], best.error) if best else (choices[0], 0.0)
+    plain = _advanced(steps, np.ones(_STEPS_PER_CYCLE))
+    fitted = _advanced(steps, _fitted_weights(steps))
+    plain_total, plain_error = _residuals(plain)
+    fitted_total, fitted_error = _residuals(fitted)
+    return (fitted, fitted_error) if fitted_total < plain_total else (plain, plain_error)
 
 
 def _advanced(steps: DataFrame, weights: np.ndarray) -> DataFrame:
     gain = " + ".join(f"{weight:.17e}D * step_{k}" for k, weight in enumerate(weights))
     effect = " + ".join(f"{weight:.17e}D * {_effect(k)}" for k, weight in enumerate(weights))
-    return steps.selectExpr("node", f"y + {gain} AS y", f"step_0 - ({effect}) AS step_0")
+    return steps.selectExpr("id", f"y + ({gain}) AS y", f"step_0 - ({effect}) AS step_0")
+
+
+def _residuals(state: DataFrame) -> tuple[float, float]:
+    """The sum and the largest of the absolute residuals."""
+    total, largest = state.selectExpr("sum(abs(step_0))", "max(abs(step_0))").first()
+    return total or 0.0, largest or 0.0
 
 
 def _fitted_weights(steps: DataFrame) -> np.ndarray:
     """The weights of the steps that leave the smallest squared residual."""
-    vectors = [*map(_effect, range(STEPS_PER_CYCLE)), "step_0"]
-    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    sums = steps.selectExpr(*(f"sum({vectors[i]} * {vectors[j]})" for i, j in pairs)).first()
-    products = np.zeros((len(vectors), len(vectors)))
-    for (i, j), product in zip(pairs, sums):
-        products[i, j] = products[j, i] = product or 0.0
-    lengths = np.sqrt(products.diagonal()[:-1])
+    effects = [_effect(step) for step in range(_STEPS_PER_CYCLE)]
+    products = ", ".join(f"sum(effect * {other})" for other in [*effects, "step_0"])
+    equations = np.zeros((len(effects), len(effects) + 1))
+    by_step = steps.selectExpr("*", f"posexplode(array({', '.join(effects)})) AS (step, effect)")
+    for step, sums in by_step.groupBy("step").agg(F.expr(f"array({products})")).collect():
+        equations[step] = sums
+    lengths = np.sqrt(equations.diagonal())
     lengths[lengths == 0] = 1.0
-    normal_matrix = products[:-1, :-1] / np.outer(lengths, lengths)
-    return np.linalg.lstsq(normal_matrix, products[:-1, -1] / lengths, rcond=1e-15)[0] / lengths
+    scaled = equations[:, :-1] / np.outer(lengths, lengths)
+    return np.linalg.lstsq(scaled, equations[:, -1] / lengths, rcond=1e-15)[0] / lengths
 
 
 def _effect(step: int) -> str:

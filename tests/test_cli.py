@@ -4,7 +4,8 @@ import pytest
 
 from dnsrollup import cli
 from dnsrollup.jobs.catalog import all_jobs
-from tests.support.tables import counter, rows_of, write_tables
+from dnsrollup.jobs.reports import top_domains
+from tests.support.tables import counter, line, messages, rows_of, write_tables
 
 
 def test_list_describes_every_job(capsys):
@@ -20,6 +21,13 @@ def test_run_passes_parameters_and_saves_the_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{data}/top"), "domain") == [("b.com",)]
 
 
+def test_dumped_totals_are_input_for_the_reports(spark, tmp_path):
+    data = write_tables(tmp_path, dns_messages=messages([line()]), stored_counters=[counter()])
+    cli.main(["run", "merge_counts", "--data", data, "--out", f"{data}/out"])
+    cli.main(["dump", f"{data}/out/merge_counts/counters", f"{data}/next/stored_counters.parquet"])
+    assert rows_of(top_domains(spark, f"{data}/next"), "lookups") == [(2,)]
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [(["--set", "place=1"], "it has: places"), (["--out", "tables"], "keeps no tables")],

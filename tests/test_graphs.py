@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -43,14 +44,21 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 @pytest.mark.parametrize(
     "weights",
-    [{}, {("a", "b"): 1, ("b", "a"): 1, ("c", "a"): 3, ("c", "d"): 1, ("d", "e"): 2}],
-    ids=["no links", "a trap, a dead end and a loner"],
+    [
+        {},
+        {
+            **dict.fromkeys([*pairwise(ascii_letters[:40]), *pairwise("XYZX")], 1),
+            **{("c", "X"): 3, ("c", "U"): 2, ("t", "c"): 1, ("V", "W"): 5, ("W", "V"): 1},
+        },
+    ],
+    ids=["no links", "a chain, traps, dead ends and loners"],
 )
 def test_pagerank(spark, weights):
-    nodes = frame(spark, list("abcdef"), "node STRING")
+    nodes = frame(spark, list(ascii_letters), "node STRING")
     rows = [(*link, weight) for link, weight in weights.items()]
     scores = pagerank(nodes, frame(spark, rows, "source STRING, target STRING, weight BIGINT"))
-    assert dict(scores.collect()) == pytest.approx(solved_pagerank("abcdef", weights), rel=1e-8)
+    expected = solved_pagerank(ascii_letters, weights)
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-8)
 
 
 def test_navigation_rank(spark, awkward_tables):

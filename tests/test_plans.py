@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from dnsrollup.jobs import counts, delivery, reports
 from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
 from dnsrollup.plans.scratch import materialize, shared_root
+from dnsrollup.sources.tables import table_path
+from dnsrollup.streaming.landing import SourceIntake
 from tests.support.plans import configured, plan_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -59,6 +61,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
         assert "skew=true" in plan_of(means)
 
 
+def test_batches_of_a_stream_run_with_adaptive_execution(spark, small_tables, tmp_path):
+    plans = []
+
+    class Watched(SourceIntake):
+        def add_batch(self, load, rows):
+            plans.append(plan_of(rows.groupBy("topic").count()))
+
+    Watched(spark, str(tmp_path)).replay(table_path(small_tables, "dns_messages"))
+    assert len(plans) == 3 and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "one").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
