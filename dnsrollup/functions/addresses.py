@@ -39,8 +39,10 @@ def first_answer(answers: Column) -> Column:
 
     A single answer is kept as written. A list loses the blanks and control characters around it.
     """
+    starts_with_digit = (answers >= "0") & (answers < ":")
     return (
-        F.when(answers == "", NO_ANSWER)
+        F.when(starts_with_digit, F.substring_index(answers, ";", 1))
+        .when(answers == "", NO_ANSWER)
         .when(~answers.contains(";"), answers)
         .when(matches(answers, r"[\x00-\x20]*+;++[\x00-\x20]*+"), NO_ANSWER)
         .otherwise(F.regexp_extract(answers, r"\A[\x00-\x20]*+([^;]*)", 1))

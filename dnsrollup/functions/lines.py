@@ -1,4 +1,4 @@
-"""Splitting a raw line into fields, and judging the fields."""
+"""Splitting a raw line into fields, and checking the fields."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from dnsrollup.jobs.inputs import Inputs, job_folder
 from dnsrollup.operators import delivery
 from dnsrollup.operators.counting import keyed_counts
 from dnsrollup.operators.validation import check_lines
-from dnsrollup.plans.joins import broadcast_if_small
+from dnsrollup.plans.scratch import materialize
 from dnsrollup.sinks.counters import CounterTable
 from dnsrollup.sinks.positions import PositionStore
 from dnsrollup.sinks.tables import replace_partitions, replace_table
@@ -43,7 +43,7 @@ def resume_from_offsets(
     replace_table(starts.where("status != 'saved'"), f"{folder}/resets/run={run}")
     ranges = positions.claim(delivery.unread_ranges(inputs.table("dns_messages"), starts))
 
-    unread = delivery.in_ranges(inputs.messages(), broadcast_if_small(ranges, "offset-ranges"))
+    unread = delivery.in_ranges(inputs.messages(), ranges)
     counters.add(run, keyed_counts(check_lines(unread), inputs.address_plan))
     positions.save(ranges, inputs.feeds)
     return counters.added_by(run)
@@ -87,4 +87,4 @@ def resolver_silences(
 def _starts(inputs: Inputs, saved: DataFrame) -> DataFrame:
     marks = inputs.table("retention_marks")
     starts = delivery.start_positions(inputs.table("dns_messages"), saved, marks, inputs.feeds)
-    return broadcast_if_small(starts, "start-positions")
+    return materialize(starts, "start-positions")

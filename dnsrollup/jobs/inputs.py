@@ -44,11 +44,11 @@ class Inputs:
 
     def messages(self) -> DataFrame:
         """The log, ready to have its lines parsed."""
-        return read_for_parsing(self._spark, self._data_dir, "dns_messages", "msg_offset")
+        return read_for_parsing(self._spark, self._data_dir, "dns_messages")
 
     def stored_counters(self) -> DataFrame:
         """The counter table's dump, ready to have its keys decoded."""
-        return read_for_parsing(self._spark, self._data_dir, "stored_counters", "row_key")
+        return read_for_parsing(self._spark, self._data_dir, "stored_counters")
 
     def split_lines(self) -> DataFrame:
         return split_lines(self.messages())

@@ -16,6 +16,7 @@ from dnsrollup.functions.times import (
     seconds_between,
     whole_seconds_between,
 )
+from dnsrollup.plans.joins import broadcast_if_small
 from dnsrollup.plans.ordering import with_previous
 from dnsrollup.sources.tables import MESSAGE_ID
 
@@ -63,8 +64,11 @@ def start_positions(
 
 
 def unread(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """The messages from their partition's ``start_offset`` on, with the start's columns."""
-    return messages.join(starts, PARTITION).where("msg_offset >= start_offset")
+    """The messages from their partition's ``start_offset`` on, with the start's columns.
+
+    ``starts`` should be a stored table, here and below, so that its size can be measured.
+    """
+    return messages.join(broadcast_if_small(starts), PARTITION).where("msg_offset >= start_offset")
 
 
 def unread_ranges(messages: DataFrame, starts: DataFrame) -> DataFrame:

@@ -20,5 +20,5 @@ def verdicts(domain_labels: DataFrame) -> DataFrame:
 
 
 def watchlist(domain_labels: DataFrame) -> DataFrame:
-    """Every ``listed_domain`` that someone judged malicious."""
+    """Every ``listed_domain`` that someone marked as malicious."""
     return verdicts(domain_labels.where("is_malicious")).selectExpr("site AS listed_domain")

@@ -13,7 +13,7 @@ from dnsrollup.plans.joins import join_hot_keys
 MAX_INLINE_CDN_DOMAINS = 200
 NO_LEVEL = -1
 
-_OPENING = 8
+_OPENING_LENGTH = 8
 
 
 class SiteRules:
@@ -65,7 +65,8 @@ class SiteRules:
 
     def _cdn_domains_by_name(self, rows: DataFrame) -> DataFrame:
         """A substring search as a hash join, on the first characters of each CDN domain."""
-        entries = self._cdn_domains.selectExpr("*", f"left(cdn_domain, {_OPENING}) AS opening")
+        opening = F.substring("cdn_domain", 1, _OPENING_LENGTH)
+        entries = self._cdn_domains.withColumn("opening", opening)
         lengths = entries.agg(F.collect_set(F.length("opening"))).first()[0]
         names = rows.select("domain").distinct()
         return (

@@ -141,7 +141,7 @@ def lookalikes(site_lookups: DataFrame, popular_sites: int = 100) -> DataFrame:
         sites.join(popular, "site", "left_anti")
         .selectExpr("*", "explode(sequence(0, length(site))) AS place")
         .selectExpr("*", "if(place = 0, site, overlay(site, '*', place)) AS variant")
-        .join(broadcast_if_small(typos, "typos"), "variant")
+        .join(broadcast_if_small(materialize(typos, "typos")), "variant")
         .select("site", "popular_site", "lookups", "clients", "popular_clients")
         .distinct()
     )

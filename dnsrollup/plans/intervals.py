@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dnsrollup.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from dnsrollup.plans.ordering import with_previous
+from dnsrollup.plans.scratch import materialize
 
 BLOCK = ("key", "level", "block")
 
@@ -148,7 +149,7 @@ class AddressIndex:
             *(f"{name} AS _{name}" for name in ("key", "first", "last", "value")),
             f"explode(sequence({_bucket('first', tier)}, {_bucket('last', tier)}, 32)) AS _bucket",
         )
-        self._buckets = broadcast_if_small(buckets, "address-index", max_broadcast_rows)
+        self._buckets = broadcast_if_small(materialize(buckets, "index"), max_broadcast_rows)
 
     def attach(self, rows: DataFrame, key: Column, address: str, name: str) -> DataFrame:
         """Add the column ``name``: the value for the row's key and address, or null."""

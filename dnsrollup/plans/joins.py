@@ -3,30 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
 from dnsrollup.plans.columns import pinned
-from dnsrollup.plans.scratch import write_scratch
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 32 << 20
 
 
-def broadcast_if_small(
-    rows: DataFrame, label: str, max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Compute a join side once, and mark it for broadcast if its measured size allows.
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table for broadcast if its files and its rows are both within their limit.
 
-    A side beyond either limit comes back unmarked and is joined by shuffle.
+    A larger one comes back unmarked and is joined by shuffle.
     """
-    spark = rows.sparkSession
-    path = write_scratch(rows, label)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    small = SharedPath(spark, path).size() <= MAX_BROADCAST_FILE_BYTES
-    return F.broadcast(stored) if small and stored.offset(max_rows).isEmpty() else stored
+    sizes = (SharedPath(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
+    has_small_files = all(total <= MAX_BROADCAST_FILE_BYTES for total in accumulate(sizes))
+    return F.broadcast(stored) if has_small_files and stored.offset(max_rows).isEmpty() else stored
 
 
 def join_hot_keys(

@@ -32,17 +32,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_scratch(rows: DataFrame, label: str) -> str:
-    """Write the rows to a table that lasts until the application ends, and return its path."""
-    folder = new_folder(rows.sparkSession, label)
-    SharedPath(rows.sparkSession, folder).create_temporary()
-    rows.write.mode("append").parquet(folder)
-    return folder
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows now and read them back from a scratch table.
+    """Compute the rows now, and read them back from a table that lasts until the application ends.
 
     This cuts the lineage, survives the loss of executors, and tells the planner the real size.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, label))
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    SharedPath(spark, folder).create_temporary()
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

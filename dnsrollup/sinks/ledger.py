@@ -103,10 +103,12 @@ class Ledger:
         """
         if not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"a load name holds letters, digits, '_', '.' and '-' only: {load!r}")
-        if self.has(load):
+        entries = self._entries()
+        if any(entry.load == load for entry in entries):
             return True
-        number = self.load_count()
-        self._fold_before(number)
+        live = _live(entries)
+        number = live[-1].last + 1 if live else 0
+        self._fold_before(number, live)
         return self._commit(number, number, load, rows, by_day)
 
     def load_rows(self, load: str) -> DataFrame:
@@ -136,6 +138,7 @@ class Ledger:
         return self.merged(added.unionByName(touched))
 
     def merged(self, rows: DataFrame) -> DataFrame:
+        """Any rows with this table's columns, merged by its rule."""
         return self._merge(rows).selectExpr(*self._columns)
 
     def obsolete_folders(self) -> list[str]:
@@ -165,7 +168,7 @@ class Ledger:
         rows = read_folders(self.spark, self.path, folders, schema).drop("entry", "part")
         return rows if days is None else rows.where(F.col(self._day_column).isin(sorted(days)))
 
-    def _fold_before(self, number: int) -> None:
+    def _fold_before(self, number: int, live: Sequence[_Entry]) -> None:
         """Merge every 16 loads into one entry, every 16 of those into one, and so on.
 
         A reader then opens a logarithmic number of entries, and a row is rewritten as often.
@@ -173,7 +176,7 @@ class Ledger:
         span = 1
         while number and number % (span * self._fold_every) == 0:
             span *= self._fold_every
-        parts = [entry for entry in _live(self._entries()) if entry.first >= number - span]
+        parts = [entry for entry in live if entry.first >= number - span]
         if len(parts) > 1:
             folded = self._merge(self._scan(parts))
             self._commit(number - span, number - 1, _FOLDED, folded, by_day=True)

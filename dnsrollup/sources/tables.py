@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed, LineRules
 from dnsrollup.files import SharedPath
@@ -34,9 +35,8 @@ MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 
 MAX_FEEDS = 10_000
 
-# Spark does not cut files finer than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALLEST_SHARE_BYTES = 256 << 10
+_TRIVIAL_BYTES = 1 << 20
+_BUSY_BYTES_PER_CORE = 2 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,17 +48,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str, spread_by: str) -> DataFrame:
-    """Like ``read_table``, but a table too small to split over the cores is dealt out to them.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but a table of a few megabytes is dealt out to all cores.
 
-    Parsing a row costs several times as much as moving it. A larger table is never shuffled here.
+    Spark reads such a table in one or two tasks, and parsing a row costs several times as much as
+    moving it. A table large enough to occupy the cores by itself is never shuffled here.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    large_enough = cores * _SMALLEST_SPLIT_BYTES // 2
+    large_enough = cores * _BUSY_BYTES_PER_CORE
     size = SharedPath(spark, table_path(data_dir, name)).size_up_to(large_enough)
-    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return rows.repartition(tasks, spread_by) if tasks > 1 and size < large_enough else rows
+    if not _TRIVIAL_BYTES < size < large_enough:
+        return rows
+    tasks = min(cores, 4 * size // _TRIVIAL_BYTES)
+    return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))
 
 
 def read_as(spark: SparkSession, path: str, schema: str) -> DataFrame:

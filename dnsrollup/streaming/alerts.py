@@ -11,6 +11,7 @@ from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.operators.validation import check_lines
 from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
+from dnsrollup.plans.scratch import materialize
 from dnsrollup.sinks.ledger import Ledger, UpsertTable, merge_by
 from dnsrollup.sinks.tables import write_once
 from dnsrollup.sources.tables import MESSAGE_ID
@@ -191,7 +192,7 @@ class WatchlistHits(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, watchlist: DataFrame) -> None:
         super().__init__(spark, path)
-        self._watchlist = broadcast_if_small(watchlist, "watchlist")
+        self._watchlist = broadcast_if_small(materialize(watchlist, "watchlist"))
         merge = merge_by(["client", "listed_domain"], **self._MEASURES)
         self._hits = Ledger(spark, f"{path}/hits", self._SCHEMA, merge)
 

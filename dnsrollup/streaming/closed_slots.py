@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dnsrollup.files import SharedPath
 from dnsrollup.functions.times import (
     DAY,
     MINUTE,
@@ -68,10 +69,8 @@ class ClosedSlots(StreamJob):
             day_column="day",
         )
         self._published = Ledger(spark, f"{path}/published", _TOTALS, lambda totals: totals)
-        # Slots that start at or before this second have been published.
-        self._horizon = Ledger(
-            spark, f"{path}/horizon", "second BIGINT", merge_by([], second="max(second)")
-        )
+        # An empty file SECOND_LOAD says that the load published the slots starting by that second.
+        self._horizons = f"{path}/horizons"
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         records = countable(check_lines(messages), self._plan)
@@ -88,12 +87,12 @@ class ClosedSlots(StreamJob):
             .when(arrival >= start + self._open_seconds, "too_late")
             .when(start <= horizon, "already_published")
         )
-        with cached(rows.withColumn("reason", reason)) as judged:
-            diverted = judged.where("reason IS NOT NULL").withColumn("batch", F.lit(load))
+        with cached(rows.withColumn("reason", reason)) as records:
+            diverted = records.where("reason IS NOT NULL").withColumn("batch", F.lit(load))
             write_partitions(diverted, f"{self.path}/diverted", "batch")
-            in_time = judged.where("reason IS NULL").withColumn("day", day_of_digits("hour"))
+            in_time = records.where("reason IS NULL").withColumn("day", day_of_digits("hour"))
             self._open.add(load, in_time.groupBy(*_KEYS, "day").agg(F.expr("count(*) AS cnt")))
-            clock = judged.agg(F.max(arrival)).first()[0]
+            clock = records.agg(F.max(arrival)).first()[0]
         if clock is not None:
             self._publish(load, horizon, clock - self._held_seconds)
 
@@ -115,8 +114,8 @@ class ClosedSlots(StreamJob):
         return read_partitions(self.spark, f"{self.path}/diverted", _DIVERTED)
 
     def _horizon_before(self, load: str) -> int:
-        earlier = self._horizon.rows(before=load).orderBy(F.desc("second")).first()
-        return earlier.second if earlier else -1
+        marks = (name.split("_", 1) for name in SharedPath(self.spark, self._horizons).names())
+        return max((int(second) for second, by in marks if by != load), default=-1)
 
     def _publish(self, load: str, horizon: int, new_horizon: int) -> None:
         if new_horizon <= horizon:
@@ -125,7 +124,7 @@ class ClosedSlots(StreamJob):
             F.col("slot_start").between(time_at(horizon + 1), time_at(new_horizon))
         )
         self._published.add(load, self._open.merged(closing))
-        self._horizon.add(load, self.spark.sql(f"SELECT {new_horizon} AS second"))
+        SharedPath(self.spark, f"{self._horizons}/{new_horizon}_{load}").touch()
 
 
 def _days_between(first_second: int, last_second: int) -> list[str] | None:

@@ -62,8 +62,8 @@ class SourceIntake(StreamJob):
 class CheckResults(StreamJob):
     """Writes passing lines to ``correct`` and failing ones, with their reason, to ``error``.
 
-    With ``feeds``, their topics are judged by their own rules; otherwise all topics by the standard
-    ones. The files per batch can be set for each folder; by default every task writes its own.
+    With ``feeds``, their topics are checked by their own rules; otherwise all topics are, by the
+    standard ones. The files per batch can be set for each folder; by default each task writes one.
     """
 
     _SCHEMA = (

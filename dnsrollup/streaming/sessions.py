@@ -50,7 +50,7 @@ class ClientSessions(StreamJob):
             )
             .select(*_SPAN, *_COUNTS)
         )
-        with cached(pieces):
+        with cached(rows):
             stored = self._stored_near(pieces)
             cancelled = stored.selectExpr(*_SPAN, *(f"-{name}" for name in _COUNTS))
             changes = self._joined(pieces.union(stored)).union(cancelled)

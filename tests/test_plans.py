@@ -38,10 +38,12 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_tables):
     assert "row_number(), 10, Partial" in plan_of(reports.top_domains(spark, small_tables))
 
 
-@pytest.mark.parametrize("max_rows, broadcasts", [(10, 1), (9, 0)])
-def test_a_side_is_broadcast_only_within_its_limit(spark, max_rows, broadcasts):
+@pytest.mark.parametrize("max_rows, max_bytes, broadcasts", [(10, 1e6, 1), (9, 1e6, 0), (10, 9, 0)])
+def test_broadcasts_stay_within_their_limits(spark, monkeypatch, max_rows, max_bytes, broadcasts):
+    monkeypatch.setattr("dnsrollup.plans.joins.MAX_BROADCAST_FILE_BYTES", max_bytes)
     with configured(spark, NO_AUTOMATIC_BROADCAST):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(10), "ten", max_rows), "id")
+        ten = materialize(spark.range(10), "ten rows")
+        joined = spark.range(100).join(broadcast_if_small(ten, max_rows), "id")
         assert nodes(plan_of(joined), "BroadcastHashJoin") == broadcasts
         assert joined.count() == 10
 
