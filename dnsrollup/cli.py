@@ -14,6 +14,7 @@ from dnsrollup.jobs.catalog import Job, all_jobs
 from dnsrollup.session import build_session
 from dnsrollup.settings import load_settings
 from dnsrollup.sinks.counters import CounterTable
+from dnsrollup.streaming.modes import Live, Replay
 from dnsrollup.streaming.service import run_streams
 
 
@@ -52,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="the folder under which the job keeps its tables")
     run.add_argument("--save", help="a new Parquet folder for the result; by default it is shown")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
+    mode = run.add_argument_group("streaming jobs").add_mutually_exclusive_group()
+    mode.add_argument("--batches", type=int, help="replay the archive in about this many batches")
+    mode.add_argument("--live", metavar="SETTINGS", help="follow the source of this settings file")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", help="run the streaming count from a settings file")
@@ -80,10 +84,15 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     parameters = job_parameters(job, options.set)
+    accepted = inspect.signature(job).parameters
     if options.out:
-        if "out_dir" not in inspect.signature(job).parameters:
+        if "out_dir" not in accepted:
             raise ValueError(f"{options.job} keeps no tables; use --save to store its result")
         parameters["out_dir"] = options.out
+    if options.batches or options.live:
+        if "mode" not in accepted:
+            raise ValueError(f"{options.job} is not a streaming job")
+        parameters["mode"] = _live(options) if options.live else Replay(options.batches)
     result = job(_session(options.job, options), options.data, **parameters)
     if options.save:
         result.write.parquet(options.save)
@@ -91,6 +100,13 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _live(options: argparse.Namespace) -> Live:
+    if not options.out:
+        raise ValueError("--live needs --out, where a restart finds the tables and the checkpoint")
+    settings = load_settings(options.live)
+    return Live(settings.source, settings.batch_seconds)
+
+
 def _stream(options: argparse.Namespace) -> None:
     settings = load_settings(options.settings)
     run_streams(_session("streaming_counts", options), settings, options.until_caught_up)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.literals import by_topic
-from dnsrollup.jobs.inputs import Inputs, job_folder
+from dnsrollup.jobs.inputs import Inputs, job_folder, within_days
 from dnsrollup.operators import counting
 from dnsrollup.operators.address_plan import AddressPlan
 from dnsrollup.operators.validation import check_feed_lines, check_lines, passing, vet_feeds
@@ -39,16 +39,20 @@ def five_minute_counts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
     source: MessageFiles | TextFiles | None = None,
 ) -> DataFrame:
     """Backfill the lookups per five-minute slot, domain, first answer, user type and province.
 
-    The table is partitioned by day. A rerun replaces every day that its input has a line of, so
-    the input must hold those days whole. ``source`` reads the log from elsewhere, such as text.
+    The table is partitioned by day, and a rerun replaces every day that it has a line of. If the
+    input is only a part of the log, name the days it holds whole, or a few late lines would replace
+    an earlier day. ``source`` reads the log from elsewhere, such as text files.
     """
     inputs = Inputs(spark, data_dir)
     checked = check_lines(source.read(spark) if source else inputs.messages())
     counts = counting.count_slots(counting.countable(checked, inputs.address_plan))
+    counts = within_days(counts, first_day, last_day)
     return replace_partitions(counts, job_folder(spark, out_dir, "five_minute_counts"), "day")
 
 

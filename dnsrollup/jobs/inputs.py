@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +78,18 @@ class Inputs:
 def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """The folder that holds one job's tables."""
     return f"{out_dir}/{job}" if out_dir else new_folder(spark, job)
+
+
+def checked_day(day: str) -> str:
+    if not re.fullmatch("[0-9]{8}", day):
+        raise ValueError(f"a day is written yyyyMMdd, not {day!r}")
+    return day
+
+
+def within_days(rows: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
+    """The rows whose ``day`` lies within the bounds that are given."""
+    if first_day is not None:
+        rows = rows.where(f"day >= '{checked_day(first_day)}'")
+    if last_day is not None:
+        rows = rows.where(f"day <= '{checked_day(last_day)}'")
+    return rows

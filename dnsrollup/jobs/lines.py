@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnsrollup.feeds import ANSWERS, CLIENT, DOMAIN, TIME
 from dnsrollup.functions.lines import field
-from dnsrollup.jobs.inputs import Inputs, job_folder
+from dnsrollup.jobs.inputs import Inputs, job_folder, within_days
 from dnsrollup.operators import fields
 from dnsrollup.operators.lookups import LOOKUP_COLUMNS, sort_out_lookups
 from dnsrollup.operators.sites import cdn_names, unlisted_cdns
@@ -81,13 +81,20 @@ def cdn_candidates(spark: SparkSession, data_dir: str, min_origins: int = 3) ->
     return unlisted_cdns(_tagged_domains(Inputs(spark, data_dir)), min_origins)
 
 
-def lookup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lookup_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
     """Load the log into a typed table of single lookups, partitioned by day.
 
-    Messages that are no lookups are quarantined with their line and a reason in the same pass.
-    The log is roughly in time order already, so it is written without a shuffle.
+    Messages that are no lookups are quarantined with their line and a reason in the same pass. The
+    log is roughly in time order already, so it is written without a shuffle. A rerun replaces the
+    days that it has a line of, within the given bounds.
     """
-    rows = sort_out_lookups(Inputs(spark, data_dir).messages())
+    rows = within_days(sort_out_lookups(Inputs(spark, data_dir).messages()), first_day, last_day)
     folder = job_folder(spark, out_dir, "lookup_events")
     return replace_days_with_quarantine(rows, folder, cluster=False).select(*LOOKUP_COLUMNS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsrollup.jobs.inputs import Inputs, job_folder
+from dnsrollup.jobs.inputs import Inputs, job_folder, within_days
 from dnsrollup.operators import answers, sketches, traffic, usage
 from dnsrollup.sinks.ledger import Ledger
 from dnsrollup.sinks.tables import replace_partitions
@@ -89,14 +89,20 @@ def retry_rates(spark: SparkSession, data_dir: str, within: int = usage.RETRY_SE
 
 
 def approx_distinct_clients(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Estimate each site's audience per hour, per day and overall.
 
     Distinct clients do not add up, so a small mergeable summary is stored per site and hour,
-    partitioned by day, and the longer periods are derived from the stored summaries.
+    partitioned by day, and the longer periods are derived from all stored summaries. A rerun
+    replaces the days that it has a lookup of, within the given bounds.
     """
-    hourly = sketches.hourly_audiences(Inputs(spark, data_dir).site_lookups())
+    lookups = within_days(Inputs(spark, data_dir).site_lookups(), first_day, last_day)
+    hourly = sketches.hourly_audiences(lookups)
     folder = job_folder(spark, out_dir, "approx_distinct_clients")
     return sketches.audience_estimates(replace_partitions(hourly, folder, "day"))
 

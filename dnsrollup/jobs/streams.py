@@ -1,7 +1,6 @@
-"""The streaming jobs, run over the archived log in ``batches`` micro-batches.
+"""The streaming jobs. By default they replay the archived log; ``mode`` can name a live source.
 
-Running one again with the same ``out_dir`` continues from its checkpoint. For a live source, build
-the class that the job names and call its ``start``.
+Running one again with the same ``out_dir`` and the same source continues from its checkpoint.
 """
 
 from __future__ import annotations
@@ -11,82 +10,74 @@ from pyspark.sql import DataFrame, SparkSession
 from dnsrollup.feeds import Feed
 from dnsrollup.jobs.inputs import Inputs, job_folder
 from dnsrollup.operators.labels import watchlist
-from dnsrollup.settings import StreamSettings
-from dnsrollup.sinks.counters import CounterTable
-from dnsrollup.sources.ranges import RangeFiles
-from dnsrollup.sources.replay import MIN_BATCHES, replay_source
 from dnsrollup.streaming.alerts import FloodAlerts, NewDomains, RejectRateAlerts, WatchlistHits
 from dnsrollup.streaming.closed_slots import ClosedSlots
-from dnsrollup.streaming.counts import SlotLateness
+from dnsrollup.streaming.counts import RunningCounts, SlotLateness
 from dnsrollup.streaming.landing import CheckResults, LogArchive, SourceIntake
+from dnsrollup.streaming.modes import REPLAY, Mode
 from dnsrollup.streaming.recovery import FailureRecovery
-from dnsrollup.streaming.service import run_streams
 from dnsrollup.streaming.sessions import ClientSessions
 from dnsrollup.streaming.top_sites import SlidingTopSites
 
 
 def streaming_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """The main job: stream the log into running five-minute totals, and return the counter table.
 
     The table starts from ``stored_counters``, and all feeds are read under the standard rules.
-    ``dnsrollup stream`` runs the same job from a settings file.
+    ``streaming.service.run_streams``, which ``dnsrollup stream`` calls, runs the same job from a
+    settings file.
     """
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "streaming_counts")
-    settings = StreamSettings(
-        source=replay_source(spark, inputs.archive, f"{folder}/replay", batches),
-        feeds=tuple(Feed(feed.topic, feed.province) for feed in inputs.feeds),
-        ranges=RangeFiles(inputs.path("ip_ranges")),
-        output=folder,
-        opening_counters=inputs.path("stored_counters"),
-    )
-    run_streams(spark, settings, until_caught_up=True)
-    return CounterTable(spark, f"{folder}/counters").totals()
+    feeds = [Feed(feed.topic, feed.province) for feed in inputs.feeds]
+    job = RunningCounts(spark, folder, feeds, inputs.table("ip_ranges"))
+    job.counters.start_from(inputs.table("stored_counters"))
+    return mode.run(job, inputs.archive)
 
 
 def log_stream_source(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """What the stream has delivered from each partition, to reconcile with the broker."""
     job = SourceIntake(spark, job_folder(spark, out_dir, "log_stream_source"))
-    return job.replay(Inputs(spark, data_dir).archive, batches)
+    return mode.run(job, Inputs(spark, data_dir).archive)
 
 
 def late_arrival_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Slot totals that stay right however late lines arrive, with how much came late."""
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "late_arrival_counts")
-    return SlotLateness(spark, folder, inputs.address_plan).replay(inputs.archive, batches)
+    return mode.run(SlotLateness(spark, folder, inputs.address_plan), inputs.archive)
 
 
 def check_result_sink(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    batches: int = MIN_BATCHES,
+    mode: Mode = REPLAY,
     correct_files: int | None = None,
     error_files: int | None = None,
 ) -> DataFrame:
     """Write passing and failing raw lines to separate folders, and return both."""
     folder = job_folder(spark, out_dir, "check_result_sink")
     job = CheckResults(spark, folder, correct_files=correct_files, error_files=error_files)
-    return job.replay(Inputs(spark, data_dir).archive, batches)
+    return mode.run(job, Inputs(spark, data_dir).archive)
 
 
 def stream_log_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Land the stream in an archive by arrival day that holds every message exactly once."""
     job = LogArchive(spark, job_folder(spark, out_dir, "stream_log_archive"))
-    return job.replay(Inputs(spark, data_dir).archive, batches)
+    return mode.run(job, Inputs(spark, data_dir).archive)
 
 
 def stream_closed_slots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Publish each slot's totals once, ten minutes after it ends, and divert later records.
 
@@ -94,65 +85,65 @@ def stream_closed_slots(
     """
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "stream_closed_slots")
-    return ClosedSlots(spark, folder, inputs.address_plan).replay(inputs.archive, batches)
+    return mode.run(ClosedSlots(spark, folder, inputs.address_plan), inputs.archive)
 
 
 def stream_reject_rate_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Alert on hours in which over a quarter of a feed's lines fail, as after a format change."""
     job = RejectRateAlerts(spark, job_folder(spark, out_dir, "stream_reject_rate_alerts"))
-    return job.replay(Inputs(spark, data_dir).archive, batches)
+    return mode.run(job, Inputs(spark, data_dir).archive)
 
 
 def stream_sliding_top_sites(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """The top five sites of the last hour, for every five minutes."""
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "stream_sliding_top_sites")
-    return SlidingTopSites(spark, folder, inputs.sites).replay(inputs.archive, batches)
+    return mode.run(SlidingTopSites(spark, folder, inputs.sites), inputs.archive)
 
 
 def stream_client_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Group each client's lookups into sessions, which a pause of over thirty minutes ends."""
     job = ClientSessions(spark, job_folder(spark, out_dir, "stream_client_sessions"))
-    return job.replay(Inputs(spark, data_dir).archive, batches)
+    return mode.run(job, Inputs(spark, data_dir).archive)
 
 
 def stream_new_domains(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Report the first lookup of every domain that the counter history has never seen."""
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "stream_new_domains")
-    return NewDomains(spark, folder, known=inputs.facts()).replay(inputs.archive, batches)
+    return mode.run(NewDomains(spark, folder, known=inputs.facts()), inputs.archive)
 
 
 def stream_client_flood_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Alert on clients that flood one site with lookups, as in random-subdomain attacks."""
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "stream_client_flood_alerts")
-    return FloodAlerts(spark, folder, inputs.sites).replay(inputs.archive, batches)
+    return mode.run(FloodAlerts(spark, folder, inputs.sites), inputs.archive)
 
 
 def stream_failure_recovery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Match each unanswered lookup with the client's next answer for the name within a minute."""
     job = FailureRecovery(spark, job_folder(spark, out_dir, "stream_failure_recovery"))
-    return job.replay(Inputs(spark, data_dir).archive, batches)
+    return mode.run(job, Inputs(spark, data_dir).archive)
 
 
 def stream_watchlist_hits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """The clients that ask for known malicious domains or their subdomains."""
     inputs = Inputs(spark, data_dir)
     folder = job_folder(spark, out_dir, "stream_watchlist_hits")
     job = WatchlistHits(spark, folder, watchlist(inputs.table("domain_labels")))
-    return job.replay(inputs.archive, batches)
+    return mode.run(job, inputs.archive)

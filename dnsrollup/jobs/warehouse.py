@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.keys import key_day
-from dnsrollup.jobs.inputs import Inputs, job_folder
+from dnsrollup.jobs.inputs import Inputs, checked_day, job_folder
 from dnsrollup.operators import counters, counting
 from dnsrollup.operators.validation import check_lines
 from dnsrollup.sinks.tables import (
@@ -31,7 +29,7 @@ def warehouse_day_load(
     stored = Inputs(spark, data_dir).stored_counters()
     day_of_key = key_day(F.col("row_key"))
     if day is not None:
-        stored = stored.where(day_of_key == _checked_day(day))
+        stored = stored.where(day_of_key == checked_day(day))
     cells = (f"nvl2(reject_reason, {cell}, NULL) AS {cell}" for cell in ("cnt_text", "day_text"))
     rows = counters.decode(stored).withColumn("day", day_of_key)
     table = replace_days_with_quarantine(
@@ -55,7 +53,7 @@ def recount_day(
     that is partitioned by the day in the key, so that the other days are not touched.
     """
     inputs = Inputs(spark, data_dir)
-    day = _checked_day(day)
+    day = checked_day(day)
     folder = job_folder(spark, out_dir, "recount_day")
     stored = inputs.table("stored_counters").withColumn("key_day", key_day(F.col("row_key")))
     write_once(stored, f"{folder}/counters", "key_day")
@@ -106,12 +104,6 @@ def counter_retention_rollup(
     so a rerun after any stop gives the same table.
     """
     facts = Inputs(spark, data_dir).facts()
-    compacted = counters.roll_up(facts, _checked_day(hours_from), _checked_day(slots_from))
+    compacted = counters.roll_up(facts, checked_day(hours_from), checked_day(slots_from))
     folder = job_folder(spark, out_dir, "counter_retention_rollup")
     return replace_partitions(compacted, folder, "day").drop("day")
-
-
-def _checked_day(day: str) -> str:
-    if not re.fullmatch("[0-9]{8}", day):
-        raise ValueError(f"a day is written yyyyMMdd, not {day!r}")
-    return day

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from pkgutil import resolve_name
 from typing import Any
 
 from dnsrollup.feeds import Feed, LineRules
 from dnsrollup.sinks.cells import CellLayout, ClientCellStore
+from dnsrollup.sinks.hbase import HBaseClient
 from dnsrollup.sources.messages import KafkaTopics, MessageFiles, MessageSource, TextFiles
 from dnsrollup.sources.ranges import RangeDatabase, RangeFiles, RangeSource
 
@@ -100,11 +102,15 @@ def _source(topics: list[str], kind: str, **options: Any) -> MessageSource:
 
 def _export(
     path: str | None = None,
+    hbase: Mapping[str, Any] | None = None,
     connect: str | None = None,
     connections: int | None = None,
     **layout: str,
 ) -> ExportSettings:
-    if (path is None) == (connect is None):
-        raise ValueError("an export needs either a path or a connect function")
-    client = ClientCellStore(resolve_name(connect), connections=connections) if connect else None
-    return ExportSettings(CellLayout(**layout), client, path)
+    if [path, hbase, connect].count(None) != 2:
+        raise ValueError("an export needs exactly one of path, hbase and connect")
+    if path:
+        return ExportSettings(CellLayout(**layout), path=path)
+    open_client = resolve_name(connect) if connect else partial(HBaseClient, **hbase)
+    store = ClientCellStore(open_client, connections=connections)
+    return ExportSettings(CellLayout(**layout), client=store)

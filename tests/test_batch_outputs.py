@@ -8,6 +8,7 @@ from dnsrollup.jobs import counts, delivery, lines, ranges, reports, warehouse
 from dnsrollup.operators import counters
 from dnsrollup.sinks.counters import CounterTable
 from dnsrollup.sinks.positions import PositionStore
+from dnsrollup.sources.messages import TextFiles
 from tests.support.failures import stopping
 from tests.support.tables import NOON, counter, feed, line, messages, rows_of, write_tables
 
@@ -31,6 +32,14 @@ def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, tables, out):
     assert rows_of(again, "day", "cnt") == [("20240101", 5), ("20240102", 1)]
 
 
+def test_a_backfill_from_text_keeps_to_the_days_it_is_given(spark, tables, out, tmp_path):
+    times = [NOON, NEXT_DAY, NEXT_DAY, "20370101000000"]
+    (tmp_path / "day.log").write_text("".join(line(time=time) + "\n" for time in times))
+    source = TextFiles(f"{tmp_path}/day.log", "north")
+    table = counts.five_minute_counts(spark, tables(), out, "20240102", "20240102", source)
+    assert rows_of(table, "day", "cnt") == [("20240102", 2)]
+
+
 def test_refused_feeds_are_reported_and_harm_no_other(spark, tables, out):
     settings = [
         feed("good"),

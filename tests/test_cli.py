@@ -21,6 +21,12 @@ def test_run_passes_parameters_and_saves_the_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{data}/top"), "domain") == [("b.com",)]
 
 
+def test_a_replay_takes_the_given_number_of_batches(spark, tmp_path):
+    data = write_tables(tmp_path, dns_messages=messages([line()] * 4))
+    cli.main(["run", "check_result_sink", "--data", data, "--out", data, "--batches", "2"])
+    assert len(list(tmp_path.glob("check_result_sink/correct/batch=*"))) == 2
+
+
 def test_dumped_totals_are_input_for_the_reports(spark, tmp_path):
     data = write_tables(tmp_path, dns_messages=messages([line()]), stored_counters=[counter()])
     cli.main(["run", "merge_counts", "--data", data, "--out", f"{data}/out"])
@@ -30,7 +36,11 @@ def test_dumped_totals_are_input_for_the_reports(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments, complaint",
-    [(["--set", "place=1"], "it has: places"), (["--out", "tables"], "keeps no tables")],
+    [
+        (["--set", "place=1"], "it has: places"),
+        (["--out", "tables"], "keeps no tables"),
+        (["--batches", "5"], "not a streaming job"),
+    ],
 )
 def test_mistakes_are_explained(capsys, arguments, complaint):
     with pytest.raises(SystemExit):

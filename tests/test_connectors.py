@@ -1,14 +1,17 @@
 """The sources and the key-value export, as far as they can be tried without a server."""
 
 import gzip
+import sys
 import uuid
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
 from dnsrollup.feeds import Feed
 from dnsrollup.operators.address_plan import ranges_of_feeds
 from dnsrollup.sinks.cells import CellLayout, ClientCellStore, as_cells
+from dnsrollup.sinks.hbase import HBaseClient
 from dnsrollup.sources.messages import KafkaTopics, TextFiles, from_kafka_records
 from dnsrollup.sources.ranges import RangeDatabase
 from dnsrollup.sources.replay import replay_source
@@ -86,6 +89,17 @@ def test_cells_reach_a_client_as_bytes_in_batches(spark, tmp_path):
     ]
 
 
+def test_the_hbase_client_sends_one_batch_per_put(monkeypatch):
+    happybase = MagicMock()
+    monkeypatch.setitem(sys.modules, "happybase", happybase)
+    HBaseClient("hbase.example.com").put("totals", [(b"key", b"f", b"cnt", b"5")])
+
+    table = happybase.Connection.return_value.table
+    table.assert_called_once_with("totals")
+    batch = table.return_value.batch.return_value.__enter__.return_value
+    batch.put.assert_called_once_with(b"key", {b"f:cnt": b"5"})
+
+
 def test_an_archive_of_many_files_is_replayed_in_place(spark, tmp_path):
     for number in range(6):
         write_rows(tmp_path / f"archive/day={number}/0.parquet", "dns_messages", messages(["x"]))

@@ -6,20 +6,23 @@ from itertools import count
 import pytest
 
 from dnsrollup.feeds import Feed
+from dnsrollup.jobs import streams
 from dnsrollup.operators.address_plan import AddressPlan
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.sinks.ledger import UpsertTable
+from dnsrollup.sources.messages import MessageFiles
 from dnsrollup.sources.tables import read_table, table_path
 from dnsrollup.streaming.alerts import FloodAlerts, NewDomains, RejectRateAlerts, WatchlistHits
 from dnsrollup.streaming.closed_slots import ClosedSlots
 from dnsrollup.streaming.counts import SlotLateness
 from dnsrollup.streaming.landing import CheckResults, LogArchive
+from dnsrollup.streaming.modes import Live
 from dnsrollup.streaming.recovery import FailureRecovery
 from dnsrollup.streaming.sessions import ClientSessions
 from dnsrollup.streaming.top_sites import SlidingTopSites
 from tests.support.compare import assert_as_stated
 from tests.support.failures import stopping
-from tests.support.tables import DEFAULT_ROWS, NOON, at, frame, line, messages, rows_of
+from tests.support.tables import DEFAULT_ROWS, NOON, at, frame, line, messages, rows_of, write_rows
 
 MIDNIGHT = 12 * 3600
 
@@ -170,6 +173,16 @@ def test_failures_and_successes_meet_in_either_order(spark, tmp_path, deliver):
     assert rows_of(job.read(), "recovered_after") == [(None,), (None,), (0,), (31,), (60,)]
 
 
+def test_one_job_can_follow_the_archive_that_another_lands(spark, tmp_path, empty_tables):
+    inbox = Live(MessageFiles(f"{tmp_path}/inbox"))
+    archive = Live(MessageFiles(f"{tmp_path}/stream_log_archive/dns_messages.parquet"))
+    for length in (2, 3):
+        write_rows(tmp_path / f"inbox/{length}.parquet", "dns_messages", messages(["x"] * length))
+        streams.stream_log_archive(spark, empty_tables, str(tmp_path), inbox)
+        intake = streams.log_stream_source(spark, empty_tables, str(tmp_path), archive)
+        assert rows_of(intake, "messages") == [(length,)]
+
+
 def test_sessions_over_many_batches_with_a_stop_and_a_fold(spark, tmp_path, awkward_tables):
     archive = table_path(awkward_tables, "dns_messages")
     with stopping(ClientSessions, "add_batch", after_call=True):

@@ -174,7 +174,7 @@ def test_a_malformed_pattern_stops_the_start(spark, tmp_path):
         ({"kind": "socket"}, "kind must be"),
         ({"bottom": "delimeter = ','"}, "delimeter"),
         ({"bottom": "[[feeds]]\ntopic = 'north'\nprovince = 2"}, "one feed only"),
-        ({"bottom": "[export]\ntable = 'totals'"}, "either a path or"),
+        ({"bottom": "[export]\ntable = 'totals'"}, "exactly one of"),
     ],
 )
 def test_mistakes_in_the_settings_are_named(spark, tmp_path, mistake, complaint):
