@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dnsrollup.feeds import Feed
 from dnsrollup.operators.address_plan import AddressPlan
 from dnsrollup.operators.counters import sound_rows
-from dnsrollup.operators.lookups import to_lookups
+from dnsrollup.operators.lookups import distinct_answers, to_lookups
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.operators.validation import check_lines, passing, split_lines
 from dnsrollup.plans.scratch import new_folder
@@ -67,6 +67,9 @@ class Inputs:
     def site_lookups(self) -> DataFrame:
         return self.sites.with_site(self.lookups())
 
+    def site_answers(self) -> DataFrame:
+        return self.sites.with_site(distinct_answers(self.lookups()))
+
     def facts(self) -> DataFrame:
         """The sound rows of the stored counters, decoded."""
         return sound_rows(self.stored_counters())

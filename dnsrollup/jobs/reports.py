@@ -48,7 +48,7 @@ def province_answer_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_ip_hosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every server address, how many names it serves and which site dominates it."""
-    return answers.hosting(Inputs(spark, data_dir).site_lookups())
+    return answers.hosting(Inputs(spark, data_dir).site_answers())
 
 
 def passive_dns_history(

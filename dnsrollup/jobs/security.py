@@ -44,7 +44,7 @@ def similar_audience_sites(
 
 def hosting_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of sites that are connected, directly or through others, by shared servers."""
-    uses = site_graphs.site_addresses(Inputs(spark, data_dir).site_lookups())
+    uses = site_graphs.site_addresses(Inputs(spark, data_dir).site_answers())
     return site_graphs.hosting_clusters(uses)
 
 
@@ -58,5 +58,5 @@ def site_risk_propagation(
 ) -> DataFrame:
     """Spread suspicion from known malicious sites to unlabelled sites that share their servers."""
     inputs = Inputs(spark, data_dir)
-    uses = site_graphs.site_addresses(inputs.site_lookups())
+    uses = site_graphs.site_addresses(inputs.site_answers())
     return site_graphs.spread_risk(uses, verdicts(inputs.table("domain_labels")), steps)

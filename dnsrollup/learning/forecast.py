@@ -31,10 +31,11 @@ def forecast_hours(facts: DataFrame, cutoff: date, hours: int = 48) -> DataFrame
     """
     start = (cutoff - date(1970, 1, 1)).days * 24
     median_day = F.expr("median(if(ahead < 0 AND day_load > 0, day_load, NULL))")
+    day_load = F.expr("sum(double(actual))").over(Window.partitionBy("province", "day"))
     history = (
         _hourly_grid(facts, start, hours)
         .selectExpr("*", f"pmod(day + {cutoff.weekday()}, 7) >= 5 AS is_weekend")
-        .withColumn("day_load", F.sum("actual").over(Window.partitionBy("province", "day")))
+        .withColumn("day_load", day_load)
         .withColumn("level", median_day.over(Window.partitionBy("province")))
         .selectExpr("*", f"ahead < 0 AND day_load >= level * {_MIN_DAY_SHARE} AS teaches")
     )

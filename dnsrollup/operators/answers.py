@@ -9,6 +9,7 @@ from dnsrollup.functions.addresses import NO_ANSWER, ip_number, is_address, netw
 from dnsrollup.functions.keys import SEPARATOR
 from dnsrollup.functions.times import SLOT, period_start
 from dnsrollup.operators.address_plan import usable_ranges
+from dnsrollup.operators.lookups import distinct_answers, per_address
 from dnsrollup.operators.traffic import SEGMENT
 from dnsrollup.plans.columns import with_computed
 from dnsrollup.plans.intervals import AddressIndex
@@ -43,7 +44,7 @@ def locality(facts: DataFrame, ip_ranges: DataFrame) -> DataFrame:
         .when(F.col("in_network"), "other_province")
         .otherwise("outside")
     )
-    total = F.sum("lookups").over(Window.partitionBy(*SEGMENT))
+    total = F.expr("sum(double(lookups))").over(Window.partitionBy(*SEGMENT))
     return (
         rows.groupBy(*SEGMENT, place.alias("locality"))
         .agg(F.sum("cnt").alias("lookups"))
@@ -107,14 +108,17 @@ def divergent_provinces(facts: DataFrame) -> DataFrame:
     )
 
 
-def hosting(site_lookups: DataFrame) -> DataFrame:
-    """For every server address: its lookups, the names it serves, and its dominant site."""
+def hosting(site_answers: DataFrame) -> DataFrame:
+    """For every server address: its lookups, the names it serves, and its dominant site.
+
+    ``site_answers`` are ``distinct_answers`` tagged with their site.
+    """
     by_site = (
-        site_lookups.selectExpr("site", "domain", "posexplode(addresses) AS (position, address)")
+        per_address(site_answers)
         .groupBy("address", "site")
         .agg(
-            F.expr("count(*) AS site_lookups"),
-            F.expr("count_if(position = 0) AS first_listed"),
+            F.expr("sum(lookups) AS site_lookups"),
+            F.expr("sum(if(position = 0, lookups, 0)) AS first_listed"),
             F.expr("count(DISTINCT domain) AS domains"),
         )
     )
@@ -155,12 +159,12 @@ def counter_sightings(facts: DataFrame) -> DataFrame:
 def log_sightings(lookups: DataFrame) -> DataFrame:
     """The history that the log holds: every address of every lookup, dated by its slot."""
     return merge_sightings(
-        lookups.withColumn("seen", period_start(F.col("event_time"), SLOT)).selectExpr(
+        per_address(distinct_answers(lookups)).select(
             "domain",
-            "explode(addresses) AS address",
-            "seen AS first_seen",
-            "seen AS last_seen",
-            "1 AS sightings",
-            "true AS is_new",
+            "address",
+            period_start(F.col("first_time"), SLOT).alias("first_seen"),
+            period_start(F.col("last_time"), SLOT).alias("last_seen"),
+            F.expr("lookups AS sightings"),
+            F.expr("true AS is_new"),
         )
     )

@@ -15,7 +15,7 @@ from dnsrollup.functions.domains import clean_domain
 from dnsrollup.functions.lines import field
 from dnsrollup.functions.times import day_of_digits, day_text, epoch_seconds, parse_time
 from dnsrollup.operators.validation import check_lines, passing
-from dnsrollup.plans.columns import with_computed
+from dnsrollup.plans.columns import pinned, with_computed
 from dnsrollup.sources.tables import MESSAGE_ID
 
 LOOKUP_COLUMNS = (*MESSAGE_ID, "arrived_at", "client", "domain", "event_time", "day", "addresses")
@@ -24,12 +24,13 @@ LOOKUP_COLUMNS = (*MESSAGE_ID, "arrived_at", "client", "domain", "event_time", "
 def to_lookups(messages: DataFrame) -> DataFrame:
     """The lookups among the messages, repeats kept.
 
-    Besides ``LOOKUP_COLUMNS`` they have ``second``, the event time as seconds since 1970, and
-    ``is_unanswered``.
+    Besides ``LOOKUP_COLUMNS`` they have ``second``, the event time as seconds since 1970, the
+    ``answers`` as written, and ``is_unanswered``.
     """
     typed = _typed(passing(check_lines(messages)))
     extras = {
         "second": epoch_seconds(F.col("event_time")),
+        "answers": field(ANSWERS),
         "is_unanswered": ~has_address(field(ANSWERS)),
     }
     return (
@@ -39,6 +40,30 @@ def to_lookups(messages: DataFrame) -> DataFrame:
     )
 
 
+def distinct_answers(lookups: DataFrame) -> DataFrame:
+    """One row per ``domain`` and answer list, with its ``addresses``, ``lookups`` and their times.
+
+    Most lookups repeat an answer. Jobs that need no client start from here, so that each list is
+    parsed, and each domain tagged, once per answer instead of once per lookup.
+    """
+    return (
+        lookups.groupBy("domain", "answers")
+        .agg(
+            F.expr("count(*) AS lookups"),
+            F.expr("min(event_time) AS first_time"),
+            F.expr("max(event_time) AS last_time"),
+        )
+        .withColumn("addresses", answer_addresses(F.col("answers")))
+    )
+
+
+def per_address(rows: DataFrame) -> DataFrame:
+    """One row per ``address`` among a row's ``addresses``, with its ``position`` from 0."""
+    # Catalyst guards a generator with tests of its input, which would parse the list twice more.
+    listed = pinned(rows, "addresses")
+    return listed.selectExpr("* EXCEPT (addresses)", "posexplode(addresses) AS (position, address)")
+
+
 def sort_out_lookups(messages: DataFrame) -> DataFrame:
     """Every message, as a lookup or with the ``reject_reason`` that keeps it from being one.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dnsrollup.functions.addresses import network
 from dnsrollup.functions.times import DAY, HOUR, SLOT, time_at
+from dnsrollup.operators.lookups import per_address
 from dnsrollup.plans.columns import with_computed
 from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
 from dnsrollup.plans.ordering import in_overlapping_stretches
@@ -38,14 +39,9 @@ def fast_flux(
     lookups: DataFrame, min_servers: int = 10, min_networks: int = 5, min_answer_sets: int = 5
 ) -> DataFrame:
     """The domains whose answers rotate through many addresses and /16 networks within a day."""
-    answer_sets = (
-        lookups.groupBy("day", "domain", F.expr("array_join(sort_array(addresses), ';') AS answer"))
-        .count()
-        .transform(lambda sets: with_computed(sets, addresses=F.split("answer", ";")))
-    )
+    answer_set = F.sort_array("addresses").alias("addresses")
     return (
-        answer_sets.selectExpr("*", "posexplode(addresses) AS (position, address)")
-        .where("address != ''")
+        per_address(lookups.groupBy("day", "domain", answer_set).count())
         .groupBy("day", "domain")
         .agg(
             F.expr("sum(if(position = 0, count, 0)) AS lookups"),

@@ -22,7 +22,7 @@ _SLOTS_PER_HOUR = HOUR // SLOT
 def leading_domains(facts: DataFrame, places: int = 10) -> DataFrame:
     """The most requested domains of each day, province and user type, with their share of it."""
     by_domain = facts.groupBy(*SEGMENT, "domain").agg(F.sum("cnt").alias("lookups"))
-    totals = by_domain.groupBy(*SEGMENT).agg(F.sum("lookups").alias("total"))
+    totals = by_domain.groupBy(*SEGMENT).agg(F.expr("sum(double(lookups)) AS total"))
     return (
         top_per_group(by_domain, SEGMENT, "lookups", "domain", places)
         .join(totals, SEGMENT)

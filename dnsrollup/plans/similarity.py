@@ -1,15 +1,20 @@
 """An exact Jaccard self-join of sets, by prefix filtering.
 
-With all sets listing their members in one order, rarest first, two sets that share enough members
-must share some of their first ones. Only those are joined, so a member that is in nearly every set
-brings no pairs together by itself. See Xiao et al., "Efficient similarity joins for near duplicate
-detection", WWW 2008, and Wang et al., "Can we beat the prefix filtering?", SIGMOD 2012.
+All sets list their members in one order, rarest first. Two sets that need ``n`` common members to
+be similar must then have one among all but their last ``n - 1``: their *prefixes*. Only those are
+joined, so a member that is in nearly every set brings no pairs together by itself (Xiao et al.,
+"Efficient similarity joins for near duplicate detection", WWW 2008).
+
+Large sets share one such member by chance, so prefixes are lengthened and must share as many more,
+their *witnesses* (Wang et al., "Can we beat the prefix filtering?", SIGMOD 2012). They are never
+lengthened over *heavy* members, those in more sets than the square root of all memberships.
 
 Sets stay one row per member throughout, so they may be of any size.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -21,7 +26,6 @@ from dnsrollup.plans.scratch import materialize
 
 # Members about equally common are ordered by hash, in this many stretches.
 _STRETCHES = 1024
-# Prefixes grow by one member, and must share one more, for every so many that a pair needs.
 _NEEDED_PER_WITNESS = 4
 
 
@@ -31,17 +35,17 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     ``memberships`` holds distinct rows of ``owner`` and ``member``. Sets below ``min_size`` are
     left out. ``shared`` is the number of common members.
     """
-    least = Fraction(str(threshold))
+    least = Fraction(threshold).limit_denominator()
     if not 0 < least <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     members = _ordered_members(materialize(memberships, "memberships"), min_size)
-    pair = ["smaller", "larger", "sizes"]
     smaller_members = members.selectExpr("owner AS smaller", "member")
     larger_members = members.selectExpr("owner AS larger", "member")
+    candidates = materialize(_candidates(members, least), "candidates")
     return (
-        join_hot_keys(smaller_members, _candidates(members, least), ["smaller"])
+        join_hot_keys(smaller_members, candidates, ["smaller"])
         .join(larger_members, ["larger", "member"], "left_semi")
-        .groupBy(*pair)
+        .groupBy("smaller", "larger", "sizes")
         .agg(F.expr("count(*) AS shared"))
         .where(f"shared >= {_times(least, 'sizes - shared')}")
         .selectExpr(
@@ -54,15 +58,18 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
 
 
 def _ordered_members(memberships: DataFrame, min_size: int) -> DataFrame:
-    """The large enough sets, with each member's ``position``, rare members first."""
+    """Each member's ``position`` in a large enough set, with the set's ``light`` member count."""
     owners = memberships.groupBy("owner").count().where(f"count >= {min_size}").select("owner")
     kept = join_hot_keys(memberships, owners, ["owner"])
-    stretch = f"floor(log2(count) * 2) * {_STRETCHES} + pmod(xxhash64(member), {_STRETCHES})"
-    ranked = join_hot_keys(kept, kept.groupBy("member").count(), ["member"]).selectExpr(
-        "owner", "member", f"{stretch} AS rarity"
+    graded = join_hot_keys(kept, kept.groupBy("member").count(), ["member"]).selectExpr(
+        "owner", "member", "floor(log2(count) * 2) AS grade"
     )
-    positioned = with_position(materialize(ranked, "ranked"), "owner", F.col("rarity"), "member")
-    return materialize(positioned.drop("rarity"), "members")
+    graded = materialize(graded, "graded")
+    heavy_grade = math.log2(max(graded.count(), 1))
+    lights = graded.groupBy("owner").agg(F.expr(f"count_if(grade < {heavy_grade}) AS light"))
+    stretch = F.expr(f"grade * {_STRETCHES} + pmod(xxhash64(member), {_STRETCHES})")
+    positioned = with_position(graded, "owner", stretch, "member")
+    return materialize(join_hot_keys(positioned, lights, ["owner"]), "members")
 
 
 def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
@@ -72,31 +79,32 @@ def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
     that it could be similar to.
     """
     overlap = least / (1 + least)
-    smallest_partner = _times(least, "group_size")
-    smaller = members.where(
-        _in_prefix("position", "group_size", _times(overlap, "2 * group_size"))
-    ).selectExpr(
-        "member",
-        "length(bin(group_size)) AS size_class",
-        "struct(group_size AS size, owner, position) AS s",
+    entry = "struct(group_size AS size, owner, position, light)"
+    entries = members.selectExpr("member", f"{entry} AS a")
+    smaller = entries.where(_in_prefix("a", _times(overlap, "2 * a.size"))).selectExpr(
+        "*", f"{_size_class('a.size')} AS size_class"
     )
-    larger = members.where(_in_prefix("position", "group_size", smallest_partner)).selectExpr(
-        "member",
-        f"explode(sequence(length(bin({smallest_partner})), length(bin(group_size))))"
-        " AS size_class",
-        "struct(group_size AS size, owner, position) AS l",
+    smallest_partner = _times(least, "b.size")
+    classes = f"sequence({_size_class(smallest_partner)}, {_size_class('b.size')})"
+    larger = (
+        entries.withColumnRenamed("a", "b")
+        .where(_in_prefix("b", smallest_partner))
+        .selectExpr("*", f"explode({classes}) AS size_class")
     )
-    needed = _times(overlap, "s.size + l.size")
+    needed = _times(overlap, "a.size + b.size")
     return (
         smaller.join(larger, ["member", "size_class"])
-        .where(f"s < l AND s.size >= {needed}")
-        .where(_in_prefix("s.position", "s.size", needed))
-        .where(_in_prefix("l.position", "l.size", needed))
-        .selectExpr("s.owner AS smaller", "l.owner AS larger", "s.size + l.size AS sizes")
-        .groupBy("smaller", "larger", "sizes")
+        .where(f"a < b AND a.size >= {needed}")
+        .where(f"{_in_prefix('a', needed)} AND {_in_prefix('b', needed)}")
+        .selectExpr(
+            "a.owner AS smaller",
+            "b.owner AS larger",
+            "a.size + b.size AS sizes",
+            f"least({_witnesses('a', needed)}, {_witnesses('b', needed)}) AS witnesses",
+        )
+        .groupBy("smaller", "larger", "sizes", "witnesses")
         .count()
-        .where(f"count >= {_witnesses(_times(overlap, 'sizes'))}")
-        .drop("count")
+        .where("count >= witnesses")
     )
 
 
@@ -105,10 +113,15 @@ def _times(factor: Fraction, count: str) -> str:
     return f"((({count}) * {factor.numerator} + {factor.denominator - 1}) DIV {factor.denominator})"
 
 
-def _witnesses(needed: str) -> str:
-    return _times(Fraction(1, _NEEDED_PER_WITNESS), needed)
+def _size_class(size: str) -> str:
+    return f"length(bin({size}))"
+
+
+def _witnesses(entry: str, needed: str) -> str:
+    """How many of ``needed`` common members are sure to lie in the prefix of the entry's set."""
+    wanted = _times(Fraction(1, _NEEDED_PER_WITNESS), needed)
+    return f"greatest(1, least({wanted}, {entry}.light - ({entry}.size - {needed})))"
 
 
-def _in_prefix(position: str, size: str, needed: str) -> str:
-    """Whether a member comes early enough to be one of the first of ``needed`` shared ones."""
-    return f"{position} <= {size} - {needed} + {_witnesses(needed)}"
+def _in_prefix(entry: str, needed: str) -> str:
+    return f"{entry}.position <= {entry}.size - {needed} + {_witnesses(entry, needed)}"

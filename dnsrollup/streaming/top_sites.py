@@ -13,6 +13,9 @@ from dnsrollup.sinks.ledger import Ledger, merge_by
 from dnsrollup.sources.partitions import listed_days
 from dnsrollup.streaming.base import StreamJob
 
+# How far apart two slots of one window can start.
+_REACH = HOUR - SLOT
+
 
 class SlidingTopSites(StreamJob):
     """The leading sites of every hour-long window that starts on a slot; late rows revise them.
@@ -48,33 +51,33 @@ class SlidingTopSites(StreamJob):
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         lookups = self._sites.with_site(rows).withColumn("lookups", F.lit(1))
-        if not self._slots.add(load, self._slots.merged(lookups)):
-            return
-        reach = HOUR - SLOT
+        if self._slots.add(load, self._slots.merged(lookups)):
+            self._ranking.add(load, self._leaders(self._grown_windows(load)))
+
+    def read(self) -> DataFrame:
+        return self._ranking.read()
+
+    def _grown_windows(self, load: str) -> DataFrame:
+        """The whole count of every site in every window in which the load added to it."""
         added = self._slots.load_rows(load)
-        around = added.selectExpr(
-            "site",
-            f"explode(sequence((second - {reach}) DIV {HOUR}, (second + {reach}) DIV {HOUR}))",
-        ).toDF("site", "hour")
-        days = listed_days(around.select(day_text(time_at(F.col("hour") * HOUR))))
-        earlier = (
-            self._slots.rows(days, before=load)
-            .selectExpr("*", f"second DIV {HOUR} AS hour")
-            .join(around.distinct(), ["site", "hour"], "left_semi")
-        )
-        recounted = (
+        earlier = self._earlier_slots_near(added, load)
+        return (
             added.selectExpr("site", "second", "lookups", "true AS is_added")
             .union(earlier.selectExpr("site", "second", "lookups", "false"))
-            .selectExpr("*", f"explode(sequence(second - {reach}, second, {SLOT})) AS start")
+            .selectExpr("*", f"explode(sequence(second - {_REACH}, second, {SLOT})) AS start")
             .groupBy("start", "site")
             .agg(F.expr("sum(lookups) AS lookups"), F.expr("bool_or(is_added) AS has_grown"))
             .where("has_grown")
             .withColumn("window_start", time_at(F.col("start")))
         )
-        self._ranking.add(load, self._leaders(recounted))
 
-    def read(self) -> DataFrame:
-        return self._ranking.read()
+    def _earlier_slots_near(self, added: DataFrame, load: str) -> DataFrame:
+        """The stored slots of the added sites, in the hours that share a window with them."""
+        hours = f"sequence((second - {_REACH}) DIV {HOUR}, (second + {_REACH}) DIV {HOUR})"
+        near = added.selectExpr("site", f"explode({hours}) AS hour")
+        days = listed_days(near.select(day_text(time_at(F.col("hour") * HOUR))))
+        stored = self._slots.rows(days, before=load).selectExpr("*", f"second DIV {HOUR} AS hour")
+        return stored.join(near.distinct(), ["site", "hour"], "left_semi")
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["window_start"], "lookups", "site", self._places)

@@ -88,7 +88,9 @@ def test_similar_sets_finds_every_pair(spark, threshold):
         pool = chance.sample(range(300), chance.choice([4, 7, 15, 33, 70]))
         for variant in range(8):
             members = chance.sample(pool, chance.randint(len(pool) // 3, len(pool)))
-            sets[f"{family}-{variant}"] = {"gateway", *map(str, members)}
+            gateways = chance.sample("ABCDEFGHIJKL", chance.choice([1, 10, 12, 12]))
+            sets[f"{family}-{variant}"] = {*gateways, *map(str, members)}
+    sets["copy"] = sets["0-0"]
     memberships = [(owner, member) for owner, members in sets.items() for member in members]
     expected = [
         (a, b, len(sets[a] & sets[b]))
@@ -99,3 +101,11 @@ def test_similar_sets_finds_every_pair(spark, threshold):
     found = similar_sets(frame(spark, memberships, "owner STRING, member STRING"), threshold, 3)
 
     assert expected and rows_of(found, "a", "b", "shared") == expected
+
+
+def test_gateways_in_every_set_do_not_pair_all_sets(spark):
+    # Four of each set's seven members are in all sets. Pairing by them would make 450 million rows.
+    memberships = spark.range(7 * 30_000).selectExpr(
+        "string(id DIV 7) AS owner", "string(if(id % 7 < 4 OR id < 14, id % 7, id)) AS member"
+    )
+    assert rows_of(similar_sets(memberships, 0.5)) == [("0", "1", 7, 1.0)]

@@ -29,6 +29,11 @@ def test_the_count_is_one_narrow_scan_and_one_shuffle(spark, small_tables):
     assert not re.search(r"Condition : .*split\(", plan), "a filter splits the line again"
 
 
+def test_answer_lists_are_parsed_once(spark, small_tables):
+    plan = plan_of(reports.answer_ip_hosting(spark, small_tables))
+    assert plan.count("array_distinct(") == 1
+
+
 def test_offset_jobs_do_not_read_the_lines(spark, small_tables):
     for job in (delivery.offset_gaps, delivery.resolver_silences, delivery.resume_positions):
         assert "log_line" not in plan_of(job(spark, small_tables))
