@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from dnsrollup.files import SharedPath
 from dnsrollup.sources.messages import MessageFiles
 
-MIN_BATCHES = 3
-MAX_BATCH_BYTES = 256 << 30
+DEFAULT_BATCHES = 3
 
 _SMALLEST_FILE_BYTES = 512 << 10
 _LARGEST_FILE_BYTES = 256 << 20
@@ -21,24 +20,25 @@ def replay_source(
     spark: SparkSession,
     archive: str,
     staging: str,
-    batches: int = MIN_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     in_arrival_order: bool = False,
 ) -> MessageFiles:
-    """A source that delivers the archive in about ``batches`` batches, more if it is very large.
+    """A source that delivers the archive in about ``batches`` batches.
 
     A file stream never splits a file between batches. An archive with enough files is read in
     place. One with too few, or one that has to come in arrival order, is first copied to
     ``staging``; a restart finds the copy and does not make it again.
     """
-    size = SharedPath(spark, archive).size()
-    batches = max(batches, math.ceil(size / MAX_BATCH_BYTES))
+    if batches < 1:
+        raise ValueError("a replay needs at least one batch")
     ready = SharedPath(spark, f"{staging}/_READY")
     if not ready.exists():
         messages = MessageFiles(archive).read(spark)
         files = len(messages.inputFiles())
         if files >= max(batches, 2) and not in_arrival_order:
             return MessageFiles(archive, math.ceil(files / batches))
-        _stage(messages, staging, batches * _files_for(spark, size / batches), in_arrival_order)
+        files_per_batch = _files_for(spark, SharedPath(spark, archive).size() / batches)
+        _stage(messages, staging, batches * files_per_batch, in_arrival_order)
         ready.touch()
     return MessageFiles(staging, math.ceil(len(_parts(spark, staging)) / batches))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dnsrollup.files import SharedPath
-from dnsrollup.sources.replay import MIN_BATCHES, replay_source
+from dnsrollup.sources.replay import DEFAULT_BATCHES, replay_source
 
 
 class StreamJob(ABC):
@@ -55,7 +55,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, archive: str, batches: int = MIN_BATCHES) -> DataFrame:
+    def replay(self, archive: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Stream an archive of messages to its end, and return the result."""
         staging = f"{self.path}/replay"
         source = replay_source(self.spark, archive, staging, batches, self.needs_arrival_order)

@@ -24,7 +24,7 @@ from dnsrollup.plans.columns import with_computed
 from dnsrollup.sinks.ledger import Ledger, merge_by
 from dnsrollup.sinks.tables import write_partitions
 from dnsrollup.sources.partitions import MAX_LISTED_DAYS, read_partitions
-from dnsrollup.sources.replay import MIN_BATCHES
+from dnsrollup.sources.replay import DEFAULT_BATCHES
 from dnsrollup.sources.tables import MESSAGE_ID
 from dnsrollup.streaming.base import StreamJob, cached
 
@@ -101,7 +101,7 @@ class ClosedSlots(StreamJob):
         load = "end-of-stream"
         self._publish(load, self._horizon_before(load), _LAST_SECOND_OF_9999)
 
-    def replay(self, archive: str, batches: int = MIN_BATCHES) -> DataFrame:
+    def replay(self, archive: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         super().replay(archive, batches)
         self.close_all()
         return self.read()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from dnsrollup.sources.messages import MessageSource
-from dnsrollup.sources.replay import MIN_BATCHES
+from dnsrollup.sources.replay import DEFAULT_BATCHES
 from dnsrollup.streaming.base import StreamJob
 
 
@@ -15,7 +15,7 @@ from dnsrollup.streaming.base import StreamJob
 class Replay:
     """Stream the archived log to its end, in about this many batches."""
 
-    batches: int = MIN_BATCHES
+    batches: int = DEFAULT_BATCHES
 
     def run(self, job: StreamJob, archive: str) -> DataFrame:
         return job.replay(archive, self.batches)
