@@ -120,7 +120,8 @@ def _choose_landmarks(
     """Each word's strength as a cue; and the cues, with the clean words most like them, as kernel.
 
     Cues are picked greedily to cover the toxic texts. A text counts less for each cue that it has
-    already, so that a group of near copies cannot fill the list with its own words.
+    already, so that a group of near copies cannot fill the list with its own words. A strength below
+    1 may be chance, and makes a sentence stand for its text only where the text has no better.
     """
     size = len(sample.vocabulary)
     text_of_word = owners_of(sample.word_offsets[sample.sentence_offsets])
@@ -132,6 +133,7 @@ def _choose_landmarks(
 
     expected = (in_clean + 1) * len(word) / max(in_clean.sum(), 1)
     purity = (1 - expected / in_toxic.clip(min=1)).clip(min=0) ** 4
+    strength = _significance(in_toxic, in_clean).clip(0.01, 2) ** 4
     text, word = text[purity[word] > 0], word[purity[word] > 0]
     unexplained, cues = np.ones(len(toxic)), np.zeros(size)
     for _ in range(n_landmarks * 3 // 4):
@@ -139,7 +141,7 @@ def _choose_landmarks(
         if not gains.any():
             break
         best = gains.argmax()
-        cues[best], purity[best] = purity[best] * np.log1p(in_toxic[best]), 0
+        cues[best], purity[best] = strength[best], 0
         unexplained[text[word == best]] /= 2
 
     chosen = np.flatnonzero(cues)
@@ -151,6 +153,13 @@ def _choose_landmarks(
     return cues, LandmarkKernel(sample.vocabulary.take(landmarks))
 
 
+def _significance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """Each word's log-likelihood ratio, in units of what the luckiest word reaches by chance."""
+    counts = np.stack([in_toxic, in_clean]) + 1e-9
+    expected = counts.sum(0) * counts.sum(1, keepdims=True) / counts.sum()
+    return (counts * np.log(counts / expected)).sum(0) / np.log(np.count_nonzero(in_toxic) + 1)
+
+
 def _similarities(kernel: LandmarkKernel, sample: Sentences, chosen: np.ndarray) -> np.ndarray:
     """The kernel between the chosen sentences and the landmarks."""
     rows = []
