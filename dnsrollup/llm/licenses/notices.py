@@ -22,6 +22,7 @@ FAMILIES = {
     "MIT": Family(
         ("MIT License", "MIT Licence", "Expat License"),
         (
+            "License: MIT",
             "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
             " software and associated documentation files",
