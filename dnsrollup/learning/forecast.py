@@ -1,8 +1,11 @@
-"""Forecasting each province's hourly lookups.
-
-The forecast is a level times a profile. The *level* is the province's median daily total. The
-*profile* is the part of that level which falls into an hour of a working day or of a weekend day.
-One province's hours are noisy, so its profile is drawn toward that of the whole network.
+"""Forecasting each province's hourly lookups, from all of its history.
+
+The forecast is a level times a profile. The *level* is the province's median daily total, in which
+a day counts half as much for every four weeks of its age. The *profile* is the part of that level
+which falls into an hour of a working day or of a weekend day. It is a mean over the days, weighted
+by age too and by how near a day's total is to the level, so outages and stray totals teach little.
+The more a province's hours vary from day to day, the more its profile is drawn toward that of the
+whole network.
 """
 
 from __future__ import annotations
@@ -13,40 +16,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.times import HOUR, period_number, time_at
+from dnsrollup.plans.scratch import materialize
 
-HISTORY_DAYS = 28
+HALF_LIFE_DAYS = 28.0
 
-_OWN_PROFILE_WEIGHT = 0.25
-# A day below this part of the level is an outage or a few stray rows, and teaches nothing.
-_MIN_DAY_SHARE = 0.1
-# No hour counts for more than this part of the level, which disarms a stray total.
-_MAX_HOUR_SHARE = 0.5
+# Forecasts fade to 0 for a province whose only rows are many years old, as from a wrong clock.
+_WEIGHT_OF_SILENCE = 1e-18
 
 
-def forecast_hours(facts: DataFrame, cutoff: date, hours: int = 48) -> DataFrame:
-    """The ``forecast`` for the hours from the cut-off, learned from the four weeks before it.
+def forecast_hours(
+    facts: DataFrame, cutoff: date, hours: int = 48, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """The ``forecast`` for the hours from the cut-off, learned from all rows before it.
 
     ``actual`` is the load that came, and ``naive`` that of the same hour on the day before the
     cut-off. Every province with a row before the cut-off gets all hours.
     """
     start = (cutoff - date(1970, 1, 1)).days * 24
-    median_day = F.expr("median(if(ahead < 0 AND day_load > 0, day_load, NULL))")
-    day_load = F.expr("sum(double(actual))").over(Window.partitionBy("province", "day"))
-    history = (
-        _hourly_grid(facts, start, hours)
-        .selectExpr("*", f"pmod(day + {cutoff.weekday()}, 7) >= 5 AS is_weekend")
-        .withColumn("day_load", day_load)
-        .withColumn("level", median_day.over(Window.partitionBy("province")))
-        .selectExpr("*", f"ahead < 0 AND day_load >= level * {_MIN_DAY_SHARE} AS teaches")
+    calendar = {
+        "day": F.expr("floor(ahead / 24)"),
+        "hour": F.expr("pmod(ahead, 24)"),
+        "is_weekend": F.expr(f"pmod(floor(ahead / 24) + {cutoff.weekday()}, 7) >= 5"),
+    }
+    loads = (
+        facts.groupBy("province", (period_number(F.col("slot_start"), HOUR) - start).alias("ahead"))
+        .agg(F.expr("sum(cnt) AS load"))
+        .withColumns(calendar)
     )
-    network = F.coalesce(_profile("hour", "is_weekend"), _profile("hour"))
-    own = F.coalesce(_profile("hour", "is_weekend", "province"), network)
-    forecast = F.col("level") * (network + (own - network) * _OWN_PROFILE_WEIGHT)
+    loads = materialize(loads, "hourly-loads")
+    history = loads.where("ahead < 0")
+    eve = history.where("day = -1").selectExpr("province", "hour", "load AS naive")
     return (
-        history.withColumn("forecast", F.coalesce(forecast, F.lit(0.0)))
-        .where("ahead >= 0")
-        .withColumn("hour_start", time_at((F.col("ahead") + start) * HOUR))
-        .select("province", "hour_start", "actual", "naive", "forecast")
+        history.select("province")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0L, {hours - 1})) AS ahead")
+        .withColumns(calendar)
+        .join(_expected(history, half_life_days), ["province", "is_weekend", "hour"], "left")
+        .join(loads.select("province", "ahead", "load"), ["province", "ahead"], "left")
+        .join(eve, ["province", "hour"], "left")
+        .select(
+            "province",
+            time_at((F.col("ahead") + start) * HOUR).alias("hour_start"),
+            F.expr("coalesce(load, 0) AS actual"),
+            F.expr("coalesce(naive, 0) AS naive"),
+            F.expr("coalesce(forecast, 0D) AS forecast"),
+        )
     )
 
 
@@ -58,35 +72,55 @@ def errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_grid(facts: DataFrame, start: int, hours: int) -> DataFrame:
-    """Every hour of the history and the horizon, counted as ``ahead`` of the cut-off hour.
+def _expected(history: DataFrame, half_life_days: float) -> DataFrame:
+    """The ``forecast`` per province, kind of day and hour."""
+    own_hours = ("province", "is_weekend")
+    profiles = (
+        _weighted_days(history, half_life_days)
+        .selectExpr("*", "explode(sequence(0L, 23)) AS hour")
+        .selectExpr("*", "coalesce(try_element_at(loads, hour), 0) / level AS share")
+        .selectExpr("*", "is_weekend AS was_weekend")
+        .withColumn("is_weekend", F.explode(F.lit([False, True])))
+        # Days of the other kind speak only where there is none of this kind.
+        .withColumn("weight", F.expr("weight * if(is_weekend = was_weekend, 1, 1e-9)"))
+        .groupBy(*own_hours, "hour", "level")
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("try_divide(sum(weight * share), sum(weight)) AS own"),
+            F.expr("try_divide(sum(weight * share * share), sum(weight)) AS square"),
+            F.expr("try_divide(pow(sum(weight), 2), sum(weight * weight)) AS days"),
+        )
+    )
+    network = _ratio("weight * level * own", "weight * level", "is_weekend", "hour")
+    noise = "coalesce(greatest(square - own * own, 0) / greatest(days - 1, 1e-3), 0)"
+    doubt = F.least(_ratio(noise, "pow(own - network, 2)", *own_hours), F.lit(1.0))
+    return (
+        profiles.withColumn("network", network)
+        .withColumn("doubt", doubt)
+        .selectExpr("*", "level * (own * (1 - doubt) + network * doubt) AS load")
+        .selectExpr("*", f"round(load * weight / (weight + {_WEIGHT_OF_SILENCE}), 6) AS forecast")
+        .select(*own_hours, "hour", "forecast")
+    )
+
 
-    All older rows fall into one spare hour, so a province never has more than these few rows.
-    """
-    oldest = -24 * HISTORY_DAYS
-    ahead = F.greatest(period_number(F.col("slot_start"), HOUR) - start, F.lit(oldest - 1))
+def _weighted_days(history: DataFrame, half_life_days: float) -> DataFrame:
+    """Each day's ``loads`` by hour and its ``weight``, with its province's ``level``."""
+    province = Window.partitionBy("province")
+    below = F.sum("recency").over(province.orderBy("total"))
     return (
-        facts.withColumn("ahead", ahead)
-        .where(f"ahead < {hours}")
-        .groupBy("province", "ahead")
-        .agg(F.expr(f"sum(if(ahead < {oldest}, 0, cnt)) AS load"))
-        .groupBy("province")
-        .agg(F.expr("map_from_entries(collect_list(struct(ahead, load))) AS loads"))
-        .where("array_min(map_keys(loads)) < 0")
-        .selectExpr("*", f"explode(sequence({oldest}L, {hours - 1})) AS ahead")
-        .selectExpr(
-            "province",
-            "ahead",
-            "floor(ahead / 24) AS day",
-            "pmod(ahead, 24) AS hour",
-            "coalesce(try_element_at(loads, ahead), 0) AS actual",
-            "coalesce(try_element_at(loads, pmod(ahead, 24) - 24), 0) AS naive",
+        history.groupBy("province", "day", "is_weekend")
+        .agg(
+            F.expr("sum(double(load)) AS total"),
+            F.expr("map_from_entries(collect_list(struct(hour, load))) AS loads"),
         )
+        .selectExpr("*", f"pow(2, day / {half_life_days}D) AS recency")
+        .where("total > 0")
+        .withColumn("is_upper", below >= F.sum("recency").over(province) / 2)
+        .withColumn("level", F.expr("min(if(is_upper, total, NULL))").over(province))
+        .selectExpr("*", "recency * pow(least(total / level, level / total), 3) AS weight")
     )
 
 
-def _profile(*peers: str) -> Column:
-    """The load per unit of level, over the hours of the history that agree in these columns."""
+def _ratio(part: str, whole: str, *peers: str) -> Column:
     among = Window.partitionBy(*peers)
-    load = F.expr(f"sum(if(teaches, least(actual, level * {_MAX_HOUR_SHARE}), NULL))")
-    return load.over(among) / F.expr("sum(if(teaches, level, NULL))").over(among)
+    return F.try_divide(F.sum(F.expr(part)).over(among), F.sum(F.expr(whole)).over(among))
