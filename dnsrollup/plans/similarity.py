@@ -9,6 +9,10 @@ Large sets share one such member by chance, so prefixes are lengthened and must
 their *witnesses* (Wang et al., "Can we beat the prefix filtering?", SIGMOD 2012). They are never
 lengthened over *heavy* members, those in more sets than the square root of all memberships.
 
+Where many sets still meet on one member, their bucket is split by each member that may be their
+next common one, and so on. Two similar sets stay together in the part for the members that they
+do share, while sets that merely have a gateway in common are parted. No bucket is ever dropped.
+
 Sets stay one row per member throughout, so they may be of any size.
 """
 
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +32,10 @@ from dnsrollup.plans.scratch import materialize
 # Members about equally common are ordered by hash, in this many stretches.
 _STRETCHES = 1024
 _NEEDED_PER_WITNESS = 4
+# A bucket is crowded if it pairs each of its sets with more than so many others.
+_PAIRS_PER_SET = 4
+_MOST_MEMBERS_PER_BUCKET = 4
+_SMALLER_SETS_PER_TASK = 1000
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -73,27 +82,13 @@ def _ordered_members(memberships: DataFrame, min_size: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of sets whose prefixes share as many members as a similar pair's must.
-
-    Sets meet only within a class of similar sizes; a larger set visits the classes of all sizes
-    that it could be similar to.
-    """
-    overlap = least / (1 + least)
-    entry = "struct(group_size AS size, owner, position, light)"
-    entries = members.selectExpr("member", f"{entry} AS a")
-    smaller = entries.where(_in_prefix("a", _times(overlap, "2 * a.size"))).selectExpr(
-        "*", f"{_size_class('a.size')} AS size_class"
-    )
-    smallest_partner = _times(least, "b.size")
-    classes = f"sequence({_size_class(smallest_partner)}, {_size_class('b.size')})"
-    larger = (
-        entries.withColumnRenamed("a", "b")
-        .where(_in_prefix("b", smallest_partner))
-        .selectExpr("*", f"explode({classes}) AS size_class")
-    )
-    needed = _times(overlap, "a.size + b.size")
+    """The pairs of sets whose prefixes share as many members as a similar pair's must."""
+    placed = _split_crowded(_first_buckets(members, least), members)
+    smaller = placed.where("is_smaller").selectExpr("bucket", "first", "entry AS a")
+    larger = placed.where("NOT is_smaller").selectExpr("bucket", "entry AS b")
+    needed = _times(least / (1 + least), "a.size + b.size")
     return (
-        smaller.join(larger, ["member", "size_class"])
+        smaller.join(larger, "bucket")
         .where(f"a < b AND a.size >= {needed}")
         .where(f"{_in_prefix('a', needed)} AND {_in_prefix('b', needed)}")
         .selectExpr(
@@ -101,13 +96,90 @@ def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
             "b.owner AS larger",
             "a.size + b.size AS sizes",
             f"least({_witnesses('a', needed)}, {_witnesses('b', needed)}) AS witnesses",
+            "first",
         )
         .groupBy("smaller", "larger", "sizes", "witnesses")
-        .count()
+        .agg(F.expr("count(DISTINCT first) AS count"))
         .where("count >= witnesses")
     )
 
 
+def _first_buckets(members: DataFrame, least: Fraction) -> DataFrame:
+    """Each set under each member of its prefix, as the smaller and as the larger of a pair.
+
+    Sets meet only within a class of similar sizes; a larger set visits the classes of all sizes
+    that it could be similar to. ``spare`` is how many members the set may still skip, and ``sure``
+    how many common ones a similar set has from any witness on.
+    """
+    smallest_partner = _times(least, "entry.size")
+    as_smaller = _times(least / (1 + least), "2 * entry.size")
+    own_class = _size_class("entry.size")
+    classes = f"sequence(if(is_smaller, {own_class}, {_size_class('needed')}), {own_class})"
+    witnesses = _times(Fraction(1, _NEEDED_PER_WITNESS), "needed")
+    return (
+        members.selectExpr("member", "struct(group_size AS size, owner, position, light) AS entry")
+        .selectExpr(
+            "*", f"stack(2, true, {as_smaller}, false, {smallest_partner}) AS (is_smaller, needed)"
+        )
+        .where(_in_prefix("entry", "needed"))
+        .selectExpr("*", f"explode({classes}) AS size_class")
+        .selectExpr(
+            "xxhash64(size_class, member) AS bucket",
+            "member AS first",
+            "is_smaller",
+            "entry",
+            "entry.position AS position",
+            f"{_prefix_end('entry', 'needed')} - entry.position AS spare",
+            f"needed - {witnesses} + 1 AS sure",
+        )
+    )
+
+
+def _split_crowded(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Split crowded buckets by one more member at a time, wherever that halves their pairs.
+
+    A bucket that stays crowded holds sets that really are alike. Its pairs are spread over tasks.
+    """
+    pairs = "count_if(is_smaller) * count_if(NOT is_smaller)"
+    placed, settled = materialize(placed, "buckets"), []
+    for depth in range(2, _MOST_MEMBERS_PER_BUCKET + 1):
+        is_crowded = f"{pairs} > greatest({_PAIRS_PER_SET} * count(*), sum(spare + 1))"
+        can_split = f"min(sure) FILTER (WHERE is_smaller) >= {depth}"
+        crowded = placed.groupBy("bucket").agg(
+            F.expr(f"{pairs} AS pairs"), F.expr(f"{is_crowded} AND {can_split} AS is_tried")
+        )
+        crowded = materialize(crowded.where("is_tried").drop("is_tried"), "crowded")
+        if crowded.isEmpty():
+            break
+        parts = (
+            join_hot_keys(placed, crowded, ["bucket"])
+            .selectExpr("*", "entry.owner AS owner", "explode(sequence(0, spare)) AS skipped")
+            .withColumn("position", F.expr("position + skipped + 1"))
+            .join(members.select("owner", "position", "member"), ["owner", "position"])
+            .withColumns({"parent": F.col("bucket"), "spare": F.expr("spare - skipped")})
+            .withColumn("bucket", F.xxhash64("parent", "member"))
+        )
+        parts = materialize(parts.select(*placed.columns, "parent", "pairs"), "parts")
+        left = parts.groupBy("parent", "pairs", "bucket").agg(F.expr(f"{pairs} AS left"))
+        split = left.groupBy("parent", "pairs").agg(F.expr("sum(left) AS left"))
+        split = materialize(split.where("2 * left < pairs").select("parent"), "split")
+        settled.append(join_hot_keys(placed, split.toDF("bucket"), ["bucket"], "left_anti"))
+        placed = join_hot_keys(parts, split, ["parent"], "left_semi").select(*placed.columns)
+    return _salted(reduce(DataFrame.unionByName, settled, placed))
+
+
+def _salted(placed: DataFrame) -> DataFrame:
+    """Deal the smaller sets of a large bucket into several, and copy the larger ones to each."""
+    sizes = placed.where("is_smaller").groupBy("bucket").count()
+    salts = sizes.selectExpr("bucket", f"count DIV {_SMALLER_SETS_PER_TASK} + 1 AS salts")
+    salt = "if(is_smaller, array(pmod(xxhash64(entry.owner), salts)), sequence(0, salts - 1))"
+    return (
+        join_hot_keys(placed, salts, ["bucket"])
+        .selectExpr("*", f"explode({salt}) AS salt")
+        .withColumn("bucket", F.xxhash64("bucket", "salt"))
+    )
+
+
 def _times(factor: Fraction, count: str) -> str:
     """SQL for the smallest whole number that is at least ``factor * count``, computed exactly."""
     return f"((({count}) * {factor.numerator} + {factor.denominator - 1}) DIV {factor.denominator})"
@@ -123,5 +195,9 @@ def _witnesses(entry: str, needed: str) -> str:
     return f"greatest(1, least({wanted}, {entry}.light - ({entry}.size - {needed})))"
 
 
+def _prefix_end(entry: str, needed: str) -> str:
+    return f"({entry}.size - {needed} + {_witnesses(entry, needed)})"
+
+
 def _in_prefix(entry: str, needed: str) -> str:
-    return f"{entry}.position <= {entry}.size - {needed} + {_witnesses(entry, needed)}"
+    return f"{entry}.position <= {_prefix_end(entry, needed)}"
