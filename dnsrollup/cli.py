@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, start the streaming count, or dump its totals."""
+"""The command line: list the jobs, run one, start the streaming count, or tend its totals."""
 
 from __future__ import annotations
 
@@ -7,16 +7,24 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from dnsrollup.jobs.catalog import Job, all_jobs
+from dnsrollup.jobs.inputs import Dataset
 from dnsrollup.session import build_session
-from dnsrollup.settings import load_settings
+from dnsrollup.settings import load_ranges, load_settings
 from dnsrollup.sinks.counters import CounterTable
-from dnsrollup.streaming.modes import Live, Replay
+from dnsrollup.sources.messages import TextFiles
+from dnsrollup.sources.partitions import ALL_DAYS, Days
+from dnsrollup.sources.ranges import RangeSource
+from dnsrollup.streaming.modes import Compact, Live, Mode, Replay
 from dnsrollup.streaming.service import run_streams
 
+# What only the streaming count can do with a settings file.
+_SETTINGS_OF_THE_COUNT = ("opening_counters", "check_results", "export", "positions")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -44,6 +52,7 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dnsrollup", description="DNS log analytics on Spark")
     commands = parser.add_subparsers(required=True)
+    days = {"type": _days, "default": ALL_DAYS, "metavar": "FIRST..LAST"}
 
     commands.add_parser("list", help="describe all jobs").set_defaults(action=_list)
 
@@ -53,9 +62,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="the folder under which the job keeps its tables")
     run.add_argument("--save", help="a new Parquet folder for the result; by default it is shown")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
-    mode = run.add_argument_group("streaming jobs").add_mutually_exclusive_group()
-    mode.add_argument("--batches", type=int, help="replay the archive in about this many batches")
-    mode.add_argument("--live", metavar="SETTINGS", help="follow the source of this settings file")
+    inputs = run.add_argument_group("other inputs than those in the folder").add_argument
+    inputs("--ranges", help="IP ranges: in Parquet, or the [ranges] of a TOML file")
+    inputs("--text-log", nargs=2, metavar=("PATH", "TOPIC"), help="one feed's log as text files")
+    inputs("--lookups", metavar="TABLE", help="the table that lookup_events keeps")
+    inputs("--facts", metavar="TABLE", help="the table that warehouse_day_load keeps")
+    inputs("--days", **days, help="only these days of the lookups or the decoded counters")
+    inputs("--arrival-days", **days, help="only the messages that arrived on these days")
+    streaming = run.add_argument_group("streaming jobs")
+    mode = streaming.add_mutually_exclusive_group().add_argument
+    mode("--batches", type=int, help="replay the archive in about this many batches")
+    mode("--batch-bytes", type=int, help="replay it in batches of at most about this size")
+    mode("--live", metavar="SETTINGS", help="follow the source and feeds of this settings file")
+    mode("--compact", action="store_true", help="merge the loads of a stopped job's tables")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", help="run the streaming count from a settings file")
@@ -66,9 +85,14 @@ def _parser() -> argparse.ArgumentParser:
     dump = commands.add_parser("dump", help="write a counter table's totals as stored_counters")
     dump.add_argument("counters", help="the counter table: 'counters' below a job's folder")
     dump.add_argument("target", help="a new Parquet folder")
+    dump.add_argument("--days", **days, help="only the keys of these days")
     dump.set_defaults(action=_dump)
 
-    for command in (run, stream, dump):
+    compact = commands.add_parser("compact", help="merge a stopped counter table's loads")
+    compact.add_argument("counters", help="the counter table; obsolete folders are printed")
+    compact.set_defaults(action=_compact)
+
+    for command in (run, stream, dump, compact):
         command.add_argument(
             "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
         )
@@ -85,26 +109,53 @@ def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     parameters = job_parameters(job, options.set)
     accepted = inspect.signature(job).parameters
-    if options.out:
+    data, out_dir, mode = _live(options) if options.live else _archived(options)
+    if out_dir:
         if "out_dir" not in accepted:
             raise ValueError(f"{options.job} keeps no tables; use --save to store its result")
-        parameters["out_dir"] = options.out
-    if options.batches or options.live:
+        parameters["out_dir"] = out_dir
+    if mode:
         if "mode" not in accepted:
             raise ValueError(f"{options.job} is not a streaming job")
-        parameters["mode"] = _live(options) if options.live else Replay(options.batches)
-    result = job(_session(options.job, options), options.data, **parameters)
+        parameters["mode"] = mode
+    result = job(_session(options.job, options), data, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(truncate=False)
 
 
-def _live(options: argparse.Namespace) -> Live:
-    if not options.out:
-        raise ValueError("--live needs --out, where a restart finds the tables and the checkpoint")
+def _archived(options: argparse.Namespace) -> tuple[Dataset, str | None, Mode | None]:
+    """A run's input, output folder and mode, as the command line gives them."""
+    data = Dataset(
+        options.data,
+        ranges=load_ranges(options.ranges) if options.ranges else None,
+        text_log=TextFiles(*options.text_log) if options.text_log else None,
+        lookups=options.lookups,
+        facts=options.facts,
+        days=options.days,
+        arrival_days=options.arrival_days,
+    )
+    if options.batches is not None:
+        return data, options.out, Replay(options.batches)
+    if options.batch_bytes is not None:
+        return data, options.out, Replay(max_batch_bytes=options.batch_bytes)
+    return data, options.out, Compact() if options.compact else None
+
+
+def _live(options: argparse.Namespace) -> tuple[Dataset, str, Live]:
+    """The same from a settings file, each entry of which is either obeyed or refused."""
     settings = load_settings(options.live)
-    return Live(settings.source, settings.batch_seconds)
+    for name in _SETTINGS_OF_THE_COUNT:
+        if getattr(settings, name):
+            raise ValueError(f"{options.live} sets {name}, which only 'dnsrollup stream' applies")
+    if options.out or options.ranges:
+        raise ValueError("with --live, the settings file names the output folder and the ranges")
+    data, _, _ = _archived(options)
+    data = replace(
+        data, feeds=settings.feeds, ranges=settings.ranges, cdn_domains=settings.cdn_domains
+    )
+    return data, settings.output, Live(settings.source, settings.batch_seconds, settings.feeds)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -113,10 +164,19 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _dump(options: argparse.Namespace) -> None:
-    table = CounterTable(_session("dump", options), options.counters)
+    _counter_table("dump", options).as_stored_counters(options.days).write.parquet(options.target)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    for folder in _counter_table("compact", options).compact():
+        print(folder)
+
+
+def _counter_table(command: str, options: argparse.Namespace) -> CounterTable:
+    table = CounterTable(_session(command, options), options.counters)
     if not table.ledger.load_count():
         raise ValueError(f"there are no totals under {options.counters}")
-    table.as_stored_counters().write.parquet(options.target)
+    return table
 
 
 def _session(name: str, options: argparse.Namespace) -> SparkSession:
@@ -125,16 +185,25 @@ def _session(name: str, options: argparse.Namespace) -> SparkSession:
 
 def _parameter_readers(job: Job) -> dict[str, Callable[[str], object]]:
     """How to read each of the job's parameters that can be given as text."""
-    readers = {str: str, int: int, float: float, bool: _boolean}
+    plain = {str: str, int: int, float: float, bool: _boolean, RangeSource: load_ranges}
+    optional = {kind | None: read for kind, read in plain.items()}
+    readers = {**plain, **optional, Sequence[int]: _numbers}
     hints = typing.get_type_hints(job)
-    kinds = {name: (typing.get_args(hint) or [hint])[0] for name, hint in hints.items()}
     return {
-        name: readers[kind]
-        for name, kind in kinds.items()
-        if kind in readers and name not in ("data_dir", "out_dir")
+        name: readers[hint] for name, hint in hints.items() if hint in readers and name != "out_dir"
     }
 
 
+def _days(text: str) -> Days:
+    """One day, or ``FIRST..LAST`` with either left out."""
+    first, dots, last = text.partition("..")
+    return Days(first or None, (last if dots else first) or None)
+
+
+def _numbers(text: str) -> list[int]:
+    return [int(number) for number in text.split(",")]
+
+
 def _boolean(text: str) -> bool:
     if text not in ("true", "false"):
         raise ValueError(f"expected true or false, not {text!r}")

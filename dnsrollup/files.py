@@ -20,33 +20,25 @@ class SharedPath:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def size_up_to(self, limit: int) -> int:
-        """Like ``size``, but it stops listing, and returns ``limit``, once that much is found."""
-        files, found = self._fs.listFiles(self._path, True), 0
-        while found < limit and files.hasNext():
-            found += files.next().getLen()
-        return min(found, limit)
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        listing = self._fs.listStatus(self._path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
-        # Joined in the JVM, because fetching an array costs a call per element.
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\n") if path)
+        paths = self._paths(self._fs.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def files_at(self, depth: int) -> list[str]:
+        """The data files ``depth`` partition folders down, by their paths from here."""
+        pattern = "/".join(["*=*"] * depth + ["part-*"])
+        found = self._fs.globStatus(self._java("org.apache.hadoop.fs.Path")(self._path, pattern))
+        return ["/".join(path.split("/")[-depth - 1 :]) for path in self._paths(found)]
 
     def touch(self) -> None:
         """Create an empty file, and its folders, unless it is there."""
         self._fs.createNewFile(self._path)
 
-    def modified(self) -> int:
-        """The modification time in milliseconds since 1970."""
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
-    def set_modified(self, milliseconds: int) -> None:
-        self._fs.setTimes(self._path, milliseconds, -1)
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def remove_if_empty(self) -> None:
         """Remove a folder that a write has just made, if nothing was put into it."""
@@ -60,5 +52,23 @@ class SharedPath:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary(self) -> None:
+        """Remove now a folder that ``create_temporary`` made. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
+    def _paths(self, statuses) -> list[str]:
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined in the JVM, because fetching an array costs a call per element.
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path for path in joined.split("\n") if path]
+
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
+
+
+def remembered(spark: SparkSession, folder: str, value: str) -> str:
+    """The value that was first given for this folder. It is kept as the name of an empty file."""
+    if not SharedPath(spark, folder).names():
+        SharedPath(spark, f"{folder}/{value}").touch()
+    return SharedPath(spark, folder).names()[0]

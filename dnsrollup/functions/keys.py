@@ -67,6 +67,13 @@ def key_day(row_key: Column) -> Column:
     return F.coalesce(F.get(digits, 0), F.lit(UNKNOWN_DAY))
 
 
+def key_slot(row_key: Column) -> Column:
+    """The key's hour and slot as one number that grows with time; -1 if they make none."""
+    pieces = F.split(row_key, r"\|", KEY_PIECES.index("domain") + 1)
+    digits = F.concat(*(F.get(pieces, KEY_PIECES.index(name)) for name in ("hour", "slot")))
+    return F.coalesce(digits.try_cast("bigint"), F.lit(-1))
+
+
 def stored_count(text: Column) -> Column:
     """A count cell as a number; null unless it is 1 to 18 ASCII digits."""
     return F.when(matches(text, "[0-9]{1,18}"), text.try_cast("bigint"))

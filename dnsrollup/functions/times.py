@@ -77,6 +77,10 @@ def epoch_seconds(time: Column) -> Column:
     return whole_seconds_between(F.expr(_EPOCH), time)
 
 
+def epoch_microseconds(time: Column) -> Column:
+    return (seconds_between(F.expr(_EPOCH), time) * 1_000_000).cast("bigint")
+
+
 def plus_seconds(time: Column, seconds: Column | int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), time)
 

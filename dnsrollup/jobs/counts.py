@@ -2,42 +2,39 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.functions.literals import by_topic
-from dnsrollup.jobs.inputs import Inputs, job_folder, within_days
+from dnsrollup.jobs.inputs import Data, Inputs, job_folder
 from dnsrollup.operators import counting
 from dnsrollup.operators.address_plan import AddressPlan
-from dnsrollup.operators.validation import check_feed_lines, check_lines, passing, vet_feeds
+from dnsrollup.operators.validation import check_feed_lines, check_lines, passing
+from dnsrollup.sinks.backfills import LogSpan, backfill, sum_over_logs
 from dnsrollup.sinks.cells import CellLayout, FolderCellStore, as_cells, cells_as_text
 from dnsrollup.sinks.counters import CounterTable
-from dnsrollup.sinks.tables import replace_partitions, replace_table
+from dnsrollup.sinks.refusals import accepted_feeds
 from dnsrollup.sources.messages import MessageFiles, TextFiles
+from dnsrollup.sources.partitions import Days
 from dnsrollup.sources.tables import MESSAGE_ID
 
-log = logging.getLogger(__name__)
-
 
-def enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_records(spark: SparkSession, data: Data) -> DataFrame:
     """Every valid line with the dimensions of the count; nulls show why it will not be counted."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     records = counting.enrich(passing(inputs.checked_lines()), inputs.address_plan)
     return records.select(*MESSAGE_ID, *counting.DIMENSIONS)
 
 
-def countable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def countable_records(spark: SparkSession, data: Data) -> DataFrame:
     """The records that get counted: valid lines with a valid domain and a known user type."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     records = counting.countable(inputs.checked_lines(), inputs.address_plan)
     return records.select(*MESSAGE_ID, *counting.DIMENSIONS)
 
 
 def five_minute_counts(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     first_day: str | None = None,
     last_day: str | None = None,
@@ -45,66 +42,74 @@ def five_minute_counts(
 ) -> DataFrame:
     """Backfill the lookups per five-minute slot, domain, first answer, user type and province.
 
-    The table is partitioned by day, and a rerun replaces every day that it has a line of. If the
-    input is only a part of the log, name the days it holds whole, or a few late lines would replace
-    an earlier day. ``source`` reads the log from elsewhere, such as text files.
+    The table is partitioned by day and log. A rerun replaces what the log gave, and the late lines
+    of the next log add to their days; ``sinks.backfills`` has the rules. ``source`` reads the log
+    from elsewhere, such as text files.
     """
-    inputs = Inputs(spark, data_dir)
-    checked = check_lines(source.read(spark) if source else inputs.messages())
-    counts = counting.count_slots(counting.countable(checked, inputs.address_plan))
-    counts = within_days(counts, first_day, last_day)
-    return replace_partitions(counts, job_folder(spark, out_dir, "five_minute_counts"), "day")
+    inputs = Inputs(spark, data)
+    messages = source.read(spark) if source else inputs.messages()
+    counts = counting.count_slots(counting.countable(check_lines(messages), inputs.address_plan))
+    folder = job_folder(spark, out_dir, "five_minute_counts")
+    table = backfill(counts, folder, ["day"], LogSpan.of(messages), Days(first_day, last_day))
+    return sum_over_logs(table, "cnt")
 
 
 def configured_feed_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Count every feed, or the one ``topic``, under its own delimiter, minimum and patterns.
 
-    The table ``counts`` is partitioned by topic. A feed whose settings cannot be applied is logged
-    and listed in the table ``refused``; the other feeds are counted all the same.
+    The table ``counts`` is partitioned by topic, day and log. A rerun replaces all that the log
+    gave for these feeds, even by nothing. A feed whose settings cannot be applied is logged and
+    listed in the table ``refused``; the other feeds are counted all the same.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     if topic is not None and topic not in {feed.topic for feed in inputs.feeds}:
         raise ValueError(f"there are no settings for the topic {topic!r}")
     folder = job_folder(spark, out_dir, "configured_feed_counts")
-
-    accepted, refused = vet_feeds(spark, inputs.feeds)
-    for name, reason in refused.items():
-        log.warning("feed %s is not counted: %s", name, reason)
-    reasons = inputs.table("job_settings").withColumn("reason", by_topic(refused, "string"))
-    replace_table(reasons.where("reason IS NOT NULL"), f"{folder}/refused")
-
+    accepted = accepted_feeds(spark, inputs.feeds, f"{folder}/refused")
     feeds = [feed for feed in accepted if topic in (None, feed.topic)]
-    plan = AddressPlan(inputs.table("ip_ranges"), feeds)
+    topics = {feed.topic for feed in feeds}
+
+    plan = AddressPlan(inputs.ip_ranges(), feeds)
     records = counting.countable(check_feed_lines(inputs.messages(), feeds), plan)
-    table = replace_partitions(
-        counting.count_slots(records, "topic").drop("day"), f"{folder}/counts", "topic"
+    table = backfill(
+        counting.count_slots(records, "topic"),
+        f"{folder}/counts",
+        ["topic", "day"],
+        LogSpan.of(inputs.messages()),
+        Days(first_day, last_day),
+        in_scope=lambda partition: partition["topic"] in topics,
     )
-    return table.where(F.col("topic").isin([feed.topic for feed in feeds]))
+    return sum_over_logs(table.where(F.col("topic").isin(topics)).drop("day"), "cnt")
 
 
-def salted_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def salted_row_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Every five-minute count with its composite key, its salted row key and its day."""
-    return _keyed_counts(Inputs(spark, data_dir)).select("row_key", "result_key", "cnt", "day")
+    return _keyed_counts(Inputs(spark, data)).select("row_key", "result_key", "cnt", "day")
 
 
-def result_keys(spark: SparkSession, data_dir: str, with_sites: bool = False) -> DataFrame:
+def result_keys(spark: SparkSession, data: Data, with_sites: bool = False) -> DataFrame:
     """Every five-minute count under its composite key; ``with_sites`` fills in site and level."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     sites = inputs.sites if with_sites else None
     keyed = counting.keyed_counts(inputs.checked_lines(), inputs.address_plan, sites)
     return keyed.select("result_key", "cnt", "day")
 
 
-def reject_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Account for every line of each feed and day: counted, or lost to which rule."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return counting.funnel(inputs.checked_lines(), inputs.address_plan)
 
 
 def merge_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load: str = "archive"
+    spark: SparkSession, data: Data, out_dir: str | None = None, load: str = "archive"
 ) -> DataFrame:
     """Add the log's counts to the stored totals, and report what happened to every key.
 
@@ -112,12 +117,12 @@ def merge_counts(
     added once, however often the job is run, so give each new log a new name.
     """
     folder = job_folder(spark, out_dir, "merge_counts")
-    return _add_load(spark, Inputs(spark, data_dir), folder, load).merge_report(load)
+    return _add_load(spark, Inputs(spark, data), folder, load).merge_report(load)
 
 
 def counter_table_sink(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     load: str = "archive",
     table: str = CellLayout.table,
@@ -132,7 +137,7 @@ def counter_table_sink(
     """
     layout = CellLayout(table, family, count_column, day_column)
     folder = job_folder(spark, out_dir, "counter_table_sink")
-    totals = _add_load(spark, Inputs(spark, data_dir), folder, load).totals_touched_by(load)
+    totals = _add_load(spark, Inputs(spark, data), folder, load).totals_touched_by(load)
     store = FolderCellStore(spark, f"{folder}/cells")
     store.put(layout.table, load, as_cells(totals, layout))
     return cells_as_text(store.read(layout.table))
@@ -144,6 +149,6 @@ def _keyed_counts(inputs: Inputs) -> DataFrame:
 
 def _add_load(spark: SparkSession, inputs: Inputs, folder: str, load: str) -> CounterTable:
     counters = CounterTable(spark, f"{folder}/counters")
-    counters.start_from(inputs.table("stored_counters"))
+    counters.start_from(inputs.stored_counters())
     counters.add(load, _keyed_counts(inputs))
     return counters

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.jobs.inputs import Inputs, job_folder
+from dnsrollup.jobs.inputs import Data, Inputs, job_folder
 from dnsrollup.operators import delivery
 from dnsrollup.operators.counting import keyed_counts
 from dnsrollup.operators.validation import check_lines
 from dnsrollup.plans.scratch import materialize
 from dnsrollup.sinks.counters import CounterTable
+from dnsrollup.sinks.ledger import UpsertTable
 from dnsrollup.sinks.positions import PositionStore
-from dnsrollup.sinks.tables import replace_partitions, replace_table
+from dnsrollup.sinks.tables import replace_table
 
 
-def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_positions(spark: SparkSession, data: Data) -> DataFrame:
     """For every partition of every feed: where a restart begins, what expired and what waits."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     starts = _starts(inputs, delivery.last_commits(inputs.table("offset_commits")))
-    return delivery.with_backlog(starts, inputs.table("dns_messages"))
+    return delivery.with_backlog(starts, inputs.messages())
 
 
 def resume_from_offsets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data: Data, out_dir: str | None = None
 ) -> DataFrame:
     """Count what each partition holds beyond its saved position, then save the new positions.
 
@@ -33,7 +34,7 @@ def resume_from_offsets(
     A run fixes its offset ranges before it counts. After a stop, the next run takes up those same
     ranges, so nothing is lost or counted twice even if the log has grown in between.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "resume_from_offsets")
     positions = PositionStore(spark, f"{folder}/positions")
     counters = CounterTable(spark, f"{folder}/counters")
@@ -41,7 +42,7 @@ def resume_from_offsets(
 
     starts = _starts(inputs, positions.over(delivery.last_commits(inputs.table("offset_commits"))))
     replace_table(starts.where("status != 'saved'"), f"{folder}/resets/run={run}")
-    ranges = positions.claim(delivery.unread_ranges(inputs.table("dns_messages"), starts))
+    ranges = positions.claim(delivery.unread_ranges(inputs.messages(), starts))
 
     unread = delivery.in_ranges(inputs.messages(), ranges)
     counters.add(run, keyed_counts(check_lines(unread), inputs.address_plan))
@@ -50,41 +51,45 @@ def resume_from_offsets(
 
 
 def consumed_offset_ranges(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data: Data, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the audit table of the offsets that each batch took from each partition.
 
-    A rerun replaces the rows of the topics it reads. Each partition's end is then saved as the
-    position of the feed's consumer group.
+    A run inserts or replaces the batches that its log holds, and keeps all others. Each partition's
+    end is then saved as the position of the feed's consumer group, which never goes back.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "consumed_offset_ranges")
-    ranges = delivery.consumed_ranges(inputs.table("dns_messages"), inputs.feeds)
-    audit = replace_partitions(ranges, f"{folder}/audit", "topic")
+    ranges = delivery.consumed_ranges(inputs.messages(), inputs.feeds)
+    keys = [*delivery.PARTITION, "batch_id"]
+    table = UpsertTable(spark, f"{folder}/audit", delivery.CONSUMED_SCHEMA, keys)
+    runs = table.load_count()
+    table.put(f"run-{runs}", ranges.subtract(table.read()) if runs else ranges)
+    audit = table.read()
     ends = audit.groupBy(*delivery.PARTITION).agg(F.max("until_offset").alias("until_offset"))
     PositionStore(spark, f"{folder}/positions").save(ends, inputs.feeds)
     return audit
 
 
-def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag_history(spark: SparkSession, data: Data) -> DataFrame:
     """How far each consumer group was behind the log, hour by hour, and when it stalled."""
-    inputs = Inputs(spark, data_dir)
-    return delivery.hourly_lag(inputs.table("dns_messages"), inputs.table("offset_commits"))
+    inputs = Inputs(spark, data)
+    return delivery.hourly_lag(inputs.messages(), inputs.table("offset_commits"))
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The runs of messages that are missing from the archived log."""
-    return delivery.missing_offsets(Inputs(spark, data_dir).table("dns_messages"))
+    return delivery.missing_offsets(Inputs(spark, data).messages())
 
 
 def resolver_silences(
-    spark: SparkSession, data_dir: str, longer_than: int = delivery.SILENCE_SECONDS
+    spark: SparkSession, data: Data, longer_than: int = delivery.SILENCE_SECONDS
 ) -> DataFrame:
     """When resolvers sent nothing, so that low counts are not mistaken for low traffic."""
-    return delivery.silences(Inputs(spark, data_dir).table("dns_messages"), longer_than)
+    return delivery.silences(Inputs(spark, data).messages(), longer_than)
 
 
 def _starts(inputs: Inputs, saved: DataFrame) -> DataFrame:
     marks = inputs.table("retention_marks")
-    starts = delivery.start_positions(inputs.table("dns_messages"), saved, marks, inputs.feeds)
+    starts = delivery.start_positions(inputs.messages(), saved, marks, inputs.feeds)
     return materialize(starts, "start-positions")

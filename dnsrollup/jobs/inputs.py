@@ -2,54 +2,102 @@
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed
+from dnsrollup.functions.times import day_text
 from dnsrollup.operators.address_plan import AddressPlan
-from dnsrollup.operators.counters import sound_rows
-from dnsrollup.operators.lookups import distinct_answers, to_lookups
+from dnsrollup.operators.counters import facts_of_table, sound_rows
+from dnsrollup.operators.lookups import distinct_answers, lookups_of_table, to_lookups
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.operators.validation import check_lines, passing, split_lines
-from dnsrollup.plans.scratch import new_folder
-from dnsrollup.sources.tables import load_feeds, read_for_parsing, read_table, table_path
+from dnsrollup.plans.scratch import temporary_folder
+from dnsrollup.sinks.tables import accepted
+from dnsrollup.sources.messages import TextFiles
+from dnsrollup.sources.partitions import ALL_DAYS, Days, partition_folders
+from dnsrollup.sources.ranges import RangeFiles, RangeSource
+from dnsrollup.sources.tables import SCHEMAS, load_feeds, read_as, read_table, table_path
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A folder of input tables, with some of them taken from elsewhere or cut to some days.
+
+    ``feeds`` stands in for ``job_settings``, ``ranges`` for ``ip_ranges``, and ``text_log`` for
+    ``dns_messages``; ``cdn_domains`` is the path of that table. ``lookups`` and ``facts`` name the
+    tables that ``lookup_events`` and ``warehouse_day_load`` keep, so that reports need not parse
+    the log or decode the counters again.
+
+    ``days`` bounds the lookups and the decoded counters, and ``arrival_days`` the raw log. A job
+    refuses a bound that it cannot apply to what it reads.
+    """
+
+    folder: str
+    feeds: tuple[Feed, ...] | None = None
+    ranges: RangeSource | None = None
+    text_log: TextFiles | None = None
+    cdn_domains: str | None = None
+    lookups: str | None = None
+    facts: str | None = None
+    days: Days = ALL_DAYS
+    arrival_days: Days = ALL_DAYS
+
+
+Data = str | Dataset
 
 
 class Inputs:
-    """The input tables of one folder, and the views of them that several jobs share."""
+    """The input tables of a job, and the views of them that several jobs share."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data: Data) -> None:
         self._spark = spark
-        self._data_dir = data_dir
-        self.archive = self.path("dns_messages")
+        self._data = data if isinstance(data, Dataset) else Dataset(data)
 
     def path(self, name: str) -> str:
-        return table_path(self._data_dir, name)
+        return table_path(self._data.folder, name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        return read_table(self._spark, self._data.folder, name)
+
+    @property
+    def archive(self) -> str:
+        """The log as files that a stream can replay."""
+        if self._data.days.is_bounded or self._data.arrival_days.is_bounded or self._data.text_log:
+            raise ValueError("a replay reads the whole archive: no bounds on days, and no text log")
+        return self.path("dns_messages")
 
     @cached_property
     def feeds(self) -> list[Feed]:
-        return load_feeds(self.table("job_settings"))
+        given = self._data.feeds
+        return load_feeds(self.table("job_settings")) if given is None else list(given)
 
     @cached_property
     def address_plan(self) -> AddressPlan:
-        return AddressPlan(self.table("ip_ranges"), self.feeds)
+        return AddressPlan(self.ip_ranges(), self.feeds)
 
     @cached_property
     def sites(self) -> SiteRules:
-        return SiteRules(self.table("cdn_domains"))
+        path = self._data.cdn_domains or self.path("cdn_domains")
+        return SiteRules(read_as(self._spark, path, SCHEMAS["cdn_domains"]))
+
+    def ip_ranges(self) -> DataFrame:
+        return (self._data.ranges or RangeFiles(self.path("ip_ranges"))).read(self._spark)
 
     def messages(self) -> DataFrame:
-        """The log, ready to have its lines parsed."""
-        return read_for_parsing(self._spark, self._data_dir, "dns_messages")
+        """The raw log."""
+        if self._data.days.is_bounded:
+            raise ValueError("this job reads the raw log, which only arrival days can bound")
+        return self._log()
 
     def stored_counters(self) -> DataFrame:
-        """The counter table's dump, ready to have its keys decoded."""
-        return read_for_parsing(self._spark, self._data_dir, "stored_counters")
+        """The counter table's dump."""
+        if self._data.days.is_bounded:
+            raise ValueError("this job reads the whole counter table and takes no bounds on days")
+        return self.table("stored_counters")
 
     def split_lines(self) -> DataFrame:
         return split_lines(self.messages())
@@ -62,7 +110,10 @@ class Inputs:
         return self.address_plan.locate(passing(self.checked_lines()))
 
     def lookups(self) -> DataFrame:
-        return to_lookups(self.messages())
+        if not self._data.lookups:
+            return self._data.days.select(to_lookups(check_lines(self._log())))
+        lookups = lookups_of_table(self._accepted_days(self._data.lookups))
+        return self._data.arrival_days.select(lookups, day_text(F.col("arrived_at")))
 
     def site_lookups(self) -> DataFrame:
         return self.sites.with_site(self.lookups())
@@ -70,29 +121,37 @@ class Inputs:
     def site_answers(self) -> DataFrame:
         return self.sites.with_site(distinct_answers(self.lookups()))
 
+    def lookup_messages(self) -> DataFrame:
+        """Ids and arrival times that tell which log the lookups are of, read without parsing."""
+        return self.lookups() if self._data.lookups else self._log()
+
     def facts(self) -> DataFrame:
         """The sound rows of the stored counters, decoded."""
-        return sound_rows(self.stored_counters())
+        if self._data.arrival_days.is_bounded:
+            raise ValueError("this job reads counters, which have no arrival days")
+        if self._data.facts:
+            return facts_of_table(self._accepted_days(self._data.facts))
+        return self._data.days.select(sound_rows(self.table("stored_counters")))
 
     def site_facts(self) -> DataFrame:
         return self.sites.with_site(self.facts())
 
+    def _log(self) -> DataFrame:
+        days, path = self._data.arrival_days, self.path("dns_messages")
+        if self._data.text_log:
+            return days.select(self._data.text_log.read(self._spark), day_text(F.col("arrived_at")))
+        folders = partition_folders(self._spark, path).values() if days.is_bounded else ()
+        if any(folder.startswith(f"{path}/arrival_day=") for folder in folders):
+            log = read_as(self._spark, path, f"{SCHEMAS['dns_messages']}, arrival_day STRING")
+            return days.select(log, "arrival_day").drop("arrival_day")
+        return days.select(self.table("dns_messages"), day_text(F.col("arrived_at")))
 
-def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """The folder that holds one job's tables."""
-    return f"{out_dir}/{job}" if out_dir else new_folder(spark, job)
+    def _accepted_days(self, table: str) -> DataFrame:
+        # Left to itself, Spark would take the days in the folder names for numbers.
+        schema = self._spark.read.parquet(table).withColumn("day", F.lit("")).schema
+        return self._data.days.select(accepted(self._spark.read.schema(schema).parquet(table)))
 
 
-def checked_day(day: str) -> str:
-    if not re.fullmatch("[0-9]{8}", day):
-        raise ValueError(f"a day is written yyyyMMdd, not {day!r}")
-    return day
-
-
-def within_days(rows: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
-    """The rows whose ``day`` lies within the bounds that are given."""
-    if first_day is not None:
-        rows = rows.where(f"day >= '{checked_day(first_day)}'")
-    if last_day is not None:
-        rows = rows.where(f"day <= '{checked_day(last_day)}'")
-    return rows
+def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The folder of one job's tables. Without ``out_dir`` it lasts until the application ends."""
+    return f"{out_dir or temporary_folder(spark, 'tables')}/{job}"

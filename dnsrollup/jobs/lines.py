@@ -6,32 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnsrollup.feeds import ANSWERS, CLIENT, DOMAIN, TIME
 from dnsrollup.functions.lines import field
-from dnsrollup.jobs.inputs import Inputs, job_folder, within_days
+from dnsrollup.jobs.inputs import Data, Inputs, job_folder
 from dnsrollup.operators import fields
 from dnsrollup.operators.lookups import LOOKUP_COLUMNS, sort_out_lookups
 from dnsrollup.operators.sites import cdn_names, unlisted_cdns
 from dnsrollup.operators.validation import passing
-from dnsrollup.sinks.tables import replace_days_with_quarantine
+from dnsrollup.sinks.backfills import LogSpan, backfill
+from dnsrollup.sinks.tables import accepted, with_status
+from dnsrollup.sources.partitions import Days
 from dnsrollup.sources.tables import MESSAGE_ID
 
 
-def split_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_log_fields(spark: SparkSession, data: Data) -> DataFrame:
     """Every raw line next to its fields."""
-    return Inputs(spark, data_dir).split_lines().select(*MESSAGE_ID, "log_line", "fields")
+    return Inputs(spark, data).split_lines().select(*MESSAGE_ID, "log_line", "fields")
 
 
-def check_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_records(spark: SparkSession, data: Data) -> DataFrame:
     """Every line's fields, flagged as valid or with the first rule that they break."""
     return (
-        Inputs(spark, data_dir)
+        Inputs(spark, data)
         .checked_lines()
         .selectExpr(*MESSAGE_ID, "fields", "reject_reason IS NULL AS is_valid", "reject_reason")
     )
 
 
-def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_records(spark: SparkSession, data: Data) -> DataFrame:
     """The lines that pass the check, with their four fields by name."""
-    return passing(Inputs(spark, data_dir).checked_lines()).select(
+    return passing(Inputs(spark, data).checked_lines()).select(
         *MESSAGE_ID,
         field(CLIENT).alias("src_ip"),
         field(DOMAIN).alias("raw_domain"),
@@ -40,50 +42,50 @@ def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encode_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_source_ips(spark: SparkSession, data: Data) -> DataFrame:
     """Every client text of the log, malformed or not, with its numeric join key."""
-    return fields.client_numbers(Inputs(spark, data_dir).split_lines())
+    return fields.client_numbers(Inputs(spark, data).split_lines())
 
 
-def normalize_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_domains(spark: SparkSession, data: Data) -> DataFrame:
     """Every queried name as written, with its clean form, or null if it is invalid."""
-    return fields.cleaned_names(Inputs(spark, data_dir).split_lines())
+    return fields.cleaned_names(Inputs(spark, data).split_lines())
 
 
-def first_answer_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_answer_ips(spark: SparkSession, data: Data) -> DataFrame:
     """Every answer list of the log, with the entry that it is counted under."""
-    return fields.first_answers(Inputs(spark, data_dir).split_lines())
+    return fields.first_answers(Inputs(spark, data).split_lines())
 
 
-def five_minute_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def five_minute_slots(spark: SparkSession, data: Data) -> DataFrame:
     """Valid lines per hour and five-minute slot, which shows wrong clocks and impossible dates."""
-    return fields.slot_counts(passing(Inputs(spark, data_dir).checked_lines()))
+    return fields.slot_counts(passing(Inputs(spark, data).checked_lines()))
 
 
-def registered_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def registered_domains(spark: SparkSession, data: Data) -> DataFrame:
     """Every valid domain of the log with its site, the registered domain, and its level."""
-    tagged = _tagged_domains(Inputs(spark, data_dir))
+    tagged = _tagged_domains(Inputs(spark, data))
     return tagged.selectExpr("domain", "site AS registered_domain", "level")
 
 
-def domain_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_levels(spark: SparkSession, data: Data) -> DataFrame:
     """How deep below their site the queried names lie: domains, sites and lines per level."""
-    return fields.level_counts(_tagged_domains(Inputs(spark, data_dir)))
+    return fields.level_counts(_tagged_domains(Inputs(spark, data)))
 
 
-def cdn_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_aliases(spark: SparkSession, data: Data) -> DataFrame:
     """The queried names that belong to a CDN, with the provider and the origin behind them."""
-    return cdn_names(_tagged_domains(Inputs(spark, data_dir)))
+    return cdn_names(_tagged_domains(Inputs(spark, data)))
 
 
-def cdn_candidates(spark: SparkSession, data_dir: str, min_origins: int = 3) -> DataFrame:
+def cdn_candidates(spark: SparkSession, data: Data, min_origins: int = 3) -> DataFrame:
     """Sites that carry other sites' names as a CDN does, but are missing from the CDN list."""
-    return unlisted_cdns(_tagged_domains(Inputs(spark, data_dir)), min_origins)
+    return unlisted_cdns(_tagged_domains(Inputs(spark, data)), min_origins)
 
 
 def lookup_events(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     first_day: str | None = None,
     last_day: str | None = None,
@@ -91,12 +93,19 @@ def lookup_events(
     """Load the log into a typed table of single lookups, partitioned by day.
 
     Messages that are no lookups are quarantined with their line and a reason in the same pass. The
-    log is roughly in time order already, so it is written without a shuffle. A rerun replaces the
-    days that it has a line of, within the given bounds.
+    log is roughly in time order already, so it is written without a shuffle. A rerun replaces what
+    the log gave, and the late lines of the next log join their days.
     """
-    rows = within_days(sort_out_lookups(Inputs(spark, data_dir).messages()), first_day, last_day)
-    folder = job_folder(spark, out_dir, "lookup_events")
-    return replace_days_with_quarantine(rows, folder, cluster=False).select(*LOOKUP_COLUMNS)
+    messages = Inputs(spark, data).messages()
+    table = backfill(
+        with_status(sort_out_lookups(messages)),
+        job_folder(spark, out_dir, "lookup_events"),
+        ["status", "day"],
+        LogSpan.of(messages),
+        Days(first_day, last_day),
+        cluster=False,
+    )
+    return accepted(table).select(*LOOKUP_COLUMNS)
 
 
 def _tagged_domains(inputs: Inputs) -> DataFrame:

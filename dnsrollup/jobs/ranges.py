@@ -3,59 +3,73 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnsrollup.feeds import CLIENT
 from dnsrollup.functions.lines import field
-from dnsrollup.jobs.inputs import Inputs, job_folder
-from dnsrollup.operators import address_plan
+from dnsrollup.jobs.inputs import Data, Inputs, job_folder
+from dnsrollup.operators import address_plan, counting
 from dnsrollup.sinks.tables import replace_table
 from dnsrollup.sources.ranges import RangeFiles, RangeSource
 from dnsrollup.sources.tables import MESSAGE_ID
 
 
-def province_ranges(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    source: RangeSource | None = None,
-) -> DataFrame:
+def province_ranges(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """The usable IP ranges of the provinces that have a feed.
 
-    Rows that cannot be used are reported in the table ``unusable``. ``source`` reads the ranges
-    from elsewhere, such as a database.
+    Rows that cannot be used are reported in the table ``unusable``.
     """
-    inputs = Inputs(spark, data_dir)
-    ranges = (source or RangeFiles(inputs.path("ip_ranges"))).read(spark)
+    inputs = Inputs(spark, data)
+    ranges = inputs.ip_ranges()
     folder = job_folder(spark, out_dir, "province_ranges")
     replace_table(address_plan.unusable_ranges(ranges), f"{folder}/unusable")
     return address_plan.ranges_of_feeds(ranges, inputs.feeds)
 
 
-def user_type_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_type_range_join(spark: SparkSession, data: Data) -> DataFrame:
     """Every valid line with the user type of the range that holds its client, or null."""
     client = field(CLIENT).alias("src_ip")
-    located = Inputs(spark, data_dir).located_lines()
+    located = Inputs(spark, data).located_lines()
     return located.select(*MESSAGE_ID, client, "ip_number", "province", "user_type")
 
 
-def flatten_ip_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def flatten_ip_ranges(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Write the range table without overlaps; it can take the place of ``ip_ranges``."""
-    flat = address_plan.flatten(Inputs(spark, data_dir).table("ip_ranges"))
+    flat = address_plan.flatten(Inputs(spark, data).ip_ranges())
     return replace_table(flat, job_folder(spark, out_dir, "flatten_ip_ranges"))
 
 
-def ip_range_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_range_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The pairs of ranges that give an address two user types, for their keepers to settle."""
-    return address_plan.conflicts(Inputs(spark, data_dir).table("ip_ranges"))
+    return address_plan.conflicts(Inputs(spark, data).ip_ranges())
 
 
-def ip_range_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_range_usage(spark: SparkSession, data: Data) -> DataFrame:
     """The traffic and active addresses of every configured range, unused ones included."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return address_plan.range_usage(inputs.located_lines(), inputs.address_plan.ranges)
 
 
-def unmatched_client_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_client_blocks(spark: SparkSession, data: Data) -> DataFrame:
     """The client networks that the range table misses, with their traffic and nearest range."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return address_plan.unmatched_blocks(inputs.located_lines(), inputs.address_plan.ranges)
+
+
+def range_change_impact(
+    spark: SparkSession, data: Data, out_dir: str | None = None, edited: RangeSource | None = None
+) -> DataFrame:
+    """The counts that an edited range table would move to another user type, lose or gain.
+
+    The edited table is ``ip_ranges_edited``, or comes from the given source. Keeps the ``changes``,
+    and their ``totals`` per province and pair of types.
+    """
+    inputs = Inputs(spark, data)
+    folder = job_folder(spark, out_dir, "range_change_impact")
+    new_ranges = (edited or RangeFiles(inputs.path("ip_ranges_edited"))).read(spark)
+    new_plan = address_plan.AddressPlan(new_ranges, inputs.feeds)
+    shifted = counting.shifted_counts(inputs.checked_lines(), inputs.address_plan, new_plan)
+    changes = replace_table(shifted, f"{folder}/changes")
+    by_types = changes.groupBy("province", "old_type", "new_type", "effect")
+    replace_table(by_types.agg(F.sum("cnt").alias("cnt")), f"{folder}/totals")
+    return changes

@@ -2,64 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsrollup.jobs.inputs import Inputs, job_folder, within_days
-from dnsrollup.operators import answers, sketches, traffic, usage
+from dnsrollup.jobs.inputs import Data, Inputs, job_folder
+from dnsrollup.operators import answers, caching, release, sketches, traffic, usage
+from dnsrollup.operators.address_plan import with_province
+from dnsrollup.plans.scratch import materialize
+from dnsrollup.sinks.backfills import LogSpan, backfill
 from dnsrollup.sinks.ledger import Ledger
-from dnsrollup.sinks.tables import replace_partitions
+from dnsrollup.sources.partitions import Days
 
 
-def top_domains(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_domains(spark: SparkSession, data: Data, places: int = 10) -> DataFrame:
     """The most requested domains of each day, province and user type."""
-    return traffic.leading_domains(Inputs(spark, data_dir).facts(), places)
+    return traffic.leading_domains(Inputs(spark, data).facts(), places)
 
 
-def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Lookups, failures and distinct domains by day, province and user type, with subtotals."""
-    return traffic.cube(Inputs(spark, data_dir).facts())
+    return traffic.cube(Inputs(spark, data).facts())
 
 
-def peak_slot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_slot_load(spark: SparkSession, data: Data) -> DataFrame:
     """For capacity planning: each province's daily peak, 95th percentile and busiest hour."""
-    return traffic.daily_peaks(Inputs(spark, data_dir).facts())
+    return traffic.daily_peaks(Inputs(spark, data).facts())
 
 
-def site_rank_movers(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
+def site_rank_movers(spark: SparkSession, data: Data, places: int = 100) -> DataFrame:
     """Each day's leading sites, with how far they rose or fell since the day before."""
-    return traffic.rank_movers(Inputs(spark, data_dir).site_facts(), places)
+    return traffic.rank_movers(Inputs(spark, data).site_facts(), places)
 
 
-def answer_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_locality(spark: SparkSession, data: Data) -> DataFrame:
     """How much demand is served inside the province, elsewhere in the network, or outside it."""
-    inputs = Inputs(spark, data_dir)
-    return answers.locality(inputs.facts(), inputs.table("ip_ranges"))
+    inputs = Inputs(spark, data)
+    return answers.locality(inputs.facts(), inputs.ip_ranges())
 
 
-def answer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_change_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each domain's main server address as periods of validity, which shows moves between hosts."""
-    return answers.main_answer_periods(Inputs(spark, data_dir).facts())
+    return answers.main_answer_periods(Inputs(spark, data).facts())
 
 
-def province_answer_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_answer_divergence(spark: SparkSession, data: Data) -> DataFrame:
     """Provinces that get answers no other province gets: a sign of hijacking or local caching."""
-    return answers.divergent_provinces(Inputs(spark, data_dir).facts())
+    return answers.divergent_provinces(Inputs(spark, data).facts())
 
 
-def answer_ip_hosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_ip_hosting(spark: SparkSession, data: Data) -> DataFrame:
     """For every server address, how many names it serves and which site dominates it."""
-    return answers.hosting(Inputs(spark, data_dir).site_answers())
+    return answers.hosting(Inputs(spark, data).site_answers())
 
 
 def passive_dns_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load: str = "archive"
+    spark: SparkSession, data: Data, out_dir: str | None = None, load: str = "archive"
 ) -> DataFrame:
     """Keep the history of which domain resolved to which address, and when.
 
     The table starts from the counters. ``load`` names this log: it is merged in once, however often
     the job is run, so give each new log a new name.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "passive_dns_history")
     history = Ledger(spark, folder, answers.HISTORY_SCHEMA, answers.merge_sightings)
     history.add("opening-history", answers.counter_sightings(inputs.facts()))
@@ -67,30 +72,30 @@ def passive_dns_history(
     return history.read()
 
 
-def site_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_daily_traffic(spark: SparkSession, data: Data) -> DataFrame:
     """Daily traffic, audience, failure rate and name depth of every site."""
-    return usage.site_days(Inputs(spark, data_dir).site_lookups())
+    return usage.site_days(Inputs(spark, data).site_lookups())
 
 
-def client_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_daily_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """Per client and day: user type, volume, breadth, active time, failures and favourite site."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return usage.client_days(inputs.site_lookups(), inputs.address_plan)
 
 
-def cdn_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_traffic_share(spark: SparkSession, data: Data) -> DataFrame:
     """Each CDN's daily share of lookups, with its customer sites and server addresses."""
-    return usage.cdn_days(Inputs(spark, data_dir).site_lookups())
+    return usage.cdn_days(Inputs(spark, data).site_lookups())
 
 
-def retry_rates(spark: SparkSession, data_dir: str, within: int = usage.RETRY_SECONDS) -> DataFrame:
+def retry_rates(spark: SparkSession, data: Data, within: int = usage.RETRY_SECONDS) -> DataFrame:
     """How much of each feed's hourly traffic is clients asking again ``within`` some seconds."""
-    return usage.retries(Inputs(spark, data_dir).lookups(), within)
+    return usage.retries(Inputs(spark, data).lookups(), within)
 
 
 def approx_distinct_clients(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     first_day: str | None = None,
     last_day: str | None = None,
@@ -99,19 +104,49 @@ def approx_distinct_clients(
 
     Distinct clients do not add up, so a small mergeable summary is stored per site and hour,
     partitioned by day, and the longer periods are derived from all stored summaries. A rerun
-    replaces the days that it has a lookup of, within the given bounds.
+    replaces what the log gave, and the late lines of the next log join their days.
     """
-    lookups = within_days(Inputs(spark, data_dir).site_lookups(), first_day, last_day)
-    hourly = sketches.hourly_audiences(lookups)
+    inputs = Inputs(spark, data)
+    hourly = sketches.hourly_audiences(inputs.site_lookups())
     folder = job_folder(spark, out_dir, "approx_distinct_clients")
-    return sketches.audience_estimates(replace_partitions(hourly, folder, "day"))
+    log, days = LogSpan.of(inputs.lookup_messages()), Days(first_day, last_day)
+    return sketches.audience_estimates(backfill(hourly, folder, ["day"], log, days))
 
 
-def approx_heavy_domains(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_heavy_domains(spark: SparkSession, data: Data, min_share: float = 0.005) -> DataFrame:
     """Each feed's heaviest domains, found in memory that does not grow with the number of names."""
-    return sketches.heavy_domains(Inputs(spark, data_dir).lookups(), min_share)
+    return sketches.heavy_domains(Inputs(spark, data).lookups(), min_share)
 
 
-def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """How late each feed's lines arrive, to choose how long to wait before closing a slot."""
-    return sketches.delay_quantiles(Inputs(spark, data_dir).lookups())
+    return sketches.delay_quantiles(Inputs(spark, data).lookups())
+
+
+def resolver_cache_sizing(
+    spark: SparkSession, data: Data, lifetimes: Sequence[int] = caching.LIFETIMES
+) -> DataFrame:
+    """How many lookups each resolver's cache would answer, and how many entries it would hold."""
+    return caching.cache_sizes(Inputs(spark, data).lookups(), lifetimes)
+
+
+def anonymous_traffic_release(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    min_clients: int = release.MIN_CLIENTS,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Publish daily traffic per name, folding names that few clients asked for into coarser ones.
+
+    The release is checked before it is written, partitioned by day and log. Distinct clients do not
+    add up, so each log has its own release, and this log's is returned.
+    """
+    inputs = Inputs(spark, data)
+    lookups = with_province(inputs.lookups(), inputs.feeds).where("province IS NOT NULL")
+    rows = materialize(release.fold_rare_names(lookups, inputs.sites, min_clients), "release")
+    release.check_release(rows, min_clients)
+    folder = job_folder(spark, out_dir, "anonymous_traffic_release")
+    log, days = LogSpan.of(inputs.lookup_messages()), Days(first_day, last_day)
+    return backfill(rows, folder, ["day"], log, days).where(f"log = '{log.name}'").drop("log")

@@ -4,59 +4,59 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsrollup.jobs.inputs import Inputs
+from dnsrollup.jobs.inputs import Data, Inputs
 from dnsrollup.operators import site_graphs, threats
 from dnsrollup.operators.labels import verdicts
 
 
-def domain_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_traffic_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """The five-minute slots in which a domain's traffic jumps far above its preceding hour."""
-    return threats.spikes(Inputs(spark, data_dir).lookups())
+    return threats.spikes(Inputs(spark, data).lookups())
 
 
-def fast_flux_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_flux_domains(spark: SparkSession, data: Data) -> DataFrame:
     """Domains whose answers rotate through many addresses in many networks within a day."""
-    return threats.fast_flux(Inputs(spark, data_dir).lookups())
+    return threats.fast_flux(Inputs(spark, data).lookups())
 
 
-def tunnel_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def tunnel_suspects(spark: SparkSession, data: Data) -> DataFrame:
     """Clients that send many long, distinct subdomains to one site, as DNS tunnels do."""
-    return threats.tunnels(Inputs(spark, data_dir).site_lookups())
+    return threats.tunnels(Inputs(spark, data).site_lookups())
 
 
-def periodic_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def periodic_lookups(spark: SparkSession, data: Data) -> DataFrame:
     """Clients that ask for one domain at clock-like intervals, as malware beacons do."""
-    return threats.beacons(Inputs(spark, data_dir).lookups())
+    return threats.beacons(Inputs(spark, data).lookups())
 
 
-def lookalike_sites(spark: SparkSession, data_dir: str, popular_sites: int = 100) -> DataFrame:
+def lookalike_sites(spark: SparkSession, data: Data, popular_sites: int = 100) -> DataFrame:
     """Sites that are one typing error away from a popular one."""
-    return threats.lookalikes(Inputs(spark, data_dir).site_lookups(), popular_sites)
+    return threats.lookalikes(Inputs(spark, data).site_lookups(), popular_sites)
 
 
 def similar_audience_sites(
-    spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_clients: int = 5
+    spark: SparkSession, data: Data, min_similarity: float = 0.5, min_clients: int = 5
 ) -> DataFrame:
     """Pairs of sites that nearly the same clients ask for, such as the domains of one botnet."""
-    lookups = Inputs(spark, data_dir).site_lookups()
+    lookups = Inputs(spark, data).site_lookups()
     return site_graphs.similar_audiences(lookups, min_similarity, min_clients)
 
 
-def hosting_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def hosting_components(spark: SparkSession, data: Data) -> DataFrame:
     """Clusters of sites that are connected, directly or through others, by shared servers."""
-    uses = site_graphs.site_addresses(Inputs(spark, data_dir).site_answers())
+    uses = site_graphs.site_addresses(Inputs(spark, data).site_answers())
     return site_graphs.hosting_clusters(uses)
 
 
-def site_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_navigation_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Rank sites by their importance in the graph of which site clients ask for next."""
-    return site_graphs.navigation_rank(Inputs(spark, data_dir).site_lookups())
+    return site_graphs.navigation_rank(Inputs(spark, data).site_lookups())
 
 
 def site_risk_propagation(
-    spark: SparkSession, data_dir: str, steps: int = site_graphs.RISK_STEPS
+    spark: SparkSession, data: Data, steps: int = site_graphs.RISK_STEPS
 ) -> DataFrame:
     """Spread suspicion from known malicious sites to unlabelled sites that share their servers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     uses = site_graphs.site_addresses(inputs.site_answers())
     return site_graphs.spread_risk(uses, verdicts(inputs.table("domain_labels")), steps)

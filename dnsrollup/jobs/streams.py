@@ -1,6 +1,7 @@
 """The streaming jobs. By default they replay the archived log; ``mode`` can name a live source.
 
-Running one again with the same ``out_dir`` and the same source continues from its checkpoint.
+Running one again with the same ``out_dir`` continues from its checkpoint, with whatever the source
+has gained since.
 """
 
 from __future__ import annotations
@@ -8,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnsrollup.feeds import Feed
-from dnsrollup.jobs.inputs import Inputs, job_folder
+from dnsrollup.jobs.inputs import Data, Inputs, job_folder
+from dnsrollup.operators.delivery import last_commits, start_positions
 from dnsrollup.operators.labels import watchlist
 from dnsrollup.streaming.alerts import FloodAlerts, NewDomains, RejectRateAlerts, WatchlistHits
 from dnsrollup.streaming.closed_slots import ClosedSlots
@@ -17,11 +19,12 @@ from dnsrollup.streaming.landing import CheckResults, LogArchive, SourceIntake
 from dnsrollup.streaming.modes import REPLAY, Mode
 from dnsrollup.streaming.recovery import FailureRecovery
 from dnsrollup.streaming.sessions import ClientSessions
+from dnsrollup.streaming.takeover import FeedTakeover
 from dnsrollup.streaming.top_sites import SlidingTopSites
 
 
 def streaming_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """The main job: stream the log into running five-minute totals, and return the counter table.
 
@@ -29,34 +32,51 @@ def streaming_counts(
     ``streaming.service.run_streams``, which ``dnsrollup stream`` calls, runs the same job from a
     settings file.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "streaming_counts")
     feeds = [Feed(feed.topic, feed.province) for feed in inputs.feeds]
-    job = RunningCounts(spark, folder, feeds, inputs.table("ip_ranges"))
-    job.counters.start_from(inputs.table("stored_counters"))
+    job = RunningCounts(spark, folder, feeds, inputs.ip_ranges())
+    job.counters.start_from(inputs.stored_counters())
+    return mode.run(job, inputs.archive)
+
+
+def stream_feed_takeover(
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
+) -> DataFrame:
+    """Go on where a stopped deployment left off: from its positions, adding to its totals.
+
+    Every feed is read under its own rules. ``dnsrollup stream`` runs the same job from a settings
+    file that has a ``[positions]`` section.
+    """
+    inputs = Inputs(spark, data)
+    folder = job_folder(spark, out_dir, "stream_feed_takeover")
+    saved, marks = last_commits(inputs.table("offset_commits")), inputs.table("retention_marks")
+    starts = start_positions(inputs.messages(), saved, marks, inputs.feeds)
+    job = FeedTakeover(spark, folder, inputs.feeds, inputs.ip_ranges(), starts)
+    job.counters.start_from(inputs.stored_counters())
     return mode.run(job, inputs.archive)
 
 
 def log_stream_source(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """What the stream has delivered from each partition, to reconcile with the broker."""
     job = SourceIntake(spark, job_folder(spark, out_dir, "log_stream_source"))
-    return mode.run(job, Inputs(spark, data_dir).archive)
+    return mode.run(job, Inputs(spark, data).archive)
 
 
 def late_arrival_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Slot totals that stay right however late lines arrive, with how much came late."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "late_arrival_counts")
     return mode.run(SlotLateness(spark, folder, inputs.address_plan), inputs.archive)
 
 
 def check_result_sink(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     mode: Mode = REPLAY,
     correct_files: int | None = None,
@@ -65,85 +85,91 @@ def check_result_sink(
     """Write passing and failing raw lines to separate folders, and return both."""
     folder = job_folder(spark, out_dir, "check_result_sink")
     job = CheckResults(spark, folder, correct_files=correct_files, error_files=error_files)
-    return mode.run(job, Inputs(spark, data_dir).archive)
+    return mode.run(job, Inputs(spark, data).archive)
 
 
 def stream_log_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Land the stream in an archive by arrival day that holds every message exactly once."""
     job = LogArchive(spark, job_folder(spark, out_dir, "stream_log_archive"))
-    return mode.run(job, Inputs(spark, data_dir).archive)
+    return mode.run(job, Inputs(spark, data).archive)
 
 
 def stream_closed_slots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    mode: Mode = REPLAY,
+    disorder_seconds: int = 0,
 ) -> DataFrame:
     """Publish each slot's totals once, ten minutes after it ends, and divert later records.
 
-    The end of the archive closes the slots that are still open.
+    The end of the archive closes the slots that are still open. In a live run, publishing waits
+    ``disorder_seconds`` longer for partitions that lag behind the others.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "stream_closed_slots")
-    return mode.run(ClosedSlots(spark, folder, inputs.address_plan), inputs.archive)
+    job = ClosedSlots(spark, folder, inputs.address_plan, disorder_seconds=disorder_seconds)
+    return mode.run(job, inputs.archive)
 
 
 def stream_reject_rate_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Alert on hours in which over a quarter of a feed's lines fail, as after a format change."""
     job = RejectRateAlerts(spark, job_folder(spark, out_dir, "stream_reject_rate_alerts"))
-    return mode.run(job, Inputs(spark, data_dir).archive)
+    return mode.run(job, Inputs(spark, data).archive)
 
 
 def stream_sliding_top_sites(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """The top five sites of the last hour, for every five minutes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "stream_sliding_top_sites")
     return mode.run(SlidingTopSites(spark, folder, inputs.sites), inputs.archive)
 
 
 def stream_client_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Group each client's lookups into sessions, which a pause of over thirty minutes ends."""
     job = ClientSessions(spark, job_folder(spark, out_dir, "stream_client_sessions"))
-    return mode.run(job, Inputs(spark, data_dir).archive)
+    return mode.run(job, Inputs(spark, data).archive)
 
 
 def stream_new_domains(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Report the first lookup of every domain that the counter history has never seen."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "stream_new_domains")
     return mode.run(NewDomains(spark, folder, known=inputs.facts()), inputs.archive)
 
 
 def stream_client_flood_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Alert on clients that flood one site with lookups, as in random-subdomain attacks."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "stream_client_flood_alerts")
     return mode.run(FloodAlerts(spark, folder, inputs.sites), inputs.archive)
 
 
 def stream_failure_recovery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """Match each unanswered lookup with the client's next answer for the name within a minute."""
     job = FailureRecovery(spark, job_folder(spark, out_dir, "stream_failure_recovery"))
-    return mode.run(job, Inputs(spark, data_dir).archive)
+    return mode.run(job, Inputs(spark, data).archive)
 
 
 def stream_watchlist_hits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = REPLAY
+    spark: SparkSession, data: Data, out_dir: str | None = None, mode: Mode = REPLAY
 ) -> DataFrame:
     """The clients that ask for known malicious domains or their subdomains."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "stream_watchlist_hits")
     job = WatchlistHits(spark, folder, watchlist(inputs.table("domain_labels")))
     return mode.run(job, inputs.archive)

@@ -6,56 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.keys import key_day
-from dnsrollup.jobs.inputs import Inputs, checked_day, job_folder
+from dnsrollup.jobs.inputs import Data, Inputs, job_folder
 from dnsrollup.operators import counters, counting
 from dnsrollup.operators.validation import check_lines
 from dnsrollup.sinks.tables import (
-    replace_days_with_quarantine,
+    accepted,
     replace_partitions,
     replace_table,
+    with_status,
     write_once,
 )
+from dnsrollup.sources.partitions import checked_day
 from dnsrollup.sources.tables import MESSAGE_ID
 
 
 def warehouse_day_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: str | None = None
+    spark: SparkSession, data: Data, out_dir: str | None = None, day: str | None = None
 ) -> DataFrame:
     """Decode the counter table, or one ``day`` of it, into a typed table partitioned by day.
 
     Unsound rows are quarantined with their cells and a reason in the same pass. Loading a day
-    again replaces that day only.
+    again replaces that day only, in the table and in the quarantine.
     """
-    stored = Inputs(spark, data_dir).stored_counters()
+    stored = Inputs(spark, data).stored_counters()
     day_of_key = key_day(F.col("row_key"))
     if day is not None:
         stored = stored.where(day_of_key == checked_day(day))
     cells = (f"nvl2(reject_reason, {cell}, NULL) AS {cell}" for cell in ("cnt_text", "day_text"))
     rows = counters.decode(stored).withColumn("day", day_of_key)
-    table = replace_days_with_quarantine(
-        rows.selectExpr(*counters.FACT_COLUMNS, "reject_reason", *cells),
+    table = replace_partitions(
+        with_status(rows.selectExpr(*counters.FACT_COLUMNS, "reject_reason", *cells)),
         job_folder(spark, out_dir, "warehouse_day_load"),
+        "status",
+        "day",
+        is_outdated=lambda stored, loaded: stored["day"] == day or stored["day"] in loaded,
     )
-    return table.select(*counters.FACT_COLUMNS)
+    return accepted(table).select(*counters.FACT_COLUMNS)
 
 
-def counter_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_table_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Every fault of the counter table: damaged keys, salts, times, counts and day cells."""
-    return counters.faults(Inputs(spark, data_dir).stored_counters())
+    return counters.faults(Inputs(spark, data).stored_counters())
 
 
 def recount_day(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: str = "20240228"
+    spark: SparkSession, data: Data, out_dir: str | None = None, day: str = "20240228"
 ) -> DataFrame:
     """Replace one day of the counter table with a recount of the log, and report the differences.
 
     The recount takes every message once. The repair is made in ``counters``, a copy of the table
     that is partitioned by the day in the key, so that the other days are not touched.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     day = checked_day(day)
     folder = job_folder(spark, out_dir, "recount_day")
-    stored = inputs.table("stored_counters").withColumn("key_day", key_day(F.col("row_key")))
+    stored = inputs.stored_counters().withColumn("key_day", key_day(F.col("row_key")))
     write_once(stored, f"{folder}/counters", "key_day")
 
     # A cheap search spares the lines of other days from being parsed.
@@ -68,24 +73,26 @@ def recount_day(
         f"{folder}/differences/key_day={day}",
     )
     repaired = differences.where("new_cnt IS NOT NULL").selectExpr(
-        "row_key", "string(new_cnt) AS cnt_text", f"'{day}' AS day_text"
+        "row_key", "string(new_cnt) AS cnt_text", f"'{day}' AS day_text", f"'{day}' AS key_day"
+    )
+    replace_partitions(
+        repaired, f"{folder}/counters", "key_day", is_outdated=lambda old, _: old["key_day"] == day
     )
-    replace_table(repaired, f"{folder}/counters/key_day={day}")
     return differences
 
 
-def rekey_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rekey_counters(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Migrate the totals to keys that hold the real site and level.
 
     Unsound rows go to ``quarantine``. The job fails if what it wrote does not add up to the total
     that it read.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     folder = job_folder(spark, out_dir, "rekey_counters")
     unsound = counters.unsound_rows(inputs.stored_counters())
     quarantined = replace_table(unsound, f"{folder}/quarantine")
     migrated = replace_table(counters.rekey(inputs.facts(), inputs.sites), f"{folder}/counters")
-    missing = counters.unaccounted_count(inputs.table("stored_counters"), quarantined, migrated)
+    missing = counters.unaccounted_count(inputs.stored_counters(), quarantined, migrated)
     if missing:
         raise RuntimeError(f"the migrated table under {folder} is off by {-missing} lookups")
     return migrated
@@ -93,7 +100,7 @@ def rekey_counters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def counter_retention_rollup(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     hours_from: str = "20240221",
     slots_from: str = "20240227",
@@ -103,7 +110,7 @@ def counter_retention_rollup(
     The compacted table is partitioned by day. Days are replaced whole and the input is left alone,
     so a rerun after any stop gives the same table.
     """
-    facts = Inputs(spark, data_dir).facts()
+    facts = Inputs(spark, data).facts()
     compacted = counters.roll_up(facts, checked_day(hours_from), checked_day(slots_from))
     folder = job_folder(spark, out_dir, "counter_retention_rollup")
     return replace_partitions(compacted, folder, "day").drop("day")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnsrollup.operators.address_plan import UNKNOWN_USER_TYPE, AddressPlan
+from dnsrollup.operators.address_plan import UNKNOWN_USER_TYPE, AddressPlan, with_province
 
 # Each signal grows with a kind of trouble: floods, scans, tunnels, generated names, beacons. Rates
 # are damped by five imagined lookups, so that a day of two lookups cannot look extreme.
@@ -34,7 +34,7 @@ _CLIENT_DAY = ["day", "province", "client"]
 def daily_signals(site_lookups: DataFrame, plan: AddressPlan) -> DataFrame:
     """The ``SIGNALS`` of every client and day. Clients without a type form the type ``-1``."""
     days = (
-        site_lookups.withColumn("province", plan.province)
+        with_province(site_lookups, plan.feeds)
         .where("province IS NOT NULL")
         .groupBy(*_CLIENT_DAY, "site")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.learning.holdout import is_held_out
-from dnsrollup.operators.address_plan import UNKNOWN_USER_TYPE, AddressPlan
+from dnsrollup.operators.address_plan import UNKNOWN_USER_TYPE, AddressPlan, with_province
 
 # Habits are hashed to this many ids, which bounds both the model and a gateway's row.
 HABIT_IDS = 2**18
@@ -24,7 +24,7 @@ def client_habits(site_lookups: DataFrame, plan: AddressPlan) -> DataFrame:
     address gives the known type only, and is no feature.
     """
     habits = (
-        site_lookups.withColumn("province", plan.province)
+        with_province(site_lookups, plan.feeds)
         .where("province IS NOT NULL")
         .selectExpr("*", "explode(array(xxhash64(site), xxhash64(hour(event_time)))) AS habit")
         .selectExpr("province", "client", f"pmod(habit, {HABIT_IDS}) AS habit")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from dnsrollup.feeds import CLIENT, Feed
 from dnsrollup.functions.addresses import ip_number
 from dnsrollup.functions.lines import field
-from dnsrollup.functions.literals import by_topic
 from dnsrollup.plans.columns import with_computed
+from dnsrollup.plans.feed_values import with_feed_value
 from dnsrollup.plans.intervals import (
     BLOCK,
     AddressIndex,
@@ -66,9 +66,9 @@ def ranges_of_feeds(ip_ranges: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def province_of_topic(feeds: Sequence[Feed]) -> Column:
-    """The province of the row's ``topic``, or null for a topic without a feed."""
-    return by_topic({feed.topic: feed.province for feed in feeds}, "string")
+def with_province(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add the ``province`` of the row's ``topic``, or null for a topic without a feed."""
+    return with_feed_value(rows, "province", {feed.topic: feed.province for feed in feeds})
 
 
 class AddressPlan:
@@ -76,7 +76,7 @@ class AddressPlan:
 
     def __init__(self, ip_ranges: DataFrame, feeds: Sequence[Feed]) -> None:
         self.ranges = ranges_of_feeds(ip_ranges, feeds)
-        self.province = province_of_topic(feeds)
+        self.feeds = feeds
         self._index = AddressIndex(_as_intervals(self.ranges, "province"))
 
     def with_user_type(self, rows: DataFrame, client: Column) -> DataFrame:
@@ -90,7 +90,7 @@ class AddressPlan:
 
     def locate(self, lines: DataFrame) -> DataFrame:
         """Add ``province`` and the columns of ``with_user_type`` to split lines."""
-        return self.with_user_type(lines.withColumn("province", self.province), field(CLIENT))
+        return self.with_user_type(with_province(lines, self.feeds), field(CLIENT))
 
 
 def flatten(ip_ranges: DataFrame) -> DataFrame:

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.keys import KEY_PIECES, has_right_salt, key_pieces, stored_count
-from dnsrollup.functions.times import DAY, HOUR, SLOT, day_of_digits, period_start, slot_start
+from dnsrollup.functions.times import (
+    DAY,
+    HOUR,
+    SLOT,
+    day_of_digits,
+    hour_text,
+    period_start,
+    slot_of_minute,
+    slot_start,
+)
 from dnsrollup.operators.counting import with_keys
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.plans.columns import with_computed
@@ -54,6 +63,13 @@ def sound_rows(stored: DataFrame) -> DataFrame:
     return decode(stored).where("reject_reason IS NULL").selectExpr(*FACT_COLUMNS, "slot", "hour")
 
 
+def facts_of_table(table: DataFrame) -> DataFrame:
+    """The same columns from a table of ``FACT_COLUMNS``, without decoding the keys again."""
+    start = F.col("slot_start")
+    slot, hour = slot_of_minute(F.minute(start)), hour_text(start)
+    return table.select(*FACT_COLUMNS, slot.alias("slot"), hour.alias("hour"))
+
+
 def unsound_rows(stored: DataFrame) -> DataFrame:
     """The other rows as they are stored, with their ``reject_reason``."""
     damaged = decode(stored).where("reject_reason IS NOT NULL")

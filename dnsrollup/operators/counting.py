@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsrollup.feeds import ANSWERS, DOMAIN, TIME
+from dnsrollup.feeds import ANSWERS, CLIENT, DOMAIN, TIME
 from dnsrollup.functions.addresses import first_answer
 from dnsrollup.functions.domains import clean_domain
 from dnsrollup.functions.keys import result_key, salted
@@ -25,6 +25,8 @@ DIMENSIONS = ("slot", "hour", "domain", "answer_ip", "user_type", "province")
 _HAS_DOMAIN = "domain IS NOT NULL"
 _HAS_USER_TYPE = f"user_type != '{UNKNOWN_USER_TYPE}'"
 
+IS_COUNTABLE = f"(reject_reason IS NULL AND {_HAS_DOMAIN} AND {_HAS_USER_TYPE})"
+
 
 def enrich(lines: DataFrame, plan: AddressPlan) -> DataFrame:
     """Add the dimensions of the count. ``domain``, ``user_type`` and ``province`` may be null."""
@@ -83,3 +85,24 @@ def funnel(checked: DataFrame, plan: AddressPlan) -> DataFrame:
         .withColumn("share", F.col("line_count") / day_total)
         .withColumn("arrival_day", day_text(F.col("arrival_day")))
     )
+
+
+def shifted_counts(checked: DataFrame, old: AddressPlan, new: AddressPlan) -> DataFrame:
+    """The counts whose user type differs between two plans, from ``old_type`` to ``new_type``.
+
+    The ``effect`` is ``lost`` or ``gained`` where one type is unknown, and else ``moved``. Both
+    plans are probed in one scan, and only the lines that differ are shuffled.
+    """
+    known_type = f"coalesce(user_type, '{UNKNOWN_USER_TYPE}')"
+    keys = [name for name in DIMENSIONS if name != "user_type"]
+    records = enrich(passing(checked), old).where(_HAS_DOMAIN)
+    records = records.selectExpr(*keys, "fields", f"{known_type} AS old_type")
+    effect = f"""CASE '{UNKNOWN_USER_TYPE}' WHEN new_type THEN 'lost' WHEN old_type THEN 'gained'
+                 ELSE 'moved' END AS effect"""
+    return (
+        new.with_user_type(records, field(CLIENT))
+        .selectExpr(*keys, "old_type", f"{known_type} AS new_type")
+        .where("old_type != new_type")
+        .groupBy(*keys, "old_type", "new_type")
+        .agg(F.expr(effect), F.expr("count(*) AS cnt"))
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed
-from dnsrollup.functions.literals import by_topic
 from dnsrollup.functions.times import (
     HOUR,
     period_number,
@@ -16,11 +15,16 @@ from dnsrollup.functions.times import (
     seconds_between,
     whole_seconds_between,
 )
+from dnsrollup.plans.feed_values import with_feed_value
 from dnsrollup.plans.joins import broadcast_if_small
 from dnsrollup.plans.ordering import with_previous
 from dnsrollup.sources.tables import MESSAGE_ID
 
 PARTITION = ["topic", "partition_id"]
+CONSUMED_SCHEMA = (
+    "topic STRING, partition_id BIGINT, batch_id BIGINT, from_offset BIGINT, until_offset BIGINT,"
+    " messages BIGINT, repeats BIGINT"
+)
 
 SILENCE_SECONDS = 1800
 
@@ -40,8 +44,8 @@ def start_positions(
     That is the position which the feed's group ``saved``, or the earliest kept offset if the
     position is ``unsaved`` or has ``expired``.
     """
-    group = by_topic({feed.topic: feed.consumer_group for feed in feeds}, "string")
-    own_offset = F.when(F.col("consumer_group") == group, F.col("saved_offset"))
+    saved = with_feed_value(saved, "own_group", {feed.topic: feed.consumer_group for feed in feeds})
+    own_offset = F.expr("if(consumer_group = own_group, saved_offset, NULL)")
     return (
         messages.selectExpr(*PARTITION, "NULL AS saved_offset", "NULL AS earliest_offset")
         .union(saved.select(*PARTITION, own_offset, F.lit(None)))
@@ -103,8 +107,9 @@ def consumed_ranges(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     ``batch_id`` counts the feed's intervals from 1970. ``repeats`` are redelivered copies.
     """
     intervals = {feed.topic: feed.batch_seconds for feed in feeds if feed.batch_seconds >= 1}
-    batch_id = period_number(F.col("arrived_at"), by_topic(intervals, "int"))
-    batched = messages.where(F.col("topic").isin(list(intervals))).withColumn("batch_id", batch_id)
+    wanted = messages.where(F.col("topic").isin(list(intervals)))
+    batch_id = period_number(F.col("arrived_at"), F.col("seconds"))
+    batched = with_feed_value(wanted, "seconds", intervals, "int").withColumn("batch_id", batch_id)
     return _offset_summary(batched, [*PARTITION, "batch_id"])
 
 

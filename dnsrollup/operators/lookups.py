@@ -6,7 +6,7 @@ needs no user type. One without an address is *unanswered*.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.feeds import ANSWERS, CLIENT, DOMAIN, TIME
@@ -21,23 +21,19 @@ from dnsrollup.sources.tables import MESSAGE_ID
 LOOKUP_COLUMNS = (*MESSAGE_ID, "arrived_at", "client", "domain", "event_time", "day", "addresses")
 
 
-def to_lookups(messages: DataFrame) -> DataFrame:
-    """The lookups among the messages, repeats kept.
+def to_lookups(checked: DataFrame) -> DataFrame:
+    """The lookups among checked lines, repeats kept.
 
-    Besides ``LOOKUP_COLUMNS`` they have ``second``, the event time as seconds since 1970, the
-    ``answers`` as written, and ``is_unanswered``.
+    Besides ``LOOKUP_COLUMNS`` they have the resolver's ``msg_key``, ``second``, the event time as
+    seconds since 1970, the ``answers`` as a text, and ``is_unanswered``.
     """
-    typed = _typed(passing(check_lines(messages)))
-    extras = {
-        "second": epoch_seconds(F.col("event_time")),
-        "answers": field(ANSWERS),
-        "is_unanswered": ~has_address(field(ANSWERS)),
-    }
-    return (
-        typed.where("domain IS NOT NULL AND event_time IS NOT NULL")
-        .withColumns(extras)
-        .selectExpr(*LOOKUP_COLUMNS, *extras)
-    )
+    typed = _typed(passing(checked)).where("domain IS NOT NULL AND event_time IS NOT NULL")
+    return _with_extras(typed, field(ANSWERS), ~has_address(field(ANSWERS)))
+
+
+def lookups_of_table(table: DataFrame) -> DataFrame:
+    """The same columns from the accepted rows of ``sort_out_lookups``, without any parsing."""
+    return _with_extras(table, F.array_join("addresses", ";"), F.size("addresses") == 0)
 
 
 def distinct_answers(lookups: DataFrame) -> DataFrame:
@@ -77,7 +73,17 @@ def sort_out_lookups(messages: DataFrame) -> DataFrame:
         .withColumn("reject_reason", F.expr(reason))
         .withColumn("day", F.when(rejected, day_text(F.col("arrived_at"))).otherwise(F.col("day")))
         .withColumn("log_line", F.when(rejected, F.col("log_line")))
-        .select(*LOOKUP_COLUMNS, "reject_reason", "log_line")
+        .select(*LOOKUP_COLUMNS, "msg_key", "reject_reason", "log_line")
+    )
+
+
+def _with_extras(lookups: DataFrame, answers: Column, is_unanswered: Column) -> DataFrame:
+    return lookups.select(
+        *LOOKUP_COLUMNS,
+        "msg_key",
+        epoch_seconds(F.col("event_time")).alias("second"),
+        answers.alias("answers"),
+        is_unanswered.alias("is_unanswered"),
     )
 
 

@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.domains import from_first_run, from_last_run, label_count, origin_domain
-from dnsrollup.functions.literals import quoted
 from dnsrollup.plans.columns import with_computed
-from dnsrollup.plans.joins import join_hot_keys
 
-MAX_INLINE_CDN_DOMAINS = 200
 NO_LEVEL = -1
 
-_OPENING_LENGTH = 8
-
 
 class SiteRules:
     """Tags the ``domain`` column of any table, given the domains of content delivery networks.
 
-    A short CDN list becomes part of the plan, so tagging needs no shuffle. A long one is joined.
+    The CDN list is configuration. It becomes one pattern in the shape of a prefix tree, so tagging
+    needs no shuffle, and a name costs about the same however long the list is.
     """
 
-    def __init__(self, cdn_domains: DataFrame, max_inline: int = MAX_INLINE_CDN_DOMAINS) -> None:
-        self._cdn_domains = cdn_domains
-        listed = sorted(row.cdn_domain for row in cdn_domains.take(max_inline + 1))
-        self._inline = listed if len(listed) <= max_inline else None
+    def __init__(self, cdn_domains: DataFrame) -> None:
+        self._any_cdn = _prefix_tree(sorted({row.cdn_domain for row in cdn_domains.collect()}))
 
     def with_site(self, rows: DataFrame) -> DataFrame:
         """Add ``site``, ``level`` and ``cdn_domain``.
@@ -51,35 +50,24 @@ class SiteRules:
         return with_computed(rows, site=site).withColumn("level", level).drop("_registered")
 
     def _with_cdn_domain(self, rows: DataFrame) -> DataFrame:
-        if self._inline is None:
-            return join_hot_keys(rows, self._cdn_domains_by_name(rows), ["domain"], "left")
         # Most names mention no CDN anywhere, which is cheaper to see than where their suffix is.
-        tail = F.when(self._smallest_in("domain").isNotNull(), from_first_run(F.col("domain")))
-        provider = F.when(F.col("_tail") != "", self._smallest_in("_tail"))
+        domain = F.col("domain")
+        tail = F.when(domain.rlike(self._any_cdn), from_first_run(domain))
+        mentioned = F.regexp_extract_all("_tail", F.lit(f"(?=({self._any_cdn}))"), 1)
+        provider = F.when(F.col("_tail") != "", F.array_min(mentioned))
         return with_computed(rows.withColumn("_tail", tail), cdn_domain=provider).drop("_tail")
 
-    def _smallest_in(self, column: str) -> Column:
-        """The smallest listed CDN domain that the column contains."""
-        cases = [f"if(contains({column}, {cdn}), {cdn}, NULL)" for cdn in map(quoted, self._inline)]
-        return F.expr(f"coalesce({', '.join([*cases, 'string(NULL)'])})")
-
-    def _cdn_domains_by_name(self, rows: DataFrame) -> DataFrame:
-        """A substring search as a hash join, on the first characters of each CDN domain."""
-        opening = F.substring("cdn_domain", 1, _OPENING_LENGTH)
-        entries = self._cdn_domains.withColumn("opening", opening)
-        lengths = entries.agg(F.collect_set(F.length("opening"))).first()[0]
-        names = rows.select("domain").distinct()
-        return (
-            with_computed(names, tail=from_first_run(F.col("domain")))
-            .where("tail != ''")
-            .withColumn("length", F.explode(F.lit(lengths)))
-            .selectExpr("*", "explode(sequence(1, length(tail))) AS start")
-            .selectExpr("*", "substring(tail, start, length) AS opening")
-            .join(entries, "opening")
-            .where("contains(tail, cdn_domain)")
-            .groupBy("domain")
-            .agg(F.min("cdn_domain").alias("cdn_domain"))
-        )
+
+def _prefix_tree(texts: Sequence[str]) -> str:
+    """A Java pattern for the shortest of some sorted texts that begins at a position."""
+    if not texts:
+        return "(?!)"
+    shared = commonprefix(texts)
+    literal = re.escape(shared)
+    if shared == texts[0]:
+        return literal
+    branches = groupby((text[len(shared) :] for text in texts), key=lambda rest: rest[0])
+    return f"{literal}(?:{'|'.join(_prefix_tree(list(rests)) for _, rests in branches)})"
 
 
 def cdn_names(tagged_domains: DataFrame) -> DataFrame:

@@ -31,14 +31,15 @@ def hourly_audiences(site_lookups: DataFrame) -> DataFrame:
     )
 
 
-def audience_estimates(hourly: DataFrame) -> DataFrame:
+def audience_estimates(summaries: DataFrame) -> DataFrame:
     """Lookups and estimated clients per site by hour, by day and overall, from the summaries."""
     merged = [F.expr("sum(lookups) AS lookups"), F.expr("hll_union_agg(audience) AS audience")]
-    daily = hourly.groupBy("site", "day").agg(*merged)
+    hourly = summaries.groupBy("site", "hour").agg(*merged)
+    daily = summaries.groupBy("site", "day").agg(*merged)
     overall = daily.groupBy("site").agg(*merged)
 
-    def estimates(summaries: DataFrame, grain: str, period: str) -> DataFrame:
-        return summaries.selectExpr(
+    def estimates(periods: DataFrame, grain: str, period: str) -> DataFrame:
+        return periods.selectExpr(
             "site",
             f"'{grain}' AS grain",
             f"{period} AS period",

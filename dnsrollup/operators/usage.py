@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.times import DAY, HOUR, SLOT, time_at
-from dnsrollup.operators.address_plan import AddressPlan
+from dnsrollup.operators.address_plan import AddressPlan, with_province
 from dnsrollup.plans.ordering import heaviest, in_overlapping_stretches
 from dnsrollup.sources.tables import MESSAGE_ID
 
@@ -44,7 +44,7 @@ def client_days(site_lookups: DataFrame, plan: AddressPlan) -> DataFrame:
         for word in _SLOT_WORDS
     ]
     by_site = (
-        site_lookups.withColumn("province", plan.province)
+        with_province(site_lookups, plan.feeds)
         .where("province IS NOT NULL")
         .selectExpr("*", f"int(second % {DAY} DIV {SLOT}) AS slot")
         .groupBy(*client_day, "site")

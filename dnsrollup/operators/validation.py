@@ -59,6 +59,13 @@ def vet_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> tuple[list[Feed], d
     return accepted, {feed.topic: flaws[feed.rules] for feed in feeds if flaws[feed.rules]}
 
 
+def require_usable(spark: SparkSession, feeds: Sequence[Feed]) -> None:
+    """Raise ``ValueError`` if the rules of any feed cannot be applied."""
+    _, refused = vet_feeds(spark, feeds)
+    if refused:
+        raise ValueError("; ".join(f"feed {topic}: {why}" for topic, why in refused.items()))
+
+
 def _flaw(spark: SparkSession, rules: LineRules) -> str | None:
     if not rules.delimiter:
         return "the delimiter is empty"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from dnsrollup.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_FILE = 100_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -23,22 +26,47 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dnsrollup-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    SharedPath(spark, folder).create_temporary()
+    return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, about_rows: int | None = None) -> DataFrame:
     """Compute the rows now, and read them back from a table that lasts until the application ends.
 
     This cuts the lineage, survives the loss of executors, and tells the planner the real size.
+    Given ``about_rows``, a small table is not written as one tiny file per shuffle partition.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    SharedPath(spark, folder).create_temporary()
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    if about_rows is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(cores, about_rows // _ROWS_PER_FILE))
+    return Scratch(rows.sparkSession).materialize(rows, label)
+
+
+class Scratch:
+    """Materialized tables that are freed together, such as those of one step of an iteration."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
+        folder = temporary_folder(self._spark, label)
+        self._folders.append(folder)
+        rows.write.mode("append").parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def free(self) -> None:
+        """Remove the tables that this object has made."""
+        while self._folders:
+            SharedPath(self._spark, self._folders.pop()).remove_temporary()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="dnsrollup-")

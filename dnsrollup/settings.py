@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pkgutil import resolve_name
@@ -27,11 +27,24 @@ class CheckResultSettings:
 
 @dataclass(frozen=True)
 class ExportSettings:
-    """Where totals are exported: through a ``client``, or else to a stand-in folder at ``path``."""
+    """Where totals are exported: through a ``client``, or else to a stand-in folder at ``path``.
+
+    An export overwrites the store's totals with this job's. So the job has to start from those
+    totals, unless ``store_is_empty`` says that there are none.
+    """
 
     layout: CellLayout
     client: ClientCellStore | None = None
     path: str | None = None
+    store_is_empty: bool = False
+
+
+@dataclass(frozen=True)
+class PositionSettings:
+    """The tables that tell where a stopped deployment has got to."""
+
+    offset_commits: str
+    retention_marks: str
 
 
 @dataclass(frozen=True)
@@ -47,6 +60,7 @@ class StreamSettings:
     cdn_domains: str | None = None
     check_results: CheckResultSettings | None = None
     export: ExportSettings | None = None
+    positions: PositionSettings | None = None
 
     def __post_init__(self) -> None:
         topics = [feed.topic for feed in self.feeds]
@@ -54,13 +68,34 @@ class StreamSettings:
             raise ValueError("a topic can have one feed only")
         if self.batch_seconds < 1:
             raise ValueError("batch_seconds must be at least 1")
+        if self.export and self.export.store_is_empty == bool(self.opening_counters):
+            raise ValueError("an export needs either opening_counters or store_is_empty = true")
+        has_groups = any(feed.consumer_group != Feed.consumer_group for feed in self.feeds)
+        if has_groups and not self.positions:
+            raise ValueError("consumer_group has no effect without a [positions] section")
+        if self.positions and isinstance(self.source, TextFiles):
+            raise ValueError("text lines have no offsets, so they cannot start from positions")
+        if self.positions and isinstance(self.source, KafkaTopics):
+            if self.source.reader_options()["startingOffsets"] != "earliest":
+                raise ValueError("positions decide where to start; leave starting_offsets out")
 
 
 def load_settings(path: str) -> StreamSettings:
     """Read a TOML settings file. A missing, unknown or wrong entry raises ``ValueError``."""
+    return _load(path, _settings)
+
+
+def load_ranges(path: str) -> RangeSource:
+    """The ``[ranges]`` section of a TOML file; any other path names ranges in Parquet."""
+    if not path.endswith(".toml"):
+        return RangeFiles(path)
+    return _load(path, lambda ranges, **other_sections: _ranges(**ranges))
+
+
+def _load(path: str, build: Callable[..., Any]) -> Any:
     with open(path, "rb") as file:
         try:
-            return _settings(**tomllib.load(file))
+            return build(**tomllib.load(file))
         except (TypeError, ValueError) as error:
             raise ValueError(f"{path}: {error}") from error
 
@@ -71,21 +106,29 @@ def _settings(
     ranges: Mapping[str, Any],
     check_results: Mapping[str, Any] | None = None,
     export: Mapping[str, Any] | None = None,
+    positions: Mapping[str, str] | None = None,
     **plain: Any,
 ) -> StreamSettings:
     parsed_feeds = tuple(_feed(**feed) for feed in feeds)
     return StreamSettings(
         source=_source([feed.topic for feed in parsed_feeds], **source),
         feeds=parsed_feeds,
-        ranges=RangeDatabase(**ranges) if "url" in ranges else RangeFiles(**ranges),
+        ranges=_ranges(**ranges),
         check_results=CheckResultSettings(**check_results) if check_results else None,
         export=_export(**export) if export else None,
+        positions=PositionSettings(**positions) if positions else None,
         **plain,
     )
 
 
-def _feed(topic: str, province: str | int, **rules: Any) -> Feed:
-    return Feed(topic, str(province), LineRules(**rules))
+def _feed(
+    topic: str, province: str | int, consumer_group: str = Feed.consumer_group, **rules: Any
+) -> Feed:
+    return Feed(topic, str(province), LineRules(**rules), consumer_group)
+
+
+def _ranges(**options: Any) -> RangeSource:
+    return RangeDatabase(**options) if "url" in options else RangeFiles(**options)
 
 
 def _source(topics: list[str], kind: str, **options: Any) -> MessageSource:
@@ -105,12 +148,13 @@ def _export(
     hbase: Mapping[str, Any] | None = None,
     connect: str | None = None,
     connections: int | None = None,
+    store_is_empty: bool = False,
     **layout: str,
 ) -> ExportSettings:
     if [path, hbase, connect].count(None) != 2:
         raise ValueError("an export needs exactly one of path, hbase and connect")
     if path:
-        return ExportSettings(CellLayout(**layout), path=path)
+        return ExportSettings(CellLayout(**layout), path=path, store_is_empty=store_is_empty)
     open_client = resolve_name(connect) if connect else partial(HBaseClient, **hbase)
     store = ClientCellStore(open_client, connections=connections)
-    return ExportSettings(CellLayout(**layout), client=store)
+    return ExportSettings(CellLayout(**layout), client=store, store_is_empty=store_is_empty)

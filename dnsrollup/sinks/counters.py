@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.functions.keys import key_day, stored_count
+from dnsrollup.functions.keys import key_day, key_slot, stored_count
 from dnsrollup.sinks.ledger import Ledger, merge_by
 from dnsrollup.sinks.tables import replace_table
+from dnsrollup.sources.partitions import ALL_DAYS, Days
 
 OPENING_LOAD = "opening-totals"
 
@@ -29,7 +30,8 @@ class CounterTable:
             is_counted="max(is_counted)",
         )
         self.quarantine_path = f"{path}/unreadable"
-        self.ledger = Ledger(spark, f"{path}/totals", self._SCHEMA, merge, day_column="key_day")
+        slot = key_slot(F.col("row_key"))
+        self.ledger = Ledger(spark, f"{path}/totals", self._SCHEMA, merge, "key_day", slot)
 
     def start_from(self, stored_counters: DataFrame) -> None:
         """Import earlier totals, once. Rows whose count is unreadable go to the quarantine."""
@@ -48,12 +50,12 @@ class CounterTable:
         """The counts that one load added."""
         return self.ledger.load_rows(load).select("row_key", "cnt", "day")
 
-    def totals(self) -> DataFrame:
-        """One row per key: ``row_key``, ``cnt`` and ``day``."""
-        return self.ledger.read().select("row_key", "cnt", "day")
+    def totals(self, days: Days = ALL_DAYS) -> DataFrame:
+        """One row per key, of the keys of some days: ``row_key``, ``cnt`` and ``day``."""
+        return self.ledger.read(days).select("row_key", "cnt", "day")
 
     def totals_touched_by(self, load: str) -> DataFrame:
-        """The totals, after a load, of the keys that it added to. Only their days are read."""
+        """The totals, after a load, of the keys that it added to. Only their slots are read."""
         return self.ledger.touched_by(load, ["row_key"]).select("row_key", "cnt", "day")
 
     def merge_report(self, load: str) -> DataFrame:
@@ -73,9 +75,13 @@ class CounterTable:
             " ELSE 'updated' END AS outcome",
         )
 
-    def as_stored_counters(self) -> DataFrame:
+    def as_stored_counters(self, days: Days = ALL_DAYS) -> DataFrame:
         """The totals in the layout of ``stored_counters``, which the warehouse jobs read."""
-        return self.totals().selectExpr("row_key", "string(cnt) AS cnt_text", "day AS day_text")
+        return self.totals(days).selectExpr("row_key", "string(cnt) AS cnt_text", "day AS day_text")
+
+    def compact(self) -> list[str]:
+        """Merge the loads, and return the folders that are now obsolete."""
+        return self.ledger.compact()
 
     def _add(self, load: str, counts: DataFrame, is_counted: bool) -> bool:
         columns = {"is_counted": F.lit(is_counted), "key_day": key_day(F.col("row_key"))}

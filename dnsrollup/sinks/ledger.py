@@ -4,36 +4,49 @@ Adding a load costs as much as the load, not as much as the table, which is what
 keep totals that never expire. On disk::
 
     entry=<first>-<last>-<attempt>-<load>/part=<day, or "mixed">/*.parquet
-    _committed/<first>-<last>-<attempt>-<load>
+    _committed[_<page>]/<first>-<last>-<attempt>-<load>
+    _loads/<load>/<page>
 
 Loads are numbered from 0, and an entry holds the loads ``first`` to ``last``. It counts once its
 empty marker file exists, so readers see a load wholly or not at all. No file is ever changed or
 removed. A table has one writer at a time.
+
+When a page of markers is full, the live ones are copied to the next, so a batch lists one short
+page however old the table is. ``_loads`` tells on which page an earlier load is found.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
 from dnsrollup.plans.joins import join_hot_keys
 from dnsrollup.sinks.tables import clustered
-from dnsrollup.sources.partitions import listed_days, partition_folders, read_folders
+from dnsrollup.sources.partitions import (
+    ALL_DAYS,
+    SMALL_PAGES,
+    Days,
+    Slots,
+    partition_folders,
+    read_folders,
+)
 from dnsrollup.sources.tables import column_names
 
 Merge = Callable[[DataFrame], DataFrame]
 
 FOLD_EVERY = 16
+REPLACED_MARKERS_PER_PAGE = 64
 
 _LOAD_NAME = re.compile(r"[0-9A-Za-z][0-9A-Za-z_.-]*")
 _FOLDED = "_folded"
 _MIXED_DAYS = "mixed"
+_PAGE_IS_OPEN = "_OPEN"
 
 
 def merge_by(keys: Sequence[str], **aggregates: str) -> Merge:
@@ -68,7 +81,8 @@ class Ledger:
     ``merge`` keeps the columns, and merging some loads beforehand must not change its result.
 
     ``day_column`` names a column that readers select by. A fresh load is written as it lies, which
-    saves a shuffle; it is partitioned by day when it is folded together with others.
+    saves a shuffle; it is partitioned by day when it is folded together with others. ``slot``
+    numbers a row's five minutes. Files are sorted by it, so that a few slots can be read alone.
     """
 
     def __init__(
@@ -78,6 +92,7 @@ class Ledger:
         schema: str,
         merge: Merge,
         day_column: str | None = None,
+        slot: Column | None = None,
         fold_every: int = FOLD_EVERY,
     ) -> None:
         if fold_every < 2:
@@ -88,10 +103,11 @@ class Ledger:
         self._columns = column_names(schema)
         self._merge = merge
         self._day_column = day_column
+        self._slot = slot
         self._fold_every = fold_every
 
     def has(self, load: str) -> bool:
-        return any(entry.load == load for entry in self._entries())
+        return any(entry.load == load for entry in self._entries(load))
 
     def load_count(self) -> int:
         return max((entry.last + 1 for entry in self._entries()), default=0)
@@ -103,37 +119,54 @@ class Ledger:
         """
         if not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"a load name holds letters, digits, '_', '.' and '-' only: {load!r}")
-        entries = self._entries()
-        if any(entry.load == load for entry in entries):
+        if self.has(load):
             return True
-        live = _live(entries)
+        live = self._live_on_fresh_page()
         number = live[-1].last + 1 if live else 0
-        self._fold_before(number, live)
+        for span in (self._fold_every**2, self._fold_every):
+            if number % span == 0:
+                self._fold([entry for entry in live if entry.first >= number - span])
+                break
         return self._commit(number, number, load, rows, by_day)
 
+    def compact(self) -> list[str]:
+        """Merge all loads but the last, which may be replayed, and return ``obsolete_folders``.
+
+        While it adds loads, the table folds every 16 of them and every 16 of those, and no more.
+        Anything larger is left to this method, which must not run beside the writer.
+        """
+        self._fold(self._live_on_fresh_page()[:-1])
+        return self.obsolete_folders()
+
     def load_rows(self, load: str) -> DataFrame:
         """The rows that one load added; none for an unknown or empty load."""
-        return self._scan([entry for entry in self._entries() if entry.load == load])
+        rows = self._scan([entry for entry in self._entries(load) if entry.load == load])
+        return rows.drop("_slot")
 
-    def rows(self, days: Collection[str] | None = None, before: str | None = None) -> DataFrame:
-        """The stored rows, not merged yet, of these ``days`` or of all.
+    def rows(self, days: Days = ALL_DAYS, before: str | None = None) -> DataFrame:
+        """The stored rows of some days, not merged yet.
 
         ``before`` leaves out the load of that name and the later ones.
         """
-        entries = self._entries()
-        end = next((entry.first for entry in entries if entry.load == before), None)
-        earlier = [entry for entry in entries if end is None or entry.last < end]
-        return self._scan(_live(earlier), days)
+        rows = self._scan(self._live_before(before), days if days.is_bounded else None)
+        return days.select(rows.drop("_slot"), self._day_column)
 
-    def read(self) -> DataFrame:
+    def rows_around(self, slots: Slots, before: str | None = None) -> DataFrame:
+        """Like ``rows``, for all rows of some slots and perhaps some of the slots between them."""
+        rows = self._scan(self._live_before(before), slots.days)
+        return rows.where(slots.cover("_slot")).drop("_slot")
+
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The table's content."""
-        return self.merged(self.rows())
+        return self.merged(self.rows(days))
 
     def touched_by(self, load: str, keys: Sequence[str]) -> DataFrame:
-        """The content, as of a load, for the keys that it added to. Only its days are read."""
+        """The content, as of a load, for the keys that it added to. Only its slots are read."""
         added = self.load_rows(load)
-        days = listed_days(added.select(self._day_column)) if self._day_column else None
-        earlier = self.rows(days, before=load)
+        if self._slot is None:
+            earlier = self.rows(before=load)
+        else:
+            earlier = self.rows_around(Slots.of(added, self._day_column, self._slot), before=load)
         touched = join_hot_keys(earlier, added.select(*keys).distinct(), keys, "left_semi")
         return self.merged(added.unionByName(touched))
 
@@ -152,34 +185,57 @@ class Ledger:
         found = [_Entry.parse(name.partition("=")[2]) for name in names if "=" in name]
         return [self._folder(old) for old in found if old.last < newest and old not in live]
 
-    def _entries(self) -> list[_Entry]:
-        markers = SharedPath(self.spark, f"{self.path}/_committed").names()
-        return [_Entry.parse(name) for name in markers]
+    def _entries(self, with_load: str | None = None) -> list[_Entry]:
+        """The markers of the last page, or of the earlier page that has a certain load."""
+        pages = with_load and SharedPath(self.spark, f"{self.path}/_loads/{with_load}").names()
+        page = min(map(int, pages)) if pages else self._last_page()
+        markers = SharedPath(self.spark, self._page(page)).names()
+        return [_Entry.parse(name) for name in markers if name != _PAGE_IS_OPEN]
+
+    def _live_before(self, load: str | None) -> list[_Entry]:
+        entries = self._entries(load)
+        end = next((entry.first for entry in entries if entry.load == load), None)
+        return _live([entry for entry in entries if end is None or entry.last < end])
+
+    def _live_on_fresh_page(self) -> list[_Entry]:
+        """The live entries, after turning the page if it is full."""
+        entries = self._entries()
+        live = _live(entries)
+        if len(entries) - len(live) >= REPLACED_MARKERS_PER_PAGE:
+            page = self._last_page()
+            for load in {entry.load for entry in entries} - {_FOLDED}:
+                SharedPath(self.spark, f"{self.path}/_loads/{load}/{page}").touch()
+            for name in [*(entry.name for entry in live), _PAGE_IS_OPEN]:
+                SharedPath(self.spark, f"{self._page(page + 1)}/{name}").touch()
+        return live
+
+    def _last_page(self) -> int:
+        page, step = 0, 1
+        while step:
+            if SharedPath(self.spark, f"{self._page(page + step)}/{_PAGE_IS_OPEN}").exists():
+                page, step = page + step, 2 * step
+            else:
+                step //= 2
+        return page
+
+    def _page(self, number: int) -> str:
+        return f"{self.path}/_committed_{number}" if number else f"{self.path}/_committed"
 
     def _folder(self, entry: _Entry) -> str:
         return f"{self.path}/entry={entry.name}"
 
-    def _scan(self, entries: Sequence[_Entry], days: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, entries: Sequence[_Entry], days: Container[str] | None = None) -> DataFrame:
         folders = [self._folder(entry) for entry in entries]
         if days is not None:
-            parts = {*days, _MIXED_DAYS}
-            folders = [sub for top in folders for sub in partition_folders(self.spark, top, parts)]
-        schema = f"{self._schema}, entry STRING, part STRING"
-        rows = read_folders(self.spark, self.path, folders, schema).drop("entry", "part")
-        return rows if days is None else rows.where(F.col(self._day_column).isin(sorted(days)))
-
-    def _fold_before(self, number: int, live: Sequence[_Entry]) -> None:
-        """Merge every 16 loads into one entry, every 16 of those into one, and so on.
+            parts = (part for top in folders for part in partition_folders(self.spark, top).items())
+            folders = [folder for day, folder in parts if day == _MIXED_DAYS or day in days]
+        schema = f"{self._schema}, _slot BIGINT, entry STRING, part STRING"
+        return read_folders(self.spark, self.path, folders, schema).drop("entry", "part")
 
-        A reader then opens a logarithmic number of entries, and a row is rewritten as often.
-        """
-        span = 1
-        while number and number % (span * self._fold_every) == 0:
-            span *= self._fold_every
-        parts = [entry for entry in live if entry.first >= number - span]
+    def _fold(self, parts: Sequence[_Entry]) -> None:
         if len(parts) > 1:
-            folded = self._merge(self._scan(parts))
-            self._commit(number - span, number - 1, _FOLDED, folded, by_day=True)
+            folded = self._merge(self._scan(parts).drop("_slot"))
+            self._commit(parts[0].first, parts[-1].last, _FOLDED, folded, by_day=True)
 
     def _commit(self, first: int, last: int, load: str, rows: DataFrame, by_day: bool) -> bool:
         entry = _Entry(first, last, uuid.uuid4().hex[:12], load)
@@ -189,13 +245,16 @@ class Ledger:
             rows = clustered(rows.selectExpr(*columns, f"{self._day_column} AS part"), "part")
         else:
             rows = rows.selectExpr(*columns, f"'{_MIXED_DAYS}' AS part")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        if self._slot is not None:
+            rows = rows.withColumn("_slot", self._slot).sortWithinPartitions("part", "_slot")
+            options |= SMALL_PAGES
         folder = self._folder(entry)
-        writer.partitionBy("part").parquet(folder)
-        if not partition_folders(self.spark, folder, None):
+        rows.write.options(**options).partitionBy("part").parquet(folder)
+        if not partition_folders(self.spark, folder):
             SharedPath(self.spark, folder).remove_if_empty()
             return False
-        SharedPath(self.spark, f"{self.path}/_committed/{entry.name}").touch()
+        SharedPath(self.spark, f"{self._page(self._last_page())}/{entry.name}").touch()
         return True
 
 
@@ -215,6 +274,9 @@ class UpsertTable:
     def load_count(self) -> int:
         return self._ledger.load_count()
 
+    def compact(self) -> list[str]:
+        return self._ledger.compact()
+
     def changes(self, load: str) -> DataFrame:
         """The rows that one load put."""
         return self._ledger.load_rows(load).drop("revision")

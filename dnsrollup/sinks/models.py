@@ -6,8 +6,9 @@ from pyspark.ml import PipelineModel
 
 
 def replace_model(model: PipelineModel | None, path: str) -> PipelineModel | None:
-    """Save a model, if there is one, and return it as it loads again."""
-    if model is None:
-        return None
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    """Save a model and return it as it loads again.
+
+    Without one, a model of no stages is saved, so that no old model lies beside the new scores.
+    """
+    (model or PipelineModel([])).write().overwrite().save(path)
+    return PipelineModel.load(path) if model else None

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dnsrollup.feeds import Feed
-from dnsrollup.functions.literals import by_topic
-from dnsrollup.sinks.ledger import UpsertTable
+from dnsrollup.plans.feed_values import with_feed_value
+from dnsrollup.sinks.ledger import Ledger, UpsertTable, merge_by
 
 _PARTITION = ["topic", "partition_id"]
 _PARTITION_SCHEMA = "topic STRING, partition_id BIGINT"
@@ -16,7 +16,7 @@ _KEYS = ["consumer_group", *_PARTITION]
 
 
 class PositionStore:
-    """Positions that this library has saved. All positions of one save appear together."""
+    """Positions that this library has saved. Those of one save appear together; none goes back."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         saved = f"consumer_group STRING, {_PARTITION_SCHEMA}, saved_offset BIGINT"
@@ -24,7 +24,8 @@ class PositionStore:
             f"{_PARTITION_SCHEMA}, start_offset BIGINT, until_offset BIGINT,"
             " first_arrival TIMESTAMP_NTZ"
         )
-        self._saved = UpsertTable(spark, f"{path}/saved", saved, _KEYS)
+        highest = merge_by(_KEYS, saved_offset="max(saved_offset)")
+        self._saved = Ledger(spark, f"{path}/saved", saved, highest)
         self._claimed = UpsertTable(spark, f"{path}/claimed", claimed, _PARTITION)
 
     def next_run(self) -> str:
@@ -37,11 +38,15 @@ class PositionStore:
         self._claimed.put(run, ranges)
         return self._claimed.changes(run)
 
-    def save(self, consumed: DataFrame, feeds: Sequence[Feed]) -> None:
+    def save(self, consumed: DataFrame, feeds: Sequence[Feed], load: str | None = None) -> None:
         """Save each partition's ``until_offset`` under the consumer group of its feed."""
-        group = by_topic({feed.topic: feed.consumer_group for feed in feeds}, "string")
+        groups = {feed.topic: feed.consumer_group for feed in feeds}
         positions = consumed.selectExpr(*_PARTITION, "until_offset AS saved_offset")
-        self._saved.put(self.next_run(), positions.withColumn("consumer_group", group))
+        grouped = with_feed_value(positions, "consumer_group", groups)
+        self._saved.add(load or self.next_run(), grouped)
+
+    def compact(self) -> list[str]:
+        return self._saved.compact()
 
     def read(self) -> DataFrame:
         return self._saved.read()

@@ -5,9 +5,10 @@ A writer that returns a table returns it as it reads back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
@@ -15,7 +16,10 @@ from dnsrollup.files import SharedPath
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+Partition = dict[str, str]
+
 _SHARES_PER_PARTITION = 4
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -32,34 +36,55 @@ def write_once(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return replace_table(rows, path, *partition_by)
 
 
-def write_partitions(rows: DataFrame, path: str, *partition_by: str, cluster: bool = True) -> None:
+def write_partitions(
+    rows: DataFrame, path: str, *partition_by: str, cluster: bool = True, **options: str
+) -> None:
     """Replace the partitions that the rows fall into, and keep all others.
 
     Switch ``cluster`` off to save the shuffle when each task already holds few partitions.
     """
     arranged = clustered(rows, *partition_by) if cluster else rows
-    writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+    writer = arranged.write.options(partitionOverwriteMode="dynamic", **options)
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, *partition_by: str, cluster: bool = True
+    rows: DataFrame,
+    path: str,
+    *partition_by: str,
+    cluster: bool = True,
+    is_outdated: Callable[[Partition, set[str]], bool] | None = None,
 ) -> DataFrame:
-    """``write_partitions``, and then the whole table."""
+    """``write_partitions``, and then the whole table.
+
+    A partition that gets no row may be one whose result is now empty. ``is_outdated`` is asked that
+    about each, given the values of ``day`` that were written, and it is then written without rows.
+    """
+    table = SharedPath(rows.sparkSession, path)
+    before = set(table.files_at(len(partition_by))) if is_outdated else set()
     write_partitions(rows, path, *partition_by, cluster=cluster)
+    if before:
+        after = set(table.files_at(len(partition_by)))
+        days = {partition.get("day") for partition in _partitions(after - before).values()}
+        for folder, partition in _partitions(after & before).items():
+            if is_outdated(partition, days):
+                replace_table(rows.drop(*partition_by).limit(0), f"{path}/{folder}")
     return _read_back(rows, path, partition_by)
 
 
-def replace_days_with_quarantine(rows: DataFrame, path: str, cluster: bool = True) -> DataFrame:
-    """Write good and bad rows apart in one pass, and return the good ones.
+def stored_partitions(spark: SparkSession, path: str, depth: int) -> list[Partition]:
+    """The partitions of a table that has ``depth`` partition columns."""
+    return list(_partitions(SharedPath(spark, path).files_at(depth)).values())
 
-    Rows with a ``reject_reason`` go to ``status=quarantined``, the others to ``status=accepted``.
-    Both are partitioned by ``day``, and only the days written are replaced.
-    """
+
+def with_status(rows: DataFrame) -> DataFrame:
+    """Add ``status``, by which rows with a ``reject_reason`` are written apart in the same pass."""
     status = F.when(F.isnull("reject_reason"), ACCEPTED).otherwise(QUARANTINED)
-    sorted_out = rows.withColumn("status", status)
-    table = replace_partitions(sorted_out, path, "status", "day", cluster=cluster)
-    return table.where(F.col("status") == ACCEPTED).drop("status", "reject_reason")
+    return rows.withColumn("status", status)
+
+
+def accepted(table: DataFrame) -> DataFrame:
+    return table.where(F.col("status") == ACCEPTED)
 
 
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -73,6 +98,16 @@ def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return shares.hint("rebalance", *partition_by, "_share").drop("_share")
 
 
+def _partitions(files: Iterable[str]) -> dict[str, Partition]:
+    """The values of the partition columns, by the folder of each file."""
+
+    def values(folder: str) -> Partition:
+        pairs = (part.split("=", 1) for part in folder.split("/"))
+        return {name: "" if value == _EMPTY_VALUE else unquote(value) for name, value in pairs}
+
+    return {folder: values(folder) for folder in {file.rpartition("/")[0] for file in files}}
+
+
 def _read_back(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     # In a folder name, Spark does not tell the empty text from null.
     columns = [

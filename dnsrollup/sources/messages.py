@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.sources.tables import SCHEMAS, read_as
+from dnsrollup.sources.tables import SCHEMAS
 
 # Where a consumer without a saved position starts, by the old and the new name of each choice.
 STARTING_OFFSETS = {
@@ -17,6 +18,8 @@ STARTING_OFFSETS = {
     "largest": "latest",
     "latest": "latest",
 }
+# How Spark's Kafka source spells a partition's earliest offset.
+_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,7 @@ class KafkaTopics:
 
     ``starting_offsets`` matters on the first start only; afterwards the checkpoint decides. Unless
     ``fail_on_data_loss`` is set, a position that has expired moves on to the earliest kept offset.
+    ``partitions`` gives the number of a topic's partitions where saved positions do not show it.
     """
 
     bootstrap_servers: str
@@ -34,12 +38,29 @@ class KafkaTopics:
     min_partitions: int | None = None
     max_offsets_per_batch: int | None = None
     group_prefix: str | None = None
+    partitions: Mapping[str, int] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.starting_offsets not in STARTING_OFFSETS:
             raise ValueError(f"starting_offsets must be one of {', '.join(STARTING_OFFSETS)}")
 
+    def starting_at(
+        self, topics: Sequence[str], offsets: Mapping[tuple[str, int], int]
+    ) -> KafkaTopics:
+        """These topics, from an offset per partition; a partition without one from its earliest."""
+        counts = {topic: self.partitions.get(topic, 0) for topic in topics}
+        for topic, partition in offsets:
+            counts[topic] = max(counts[topic], partition + 1)
+        if unknown := [topic for topic in topics if not counts[topic]]:
+            raise ValueError(f"no position shows the partitions of {unknown[0]}; give their number")
+        starts = {
+            topic: {number: offsets.get((topic, number), _EARLIEST) for number in range(count)}
+            for topic, count in counts.items()
+        }
+        options = {**self.options, "startingOffsets": json.dumps(starts)}
+        return replace(self, topics=topics, options=options)
+
     def reader_options(self) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -72,17 +93,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MessageFiles:
-    """A folder of archived messages in Parquet; as a stream, oldest files first."""
+    """Archived messages in Parquet: a folder or one file. A stream reads each file once."""
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_as(spark, self.path, SCHEMAS["dns_messages"])
+        reader = spark.read.schema(SCHEMAS["dns_messages"])
+        return reader.options(**_file_options()).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        options = _file_options(self.files_per_batch, self.bytes_per_batch)
         reader = spark.readStream.schema(SCHEMAS["dns_messages"])
-        return reader.options(**_file_options(self.files_per_batch)).parquet(self.path)
+        return reader.options(**options).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -90,7 +114,7 @@ class TextFiles:
     """A folder of plain or compressed log files of one feed.
 
     A line arrives when its file was written and has the file's name as its key. It has no
-    partition or offset, so this source suits the jobs that count every line.
+    partition or offset, so the jobs that must tell messages apart refuse this source.
     """
 
     path: str
@@ -98,7 +122,7 @@ class TextFiles:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(spark.read.options(**_file_options(None)).text(self.path))
+        return self._as_messages(spark.read.options(**_file_options()).text(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.options(**_file_options(self.files_per_batch))
@@ -118,8 +142,18 @@ class TextFiles:
 MessageSource = KafkaTopics | MessageFiles | TextFiles
 
 
-def _file_options(files_per_batch: int | None) -> dict[str, str]:
-    options = {"recursiveFileLookup": "true"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options
+def with_checked_ids(messages: DataFrame) -> DataFrame:
+    """The same rows, for a job that tells messages apart. Reading one without an offset fails."""
+    refusal = F.raise_error(F.lit("this job needs messages with offsets, which text lines lack"))
+    return messages.withColumn("msg_offset", F.coalesce("msg_offset", refusal))
+
+
+def _file_options(max_files: int | None = None, max_bytes: int | None = None) -> dict[str, str]:
+    options = {
+        "recursiveFileLookup": "true",
+        # Spark would skip a new file whose time lies a week before that of the newest.
+        "maxFileAge": "36500d",
+        "maxFilesPerTrigger": max_files,
+        "maxBytesPerTrigger": max_bytes,
+    }
+    return {name: str(value) for name, value in options.items() if value}

@@ -1,4 +1,4 @@
-"""Reading a few days of a table that holds many.
+"""Reading a few days, or a few five-minute slots, of a table that holds many.
 
 A filter on a partition column still has Spark list every file of the table first. A micro-batch
 cannot afford that, so it names the folders it needs.
@@ -6,26 +6,94 @@ cannot afford that, so it names the folders it needs.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Container, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnsrollup.files import SharedPath
+from dnsrollup.functions.times import SLOT, day_text, time_at
 
-MAX_LISTED_DAYS = 1000
+PUSHED_RUNS = 64
+# Writer options for a table that is sorted by slot. A reader can skip no less than a page.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
-def listed_days(days: DataFrame) -> set[str] | None:
-    """The distinct values of a one-column table; ``None``, for any day, if they are too many."""
-    found = {day for (day,) in days.distinct().take(MAX_LISTED_DAYS + 1)}
-    return found if len(found) <= MAX_LISTED_DAYS else None
+@dataclass(frozen=True)
+class Days:
+    """The days ``yyyyMMdd`` from ``first`` to ``last``. Either bound may be left open."""
 
+    first: str | None = None
+    last: str | None = None
 
-def partition_folders(spark: SparkSession, path: str, values: Collection[str] | None) -> list[str]:
-    """The folders ``column=value`` below a path for these values; ``None`` stands for all."""
-    partitions = (name for name in SharedPath(spark, path).names() if "=" in name)
-    wanted = (name for name in partitions if values is None or name.partition("=")[2] in values)
-    return [f"{path}/{name}" for name in wanted]
+    def __post_init__(self) -> None:
+        for day in (self.first, self.last):
+            if day is not None:
+                checked_day(day)
+
+    def __contains__(self, day: str) -> bool:
+        return (self.first or day) <= day <= (self.last or day)
+
+    @property
+    def is_bounded(self) -> bool:
+        return bool(self.first or self.last)
+
+    def select(self, rows: DataFrame, day: Column | str = "day") -> DataFrame:
+        """The rows whose day lies within the bounds."""
+        day = F.col(day) if isinstance(day, str) else day
+        rows = rows.where(day >= self.first) if self.first else rows
+        return rows.where(day <= self.last) if self.last else rows
+
+
+ALL_DAYS = Days()
+
+
+@dataclass(frozen=True)
+class Slots:
+    """Runs of numbered slots, each from its first to its last, and the days that hold them."""
+
+    days: Container[str]
+    runs: Sequence[tuple[int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: Column | str, number: Column | str) -> Slots:
+        """Those of a batch's rows. What is fetched grows with the calendar, not with the rows.
+
+        There are ``PUSHED_RUNS`` runs at most; beyond that, the narrowest gaps are taken along.
+        """
+        by_day = rows.groupBy(day).agg(F.collect_set(number)).collect()
+        numbers = sorted({number for _, own in by_day for number in own})
+        gaps = [(before, after) for before, after in pairwise(numbers) if after > before + 1]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: PUSHED_RUNS - 1])
+        bounds = [*numbers[:1], *(bound for gap in widest for bound in gap), *numbers[-1:]]
+        return cls({day for day, _ in by_day}, list(zip(bounds[0::2], bounds[1::2])))
+
+    @classmethod
+    def between(cls, rows: DataFrame, first_second: str, last_second: str) -> Slots:
+        """The slots, numbered from 1970, that lie from one second to another for any row."""
+        numbers = f"sequence(({first_second}) DIV {SLOT}, ({last_second}) DIV {SLOT})"
+        slots = rows.selectExpr(f"explode({numbers}) AS number").distinct()
+        return cls.of(slots, day_text(time_at(F.col("number") * SLOT)), "number")
+
+    def cover(self, column: str) -> Column:
+        """A condition on slot numbers that Parquet can skip pages by. Rows without one meet it."""
+        runs = (f"({column} >= {first}L AND {column} <= {last}L)" for first, last in self.runs)
+        return F.expr(" OR ".join([*runs, f"{column} IS NULL"]))
+
+
+def checked_day(day: str) -> str:
+    if not re.fullmatch("[0-9]{8}", day):
+        raise ValueError(f"a day is written yyyyMMdd, not {day!r}")
+    return day
+
+
+def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders ``column=value`` below a path, by value."""
+    names = SharedPath(spark, path).names()
+    return {name.partition("=")[2]: f"{path}/{name}" for name in names if "=" in name}
 
 
 def read_folders(spark: SparkSession, table: str, folders: list[str], schema: str) -> DataFrame:
@@ -36,7 +104,9 @@ def read_folders(spark: SparkSession, table: str, folders: list[str], schema: st
 
 
 def read_partitions(
-    spark: SparkSession, table: str, schema: str, values: Collection[str] | None = None
+    spark: SparkSession, table: str, schema: str, values: Container[str] | None = None
 ) -> DataFrame:
     """A partitioned table, or its outermost partitions with these values. It need not exist yet."""
-    return read_folders(spark, table, partition_folders(spark, table, values), schema)
+    stored = partition_folders(spark, table).items()
+    folders = [folder for value, folder in stored if values is None or value in values]
+    return read_folders(spark, table, folders, schema)

@@ -1,4 +1,10 @@
-"""Reading an archive of messages as a stream, to backfill a streaming job."""
+"""Reading an archive of messages as a stream, to backfill a streaming job.
+
+A file stream never splits a file between batches. So files are streamed where they lie, except
+that one which is larger than a batch is first cut into pieces by a stream of its own. Spark's
+checkpoints record which files were read and which were cut, so every start takes up the files that
+are new, however many there are and whatever their times.
+"""
 
 from __future__ import annotations
 
@@ -7,68 +13,71 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.files import SharedPath
+from dnsrollup.files import SharedPath, remembered
 from dnsrollup.sources.messages import MessageFiles
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
 
-_SMALLEST_FILE_BYTES = 512 << 10
-_LARGEST_FILE_BYTES = 256 << 20
+_SMALLEST_PIECE_BYTES = 512 << 10
+# A file may exceed a batch by this factor and still be read whole.
+_LEEWAY = 1.25
 
 
-def replay_source(
-    spark: SparkSession,
-    archive: str,
-    staging: str,
-    batches: int = DEFAULT_BATCHES,
-    in_arrival_order: bool = False,
-) -> MessageFiles:
-    """A source that delivers the archive in about ``batches`` batches.
+class Replayed:
+    """An archive as a stream of about ``batches`` batches, or more if they would be too large.
 
-    A file stream never splits a file between batches. An archive with enough files is read in
-    place. One with too few, or one that has to come in arrival order, is first copied to
-    ``staging``; a restart finds the copy and does not make it again.
+    ``folder`` keeps the pieces, and the size above which files are cut; the first start fixes that.
     """
-    if batches < 1:
-        raise ValueError("a replay needs at least one batch")
-    ready = SharedPath(spark, f"{staging}/_READY")
-    if not ready.exists():
-        messages = MessageFiles(archive).read(spark)
-        files = len(messages.inputFiles())
-        if files >= max(batches, 2) and not in_arrival_order:
-            return MessageFiles(archive, math.ceil(files / batches))
-        files_per_batch = _files_for(spark, SharedPath(spark, archive).size() / batches)
-        _stage(messages, staging, batches * files_per_batch, in_arrival_order)
-        ready.touch()
-    return MessageFiles(staging, math.ceil(len(_parts(spark, staging)) / batches))
-
-
-def _files_for(spark: SparkSession, batch_bytes: float) -> int:
-    """Enough files for a batch to keep the cores busy, but none tiny or huge."""
-    busy = min(int(batch_bytes // _SMALLEST_FILE_BYTES), spark.sparkContext.defaultParallelism)
-    return max(busy, math.ceil(batch_bytes / _LARGEST_FILE_BYTES), 1)
-
-
-def _stage(messages: DataFrame, staging: str, files: int, in_arrival_order: bool) -> None:
-    if in_arrival_order:
-        # The row index lets a burst with one arrival time spread over several files.
-        order = ("arrived_at", F.col("_metadata.row_index"))
-        writer = messages.repartitionByRange(files, *order).write
-    else:
-        writer = messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / files))
-    writer.mode("overwrite").parquet(staging)
-    if not _date_files_by_name(messages.sparkSession, staging) and in_arrival_order:
-        raise OSError(f"an ordered replay needs settable file times, which {staging} lacks")
-
-
-def _date_files_by_name(spark: SparkSession, folder: str) -> bool:
-    """Make file times, which order a file stream, follow the file names. False if they cannot."""
-    parts = [SharedPath(spark, f"{folder}/{name}") for name in _parts(spark, folder)]
-    start = (SharedPath(spark, folder).modified() // 1000 - len(parts)) * 1000
-    for position, part in enumerate(parts):
-        part.set_modified(start + position * 1000)
-    return not parts or parts[0].modified() == start
-
-
-def _parts(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in SharedPath(spark, folder).names() if name.startswith("part-")]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        archive: str,
+        folder: str,
+        batches: int = DEFAULT_BATCHES,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
+    ) -> None:
+        if batches < 1 or max_batch_bytes < 1:
+            raise ValueError("a replay needs at least one batch, of at least one byte")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(archive)
+        batch_bytes = min(math.ceil(_bytes(files) / batches) or max_batch_bytes, max_batch_bytes)
+        whole_bytes = int(remembered(spark, f"{folder}/whole", str(int(batch_bytes * _LEEWAY))))
+        per_batch = min(batch_bytes // _SMALLEST_PIECE_BYTES, spark.sparkContext.defaultParallelism)
+
+        self._spark = spark
+        self._archive = MessageFiles(archive, bytes_per_batch=batch_bytes)
+        self._pieces = MessageFiles(f"{folder}/pieces", files_per_batch=max(per_batch, 1))
+        self._is_large = F.col("_metadata.file_size") > whole_bytes
+        SharedPath(spark, self._pieces.path).create_folder()
+        if large_bytes := _bytes(files.where(F.col("length") > whole_bytes)):
+            self._cut_large_files(math.ceil(large_bytes / batch_bytes), f"{folder}/cutting")
+
+    def stream(self) -> DataFrame:
+        """The messages, each with the ``file`` or piece that it is delivered in."""
+        return self._joined(self._archive.stream(self._spark), self._pieces.stream(self._spark))
+
+    def read(self) -> DataFrame:
+        """The same rows as a table."""
+        return self._joined(self._archive.read(self._spark), self._pieces.read(self._spark))
+
+    def _joined(self, archived: DataFrame, pieces: DataFrame) -> DataFrame:
+        file = F.col("_metadata.file_path").alias("file")
+        return archived.where(~self._is_large).select("*", file).union(pieces.select("*", file))
+
+    def _cut_large_files(self, batches: int, checkpoint: str) -> None:
+        at_once = MessageFiles(self._archive.path)
+        rows = at_once.read(self._spark).where(self._is_large).count()
+        (
+            at_once.stream(self._spark)
+            .where(self._is_large)
+            .writeStream.option("checkpointLocation", checkpoint)
+            .option("maxRecordsPerFile", math.ceil(rows / (batches * self._pieces.files_per_batch)))
+            .trigger(availableNow=True)
+            .start(self._pieces.path, format="parquet")
+            .awaitTermination()
+        )
+
+
+def _bytes(files: DataFrame) -> int:
+    return files.agg(F.sum("length")).first()[0] or 0

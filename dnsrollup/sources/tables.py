@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed, LineRules
-from dnsrollup.files import SharedPath
+
+_RANGES = "int_startip BIGINT, int_endip BIGINT, user_type STRING, location_code INT"
 
 SCHEMAS = {
     "dns_messages": (
@@ -14,7 +14,8 @@ SCHEMAS = {
         " msg_key STRING, log_line STRING"
     ),
     "stored_counters": "row_key STRING, cnt_text STRING, day_text STRING",
-    "ip_ranges": "int_startip BIGINT, int_endip BIGINT, user_type STRING, location_code INT",
+    "ip_ranges": _RANGES,
+    "ip_ranges_edited": _RANGES,
     "job_settings": (
         "topic STRING, prov_long_id STRING, consumer_group STRING, field_delimiter STRING,"
         " min_fields INT, field_patterns ARRAY<STRING>, batch_seconds INT"
@@ -33,11 +34,6 @@ SCHEMAS = {
 # The columns that identify a message. Rows that agree in them are copies of each other.
 MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 
-MAX_FEEDS = 10_000
-
-_TRIVIAL_BYTES = 1 << 20
-_BUSY_BYTES_PER_CORE = 2 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -48,22 +44,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but a table of a few megabytes is dealt out to all cores.
-
-    Spark reads such a table in one or two tasks, and parsing a row costs several times as much as
-    moving it. A table large enough to occupy the cores by itself is never shuffled here.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    large_enough = cores * _BUSY_BYTES_PER_CORE
-    size = SharedPath(spark, table_path(data_dir, name)).size_up_to(large_enough)
-    if not _TRIVIAL_BYTES < size < large_enough:
-        return rows
-    tasks = min(cores, 4 * size // _TRIVIAL_BYTES)
-    return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))
-
-
 def read_as(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet files with the declared columns, in that order, however they are partitioned."""
     return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
@@ -77,12 +57,8 @@ def column_names(schema: str) -> list[str]:
 def load_feeds(job_settings: DataFrame) -> list[Feed]:
     """The settings table as configuration objects, by topic.
 
-    Settings become literals of the plan, so that patterns are compiled once and the province
-    filter reaches the range source.
+    Line rules become literals of the plan, so that each distinct pattern is compiled once.
     """
-    rows = job_settings.take(MAX_FEEDS + 1)
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"one job handles at most {MAX_FEEDS} feeds; split the settings table")
     return [
         Feed(
             topic=row.topic,
@@ -91,5 +67,5 @@ def load_feeds(job_settings: DataFrame) -> list[Feed]:
             consumer_group=row.consumer_group,
             batch_seconds=row.batch_seconds,
         )
-        for row in sorted(rows, key=lambda row: row.topic)
+        for row in sorted(job_settings.collect(), key=lambda row: row.topic)
     ]

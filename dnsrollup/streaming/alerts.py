@@ -1,4 +1,4 @@
-"""Alert tables. Each batch revises only the keys it touches, from the days that hold them."""
+"""Alert tables. Each batch revises only the keys it touches, from the slots that hold them."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.functions.domains import parent_names
-from dnsrollup.functions.times import HOUR, MINUTE, period_start
+from dnsrollup.functions.times import HOUR, MINUTE, SLOT, period_number, period_start
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.operators.sites import SiteRules
-from dnsrollup.operators.validation import check_lines
 from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
-from dnsrollup.plans.scratch import materialize
+from dnsrollup.plans.scratch import Scratch, materialize
 from dnsrollup.sinks.ledger import Ledger, UpsertTable, merge_by
 from dnsrollup.sinks.tables import write_once
 from dnsrollup.sources.tables import MESSAGE_ID
@@ -48,7 +47,7 @@ class RejectRateAlerts(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         hour_start = period_start(F.col("arrived_at"), HOUR).alias("hour_start")
-        return check_lines(messages).select("topic", hour_start, "reject_reason")
+        return self.check(messages).select("topic", hour_start, "reject_reason")
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         counts = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS lines"))
@@ -99,6 +98,7 @@ class FloodAlerts(StreamJob):
                 unanswered="sum(unanswered)",
             ),
             day_column="day",
+            slot=period_number(F.col("minute_start"), SLOT),
         )
         self.alerts = UpsertTable(
             spark,
@@ -109,7 +109,8 @@ class FloodAlerts(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         minute_start = period_start(F.col("event_time"), MINUTE).alias("minute_start")
-        return to_lookups(messages).select("client", "domain", "day", minute_start, "is_unanswered")
+        lookups = to_lookups(self.check(messages))
+        return lookups.select("client", "domain", "day", minute_start, "is_unanswered")
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         names = rows.groupBy("client", "domain", "day", "minute_start").agg(
@@ -136,7 +137,8 @@ class NewDomains(StreamJob):
     """Reports the first lookup of every domain that is not among the ``known`` ones.
 
     The known domains are stored on the first start. A batch writes the domains that it is the
-    first to bring, and corrects a report only if it holds an earlier arrival.
+    first to bring, and corrects a report only if it holds an earlier arrival. Its own domains are
+    sent to the stored ones where they are few enough, so that those are read but not shuffled.
     """
 
     _ORDER = ("arrived_at", *MESSAGE_ID)
@@ -152,18 +154,23 @@ class NewDomains(StreamJob):
         self.reports = Ledger(spark, f"{path}/reports", self._SCHEMA, self._first_lookups)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        lookups = to_lookups(messages).selectExpr("*", "NOT is_unanswered AS answered")
+        lookups = to_lookups(self.check(messages)).selectExpr("*", "NOT is_unanswered AS answered")
         return lookups.select("domain", *self._ORDER, *self._DETAILS)
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         order = f"struct({', '.join(self._ORDER)})"
-        reported = self.reports.rows().selectExpr("domain AS reported", f"{order} AS reported_as")
-        news = (
-            self._first_lookups(rows)
-            .join(self._known, "domain", "left_anti")
-            .join(reported, F.expr(f"reported = domain AND reported_as <= {order}"), "left_anti")
+        scratch = Scratch(self.spark)
+        firsts = scratch.materialize(self._first_lookups(rows), "first-lookups")
+        asked = broadcast_if_small(firsts.select("domain"))
+        reported = self.reports.rows().join(asked, "domain", "left_semi")
+        known = self._known.join(asked, "domain", "left_semi")
+        news = firsts.join(known, "domain", "left_anti").join(
+            reported.selectExpr("domain AS reported", f"{order} AS reported_as"),
+            F.expr(f"reported = domain AND reported_as <= {order}"),
+            "left_anti",
         )
         self.reports.add(load, news)
+        scratch.free()
 
     def read(self) -> DataFrame:
         return self.reports.read().drop("partition_id", "msg_offset")
@@ -197,7 +204,7 @@ class WatchlistHits(StreamJob):
         self._hits = Ledger(spark, f"{path}/hits", self._SCHEMA, merge)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return to_lookups(messages).selectExpr(
+        return to_lookups(self.check(messages)).selectExpr(
             "client", "domain", "1 AS hits", "event_time AS first_time", "event_time AS last_time"
         )
 

@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dnsrollup.files import SharedPath
-from dnsrollup.sources.replay import DEFAULT_BATCHES, replay_source
+from dnsrollup.feeds import Feed
+from dnsrollup.files import remembered
+from dnsrollup.operators.validation import check_feed_lines, check_lines, require_usable
+from dnsrollup.sources.messages import MessageFiles, MessageSource
+from dnsrollup.sources.replay import DEFAULT_BATCHES, MAX_BATCH_BYTES, Replayed
+
+
+@runtime_checkable
+class Compactable(Protocol):
+    def compact(self) -> list[str]: ...
 
 
 class StreamJob(ABC):
-    """A consumer of the message stream, with its tables and its checkpoint under ``path``."""
+    """A consumer of the message stream, with its tables and its checkpoints under ``path``.
 
-    needs_arrival_order = False
+    With ``feeds``, it reads their topics, each under its own rules; otherwise it reads all topics
+    under the standard ones. A replay and a live run have a checkpoint each and share the tables.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, feeds: Sequence[Feed] | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.feeds = feeds
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -35,18 +49,56 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result of all batches so far."""
 
-    def start(self, messages: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+    def follow(self, feeds: Sequence[Feed]) -> None:
+        """Read these feeds from now on. Rules that cannot be applied raise ``ValueError``."""
+        require_usable(self.spark, feeds)
+        self.feeds = feeds
+
+    def check(self, messages: DataFrame) -> DataFrame:
+        """The lines, split and checked by the rules in force."""
+        if self.feeds is None:
+            return check_lines(messages)
+        return check_feed_lines(messages, self.feeds)
+
+    def start(self, source: MessageSource, every_seconds: int | None = None) -> StreamingQuery:
         """Continue from the checkpoint, with a batch ``every_seconds``.
 
         Without an interval, the query works off what is available and stops.
         """
+        if isinstance(source, MessageFiles):
+            self._claim(source.path, "live")
+        return self._start(source.stream(self.spark), f"{self.path}/checkpoint", every_seconds)
+
+    def replay(
+        self, archive: str, batches: int = DEFAULT_BATCHES, max_batch_bytes: int = MAX_BATCH_BYTES
+    ) -> DataFrame:
+        """Stream the files of an archive that were not replayed before, and return the result."""
+        self._claim(archive, "replayed")
+        folder = f"{self.path}/replay"
+        source = Replayed(self.spark, archive, folder, batches, max_batch_bytes)
+        self._replay(source, f"{folder}/checkpoint")
+        return self.read()
+
+    def compact(self) -> list[str]:
+        """Merge the loads of each of the job's tables, and return the folders now obsolete."""
+        tables = (member for member in vars(self).values() if isinstance(member, Compactable))
+        return [folder for table in tables for folder in table.compact()]
+
+    def _replay(self, source: Replayed, checkpoint: str) -> None:
+        self._start(source.stream(), checkpoint, None).awaitTermination()
+
+    def _start(
+        self, messages: DataFrame, checkpoint: str, every_seconds: int | None
+    ) -> StreamingQuery:
         trigger = (
             {"processingTime": f"{every_seconds} seconds"}
             if every_seconds
             else {"availableNow": True}
         )
-        checkpoint = f"{self.path}/checkpoint"
-        name = _stream_name(self.spark, checkpoint)
+        if self.feeds is not None:
+            messages = messages.where(F.col("topic").isin([feed.topic for feed in self.feeds]))
+        # Batch numbers start again with a new checkpoint, whose batches must not pass for replays.
+        name = remembered(self.spark, f"{checkpoint}/name", uuid.uuid4().hex)
         return (
             self.prepare(messages)
             .writeStream.foreachBatch(lambda rows, number: self.add_batch(f"{name}-{number}", rows))
@@ -55,23 +107,12 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, archive: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Stream an archive of messages to its end, and return the result."""
-        staging = f"{self.path}/replay"
-        source = replay_source(self.spark, archive, staging, batches, self.needs_arrival_order)
-        self.start(source.stream(self.spark)).awaitTermination()
-        return self.read()
-
-
-def _stream_name(spark: SparkSession, checkpoint: str) -> str:
-    """A name that lives as long as the checkpoint.
-
-    Batch numbers start again with a new checkpoint, and its batches must not pass for replays.
-    """
-    folder = f"{checkpoint}/name"
-    if not SharedPath(spark, folder).names():
-        SharedPath(spark, f"{folder}/{uuid.uuid4().hex}").touch()
-    return SharedPath(spark, folder).names()[0]
+    def _claim(self, files: str, use: str) -> None:
+        """Neither checkpoint knows what the other has read, so a folder serves one of them."""
+        digest = hashlib.sha256(files.rstrip("/").encode()).hexdigest()
+        earlier = remembered(self.spark, f"{self.path}/sources/{digest}", use)
+        if earlier != use:
+            raise ValueError(f"{files} is a {earlier} source of this job; it would count twice")
 
 
 @contextmanager

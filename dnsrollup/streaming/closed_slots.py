@@ -7,24 +7,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.files import SharedPath
 from dnsrollup.functions.times import (
     DAY,
     MINUTE,
     SLOT,
     day_of_digits,
     epoch_seconds,
+    period_number,
     slot_start,
     time_at,
 )
 from dnsrollup.operators.address_plan import AddressPlan
 from dnsrollup.operators.counting import DIMENSIONS, countable
-from dnsrollup.operators.validation import check_lines
 from dnsrollup.plans.columns import with_computed
+from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
+from dnsrollup.plans.scratch import materialize
 from dnsrollup.sinks.ledger import Ledger, merge_by
 from dnsrollup.sinks.tables import write_partitions
-from dnsrollup.sources.partitions import MAX_LISTED_DAYS, read_partitions
-from dnsrollup.sources.replay import DEFAULT_BATCHES
+from dnsrollup.sources.partitions import Days, Slots, read_partitions
+from dnsrollup.sources.replay import Replayed
 from dnsrollup.sources.tables import MESSAGE_ID
 from dnsrollup.streaming.base import StreamJob, cached
 
@@ -34,7 +35,6 @@ _DIVERTED = (
     "topic STRING, partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP_NTZ, "
     + ", ".join(f"{name} STRING" for name in (*DIMENSIONS, "reason", "batch"))
 )
-_LAST_SECOND_OF_9999 = 253_402_300_799
 
 
 class ClosedSlots(StreamJob):
@@ -45,9 +45,11 @@ class ClosedSlots(StreamJob):
     it has an ``impossible_time``, arrived ``too_late``, or is read after its slot was
     ``already_published``. The last happens only if the source is out of arrival order by more than
     ``disorder_seconds``, for which publishing is held back.
-    """
 
-    needs_arrival_order = True
+    In a replay, the clock never passes the first arrival of a file that is still to come, so files
+    may come in any order. Its end publishes the slots that are open, and no others; the job can go
+    on from there.
+    """
 
     def __init__(
         self,
@@ -67,15 +69,21 @@ class ClosedSlots(StreamJob):
             f"{_TOTALS}, day STRING",
             merge_by([*_KEYS, "day"], cnt="sum(cnt)"),
             day_column="day",
+            slot=period_number(F.col("slot_start"), SLOT),
         )
         self._published = Ledger(spark, f"{path}/published", _TOTALS, lambda totals: totals)
-        # An empty file SECOND_LOAD says that the load published the slots starting by that second.
-        self._horizons = f"{path}/horizons"
+        self._published_at_end = Ledger(spark, f"{path}/at_end", _TOTALS, lambda totals: totals)
+        self._files_read = Ledger(spark, f"{path}/files", "file STRING", lambda files: files)
+        self._first_arrivals: DataFrame | None = None
+        # The slots that start by this second have been published.
+        latest = merge_by([], second="max(second)")
+        self._horizons = Ledger(spark, f"{path}/horizon", "second BIGINT", latest)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        records = countable(check_lines(messages), self._plan)
+        records = countable(self.check(messages), self._plan)
+        origin = [] if self._first_arrivals is None else ["file"]
         return with_computed(
-            records.select(*MESSAGE_ID, "arrived_at", *DIMENSIONS),
+            records.select(*MESSAGE_ID, "arrived_at", *DIMENSIONS, *origin),
             slot_start=slot_start(F.col("hour"), F.col("slot")),
         )
 
@@ -85,51 +93,76 @@ class ClosedSlots(StreamJob):
         reason = (
             F.when(start.isNull(), "impossible_time")
             .when(arrival >= start + self._open_seconds, "too_late")
-            .when(start <= horizon, "already_published")
+            .when((start <= horizon) | F.col("was_closed"), "already_published")
         )
-        with cached(rows.withColumn("reason", reason)) as records:
+        judged = self._with_closed_at_end(rows, horizon).withColumn("reason", reason)
+        with cached(judged.drop("was_closed")) as records:
             diverted = records.where("reason IS NOT NULL").withColumn("batch", F.lit(load))
-            write_partitions(diverted, f"{self.path}/diverted", "batch")
+            write_partitions(diverted.drop("file"), f"{self.path}/diverted", "batch")
             in_time = records.where("reason IS NULL").withColumn("day", day_of_digits("hour"))
             self._open.add(load, in_time.groupBy(*_KEYS, "day").agg(F.expr("count(*) AS cnt")))
-            clock = records.agg(F.max(arrival)).first()[0]
+            clock = self._clock_after(load, records)
         if clock is not None:
             self._publish(load, horizon, clock - self._held_seconds)
 
     def close_all(self) -> None:
-        """End the stream for good: publish the slots that are still open."""
-        load = "end-of-stream"
-        self._publish(load, self._horizon_before(load), _LAST_SECOND_OF_9999)
-
-    def replay(self, archive: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        super().replay(archive, batches)
-        self.close_all()
-        return self.read()
+        """Publish the slots that are open now. Slots that have no record yet stay as they are."""
+        horizon = self._horizon_before(None)
+        rows = self._open.rows(Days(first=_day_at(horizon + 1)))
+        load = f"end-after-{self._open.load_count()}"
+        self._published_at_end.add(load, self._unpublished_totals(rows, horizon))
 
     def read(self) -> DataFrame:
-        return self._published.read()
+        return self._published.read().union(self._published_at_end.read())
 
     def diverted(self) -> DataFrame:
         """The records that were not counted, with their ``reason``."""
         return read_partitions(self.spark, f"{self.path}/diverted", _DIVERTED)
 
-    def _horizon_before(self, load: str) -> int:
-        marks = (name.split("_", 1) for name in SharedPath(self.spark, self._horizons).names())
-        return max((int(second) for second, by in marks if by != load), default=-1)
+    def _replay(self, source: Replayed, checkpoint: str) -> None:
+        first = epoch_seconds(F.min("arrived_at")).alias("second")
+        self._first_arrivals = materialize(source.read().groupBy("file").agg(first), "files")
+        try:
+            super()._replay(source, checkpoint)
+            self._files_read.add(f"end-{self._files_read.load_count()}", self._unread_files())
+        finally:
+            self._first_arrivals = None
+        self.close_all()
+
+    def _clock_after(self, load: str, records: DataFrame) -> int | None:
+        latest = records.agg(epoch_seconds(F.max("arrived_at"))).first()[0]
+        if latest is None or self._first_arrivals is None:
+            return latest
+        self._files_read.add(load, records.select("file").distinct())
+        return self._unread_files().agg(F.least(F.min("second"), F.lit(latest))).first()[0]
+
+    def _unread_files(self) -> DataFrame:
+        return self._first_arrivals.join(self._files_read.rows(), "file", "left_anti")
+
+    def _horizon_before(self, load: str | None) -> int:
+        return self._horizons.rows(before=load).agg(F.expr("coalesce(max(second), -1)")).first()[0]
 
     def _publish(self, load: str, horizon: int, new_horizon: int) -> None:
         if new_horizon <= horizon:
             return
-        closing = self._open.rows(_days_between(horizon + 1, new_horizon)).where(
-            F.col("slot_start").between(time_at(horizon + 1), time_at(new_horizon))
-        )
-        self._published.add(load, self._open.merged(closing))
-        SharedPath(self.spark, f"{self._horizons}/{new_horizon}_{load}").touch()
-
-
-def _days_between(first_second: int, last_second: int) -> list[str] | None:
-    """The days from one second to another; ``None``, for any day, if they are too many."""
-    numbers = range(first_second // DAY, last_second // DAY + 1)
-    if len(numbers) > MAX_LISTED_DAYS:
-        return None
-    return [f"{date(1970, 1, 1) + timedelta(days=number):%Y%m%d}" for number in numbers]
+        days = Days(_day_at(horizon + 1), _day_at(new_horizon))
+        slots = Slots(days, [((horizon + 1) // SLOT, new_horizon // SLOT)])
+        closing = self._open.rows_around(slots).where(F.col("slot_start") <= time_at(new_horizon))
+        self._published.add(load, self._unpublished_totals(closing, horizon))
+        self._horizons.add(load, self.spark.sql(f"SELECT {new_horizon} AS second"))
+
+    def _unpublished_totals(self, rows: DataFrame, horizon: int) -> DataFrame:
+        later = rows.where(F.col("slot_start") > time_at(horizon))
+        return self._open.merged(self._with_closed_at_end(later, horizon).where("NOT was_closed"))
+
+    def _with_closed_at_end(self, rows: DataFrame, horizon: int) -> DataFrame:
+        """Add ``was_closed``: the end of a replay has published this slot ahead of the clock."""
+        if not self._published_at_end.load_count():
+            return rows.withColumn("was_closed", F.lit(False))
+        ahead = self._published_at_end.rows().where(F.col("slot_start") > time_at(horizon))
+        closed = broadcast_if_small(ahead.selectExpr("slot_start", "true AS was_closed").distinct())
+        return join_hot_keys(rows, closed, ["slot_start"], "left").fillna({"was_closed": False})
+
+
+def _day_at(second: int) -> str:
+    return f"{date(1970, 1, 1) + timedelta(days=second // DAY):%Y%m%d}"

@@ -12,7 +12,6 @@ from dnsrollup.functions.times import SLOT, hour_text, period_start, slot_of_min
 from dnsrollup.operators.address_plan import AddressPlan
 from dnsrollup.operators.counting import DIMENSIONS, count_slots, countable, with_keys
 from dnsrollup.operators.sites import SiteRules
-from dnsrollup.operators.validation import check_feed_lines, check_lines
 from dnsrollup.sinks.cells import CellLayout, CellStore, as_cells
 from dnsrollup.sinks.counters import CounterTable
 from dnsrollup.sinks.ledger import Ledger, merge_by
@@ -36,16 +35,15 @@ class RunningCounts(StreamJob):
         cell_store: CellStore | None = None,
         cell_layout: CellLayout | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, feeds)
         self.counters = CounterTable(spark, f"{path}/counters")
-        self._feeds = feeds
-        self._plan = AddressPlan(ip_ranges, feeds)
+        self.plan = AddressPlan(ip_ranges, feeds)
         self._sites = sites
         self._cell_store = cell_store
         self._cell_layout = cell_layout or CellLayout()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return countable(check_feed_lines(messages, self._feeds), self._plan).select(*DIMENSIONS)
+        return countable(self.check(messages), self.plan).select(*DIMENSIONS)
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         has_counts = self.counters.add(load, with_keys(count_slots(rows), self._sites))
@@ -78,7 +76,7 @@ class SlotLateness(StreamJob):
         self._totals = Ledger(spark, f"{path}/totals", self._SCHEMA, merge)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return countable(check_lines(messages), self._plan).select(*self._SLOT, "arrived_at")
+        return countable(self.check(messages), self._plan).select(*self._SLOT, "arrived_at")
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         arrival = F.col("last_arrived_at")

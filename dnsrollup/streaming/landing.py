@@ -6,18 +6,19 @@ partition there, which a replayed batch writes again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed
-from dnsrollup.functions.times import day_text
-from dnsrollup.operators.validation import check_feed_lines, check_lines, passing
+from dnsrollup.functions.times import SLOT, day_text, period_number
+from dnsrollup.operators.validation import passing
 from dnsrollup.sinks.ledger import Ledger, merge_by
-from dnsrollup.sinks.tables import write_partitions
-from dnsrollup.sources.partitions import listed_days, read_partitions
-from dnsrollup.sources.tables import MESSAGE_ID, SCHEMAS
+from dnsrollup.sinks.tables import clustered, write_partitions
+from dnsrollup.sources.messages import with_checked_ids
+from dnsrollup.sources.partitions import SMALL_PAGES, Slots, read_partitions
+from dnsrollup.sources.tables import MESSAGE_ID, SCHEMAS, column_names
 from dnsrollup.streaming.base import StreamJob, cached
 
 
@@ -62,8 +63,7 @@ class SourceIntake(StreamJob):
 class CheckResults(StreamJob):
     """Writes passing lines to ``correct`` and failing ones, with their reason, to ``error``.
 
-    With ``feeds``, their topics are checked by their own rules; otherwise all topics are, by the
-    standard ones. The files per batch can be set for each folder; by default each task writes one.
+    The files per batch can be set for each folder; by default each task writes one.
     """
 
     _SCHEMA = (
@@ -79,13 +79,11 @@ class CheckResults(StreamJob):
         correct_files: int | None = None,
         error_files: int | None = None,
     ) -> None:
-        super().__init__(spark, path)
-        self._feeds = feeds
+        super().__init__(spark, path, feeds)
         self._files = {"correct": correct_files, "error": error_files}
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        checked = check_feed_lines(messages, self._feeds) if self._feeds else check_lines(messages)
-        return checked.select(*MESSAGE_ID, "reject_reason", "log_line")
+        return self.check(messages).select(*MESSAGE_ID, "reject_reason", "log_line")
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         with cached(rows):
@@ -111,7 +109,7 @@ class LogArchive(StreamJob):
     """Keeps every message exactly once, partitioned by the day it arrived.
 
     A copy has the arrival time of its original, so the archive itself is the only state needed: a
-    batch is compared with the ids stored for its own days, however long ago they were written.
+    batch is compared with the ids stored for its own five minutes, however long ago that was.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -119,26 +117,26 @@ class LogArchive(StreamJob):
         self.archive_path = f"{path}/dns_messages.parquet"
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("arrival_day", day_text(F.col("arrived_at")))
+        stored = with_checked_ids(messages).select(*column_names(SCHEMAS["dns_messages"]))
+        arrival = F.col("arrived_at")
+        return stored.withColumns(
+            {"arrival_slot": period_number(arrival, SLOT), "arrival_day": day_text(arrival)}
+        )
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
-        # A batch covers few blocks of offsets, so this keeps most of a day out of the shuffle.
-        block = ["topic", "partition_id", "msg_offset >> 12 AS block"]
         with cached(rows):
-            nearby = (
-                self._stored(listed_days(rows.select("arrival_day")))
-                .where(F.col("batch") != load)
-                .selectExpr(*block, "msg_offset")
-                .join(rows.selectExpr(*block).distinct(), [*block[:2], "block"], "left_semi")
-            )
-            fresh = rows.distinct().join(nearby, list(MESSAGE_ID), "left_anti")
-            write_partitions(
-                fresh.withColumn("batch", F.lit(load)), self.archive_path, "arrival_day", "batch"
-            )
+            slots = Slots.of(rows, "arrival_day", "arrival_slot")
+            nearby = self._stored(slots.days).where(slots.cover("arrival_slot"))
+            earlier = nearby.where(F.col("batch") != load).select(*MESSAGE_ID)
+            fresh = rows.distinct().join(earlier, list(MESSAGE_ID), "left_anti")
+            folders = ["arrival_day", "batch"]
+            fresh = clustered(fresh, "arrival_day").withColumn("batch", F.lit(load))
+            in_order = fresh.sortWithinPartitions(*folders, "arrival_slot")
+            write_partitions(in_order, self.archive_path, *folders, cluster=False, **SMALL_PAGES)
 
     def read(self) -> DataFrame:
-        return self._stored().drop("batch")
+        return self._stored().drop("arrival_slot", "batch")
 
-    def _stored(self, days: set[str] | None = None) -> DataFrame:
-        schema = f"{SCHEMAS['dns_messages']}, arrival_day STRING, batch STRING"
+    def _stored(self, days: Container[str] | None = None) -> DataFrame:
+        schema = f"{SCHEMAS['dns_messages']}, arrival_slot BIGINT, arrival_day STRING, batch STRING"
         return read_partitions(self.spark, self.archive_path, schema, days)

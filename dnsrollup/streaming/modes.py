@@ -1,38 +1,59 @@
-"""The two ways to feed a streaming job."""
+"""The ways to run a streaming job."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from dnsrollup.feeds import Feed
 from dnsrollup.sources.messages import MessageSource
-from dnsrollup.sources.replay import DEFAULT_BATCHES
+from dnsrollup.sources.replay import DEFAULT_BATCHES, MAX_BATCH_BYTES
 from dnsrollup.streaming.base import StreamJob
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Stream the archived log to its end, in about this many batches."""
+    """Stream the archived log to its end: in about this many batches, or more of that size."""
 
     batches: int = DEFAULT_BATCHES
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
     def run(self, job: StreamJob, archive: str) -> DataFrame:
-        return job.replay(archive, self.batches)
+        return job.replay(archive, self.batches, self.max_batch_bytes)
 
 
 @dataclass(frozen=True)
 class Live:
-    """Read a source instead: until stopped or, without an interval, until caught up."""
+    """Read a source instead: until stopped or, without an interval, until caught up.
+
+    With ``feeds``, only their topics are read, each under its own rules.
+    """
 
     source: MessageSource
     every_seconds: int | None = None
+    feeds: Sequence[Feed] | None = None
 
     def run(self, job: StreamJob, archive: str) -> DataFrame:
-        job.start(self.source.stream(job.spark), self.every_seconds).awaitTermination()
+        if self.feeds is not None:
+            job.follow(self.feeds)
+        job.start(self.source, self.every_seconds).awaitTermination()
         return job.read()
 
 
-Mode = Replay | Live
+@dataclass(frozen=True)
+class Compact:
+    """Read nothing, but merge the loads of a stopped job's tables.
+
+    The result lists each ``obsolete_folder``, which may go once no running reader needs it.
+    """
+
+    def run(self, job: StreamJob, archive: str) -> DataFrame:
+        folders = [(folder,) for folder in job.compact()]
+        return job.spark.createDataFrame(folders, "obsolete_folder STRING")
+
+
+Mode = Replay | Live | Compact
 
 REPLAY = Replay()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.functions.times import MINUTE, day_text, time_at
+from dnsrollup.functions.times import MINUTE, SLOT, time_at
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.sinks.ledger import Ledger, merge_by
-from dnsrollup.sources.partitions import listed_days
+from dnsrollup.sources.messages import with_checked_ids
+from dnsrollup.sources.partitions import Slots
 from dnsrollup.sources.tables import MESSAGE_ID
 from dnsrollup.streaming.base import StreamJob, cached
 
@@ -33,6 +34,7 @@ class FailureRecovery(StreamJob):
             "client STRING, domain STRING, minute BIGINT, seconds BIGINT, day STRING",
             merge_by([*_MINUTE, "day"], seconds="bit_or(seconds)"),
             day_column="day",
+            slot=F.expr(f"minute * {MINUTE} DIV {SLOT}"),
         )
         self._failures = Ledger(
             spark,
@@ -41,10 +43,11 @@ class FailureRecovery(StreamJob):
             " second BIGINT, day STRING, recovered_after BIGINT",
             merge_by(_FAILURE, recovered_after="min(recovered_after)"),
             day_column="day",
+            slot=F.expr(f"second DIV {SLOT}"),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return to_lookups(messages).select(*_FAILURE, "is_unanswered")
+        return to_lookups(self.check(with_checked_ids(messages))).select(*_FAILURE, "is_unanswered")
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         with cached(rows):
@@ -57,11 +60,11 @@ class FailureRecovery(StreamJob):
             new_successes = self._successes.load_rows(load)
             new_failures = rows.where("is_unanswered").select(*_FAILURE)
 
-            ahead = _days_of(new_failures, "second", f"second + {self._within}")
+            ahead = Slots.between(new_failures, "second", f"second + {self._within}")
             opens = f"minute * {MINUTE}"
-            behind = _days_of(new_successes, f"{opens} - {self._within}", opens)
-            found = self._waits(new_failures, self._successes.rows(ahead), "left").union(
-                self._waits(self._failures.rows(behind, before=load), new_successes, "inner")
+            behind = Slots.between(new_successes, f"{opens} - {self._within}", opens)
+            found = self._waits(new_failures, self._successes.rows_around(ahead), "left").union(
+                self._waits(self._failures.rows_around(behind, before=load), new_successes, "inner")
             )
             self._failures.add(load, self._failures.merged(found))
 
@@ -85,9 +88,3 @@ class FailureRecovery(StreamJob):
                 f"bigint(if(later != 0 AND wait <= {self._within}, wait, NULL)) AS recovered_after",
             )
         )
-
-
-def _days_of(rows: DataFrame, first: str, last: str) -> set[str] | None:
-    """The days from one second to another, for every row."""
-    dates = F.sequence(*(time_at(F.expr(second)).cast("date") for second in (first, last)))
-    return listed_days(rows.select(F.explode(dates).alias("date")).select(day_text(F.col("date"))))

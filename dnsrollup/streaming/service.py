@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dnsrollup.operators.delivery import last_commits, start_positions
 from dnsrollup.operators.sites import SiteRules
-from dnsrollup.operators.validation import vet_feeds
+from dnsrollup.operators.validation import require_usable
 from dnsrollup.settings import StreamSettings
 from dnsrollup.sinks.cells import FolderCellStore
+from dnsrollup.sources.messages import MessageFiles
 from dnsrollup.sources.tables import SCHEMAS, read_as
-from dnsrollup.streaming.base import StreamJob
 from dnsrollup.streaming.counts import RunningCounts
 from dnsrollup.streaming.landing import CheckResults
+from dnsrollup.streaming.takeover import FeedTakeover
 
 
 def open_count(spark: SparkSession, settings: StreamSettings) -> RunningCounts:
-    """Check the feeds, load the IP ranges, and import the opening totals if that is still due."""
-    _, refused = vet_feeds(spark, settings.feeds)
-    if refused:
-        raise ValueError("; ".join(f"feed {topic}: {why}" for topic, why in refused.items()))
+    """Check the feeds, load the IP ranges, and import the opening totals if that is still due.
+
+    A feed with unusable rules stops the start, except in a takeover, which reports it and goes on.
+    """
     export = settings.export
-    count = RunningCounts(
-        spark,
-        settings.output,
-        settings.feeds,
-        settings.ranges.read(spark),
-        sites=_site_rules(spark, settings.cdn_domains) if settings.cdn_domains else None,
-        cell_store=(export.client or FolderCellStore(spark, export.path)) if export else None,
-        cell_layout=export.layout if export else None,
-    )
+    basics = spark, settings.output, settings.feeds, settings.ranges.read(spark)
+    options = {
+        "sites": _site_rules(spark, settings.cdn_domains) if settings.cdn_domains else None,
+        "cell_store": (export.client or FolderCellStore(spark, export.path)) if export else None,
+        "cell_layout": export.layout if export else None,
+    }
+    if settings.positions:
+        count = FeedTakeover(*basics, _start_positions(spark, settings), **options)
+    else:
+        require_usable(spark, settings.feeds)
+        count = RunningCounts(*basics, **options)
     if settings.opening_counters:
         opening = read_as(spark, settings.opening_counters, SCHEMAS["stored_counters"])
         count.counters.start_from(opening)
@@ -43,15 +47,14 @@ def start_streams(
 
     They run until they are stopped, or with ``until_caught_up`` until nothing is left to read.
     """
-    jobs: list[StreamJob] = [open_count(spark, settings)]
-    if checks := settings.check_results:
-        jobs.append(
-            CheckResults(
-                spark, checks.path, settings.feeds, checks.correct_files, checks.error_files
-            )
-        )
+    count = open_count(spark, settings)
     interval = None if until_caught_up else settings.batch_seconds
-    return [job.start(settings.source.stream(spark), interval) for job in jobs]
+    queries = [count.start(settings.source, interval)]
+    if checks := settings.check_results:
+        files = checks.correct_files, checks.error_files
+        lines = CheckResults(spark, checks.path, count.feeds, *files)
+        queries.append(lines.start(settings.source, interval))
+    return queries
 
 
 def run_streams(
@@ -68,5 +71,13 @@ def run_streams(
             query.stop()
 
 
+def _start_positions(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    commits = read_as(spark, settings.positions.offset_commits, SCHEMAS["offset_commits"])
+    marks = read_as(spark, settings.positions.retention_marks, SCHEMAS["retention_marks"])
+    source = settings.source
+    partitions = source.read(spark) if isinstance(source, MessageFiles) else marks
+    return start_positions(partitions, last_commits(commits), marks, settings.feeds)
+
+
 def _site_rules(spark: SparkSession, cdn_domains: str) -> SiteRules:
     return SiteRules(read_as(spark, cdn_domains, SCHEMAS["cdn_domains"]))

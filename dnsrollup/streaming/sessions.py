@@ -2,96 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dnsrollup.functions.times import DAY, day_text, time_at
+from dnsrollup.functions.times import time_at
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.sinks.ledger import Ledger, merge_by
-from dnsrollup.sources.partitions import listed_days
-from dnsrollup.streaming.base import StreamJob, cached
+from dnsrollup.streaming.base import StreamJob
 
-_SPAN = ["client", "opens", "closes"]
-_COUNTS = {"lookups": "sum(lookups)", "unanswered": "sum(unanswered)"}
+_MEASURES = {
+    "opens": "min(opens)",
+    "closes": "max(closes)",
+    "lookups": "sum(lookups)",
+    "unanswered": "sum(unanswered)",
+}
 
 
 class ClientSessions(StreamJob):
     """Groups a client's lookups into sessions; a pause of over ``gap_seconds`` starts a new one.
 
-    A batch writes the sessions that it forms, and cancels the stored ones that they absorb by
-    writing them again with negative counts. A session is filed under every day it touches, so a
-    batch reads only the days around its own lookups.
+    A batch adds the sessions of its own lookups and reads nothing, however long a client has been
+    online. The table's merge rule replaces pieces that lie within the gap by their session: for
+    every reader at once, and on disk when the loads are folded.
     """
 
-    _SCHEMA = (
-        "client STRING, opens BIGINT, closes BIGINT, lookups BIGINT, unanswered BIGINT, day STRING"
-    )
+    _SCHEMA = "client STRING, opens BIGINT, closes BIGINT, lookups BIGINT, unanswered BIGINT"
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 1800) -> None:
         super().__init__(spark, path)
         self._gap = gap_seconds
-        self._sessions = Ledger(spark, f"{path}/sessions", self._SCHEMA, _net, day_column="day")
+        self._sessions = Ledger(spark, f"{path}/sessions", self._SCHEMA, self._joined)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return to_lookups(messages).select("client", "second", "is_unanswered")
+        return to_lookups(self.check(messages)).selectExpr(
+            "client",
+            "second AS opens",
+            "second AS closes",
+            "1 AS lookups",
+            "int(is_unanswered) AS unanswered",
+        )
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
-        if self._sessions.has(load):
-            return
         # Lookups within one gap length always share a session, so even a gateway's are reduced to
         # a few pieces per day before anything is ordered.
-        pieces = (
-            rows.groupBy("client", F.expr(f"second DIV {self._gap}"))
-            .agg(
-                F.expr("min(second) AS opens"),
-                F.expr("max(second) AS closes"),
-                F.expr("count(*) AS lookups"),
-                F.expr("count_if(is_unanswered) AS unanswered"),
-            )
-            .select(*_SPAN, *_COUNTS)
-        )
-        with cached(rows):
-            stored = self._stored_near(pieces)
-            cancelled = stored.selectExpr(*_SPAN, *(f"-{name}" for name in _COUNTS))
-            changes = self._joined(pieces.union(stored)).union(cancelled)
-            self._sessions.add(load, _net(_by_day(changes)))
+        periods = rows.selectExpr("*", f"opens DIV {self._gap} AS period")
+        self._sessions.add(load, self._joined(merge_by(["client", "period"], **_MEASURES)(periods)))
 
     def read(self) -> DataFrame:
-        start, end = time_at(F.col("opens")), time_at(F.col("closes"))
-        once = self._sessions.rows().where(F.col("day") == day_text(start))
-        return _net(once).select(
-            "client", start.alias("session_start"), end.alias("session_end"), *_COUNTS
+        return self._sessions.read().select(
+            "client",
+            time_at(F.col("opens")).alias("session_start"),
+            time_at(F.col("closes")).alias("session_end"),
+            "lookups",
+            "unanswered",
         )
 
-    def _stored_near(self, pieces: DataFrame) -> DataFrame:
-        reached = _by_day(pieces, margin=self._gap).select("client", "day")
-        rows = self._sessions.rows(listed_days(reached.select("day")))
-        sessions = _net(rows.join(reached, ["client", "day"], "left_semi"))
-        return sessions.select(*_SPAN, *_COUNTS).distinct()
-
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("client").orderBy("opens")
         closed = F.max("closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merge = merge_by(["client", "pauses"], opens="min(opens)", closes="max(closes)", **_COUNTS)
         return (
             pieces.withColumn("follows_pause", F.col("opens") - closed > self._gap)
             .withColumn("pauses", F.count_if("follows_pause").over(in_order))
-            .transform(merge)
+            .transform(merge_by(["client", "pauses"], **_MEASURES))
             .drop("pauses")
         )
-
-
-def _net(rows: DataFrame) -> DataFrame:
-    """The rows that have not been cancelled."""
-    return merge_by([*_SPAN, "day"], **_COUNTS)(rows).where("lookups != 0")
-
-
-def _by_day(spans: DataFrame, margin: int = 0) -> DataFrame:
-    """One row per span and ``day`` that it touches when widened by ``margin`` seconds."""
-    days = F.sequence(_day_number(f"opens - {margin}"), _day_number(f"closes + {margin}"))
-    numbered = spans.withColumn("day", F.explode(days))
-    return numbered.withColumn("day", day_text(time_at(F.col("day") * DAY)))
-
-
-def _day_number(second: str) -> Column:
-    return F.expr(f"({second}) DIV {DAY}")

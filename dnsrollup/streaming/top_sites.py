@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsrollup.functions.times import HOUR, SLOT, day_text, time_at
+from dnsrollup.functions.times import HOUR, SLOT, time_at
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.operators.sites import SiteRules
 from dnsrollup.plans.ordering import top_per_group
 from dnsrollup.sinks.ledger import Ledger, merge_by
-from dnsrollup.sources.partitions import listed_days
+from dnsrollup.sources.partitions import Slots
 from dnsrollup.streaming.base import StreamJob
 
 # How far apart two slots of one window can start.
@@ -35,6 +35,7 @@ class SlidingTopSites(StreamJob):
             "site STRING, second BIGINT, lookups BIGINT, day STRING",
             merge_by(["site", "second", "day"], lookups="sum(lookups)"),
             day_column="day",
+            slot=F.expr(f"second DIV {SLOT}"),
         )
         self._ranking = Ledger(
             spark,
@@ -47,7 +48,7 @@ class SlidingTopSites(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         slot = f"second - second % {SLOT} AS second"
-        return to_lookups(messages).selectExpr("domain", slot, "day")
+        return to_lookups(self.check(messages)).selectExpr("domain", slot, "day")
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         lookups = self._sites.with_site(rows).withColumn("lookups", F.lit(1))
@@ -75,8 +76,9 @@ class SlidingTopSites(StreamJob):
         """The stored slots of the added sites, in the hours that share a window with them."""
         hours = f"sequence((second - {_REACH}) DIV {HOUR}, (second + {_REACH}) DIV {HOUR})"
         near = added.selectExpr("site", f"explode({hours}) AS hour")
-        days = listed_days(near.select(day_text(time_at(F.col("hour") * HOUR))))
-        stored = self._slots.rows(days, before=load).selectExpr("*", f"second DIV {HOUR} AS hour")
+        slots = Slots.between(added, f"second - {_REACH}", f"second + {_REACH}")
+        stored = self._slots.rows_around(slots, before=load)
+        stored = stored.selectExpr("*", f"second DIV {HOUR} AS hour")
         return stored.join(near.distinct(), ["site", "hour"], "left_semi")
 
     def _leaders(self, counts: DataFrame) -> DataFrame:

@@ -104,6 +104,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
             feed("bare", "0760000", batch_seconds=0),
             feed("it's quiet", "770000"),
         ],
+        ip_ranges_edited=_ranges(random.Random(seed + 1)),
         offset_commits=_commits(chance, log),
         retention_marks=[(row[0], row[1], row[3], row[2] - 9) for row in log[:6] + log[:2]],
         domain_labels=[

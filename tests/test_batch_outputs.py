@@ -8,6 +8,7 @@ from dnsrollup.jobs import counts, delivery, lines, ranges, reports, warehouse
 from dnsrollup.operators import counters
 from dnsrollup.sinks.counters import CounterTable
 from dnsrollup.sinks.positions import PositionStore
+from dnsrollup.sinks.tables import replace_partitions
 from dnsrollup.sources.messages import TextFiles
 from tests.support.failures import stopping
 from tests.support.tables import NOON, counter, feed, line, messages, rows_of, write_tables
@@ -40,6 +41,47 @@ def test_a_backfill_from_text_keeps_to_the_days_it_is_given(spark, tables, out,
     assert rows_of(table, "day", "cnt") == [("20240102", 2)]
 
 
+@pytest.mark.parametrize(
+    "job, first_day",
+    [
+        (counts.five_minute_counts, "sum(cnt) FILTER (WHERE day = '20240101')"),
+        (counts.configured_feed_counts, "sum(cnt) FILTER (WHERE hour = '2024010112')"),
+        (lines.lookup_events, "count_if(day = '20240101')"),
+        (reports.approx_distinct_clients, "max(lookups) FILTER (WHERE period = '2024010112')"),
+    ],
+)
+def test_a_late_line_in_the_next_log_adds_to_a_finished_day(spark, tables, out, job, first_day):
+    monday = messages([line()] * 100)
+    tuesday = messages([line(), line(time=NEXT_DAY)], 100, NEXT_DAY)
+    totals = [
+        job(spark, tables(dns_messages=log), out).selectExpr(first_day).first()[0]
+        for log in (monday, tuesday, tuesday, monday + tuesday)
+    ]
+    assert totals == [100, 101, 101, 101]
+
+
+def test_a_part_of_a_log_replaces_only_the_days_it_names(spark, tables, out):
+    late = messages([line()], 100, NEXT_DAY)
+    counts.five_minute_counts(spark, tables(dns_messages=messages([line()] * 100) + late), out)
+    with pytest.raises(ValueError, match="day 20240101 .* only in part"):
+        counts.five_minute_counts(spark, tables(dns_messages=late), out)
+    assert rows_of(spark.read.parquet(f"{out}/five_minute_counts"), "cnt") == [(101,)]
+
+    named = counts.five_minute_counts(spark, tables(dns_messages=late), out, "20240101", "20240101")
+    assert rows_of(named, "cnt") == [(1,)]
+
+
+def test_a_feed_whose_lines_all_fail_now_loses_its_old_counts(spark, tables, out):
+    log = messages([line()] * 3, topic="a/b: c") + messages([line()], topic="other")
+    for min_fields, topic in [(4, None), (9, "a/b: c")]:
+        settings = [feed("a/b: c", min_fields=min_fields), feed("other")]
+        data = tables(dns_messages=log, job_settings=settings)
+        counted = counts.configured_feed_counts(spark, data, out, topic)
+    assert rows_of(counted) == []
+    stored = spark.read.parquet(f"{out}/configured_feed_counts/counts")
+    assert rows_of(stored, "topic", "cnt") == [("other", 1)]
+
+
 def test_refused_feeds_are_reported_and_harm_no_other(spark, tables, out):
     settings = [
         feed("good"),
@@ -113,6 +155,15 @@ def test_the_offset_audit_does_not_grow_on_a_rerun(spark, tables, out):
     assert rows_of(saved) == [("count_north", "north", 0, 71)]
 
 
+def test_the_offset_audit_keeps_earlier_logs_and_never_rewinds(spark, tables, out):
+    monday, tuesday = messages([None] * 3), messages([None] * 2, 3, NEXT_DAY)
+    for log in (monday, tuesday, monday):
+        audit = delivery.consumed_offset_ranges(spark, tables(dns_messages=log), out)
+    assert rows_of(audit, "from_offset", "until_offset") == [(0, 3), (3, 5)]
+    saved = PositionStore(spark, f"{out}/consumed_offset_ranges/positions").read()
+    assert rows_of(saved, "saved_offset") == [(5,)]
+
+
 def test_lines_that_are_no_lookups_are_quarantined(spark, tables, out):
     rejects = [line(time="20240230120000"), line(domain="localhost"), None]
     table = lines.lookup_events(spark, tables(dns_messages=messages([line(), *rejects])), out)
@@ -141,6 +192,28 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tables, out):
     assert rows_of(quarantine, "cnt_text", "reject_reason") == [("n/a", "bad_count")]
 
 
+def test_a_reloaded_row_is_either_accepted_or_quarantined(spark, tables, out):
+    for count, status in [(5, "accepted"), ("n/a", "quarantined"), (6, "accepted")]:
+        table = warehouse.warehouse_day_load(
+            spark, tables(stored_counters=[counter(count=count)]), out
+        )
+        assert rows_of(spark.read.parquet(f"{out}/warehouse_day_load"), "status") == [(status,)]
+        assert rows_of(table, "cnt") == [(count,)] * (status == "accepted")
+    assert rows_of(warehouse.warehouse_day_load(spark, tables(), out, day="20240101")) == []
+
+
+def test_a_recount_that_fails_while_writing_leaves_the_old_day(spark, tables, out, monkeypatch):
+    def failing(rows, *arguments, **options):
+        broken = rows.selectExpr("row_key", "string(raise_error('stop')) AS cnt_text", "key_day")
+        return replace_partitions(broken, *arguments, **options)
+
+    monkeypatch.setattr(warehouse, "replace_partitions", failing)
+    data = tables(stored_counters=[counter(count=9)], dns_messages=messages([line()]))
+    with pytest.raises(Exception, match="stop"):
+        warehouse.recount_day(spark, data, out, "20240101")
+    assert rows_of(spark.read.parquet(f"{out}/recount_day/counters"), "cnt_text") == [("9",)]
+
+
 def test_a_recount_repairs_one_day_and_leaves_the_rest(spark, tables, out):
     other_days = [counter(NEXT_DAY, count="n/a"), ("odd key", "1", "20240101")]
     stored = [counter(count=9), counter(domain="gone.com"), *other_days]

@@ -5,7 +5,8 @@ import pytest
 from dnsrollup import cli
 from dnsrollup.jobs.catalog import all_jobs
 from dnsrollup.jobs.reports import top_domains
-from tests.support.tables import counter, line, messages, rows_of, write_tables
+from dnsrollup.streaming.modes import Live
+from tests.support.tables import counter, line, messages, rows_of, write_rows, write_tables
 
 
 def test_list_describes_every_job(capsys):
@@ -34,6 +35,51 @@ def test_dumped_totals_are_input_for_the_reports(spark, tmp_path):
     assert rows_of(top_domains(spark, f"{data}/next"), "lookups") == [(2,)]
 
 
+def test_a_dump_keeps_to_its_days_after_compaction(spark, tmp_path, capsys):
+    data = write_tables(tmp_path, dns_messages=messages([line(), line(time="20240102000000")]))
+    for load in "abc":
+        cli.main(["run", "merge_counts", "--data", data, "--out", data, "--set", f"load={load}"])
+    capsys.readouterr()
+    cli.main(["compact", f"{data}/merge_counts/counters"])
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+    cli.main(["dump", f"{data}/merge_counts/counters", f"{data}/dump", "--days", "20240102.."])
+    dump = spark.read.parquet(f"{data}/dump")
+    assert rows_of(dump, "day_text", "cnt_text") == [("20240102", "3")]
+
+
+def test_a_backfill_takes_a_text_log_and_configured_ranges(spark, tmp_path):
+    data = write_tables(tmp_path, ip_ranges_edited=[(0, 2**32, "7", 750000)])
+    (tmp_path / "ranges.toml").write_text(f'ranges.path = "{data}/ip_ranges_edited.parquet"')
+    (tmp_path / "day.log").write_text(line())
+    inputs = ["--ranges", f"{data}/ranges.toml", "--text-log", f"{data}/day.log", "north"]
+    cli.main(["run", "five_minute_counts", "--data", data, *inputs, "--save", f"{data}/counts"])
+    assert rows_of(spark.read.parquet(f"{data}/counts"), "user_type", "cnt") == [("7", 1)]
+
+
+def test_a_live_run_obeys_or_refuses_each_setting(spark, tmp_path, monkeypatch, capsys):
+    data = write_tables(tmp_path, ip_ranges_edited=[(0, 2**32, "7", 730000)])
+    log = messages([line().replace("|", "\t")], topic="isles") + messages([line()])
+    write_rows(tmp_path / "inbox/0.parquet", "dns_messages", log)
+    settings = f"""
+        output = "{data}/out"
+        ranges.path = "{data}/ip_ranges_edited.parquet"
+        source = {{ kind = "parquet", path = "{data}/inbox" }}
+        feeds = [{{ topic = "isles", province = 730000, delimiter = "\\t" }}]
+    """
+    (tmp_path / "live.toml").write_text(settings)
+    monkeypatch.setattr(cli, "Live", lambda source, every_seconds, feeds: Live(source, None, feeds))
+    command = ["run", "late_arrival_counts", "--data", data, "--live", f"{data}/live.toml"]
+    cli.main([*command, "--save", f"{data}/late"])
+    assert rows_of(spark.read.parquet(f"{data}/late"), "province", "cnt") == [("730000", 1)]
+    assert (tmp_path / "out/late_arrival_counts/checkpoint").exists()
+
+    (tmp_path / "live.toml").write_text(settings + 'opening_counters = "elsewhere"')
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "sets opening_counters" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

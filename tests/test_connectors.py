@@ -3,7 +3,6 @@
 import gzip
 import sys
 import uuid
-from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -14,9 +13,8 @@ from dnsrollup.sinks.cells import CellLayout, ClientCellStore, as_cells
 from dnsrollup.sinks.hbase import HBaseClient
 from dnsrollup.sources.messages import KafkaTopics, TextFiles, from_kafka_records
 from dnsrollup.sources.ranges import RangeDatabase
-from dnsrollup.sources.replay import replay_source
 from tests.support.plans import plan_of
-from tests.support.tables import NOON, at, frame, messages, rows_of, write_rows
+from tests.support.tables import frame, messages, rows_of
 
 
 def test_kafka_options():
@@ -98,30 +96,3 @@ def test_the_hbase_client_sends_one_batch_per_put(monkeypatch):
     table.assert_called_once_with("totals")
     batch = table.return_value.batch.return_value.__enter__.return_value
     batch.put.assert_called_once_with(b"key", {b"f:cnt": b"5"})
-
-
-def test_an_archive_of_many_files_is_replayed_in_place(spark, tmp_path):
-    for number in range(6):
-        write_rows(tmp_path / f"archive/day={number}/0.parquet", "dns_messages", messages(["x"]))
-    source = replay_source(spark, f"{tmp_path}/archive", f"{tmp_path}/staging")
-    assert [len(batch) for batch in batches_of(spark, source, tmp_path)] == [2, 2, 2]
-    assert not (tmp_path / "staging").exists()
-
-
-def test_an_ordered_replay_never_goes_back_in_time(spark, tmp_path):
-    rows = [row for n in range(60) for row in messages(["x"], n, at(n * 37 % 60))]
-    write_rows(tmp_path / "log.parquet", "dns_messages", rows + messages(["burst"], 99, NOON) * 60)
-    source = replay_source(spark, f"{tmp_path}/log.parquet", f"{tmp_path}/staging", 6, True)
-    batches = batches_of(spark, source, tmp_path)
-    arrivals = [arrival for batch in batches for arrival in batch]
-    assert len(arrivals) == 120 and arrivals == sorted(arrivals)
-    assert max(map(len, batches)) < 60
-
-
-def batches_of(spark, source, folder: Path):
-    """The sorted arrival times of each batch."""
-    batches = []
-    writer = source.stream(spark).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.foreachBatch(lambda rows, _: batches.append(rows_of(rows, "arrived_at")))
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return batches

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dnsrollup.feeds import STANDARD_RULES, LineRules
 from dnsrollup.functions import addresses, domains, keys, lines, times
-from dnsrollup.functions.literals import by_topic
+from dnsrollup.plans.feed_values import with_feed_value
 from tests.support.tables import frame
 
 
@@ -202,6 +202,7 @@ def test_stored_count_takes_plain_digits_only(check):
     check(keys.stored_count, {"007": 7, "9" * 18: 10**18 - 1, **dict.fromkeys(unreadable)})
 
 
-def test_settings_may_hold_any_character(check):
+def test_settings_may_hold_any_character(spark):
     values = {"it's": "a\\b", "${topic}": "'", "": "é"}
-    check(lambda _: by_topic(values, "string"), {**values, "other": None})
+    topics = frame(spark, [(topic,) for topic in [*values, "other"]], "topic STRING")
+    assert dict(with_feed_value(topics, "value", values).collect()) == {**values, "other": None}

@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from dnsrollup.files import SharedPath
+from dnsrollup.sinks import ledger
 from dnsrollup.sinks.ledger import Ledger, UpsertTable, merge_by
-from dnsrollup.sources import partitions
+from dnsrollup.sources.partitions import Days
+from tests.support.failures import stopping
 from tests.support.tables import frame, rows_of
 
 SCHEMA = "key STRING, day STRING, total BIGINT"
@@ -16,7 +20,8 @@ SCHEMA = "key STRING, day STRING, total BIGINT"
 @pytest.fixture
 def sums(spark, tmp_path):
     merge = merge_by(["key", "day"], total="sum(total)")
-    return Ledger(spark, str(tmp_path / "sums"), SCHEMA, merge, day_column="day", fold_every=2)
+    slot = F.expr("bigint(day)")
+    return Ledger(spark, str(tmp_path / "sums"), SCHEMA, merge, "day", slot, fold_every=2)
 
 
 @pytest.fixture
@@ -69,18 +74,46 @@ def test_folding_keeps_the_content_and_the_names(sums, load, tmp_path):
 
 
 def test_other_days_are_not_opened(sums, load):
-    sums.add("history", load(("a", "01", 1), ("a", "02", 2)), by_day=True)
-    sums.add("fresh", load(("a", "01", 10), ("b", "02", 20)))
+    first, second = "20240101", "20240102"
+    sums.add("history", load(("a", first, 1), ("a", second, 2)), by_day=True)
+    sums.add("fresh", load(("a", first, 10), ("b", second, 20)))
     # Made-up damage: opening this file would fail the read.
-    next(Path(sums.path).glob("*/part=02/*.parquet")).write_bytes(b"damaged")
-    assert rows_of(sums.rows(days=["01"])) == [("a", "01", 1), ("a", "01", 10)]
+    next(Path(sums.path).glob(f"*/part={second}/*.parquet")).write_bytes(b"damaged")
+    assert rows_of(sums.rows(Days(first, first))) == [("a", first, 1), ("a", first, 10)]
 
 
-def test_too_many_days_to_list_loses_no_row(sums, load, monkeypatch):
-    monkeypatch.setattr(partitions, "MAX_LISTED_DAYS", 1)
-    sums.add("first", load(("a", "01", 1), ("a", "02", 2), ("a", "03", 3), ("b", "01", 4)))
-    sums.add("second", load(("a", "01", 10), ("a", "02", 20), ("a", "03", 30)))
-    assert rows_of(sums.touched_by("second", ["key"]), "total") == [(11,), (22,), (33,)]
+def test_any_number_of_days_loses_no_row_and_opens_no_other_day(sums, load):
+    sums.add("first", load(("a", "2", 1), ("a", "3", 2), ("a", "2998", 3), ("b", "2", 4)), True)
+    # Made-up damage, as above.
+    next(Path(sums.path).glob("*/part=3/*.parquet")).write_bytes(b"damaged")
+    sums.add("second", load(*(("a", str(day), 10) for day in range(0, 3000, 2))))
+    assert rows_of(sums.touched_by("second", ["key"]), "total") == [(10,)] * 1498 + [(11,), (13,)]
+
+
+def test_markers_stay_few_and_old_loads_stay_known(sums, load, monkeypatch):
+    monkeypatch.setattr(ledger, "REPLACED_MARKERS_PER_PAGE", 2)
+    for number in range(10):
+        sums.add(f"load-{number}", load(("a", "01", 1)))
+        sums.compact()
+    sums.add("load-1", load(("a", "01", 100)))
+
+    pages = [len(list(page.glob("0*"))) for page in Path(sums.path).glob("_committed*")]
+    assert len(pages) > 3 and max(pages) <= 5
+    assert rows_of(sums.read()) == [("a", "01", 10)]
+    assert rows_of(sums.touched_by("load-4", ["key"])) == [("a", "01", 5)]
+
+
+def test_a_stop_during_compaction_changes_no_total(sums, load):
+    for number in range(4):
+        sums.add(f"load-{number}", load(("a", "01", 1)))
+    with stopping(SharedPath, "touch"):
+        sums.compact()
+    assert rows_of(sums.read()) == [("a", "01", 4)]
+
+    obsolete = {Path(folder).name for folder in sums.compact()}
+    read = {Path(file).parents[1].name for file in sums.read().inputFiles()}
+    assert rows_of(sums.read()) == [("a", "01", 4)]
+    assert len(read) == 2 and len(obsolete) == 5 and not read & obsolete
 
 
 def test_a_load_name_cannot_leave_the_table(sums, load):

@@ -24,7 +24,7 @@ def test_the_count_is_one_narrow_scan_and_one_shuffle(spark, small_tables):
     with configured(spark, NO_AUTOMATIC_BROADCAST):
         plan = plan_of(counts.salted_row_keys(spark, small_tables))
     assert nodes(plan, "Exchange") == 1 and "partial_count" in plan
-    assert nodes(plan, "BroadcastHashJoin") == 2
+    assert nodes(plan, "BroadcastHashJoin") == 3, "the province, and two tiers of ranges"
     assert plan.count("ReadSchema: struct<topic:string,log_line:string>") == 1
     assert not re.search(r"Condition : .*split\(", plan), "a filter splits the line again"
 

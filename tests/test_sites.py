@@ -1,8 +1,9 @@
-"""Sites, levels and CDNs, with the CDN list inside the plan and as a join."""
+"""Sites, levels and CDNs, with a short and with a long CDN list."""
 
 import pytest
 
 from dnsrollup.operators.sites import SiteRules
+from tests.support.plans import plan_of
 from tests.support.tables import frame, rows_of
 
 CDN_DOMAINS = [("testedge.com",), ("examplecdn.net",), ("cdn.test",)]
@@ -30,9 +31,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("max_inline", [200, 1])
-def test_site_level_and_cdn(spark, max_inline):
-    rules = SiteRules(frame(spark, CDN_DOMAINS, "cdn_domains"), max_inline)
-    names = frame(spark, [case[:1] for case in CASES * 2], "domain STRING")
-    tagged = rows_of(rules.with_site(names), "domain", "site", "level", "cdn_domain")
-    assert tagged == sorted(CASES * 2)
+@pytest.mark.parametrize("more_cdns", [0, 20_000])
+def test_site_level_and_cdn(spark, more_cdns):
+    unused = [(f"edge{number}.example.org",) for number in range(more_cdns)]
+    rules = SiteRules(frame(spark, [*CDN_DOMAINS, ("testedge.com.e",), *unused], "cdn_domains"))
+    tagged = rules.with_site(frame(spark, [case[:1] for case in CASES * 2], "domain STRING"))
+    assert rows_of(tagged, "domain", "site", "level", "cdn_domain") == sorted(CASES * 2)
+    assert "Exchange" not in plan_of(tagged)

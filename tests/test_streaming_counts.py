@@ -1,5 +1,6 @@
 """The main job, from its settings file to the counter table."""
 
+import json
 import shutil
 from pathlib import Path
 
@@ -8,13 +9,14 @@ import pytest
 from dnsrollup.settings import load_settings
 from dnsrollup.sinks.cells import FolderCellStore, cells_as_text
 from dnsrollup.sinks.counters import CounterTable
+from dnsrollup.sinks.positions import PositionStore
 from dnsrollup.sources.messages import KafkaTopics
 from dnsrollup.sources.ranges import RangeDatabase
 from dnsrollup.streaming.counts import RunningCounts
 from dnsrollup.streaming.landing import CheckResults
-from dnsrollup.streaming.service import run_streams, start_streams
+from dnsrollup.streaming.service import open_count, run_streams, start_streams
 from tests.support.failures import stopping
-from tests.support.tables import line, messages, rows_of, salted, write_rows, write_tables
+from tests.support.tables import NOON, line, messages, rows_of, salted, write_rows, write_tables
 
 FIRST_BATCH = [
     "10.0.0.0|www.example.com|20240101120700|192.0.2.1;192.0.2.2",
@@ -152,6 +154,47 @@ def test_opening_totals_cells_and_checked_lines(spark, tmp_path):
     assert len(list(tmp_path.glob("lines/error/*/*.parquet"))) == 1
 
 
+def test_a_takeover_goes_on_from_saved_positions_through_a_stop(spark, tmp_path):
+    job = Deployment(
+        spark,
+        tmp_path,
+        top=f'opening_counters = "{tmp_path}/stored_counters.parquet"',
+        bottom=f"""
+            consumer_group = "old"
+            [[feeds]]
+            topic = "broken"
+            province = 1
+            delimiter = ""
+            [positions]
+            offset_commits = "{tmp_path}/offset_commits.parquet"
+            retention_marks = "{tmp_path}/retention_marks.parquet"
+        """,
+        stored_counters=[(BUSY_SLOT, "100", None)],
+        offset_commits=[(1, "old", "north", 0, 3, NOON), (2, "old", "north", 1, 1, NOON)],
+        retention_marks=[("north", 1, NOON, 4)],
+    )
+    for partition in range(3):
+        job.deliver([*LATE_BATCH[:1] * 5, None], partition=partition)
+    job.deliver(LATE_BATCH, topic="broken")
+    with stopping(PositionStore, "save"):
+        job.run()
+    assert job.run() == {BUSY_SLOT: 100 + 2 + 1 + 5}
+
+    write_rows(tmp_path / "offset_commits.parquet", "offset_commits", [(3, "old", "north", 0, 99)])
+    job.deliver(LATE_BATCH[:1], first_offset=6)
+    assert job.run() == {BUSY_SLOT: 109}
+    saved = rows_of(PositionStore(spark, f"{tmp_path}/out/positions").read())
+    assert saved == [("old", "north", 0, 7), ("old", "north", 1, 6), ("old", "north", 2, 6)]
+    resets = rows_of(spark.read.parquet(f"{tmp_path}/out/resets"), "partition_id", "status")
+    assert resets == [(1, "expired"), (2, "unsaved")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/refused"), "topic") == [("broken",)]
+
+    broker = KafkaTopics("broker.example.com:9092", ["north", "broken"], partitions={"north": 4})
+    options = open_count(spark, job.settings).positioned(broker).reader_options()
+    assert json.loads(options["startingOffsets"]) == {"north": {"0": 3, "1": 4, "2": 0, "3": -2}}
+    assert options["subscribe"] == "north"
+
+
 def test_text_files_with_own_rules_and_sites_in_the_keys(spark, tmp_path):
     top = f'cdn_domains = "{tmp_path}/cdn_domains.parquet"'
     job = Deployment(spark, tmp_path, top, kind="text", bottom='delimiter = "\\t"')
@@ -175,6 +218,8 @@ def test_a_malformed_pattern_stops_the_start(spark, tmp_path):
         ({"bottom": "delimeter = ','"}, "delimeter"),
         ({"bottom": "[[feeds]]\ntopic = 'north'\nprovince = 2"}, "one feed only"),
         ({"bottom": "[export]\ntable = 'totals'"}, "exactly one of"),
+        ({"bottom": "[export]\npath = 'cells'"}, "opening_counters or store_is_empty"),
+        ({"bottom": "consumer_group = 'old'"}, "no effect without"),
     ],
 )
 def test_mistakes_in_the_settings_are_named(spark, tmp_path, mistake, complaint):
