@@ -7,16 +7,23 @@ several steps along the links run as one query.
 Plain iteration can need over a hundred steps. Instead, the results of a cycle of steps are combined
 so that the least error remains, which is restarted GMRES (Saad and Schultz, 1986). Only the small
 matrix of their inner products ever leaves the executors.
+
+The links are partitioned once, those of a hub in several shards. A step moves only the scores to
+them, and the sums that they give.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.plans.joins import join_hot_keys
-from dnsrollup.plans.scratch import materialize
+from dnsrollup.plans.scratch import Scratch, materialize
+
+LINKS_PER_SHARD = 1_000_000
 
 _STEPS_PER_QUERY = 4
 _STEPS_PER_CYCLE = 16
@@ -33,27 +40,63 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    shares = materialize(_shares(nodes, links, damping), "shares")
-    chained = _chain_shortcuts(shares)
-    # A node's link to itself, which has no share, carries its columns through a step.
-    moves = materialize(
-        shares.join(chained, "target", "left_anti")
-        .unionByName(chained.drop("inherited"))
-        .unionByName(nodes.selectExpr("id", "id AS target", "NULL AS share")),
-        "moves",
-    )
+    fixed = Scratch(nodes.sparkSession)
+    shares = fixed.materialize(_shares(nodes, links, damping), "shares")
+    chained = _chain_shortcuts(shares, fixed)
+    shortened = shares.join(chained, "target", "left_anti").unionByName(chained.drop("inherited"))
+    shards = shortened.groupBy("id").agg(F.expr(f"ceil(count(*) / {LINKS_PER_SHARD}) AS shards"))
 
     # step_0 is the residual of the equation. Its largest entry bounds the relative error of y.
-    state = nodes.join(chained.selectExpr("target AS id", "inherited"), "id", "left").selectExpr(
-        "id", "0D AS y", "1 + coalesce(inherited, 0) AS step_0"
+    state = fixed.materialize(
+        nodes.join(chained.selectExpr("target AS id", "inherited"), "id", "left")
+        .join(shards, "id", "left")
+        .selectExpr(
+            "id", "coalesce(shards, 1) AS shards", "0D AS y", "1 + coalesce(inherited, 0) AS step_0"
+        ),
+        "start",
     )
-    error = 1.0
-    while error > tolerance:
-        state, error = _combine_steps(_take_steps(state, moves))
+    moves = _partitioned(fixed.materialize(_moves(shortened, state), "moves"))
+    cycle = Scratch(nodes.sparkSession)
+    try:
+        for _ in range(_most_cycles(state.count(), damping, tolerance)):
+            previous, cycle = cycle, Scratch(nodes.sparkSession)
+            state, error = _combine_steps(_take_steps(state, moves, cycle))
+            previous.free()
+            if error <= tolerance:
+                break
+        else:
+            raise ArithmeticError(f"PageRank is stuck at an error of {error:.1e}")
+    finally:
+        moves.unpersist()
+        fixed.free()
     scores = state.select("id", (F.col("y") / state.agg(F.sum("y")).scalar()).alias("score"))
     return nodes.join(scores, "id").drop("id")
 
 
+def _most_cycles(n_nodes: int, damping: float, tolerance: float) -> int:
+    """Enough for plain iteration, whose every step shrinks the summed residual by ``damping``."""
+    steps = math.log((n_nodes + 1) / (tolerance * (1 - damping))) / (1 - damping)
+    return max(1, math.ceil(steps / _STEPS_PER_CYCLE))
+
+
+def _moves(shares: DataFrame, state: DataFrame) -> DataFrame:
+    """The links with their ``shard``; and for each node one to itself, to carry its columns."""
+    sharded = join_hot_keys(shares, state.select("id", "shards"), ["id"]).selectExpr(
+        "id", "pmod(xxhash64(target), shards) AS shard", "target", "share"
+    )
+    return sharded.union(state.selectExpr("id", "0L", "id", "NULL"))
+
+
+def _partitioned(moves: DataFrame) -> DataFrame:
+    """Kept as the steps join them. A lost block is made again from the stored table."""
+    partitions = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["id", "shard"]
+    kept = moves.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    # The planner relies on a cache's partitioning only once the cache is filled.
+    kept.count()
+    return kept
+
+
 def _shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """The links by number, from ``id`` to ``target``, with their damped ``share``."""
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
@@ -64,14 +107,14 @@ def _shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     return numbered.selectExpr("id", "target_id AS target", share)
 
 
-def _chain_shortcuts(shares: DataFrame) -> DataFrame:
+def _chain_shortcuts(shares: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``target`` with a single incoming link, an equivalent link from far up its chain.
 
     Then ``y[target] = 1 + inherited + share * y[id]``. Along a chain, no combination of steps
     converges faster than plain iteration, and a client that walks through generated names makes
     long ones.
     """
-    chained = materialize(
+    chained = scratch.materialize(
         shares.groupBy("target")
         .agg(F.expr("count(*) AS links"), F.expr("max(id) AS id"), F.expr("max(share) AS share"))
         .where("links = 1")
@@ -86,26 +129,29 @@ def _chain_shortcuts(shares: DataFrame) -> DataFrame:
             "share * coalesce(above.share, 1) AS share",
             "inherited + share * coalesce(1 + above.inherited, 0) AS inherited",
         )
-        chained = materialize(doubled, "chains")
+        chained = scratch.materialize(doubled, "chains")
     return chained
 
 
-def _take_steps(state: DataFrame, moves: DataFrame) -> DataFrame:
+def _take_steps(state: DataFrame, moves: DataFrame, scratch: Scratch) -> DataFrame:
     """Add a cycle's columns, from ``step_1`` on: what the links carry over from the one before."""
     steps = latest = state
     for taken in range(0, _STEPS_PER_CYCLE, _STEPS_PER_QUERY):
-        hops = materialize(_hops(latest.selectExpr("id", f"step_{taken} AS hop_0"), moves), "hops")
-        latest = hops.toDF("id", *(f"step_{taken + 1 + hop}" for hop in range(_STEPS_PER_QUERY)))
-        steps = steps.join(latest, "id")
-    return materialize(steps, "steps")
+        hops = _hops(latest.selectExpr("id", "shards", f"step_{taken} AS hop_0"), moves)
+        names = (f"step_{taken + 1 + hop}" for hop in range(_STEPS_PER_QUERY))
+        latest = scratch.materialize(hops, "hops").toDF("id", "shards", *names)
+        steps = steps.join(latest.drop("shards"), "id")
+    return scratch.materialize(steps, "steps")
 
 
 def _hops(values: DataFrame, moves: DataFrame) -> DataFrame:
     """``hop_0`` after one step along the links, after two, and so on, as one column each."""
     for hop in range(1, _STEPS_PER_QUERY + 1):
-        sums = [f"sum(if(share IS NULL, hop_{kept}, 0)) AS hop_{kept}" for kept in range(1, hop)]
+        carried = ["shards", *(f"hop_{kept}" for kept in range(1, hop))]
+        sums = [f"sum(if(share IS NULL, {name}, 0)) AS {name}" for name in carried]
         sums.append(f"coalesce(sum(share * hop_{hop - 1}), 0) AS hop_{hop}")
-        moved = join_hot_keys(moves, values, ["id"])
+        per_shard = values.selectExpr("*", "explode_outer(sequence(0, shards - 1)) AS shard")
+        moved = moves.join(per_shard, ["id", "shard"])
         values = moved.groupBy(F.expr("target AS id")).agg(*map(F.expr, sums))
     return values
 
@@ -126,7 +172,7 @@ def _combine_steps(steps: DataFrame) -> tuple[DataFrame, float]:
 def _advanced(steps: DataFrame, weights: np.ndarray) -> DataFrame:
     gain = " + ".join(f"{weight:.17e}D * step_{k}" for k, weight in enumerate(weights))
     effect = " + ".join(f"{weight:.17e}D * {_effect(k)}" for k, weight in enumerate(weights))
-    return steps.selectExpr("id", f"y + ({gain}) AS y", f"step_0 - ({effect}) AS step_0")
+    return steps.selectExpr("id", "shards", f"y + ({gain}) AS y", f"step_0 - ({effect}) AS step_0")
 
 
 def _residuals(state: DataFrame) -> tuple[float, float]:

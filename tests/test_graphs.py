@@ -1,19 +1,24 @@
 """The graph algorithms against direct solutions."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pytest
 
 from dnsrollup.jobs.security import site_navigation_rank
+from dnsrollup.plans import similarity
 from dnsrollup.plans.components import connected_components
 from dnsrollup.plans.pagerank import pagerank
+from dnsrollup.plans.scratch import Scratch
 from dnsrollup.plans.similarity import similar_sets
 from tests.support.compare import stated
+from tests.support.plans import configured, plan_of
 from tests.support.tables import frame, rows_of
 
 
@@ -53,7 +58,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     ],
     ids=["no links", "a chain, traps, dead ends and loners"],
 )
-def test_pagerank(spark, weights):
+def test_pagerank(spark, weights, monkeypatch):
+    monkeypatch.setattr("dnsrollup.plans.pagerank.LINKS_PER_SHARD", 1)
     nodes = frame(spark, list(ascii_letters), "node STRING")
     rows = [(*link, weight) for link, weight in weights.items()]
     scores = pagerank(nodes, frame(spark, rows, "source STRING, target STRING, weight BIGINT"))
@@ -61,6 +67,27 @@ def test_pagerank(spark, weights):
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-8)
 
 
+def test_pagerank_shuffles_its_links_once_and_frees_its_steps(spark, monkeypatch):
+    plans, store = [], Scratch.materialize
+
+    def watched(scratch, rows, label):
+        plans.extend([plan_of(rows)] * (label == "hops"))
+        return store(scratch, rows, label)
+
+    monkeypatch.setattr(Scratch, "materialize", watched)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    links = frame(spark, [("a", "b", 1)], "source STRING, target STRING, weight BIGINT")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pagerank(frame(spark, list("ab"), "node STRING"), links)
+
+    for plan in plans:
+        shuffled = re.findall(r"Exchange\nInput .*share.*\nArguments: .*\), (\w+)", plan)
+        assert set(shuffled) == {"REPARTITION_BY_NUM"} and "InMemoryTableScan" in plan
+    left = {folder.name.rpartition("-")[0] for folder in set(shared.iterdir()) - before}
+    assert plans and left == {"nodes", "hops", "steps"}
+
+
 def test_navigation_rank(spark, awkward_tables):
     lookups = stated("site_lookups", awkward_tables).to_pylist()
     visits = sorted({(row["client"], row["event_time"], row["site"]) for row in lookups})
@@ -109,3 +136,17 @@ def test_gateways_in_every_set_do_not_pair_all_sets(spark):
         "string(id DIV 7) AS owner", "string(if(id % 7 < 4 OR id < 14, id % 7, id)) AS member"
     )
     assert rows_of(similar_sets(memberships, 0.5)) == [("0", "1", 7, 1.0)]
+
+
+def test_a_few_of_many_gateways_give_few_candidates_and_every_pair(spark, monkeypatch):
+    chance, found = random.Random(0), []
+    gateways = [frozenset(chance.sample(range(40), 4)) for _ in range(4000)]
+    rows = [(str(n), str(member)) for n, own in enumerate(gateways) for member in (f"own{n}", *own)]
+    candidates = similarity._candidates
+    monkeypatch.setattr(
+        similarity, "_candidates", lambda *inputs: found.append(candidates(*inputs)) or found[0]
+    )
+
+    pairs = similar_sets(frame(spark, rows, "owner STRING, member STRING"), 0.5).count()
+    assert pairs == sum(n * (n - 1) // 2 for n in Counter(gateways).values())
+    assert found[0].count() < 2 * len(gateways)
