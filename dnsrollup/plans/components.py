@@ -14,18 +14,18 @@ from dnsrollup.plans.joins import join_hot_keys
 from dnsrollup.plans.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, about_edges: int | None = None) -> DataFrame:
     """For edges ``a`` to ``b``: every linked ``node``, and one member as its ``component``."""
-    edges = _stored_edges(edges)
+    edges = _stored_edges(edges, about_edges)
     components = edges.selectExpr("a AS node", "a AS component").limit(0)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges")
+    while n_edges := edges.count():
+        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges", n_edges)
         merges.append(merged)
         for end in ("a", "b"):
             moves = merged.withColumnRenamed("node", end)
             edges = join_hot_keys(edges, moves, [end]).drop(end).withColumnRenamed("target", end)
-        edges = _stored_edges(edges)
+        edges = _stored_edges(edges, n_edges)
 
     for merged in reversed(merges):
         later = components.withColumnRenamed("node", "target")
@@ -35,9 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
+def _stored_edges(edges: DataFrame, about_edges: int | None) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "edges")
+    return materialize(ordered.distinct(), "edges", about_edges)
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
