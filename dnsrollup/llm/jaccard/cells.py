@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,6 @@ from dnsrollup.llm.frames import share, shuffle_width
 from dnsrollup.llm.jaccard.shingles import Similarity, shingle_sets
 from dnsrollup.llm.words import block_slices
 from dnsrollup.plans.joins import join_hot_keys
-from dnsrollup.plans.scratch import materialize
 
 BUCKET_POSTINGS = 2_000_000
 MAX_FREQUENT_SHINGLES = 1 << 19
@@ -48,13 +47,15 @@ class FrequentShingles:
 
         Any choice of shingles, lengths and cells keeps the join exact, as long as it is one choice.
         """
-        found = (
+        totals = (
             sightings.groupBy("shingle")
             .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("cell"))
-            .orderBy(F.desc("holders"), "shingle")
-            .limit(MAX_FREQUENT_SHINGLES)
-            .toArrow()
+            .withColumn("grade", F.floor(4 * F.log2("holders")))
         )
+        grades = sorted(totals.groupBy("grade").count().collect(), reverse=True)
+        taken = accumulate(n_shingles for _, n_shingles in grades)
+        fitting = [grade for (grade, _), n in zip(grades, taken) if n <= MAX_FREQUENT_SHINGLES]
+        found = totals.where(F.col("grade").isin(fitting)).toArrow()
         shingles = found["shingle"].to_numpy().view(np.uint64)
         order = np.argsort(shingles)
         self.shingles = HashSet(shingles[order])
@@ -91,9 +92,14 @@ def cell_members(
     shares = postings.groupBy("bucket").applyInArrow(invert, _SHARES)
     sizes = sets.selectExpr("doc_id", "n_shingles", f"pmod(doc_id, {buckets}) AS bucket")
     joined = shares.groupBy("bucket").cogroup(sizes.groupBy("bucket"))
-    members = materialize(joined.applyInArrow(divide, _MEMBERS), "members")
+    return joined.applyInArrow(divide, _MEMBERS)
 
-    # A pair that first meets in a cell shares no more than either's ``reach`` from there on.
+
+def within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Without the members that cannot link even with the smallest set of their cell.
+
+    A pair that first meets in a cell shares no more than either's ``reach`` from there on.
+    """
     smallest = members.groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
     return join_hot_keys(members, smallest, ["cell"]).where(
         f"{100 + similarity.percent} * reach >= {similarity.percent} * (n_shingles + smallest)"

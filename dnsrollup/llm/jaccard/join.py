@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dnsrollup.llm.arrays import HashSet, list_array, mix, struct_array, sums
 from dnsrollup.llm.frames import unused_name, with_results
-from dnsrollup.llm.jaccard.cells import FrequentShingles, cell_members
+from dnsrollup.llm.jaccard.cells import FrequentShingles, cell_members, within_reach
 from dnsrollup.llm.jaccard.divide_skip import SetBlock
 from dnsrollup.llm.jaccard.shingles import Similarity, shingle_sets
 from dnsrollup.plans.components import connected_components
@@ -66,10 +66,11 @@ class JaccardJoin:
         copies costs about one search per member, however large it is.
         """
         classes, seated = self._seat(docs)
-        first = materialize(self._connect_within_blocks(seated), "links")
+        n_seats = seated.count()
+        first = materialize(self._connect_within_blocks(seated), "links", n_seats)
         labels = first.union(self._connect_across_blocks(seated, first))
         links = labels.select("doc_id", "label").union(_links_of_repeated_ids(classes))
-        found = materialize(connected_components(links.toDF("a", "b")), "groups")
+        found = materialize(connected_components(links.toDF("a", "b"), n_seats), "groups", n_seats)
         smallest = found.groupBy("component").agg(F.min("node").alias("smallest"))
         named = join_hot_keys(found, smallest, ["component"]).withColumnRenamed("node", "class_id")
         return join_hot_keys(classes, named, ["class_id"], "left").selectExpr(
@@ -109,15 +110,18 @@ class JaccardJoin:
         firsts = searched.groupBy(*_SET_KEY).agg(F.min("doc_id").alias("first_id"))
         class_id = "if(doc_id IS NULL, NULL, coalesce(first_id, doc_id)) AS class_id"
         classes = join_hot_keys(profiles.drop("frequent"), firsts, _SET_KEY, "left")
-        classes = materialize(classes.selectExpr("doc_id", "n_shingles", class_id), "classes")
+        n_docs, n_postings = profiles.agg(F.count("*"), F.sum("n_shingles")).first()
+        classes = classes.selectExpr("doc_id", "n_shingles", class_id)
+        classes = materialize(classes, "classes", n_docs)
 
         members = cell_members(
             texts.where("doc_id IS NOT NULL"),
             classes.where("doc_id = class_id AND n_shingles > 0"),
             FrequentShingles(searched.selectExpr("doc_id", "inline(frequent)")),
-            searched.agg(F.sum("n_shingles")).first()[0] or 0,
+            n_postings or 0,
             self.similarity,
         )
+        members = within_reach(materialize(members, "members", n_docs), self.similarity)
         cells = members.groupBy("cell").agg(
             F.count("*").alias("n_members"),
             self.first_blocks.blocks_for(F.lit(True)).alias("blocks"),
@@ -131,7 +135,7 @@ class JaccardJoin:
                 F.collect_set(F.struct("cell", "blocks", "pivot_id")).alias("seats"),
             )
         )
-        seats = broadcast_if_small(materialize(seats, "seats"))
+        seats = broadcast_if_small(materialize(seats, "seats", n_docs))
         with_words = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         seated = materialize(with_words.join(seats, "doc_id"), "seated")
         return classes, seated.selectExpr("* EXCEPT (seats)", "inline(seats)")
