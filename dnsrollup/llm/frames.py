@@ -36,6 +36,11 @@ def with_results(
     return rows.select(*columns_except(rows, *fields.names), F.inline(F.array(results)))
 
 
+def valid_text(name: str = "text") -> Column:
+    """A column for code that decodes it: bytes that are no UTF-8 become replacement characters."""
+    return F.make_valid_utf8(name)
+
+
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows`` other than the named ones, whatever characters their names hold."""
     kept = (name for name in rows.columns if name.lower() not in names)

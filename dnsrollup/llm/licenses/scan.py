@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.llm.arrays import list_array, struct_array
-from dnsrollup.llm.frames import share, with_results
+from dnsrollup.llm.frames import share, valid_text, with_results
 from dnsrollup.llm.licenses.model import MIN_SIMILARITY, UNKNOWN, LicenseModel
 from dnsrollup.llm.licenses.notices import FAMILIES, Family
 from dnsrollup.llm.words import LETTER_OR_DIGIT, TextBlock
@@ -36,7 +36,7 @@ def fit_license_model(
     That text is one line each from at most ``sample_paragraphs`` documents, chosen by hash among
     the lines of at most ``sample_paragraph_bytes``. An empty corpus leaves the built-in examples.
     """
-    lines = F.split("text", "\n")
+    lines = F.split(valid_text(), "\n")
     line = F.get(lines, F.pmod(F.xxhash64("doc_id"), F.size(lines)).cast("int"))
     sample = (
         docs.select("doc_id", line.alias("line"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.llm.arrays import list_array, offsets_of, ranges, struct_array
-from dnsrollup.llm.frames import share, with_results
+from dnsrollup.llm.frames import share, valid_text, with_results
 from dnsrollup.llm.tokenizer import ID_TYPE, Encoder
 from dnsrollup.plans.scratch import materialize
 
@@ -50,7 +50,7 @@ def cut_pieces(
         pieces = struct_array(piece=piece, start=piece * capacity, length=length, ids=packed)
         return struct_array(pieces=list_array(offsets_of(counts), pieces))
 
-    encoded = with_results(docs.select("doc_id", "text"), cut, _PIECES, "text")
+    encoded = with_results(docs.select("doc_id", "text"), cut, _PIECES, valid_text())
     return encoded.selectExpr("doc_id", "inline(pieces)")
 
 

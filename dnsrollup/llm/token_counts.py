@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.llm.arrays import struct_array
-from dnsrollup.llm.frames import share, with_results
+from dnsrollup.llm.frames import share, valid_text, with_results
 from dnsrollup.llm.tokenizer import Encoder
 from dnsrollup.plans.scratch import materialize
 
@@ -31,7 +31,7 @@ def with_token_counts(docs: DataFrame, encoder: Encoder) -> DataFrame:
         _, offsets = shared.value.encode(texts)
         return struct_array(n_tokens=np.diff(offsets))
 
-    return with_results(docs, count, "n_tokens BIGINT", "text")
+    return with_results(docs, count, "n_tokens BIGINT", valid_text())
 
 
 def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.llm.arrays import sigmoid, struct_array
-from dnsrollup.llm.frames import share, with_results
+from dnsrollup.llm.frames import share, valid_text, with_results
 from dnsrollup.llm.toxicity.kernel import LandmarkKernel
 from dnsrollup.llm.toxicity.sentences import Sentences
 from dnsrollup.llm.toxicity.training import EVIDENCE_SIZE, calibrate, fit_machine, text_evidence
@@ -49,7 +49,7 @@ class ToxicityModel:
         def probability(texts: pa.Array) -> pa.StructArray:
             return struct_array(toxicity=shared.value.probabilities(texts))
 
-        return with_results(docs, probability, "toxicity DOUBLE", "text")
+        return with_results(docs, probability, "toxicity DOUBLE", valid_text())
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         sentences = Sentences.of(texts)
@@ -119,7 +119,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     return (
         docs.select("doc_id", "text")
         .join(broadcast_if_small(chosen), "doc_id")
-        .select("label", "text")
+        .select("label", valid_text().alias("text"))
         .where(size <= max_bytes)
         .distinct()
         .withColumn("so_far", F.sum(size).over(by_text))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnsrollup.llm.frames import share, with_results
+from dnsrollup.llm.frames import share, valid_text, with_results
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -127,7 +127,7 @@ def judge_urls(
         rows = zip(urls.to_pylist(), hosts.to_pylist(), paths.to_pylist())
         return pa.array([_judge(*shared.value, *row) for row in rows])
 
-    url = F.coalesce("url", F.lit(""))
+    url = F.coalesce(valid_text("url"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     located = pages.withColumns({"host": lowered, "path": path})
