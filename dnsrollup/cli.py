@@ -146,7 +146,8 @@ def _archived(options: argparse.Namespace) -> tuple[Dataset, str | None, Mode |
 def _live(options: argparse.Namespace) -> tuple[Dataset, str, Live]:
     """The same from a settings file, each entry of which is either obeyed or refused."""
     settings = load_settings(options.live)
-    for name in _SETTINGS_OF_THE_COUNT:
+    changes_keys = ["cdn_domains"] if options.job == "streaming_counts" else []
+    for name in (*_SETTINGS_OF_THE_COUNT, *changes_keys):
         if getattr(settings, name):
             raise ValueError(f"{options.live} sets {name}, which only 'dnsrollup stream' applies")
     if options.out or options.ranges:

@@ -14,7 +14,7 @@ from dnsrollup.sources.messages import MessageFiles
 from dnsrollup.sources.tables import SCHEMAS, read_as
 from dnsrollup.streaming.counts import RunningCounts
 from dnsrollup.streaming.landing import CheckResults
-from dnsrollup.streaming.takeover import FeedTakeover
+from dnsrollup.streaming.takeover import FeedTakeover, TakenOverLines
 
 
 def open_count(spark: SparkSession, settings: StreamSettings) -> RunningCounts:
@@ -52,7 +52,10 @@ def start_streams(
     queries = [count.start(settings.source, interval)]
     if checks := settings.check_results:
         files = checks.correct_files, checks.error_files
-        lines = CheckResults(spark, checks.path, count.feeds, *files)
+        if isinstance(count, FeedTakeover):
+            lines = TakenOverLines(count, checks.path, *files)
+        else:
+            lines = CheckResults(spark, checks.path, settings.feeds, *files)
         queries.append(lines.start(settings.source, interval))
     return queries
 

@@ -21,6 +21,7 @@ from dnsrollup.sinks.tables import write_once
 from dnsrollup.sources.messages import KafkaTopics, MessageSource, with_checked_ids
 from dnsrollup.streaming.base import cached
 from dnsrollup.streaming.counts import RunningCounts
+from dnsrollup.streaming.landing import CheckResults
 
 
 class FeedTakeover(RunningCounts):
@@ -50,20 +51,18 @@ class FeedTakeover(RunningCounts):
         if remembered(spark, f"{path}/topics", digest) != digest:
             raise ValueError(f"{path} has taken over other feeds; new ones need their own folder")
         super().__init__(spark, path, accepted, ip_ranges, **count_options)
-        self._configured = list(feeds)
         self.positions = PositionStore(spark, f"{path}/positions")
-        self._starts = write_once(starts.where(F.col("topic").isin(topics)), f"{path}/starts")
-        write_once(self._starts.where("status != 'saved'"), f"{path}/resets")
+        self.starts = write_once(starts.where(F.col("topic").isin(topics)), f"{path}/starts")
+        write_once(self.starts.where("status != 'saved'"), f"{path}/resets")
 
     def follow(self, feeds: Sequence[Feed]) -> None:
-        if list(feeds) != self._configured:
-            raise ValueError("a takeover reads the feeds that it was made with")
+        raise ValueError("a takeover keeps its own feeds; run it with 'dnsrollup stream' instead")
 
     def positioned(self, source: MessageSource) -> MessageSource:
         """The source as it is read: a broker is asked to begin at the start offsets."""
         if not isinstance(source, KafkaTopics):
             return source
-        rows = self._starts.select(*PARTITION, "start_offset").collect()
+        rows = self.starts.select(*PARTITION, "start_offset").collect()
         offsets = {(topic, partition): offset for topic, partition, offset in rows}
         return source.starting_at([feed.topic for feed in self.feeds], offsets)
 
@@ -71,10 +70,7 @@ class FeedTakeover(RunningCounts):
         return super().start(self.positioned(source), every_seconds)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        starts = broadcast_if_small(self._starts.select(*PARTITION, "start_offset"))
-        placed = with_checked_ids(messages).join(starts, PARTITION, "left")
-        unread = placed.where("msg_offset >= coalesce(start_offset, 0)")
-        return enrich(self.check(unread), self.plan).selectExpr(
+        return enrich(self.check(from_starts(messages, self.starts)), self.plan).selectExpr(
             *PARTITION, "msg_offset", *DIMENSIONS, f"{IS_COUNTABLE} AS is_countable"
         )
 
@@ -83,3 +79,24 @@ class FeedTakeover(RunningCounts):
             super().add_batch(load, rows.where("is_countable"))
             ends = rows.groupBy(*PARTITION).agg(F.expr("max(msg_offset) + 1 AS until_offset"))
             self.positions.save(ends, self.feeds, load)
+
+
+class TakenOverLines(CheckResults):
+    """The check results of just the lines that a takeover reads."""
+
+    def __init__(self, takeover: FeedTakeover, path: str, *files: int | None) -> None:
+        super().__init__(takeover.spark, path, takeover.feeds, *files)
+        self._takeover = takeover
+
+    def start(self, source: MessageSource, every_seconds: int | None = None) -> StreamingQuery:
+        return super().start(self._takeover.positioned(source), every_seconds)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return super().prepare(from_starts(messages, self._takeover.starts))
+
+
+def from_starts(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages from their partition's ``start_offset`` on; all of a partition without one."""
+    offsets = broadcast_if_small(starts.select(*PARTITION, "start_offset"))
+    placed = with_checked_ids(messages).join(offsets, PARTITION, "left")
+    return placed.where("msg_offset >= coalesce(start_offset, 0)")

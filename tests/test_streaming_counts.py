@@ -165,6 +165,8 @@ def test_a_takeover_goes_on_from_saved_positions_through_a_stop(spark, tmp_path)
             topic = "broken"
             province = 1
             delimiter = ""
+            [check_results]
+            path = "{tmp_path}/lines"
             [positions]
             offset_commits = "{tmp_path}/offset_commits.parquet"
             retention_marks = "{tmp_path}/retention_marks.parquet"
@@ -183,6 +185,7 @@ def test_a_takeover_goes_on_from_saved_positions_through_a_stop(spark, tmp_path)
     write_rows(tmp_path / "offset_commits.parquet", "offset_commits", [(3, "old", "north", 0, 99)])
     job.deliver(LATE_BATCH[:1], first_offset=6)
     assert job.run() == {BUSY_SLOT: 109}
+    assert CheckResults(spark, f"{tmp_path}/lines").read().count() == 9 + 3
     saved = rows_of(PositionStore(spark, f"{tmp_path}/out/positions").read())
     assert saved == [("old", "north", 0, 7), ("old", "north", 1, 6), ("old", "north", 2, 6)]
     resets = rows_of(spark.read.parquet(f"{tmp_path}/out/resets"), "partition_id", "status")
