@@ -86,7 +86,7 @@ def configured_feed_counts(
         Days(first_day, last_day),
         in_scope=lambda partition: partition["topic"] in topics,
     )
-    return sum_over_logs(table.where(F.col("topic").isin(topics)).drop("day"), "cnt")
+    return sum_over_logs(table, "cnt").where(F.col("topic").isin(topics)).drop("day")
 
 
 def salted_row_keys(spark: SparkSession, data: Data) -> DataFrame:

@@ -6,8 +6,10 @@ the few late lines that the next log holds for it, and those lines are not lost
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +99,16 @@ def backfill(
 
 
 def sum_over_logs(table: DataFrame, count: str) -> DataFrame:
-    """A backfilled table of counts, with one row per key."""
+    """A backfilled table of counts, with one row per key. Days of one log are not shuffled."""
+    logs = Counter(folder[:-1] for folder in _folders(table))
+    shared = {unquote(folder[-1].partition("=")[2]) for folder, n in logs.items() if n > 1}
+    if not shared:
+        return table.drop("log")
+    is_shared = F.col("day").isin(shared)
     keys = [name for name in table.columns if name not in (count, "log")]
-    return table.groupBy(*keys).agg(F.sum(count).alias(count))
+    summed = table.where(is_shared).groupBy(*keys).agg(F.sum(count).alias(count))
+    return table.where(~is_shared).drop("log").unionByName(summed)
+
+
+def _folders(table: DataFrame) -> set[tuple[str, ...]]:
+    return {tuple(unquote(file).split("/")[:-1]) for file in table.inputFiles()}
