@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsrollup.llm.arrays import HashSet, list_array, mix, struct_array, sums
-from dnsrollup.llm.frames import unused_name, with_results
+from dnsrollup.llm.frames import shuffle_width, unused_name, with_results
 from dnsrollup.llm.jaccard.cells import FrequentShingles, cell_members, within_reach
 from dnsrollup.llm.jaccard.divide_skip import SetBlock
 from dnsrollup.llm.jaccard.shingles import Similarity, shingle_sets
@@ -29,6 +29,7 @@ from dnsrollup.plans.scratch import materialize
 
 # A shingle that so many texts of one block hold is taken to be frequent in the corpus.
 _FREQUENT_IN_BLOCK = 8
+_COPIES_PER_TASK = 1024
 
 _SET_KEY = ["n_shingles", "hash_sum", "mixed_sum"]
 _PROFILE = (
@@ -142,14 +143,24 @@ class JaccardJoin:
 
     def _connect_within_blocks(self, seated: DataFrame) -> DataFrame:
         """Search each block by itself. A cell's most typical member, its pivot, is in each."""
-        own = "array(pmod(xxhash64(doc_id), blocks))"
-        blocks = f"explode(if(doc_id = pivot_id, sequence(0, blocks - 1), {own})) AS block"
-        dealt = seated.selectExpr("cell", blocks, "pivot_id", "doc_id", "doc_id AS label", "text")
+        is_shared = F.expr("doc_id = pivot_id AND blocks > 1")
+        own_block = F.expr("pmod(xxhash64(doc_id), blocks)")
+        members = seated.where(~is_shared).withColumn("block", own_block)
+        # Copied in two steps, so that no task writes all copies for a huge cell.
+        some_blocks = f"sequence(block, least(block + {_COPIES_PER_TASK}, blocks) - 1)"
+        pivots = (
+            seated.where(is_shared)
+            .selectExpr("*", f"explode(sequence(0, blocks - 1, {_COPIES_PER_TASK})) AS block")
+            .repartition(shuffle_width(seated), "cell", "block")
+            .withColumn("block", F.explode(F.expr(some_blocks)))
+        )
+        dealt = members.unionByName(pivots).withColumn("label", F.col("doc_id"))
         return self._connect(dealt, "cell", "block")
 
     def _connect_across_blocks(self, seated: DataFrame, first: DataFrame) -> DataFrame:
         """Search the members that did not reach their cell's pivot against its other blocks."""
-        labelled = seated.where("blocks > 1").join(first, ["cell", "doc_id"])
+        labelled = seated.where("blocks > 1").join(first, ["cell", "doc_id"], "left")
+        labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
         tiles = self._tiles(labelled.withColumn("is_loose", F.expr("label != pivot_id")))
         return self._connect(tiles, "cell", "low", "high")
 
@@ -217,12 +228,13 @@ def _set_block(rows: pa.Table, similarity: Similarity) -> SetBlock:
 
 
 def _merged_labels(block: pa.Table, similarity: Similarity) -> pa.Table:
-    """The block's members, each labelled with one it is connected to: the pivot if possible."""
+    """The members that are connected to another, labelled with it: the pivot if possible."""
     labels = _set_block(block, similarity).connect(block["label"].to_numpy())
     pivot_id = block["pivot_id"][0].as_py()
     for label in labels[block["label"].to_numpy() == pivot_id][:1]:
         labels[labels == label] = pivot_id
-    return pa.table({"cell": block["cell"], "doc_id": block["doc_id"], "label": labels})
+    labelled = pa.table({"cell": block["cell"], "doc_id": block["doc_id"], "label": labels})
+    return labelled.filter(labels != block["doc_id"].to_numpy())
 
 
 def _all_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
