@@ -23,7 +23,7 @@ from dnsrollup.llm.jobs import END_OF_DOCUMENT, QUALITY, TOXICITY, load_encoder,
 from dnsrollup.llm.packing import cut_pieces, pack_best_fit
 from dnsrollup.llm.quality import QualityModel, with_statistics
 from dnsrollup.llm.toxicity.classifier import fit_toxicity_model
-from dnsrollup.plans.scratch import materialize
+from dnsrollup.plans.scratch import Scratch
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    rows = read(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet in the shared folder, read again by the next stage, and freed
+    once that has been written.
+    """
+    rows, scratch = read(spark, sf_dir, "documents"), Scratch(spark)
     for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+        previous, scratch = scratch, Scratch(spark)
+        rows = scratch.materialize(stage(spark, rows, sf_dir), name)
+        previous.free()
     return rows
 
 
