@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from dnsrollup.llm.words import block_slices
+from dnsrollup.llm.words import BLOCK_BYTES, block_slices
+
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_results(
@@ -24,6 +26,7 @@ def with_results(
     is the text. The other columns never leave the JVM. The results pass through a generator, so
     that a later filter on them does not make Spark compute them twice.
     """
+    use_small_batches(rows)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
@@ -36,6 +39,16 @@ def with_results(
     return rows.select(*columns_except(rows, *fields.names), F.inline(F.array(results)))
 
 
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session send Python one block at a time, unless it has chosen a size itself.
+
+    Spark's own batches hold 10,000 texts, and the JVM and the worker each keep several copies.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
+
+
 def valid_text(name: str = "text") -> Column:
     """A column for code that decodes it: bytes that are no UTF-8 become replacement characters."""
     return F.make_valid_utf8(name)

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsrollup.llm.arrays import list_array, mix, owners_of, sigmoid, struct_array, sums
+from dnsrollup.llm.arrays import list_array, mix, owners_of, struct_array, sums
 from dnsrollup.llm.frames import with_results
 from dnsrollup.llm.words import NOT_SPACE, TextBlock, byte_class, window_hashes
 
@@ -93,9 +93,15 @@ class ClassDensity:
         factor = np.linalg.cholesky(covariance)
         return cls(mean, np.linalg.inv(factor), np.log(prior) - np.log(np.diag(factor)).sum())
 
-    def log_density(self, statistics: np.ndarray) -> np.ndarray:
-        mahalanobis = np.square((statistics - self.mean) @ self.whitening.T).sum(axis=1)
-        return self.log_weight - mahalanobis / 2
+    def log_density(self, statistics: str) -> Column:
+        """For an array column, less a constant that all classes share."""
+
+        def whitened(row: np.ndarray) -> str:
+            terms = (f"{weight:.17e}D * {statistics}[{place}]" for place, weight in enumerate(row))
+            return f"{' + '.join(terms)} + {-row @ self.mean:.17e}D"
+
+        mahalanobis = " + ".join(f"pow({whitened(row)}, 2)" for row in self.whitening)
+        return float(self.log_weight) - F.expr(mahalanobis) / 2
 
 
 @dataclass(frozen=True)
@@ -126,22 +132,13 @@ class QualityModel:
         shrunk = (1 - shrinkage) * blended + np.diag(shrinkage * overall + _LEAST_VARIANCE)
         return cls(*map(ClassDensity.of, means, shrunk, priors))
 
-    def probabilities(self, statistics: np.ndarray) -> np.ndarray:
-        return sigmoid(self.good.log_density(statistics) - self.poor.log_density(statistics))
-
     def score(self, measured: DataFrame) -> DataFrame:
         """Add ``quality``, the probability of being good, to the rows of ``with_statistics``.
 
         Every row gets a score, also for an empty text. A column of that name is replaced.
         """
-
-        def probability(statistics: pa.Array) -> pa.Array:
-            values = statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
-            return pa.array(self.probabilities(values))
-
-        # Marked so that a filter on the score does not measure the texts a second time.
-        once = F.arrow_udf(probability, "double").asNondeterministic()
-        return measured.withColumn("quality", once("statistics"))
+        odds_against = self.poor.log_density("statistics") - self.good.log_density("statistics")
+        return measured.withColumn("quality", 1 / (1 + F.exp(odds_against)))
 
 
 def _class_moments(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,14 +17,14 @@ from dnsrollup.llm.words import NOT_SPACE, TextBlock
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 450_000
 _LONGEST_REMEMBERED_WORD = 48
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?#$%&*)]*)")
 
 
 class Encoder:
-    """Encodes texts without adding special tokens. It is read on the driver and broadcast."""
+    """Encodes texts without adding special tokens. The file is read once, and broadcast."""
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")

@@ -24,7 +24,7 @@ from dnsrollup.plans.scratch import materialize
 SAMPLE_TEXTS = 1200
 SAMPLE_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED_WORD = 48
 
 
@@ -84,8 +84,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts, or single sentences, whose ``doc_id`` has a ``label`` of 1 or 0.
 
-    The driver fits the machine to at most ``sample_texts`` texts and ``sample_bytes`` bytes of
-    each class. They are chosen by a hash of their ids and taken whole, and equal texts count
+    The machine is fitted in memory to at most ``sample_texts`` texts and ``sample_bytes`` bytes
+    of each class. They are chosen by a hash of their ids and taken whole, and equal texts count
     once. Null ids, texts and labels are ignored. If a class has no words, every score is the
     smoothed share of toxic labels, or 0 if there are none.
     """

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dnsrollup.llm.arrays import ranges, sums
-from dnsrollup.llm.words import NOT_SPACE, TextBlock, Words, byte_class
+from dnsrollup.llm.arrays import offsets_of, ranges, sums
+from dnsrollup.llm.words import NOT_SPACE, TextBlock, Words, block_slices, byte_class
 
 SENTENCE_WORDS = 16
 
@@ -32,6 +32,20 @@ class Sentences:
 
         Words keep only their letters, in lower case, so ``D.o.L.t`` is ``dolt``.
         """
+        blocks = [cls._of_block(texts[part]) for part in block_slices(texts)]
+        if len(blocks) <= 1:
+            return blocks[0] if blocks else cls._of_block(texts)
+        coded = (pa.DictionaryArray.from_arrays(block.words, block.vocabulary) for block in blocks)
+        words = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+        return cls(
+            words.dictionary,
+            words.indices.to_numpy(),
+            offsets_of(np.concatenate([np.diff(block.word_offsets) for block in blocks])),
+            offsets_of(np.concatenate([np.diff(block.sentence_offsets) for block in blocks])),
+        )
+
+    @classmethod
+    def _of_block(cls, texts: pa.Array) -> Sentences:
         words = _join_spaced_letters(TextBlock.of(texts).lower().words(NOT_SPACE))
         data = np.frombuffer(words.data, np.uint8)
         begins = np.zeros(len(words) + 1, bool)

@@ -46,7 +46,7 @@ def fit_machine(
     random = np.random.default_rng(0)
     text_of_sentence = owners_of(sample.sentence_offsets)
     word_values, kernel = _choose_landmarks(sample, toxic, n_landmarks)
-    to_features = kernel.nystroem_map()
+    to_features = kernel.nystroem_map().astype(np.float32)
     margins = sample.add_up(word_values) - 1
 
     clean = np.flatnonzero(~toxic[text_of_sentence])
@@ -71,7 +71,8 @@ def fit_machine(
 
 def solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """Weights, with the bias last, that minimise the squared hinge loss, by Newton's method."""
-    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
+    signed = np.column_stack([features, np.ones(len(signs))])
+    signed *= signs[:, None]
     ridge = np.append(np.ones(features.shape[1]), 1e-6) / (2 * cost)
 
     def loss(weights: np.ndarray) -> float:
@@ -79,8 +80,12 @@ def solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarra
 
     weights = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
-        support = signed[signed @ weights < 1]
-        step = np.linalg.solve(support.T @ support + np.diag(ridge), support.sum(0)) - weights
+        curvature, pull = np.diag(ridge), np.zeros(len(ridge))
+        for some in np.array_split(signed, len(signed) // _SENTENCES_AT_ONCE + 1):
+            support = some[some @ weights < 1]
+            curvature += support.T @ support
+            pull += support.sum(0)
+        step = np.linalg.solve(curvature, pull) - weights
         better = min((weights + step / 2**halved for halved in range(4)), key=loss)
         if loss(better) > loss(weights) * (1 - 1e-6):
             break
@@ -120,8 +125,8 @@ def _choose_landmarks(
     """Each word's strength as a cue; and the cues, with the clean words most like them, as kernel.
 
     Cues are picked greedily to cover the toxic texts. A text counts less for each cue that it has
-    already, so that a group of near copies cannot fill the list with its own words. A strength below
-    1 may be chance, and makes a sentence stand for its text only where the text has no better.
+    already, so that a group of near copies cannot fill the list with its own words. A strength
+    below 1 may be chance, and makes a sentence stand for its text only if the text has no better.
     """
     size = len(sample.vocabulary)
     text_of_word = owners_of(sample.word_offsets[sample.sentence_offsets])

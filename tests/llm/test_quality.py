@@ -17,6 +17,11 @@ def labelled(spark, statistics, labels):
     return spark.createDataFrame(rows, "statistics ARRAY<DOUBLE>, label INT")
 
 
+def scores_of(spark, model, statistics):
+    scored = model.score(labelled(spark, statistics, [None] * len(statistics)))
+    return [row.quality for row in scored.collect()]
+
+
 def test_hand_worked_statistics():
     def share(part, whole):
         return math.asin(math.sqrt(part / (whole + 1)))
@@ -54,14 +59,14 @@ def test_scores_are_posteriors_of_the_shrunken_gaussians(spark):
         centred = rows - members.mean(axis=0)
         distance = (centred @ np.linalg.inv(shrunk) * centred).sum(axis=1)
         densities.append((len(members) + 1) * np.exp(-distance / 2) / np.linalg.det(shrunk) ** 0.5)
-    assert model.probabilities(rows) == pytest.approx(densities[1] / sum(densities))
+    assert scores_of(spark, model, rows) == pytest.approx(densities[1] / sum(densities))
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([1, 1], 0.75), ([0, 0], 0.25)])
 def test_a_missing_class_gives_the_smoothed_share(spark, labels, score):
     rows = np.eye(len(STATISTICS))
     model = QualityModel.fit(labelled(spark, rows, labels))
-    assert model.probabilities(rows) == pytest.approx(score)
+    assert scores_of(spark, model, rows) == pytest.approx([score] * len(rows))
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
