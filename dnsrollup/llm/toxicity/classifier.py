@@ -24,6 +24,9 @@ from dnsrollup.plans.scratch import materialize
 SAMPLE_TEXTS = 1200
 SAMPLE_BYTES = 4 << 20
 
+_DRAWN_PER_TEXT = 5
+# Texts count as copies if they agree in so many words with the smallest hashes.
+_SIGNATURE_WORDS = 6
 _REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED_WORD = 48
 
@@ -85,7 +88,7 @@ def fit_toxicity_model(
     """Learn from the texts, or single sentences, whose ``doc_id`` has a ``label`` of 1 or 0.
 
     The machine is fitted in memory to at most ``sample_texts`` texts and ``sample_bytes`` bytes
-    of each class. They are chosen by a hash of their ids and taken whole, and equal texts count
+    of each class. They are chosen by hash and taken whole, and copies and most near copies count
     once. Null ids, texts and labels are ignored. If a class has no words, every score is the
     smoothed share of toxic labels, or 0 if there are none.
     """
@@ -108,22 +111,28 @@ def fit_toxicity_model(
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
-    clean, toxic = (
-        labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_texts)
-        for label in (0, 1)
-    )
-    chosen = materialize(clean.union(toxic), "sample")
-
+    """More ids are drawn than needed, so that a large group of copies cannot fill the sample."""
+    drawn = materialize(_first_per_class(labels, "doc_id", _DRAWN_PER_TEXT * max_texts), "drawn")
     size = F.octet_length("text")
-    by_text = Window.partitionBy("label").orderBy(F.xxhash64("text"))
-    return (
+    hashes = F.transform(F.split("text", r"\s+"), lambda word: F.xxhash64(word))
+    signature = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SIGNATURE_WORDS)
+    unlike = (
         docs.select("doc_id", "text")
-        .join(broadcast_if_small(chosen), "doc_id")
+        .join(broadcast_if_small(drawn), "doc_id")
         .select("label", valid_text().alias("text"))
+        .groupBy("label", F.xxhash64(signature).alias("signature"))
+        .agg(F.min("text").alias("text"))
         .where(size <= max_bytes)
-        .distinct()
-        .withColumn("so_far", F.sum(size).over(by_text))
+    )
+    return (
+        _first_per_class(materialize(unlike, "sample"), "signature", max_texts)
+        .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("signature")))
         .where(F.col("so_far") <= max_bytes)
         .toArrow()
-        .sort_by([("label", "ascending"), ("so_far", "ascending")])
+        .sort_by([("label", "ascending"), ("signature", "ascending")])
     )
+
+
+def _first_per_class(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    clean, toxic = (rows.where(f"label = {label}").orderBy(F.xxhash64(key)) for label in (0, 1))
+    return clean.limit(limit).union(toxic.limit(limit))

@@ -122,6 +122,17 @@ def test_too_little_to_learn_from_gives_one_score(spark, rows, score):
     assert found == pytest.approx(score, abs=0.01)
 
 
+def test_a_large_group_of_copies_does_not_crowd_out_other_insults(spark):
+    rng = random.Random(4)
+    copied = f"{prose(rng)} You nitwit."
+    texts = [(prose(rng), 0) for _ in range(100)] + [(copied, 1)] * 480
+    texts += [(with_words(rng, prose(rng), ["blockhead"] * 2), 1) for _ in range(20)]
+    model = fit(spark, [(n, *row) for n, row in enumerate(texts)], sample_texts=100)
+
+    unseen = [with_words(rng, prose(rng), ["blockhead"] * 2) for _ in range(20)]
+    assert model.probabilities(pa.array(unseen)).min() >= 0.3
+
+
 def test_held_out_accuracy(spark, large_tables):
     scored = jobs.toxicity_scores(spark, large_tables).where("held_out")
     rows = scored.join(jobs.read(spark, large_tables, "labels"), "doc_id").collect()
