@@ -38,8 +38,11 @@ def fit_license_model(
     """
     lines = F.split(valid_text(), "\n")
     line = F.get(lines, F.pmod(F.xxhash64("doc_id"), F.size(lines)).cast("int"))
+    # Thinned first, so that the partitions do not each send a whole sample to choose from.
+    is_drawn = F.pmod(F.hash("doc_id"), F.lit(docs.count() // sample_paragraphs + 1)) == 0
     sample = (
-        docs.select("doc_id", line.alias("line"))
+        docs.where(is_drawn)
+        .select("doc_id", line.alias("line"))
         .where(F.octet_length("line") <= sample_paragraph_bytes)
         .orderBy(F.xxhash64("line", "doc_id"))
         .take(sample_paragraphs)
