@@ -1,7 +1,8 @@
 """The runnable jobs.
 
-Each is a function of a session and ``data_dir``, the folder of the input tables, and returns its
-result as a DataFrame. Jobs that keep tables take ``out_dir`` and write below ``out_dir/<job>``;
-giving the same one again continues or replaces the earlier run, as the job describes. Without it
-they write to a new folder under ``spark.checkpoint.dir``.
+Each is a function of a session and ``data``, the folder of the input tables or an
+``inputs.Dataset``, and returns its result as a DataFrame. Jobs that keep tables take ``out_dir``
+and write below ``out_dir/<job>``; giving the same one again continues or replaces the earlier run,
+as the job describes. Without it they write to a new folder under ``spark.checkpoint.dir``, which
+is removed when the application ends.
 """
