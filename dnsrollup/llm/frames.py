@@ -33,6 +33,7 @@ def with_results(
     def in_blocks(*columns: pa.Array) -> pa.Array:
         blocks = ([column[part] for column in columns] for part in block_slices(columns[0]))
         results = [compute(*block).cast(arrow_type) for block in blocks]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     results = F.arrow_udf(in_blocks, fields)(*inputs)

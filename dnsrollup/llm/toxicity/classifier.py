@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dnsrollup.llm.arrays import sigmoid, struct_array
 from dnsrollup.llm.frames import share, valid_text, with_results
@@ -29,6 +30,14 @@ _DRAWN_PER_TEXT = 5
 _SIGNATURE_WORDS = 6
 _REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED_WORD = 48
+_PARAMETERS = pa.schema(
+    {
+        "landmarks": pa.list_(pa.string()),
+        "coefficients": pa.list_(pa.float64()),
+        "bias": pa.float64(),
+        "calibration": pa.list_(pa.float64()),
+    }
+)
 
 
 @dataclass
@@ -87,7 +96,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts, or single sentences, whose ``doc_id`` has a ``label`` of 1 or 0.
 
-    The machine is fitted in memory to at most ``sample_texts`` texts and ``sample_bytes`` bytes
+    One task fits the machine to at most ``sample_texts`` texts and ``sample_bytes`` bytes
     of each class. They are chosen by hash and taken whole, and copies and most near copies count
     once. Null ids, texts and labels are ignored. If a class has no words, every score is the
     smoothed share of toxic labels, or 0 if there are none.
@@ -96,21 +105,37 @@ def fit_toxicity_model(
     usable = usable.selectExpr("doc_id", "int(label) AS label")
     counted = dict(usable.groupBy("label").count().collect())
     counts = np.array([counted.get(0, 0), counted.get(1, 0)])
-    rows = _sample(docs, usable, sample_texts, sample_bytes)
-    sample, label = Sentences.of(rows["text"]), rows["label"].to_numpy()
 
-    if set(label[np.diff(sample.sentence_offsets) > 0].tolist()) != {0, 1}:
+    def fit(sample: pa.Table) -> pa.Table:
+        return _fitted_parameters(sample, counts, n_landmarks, cost)
+
+    sample = _sample(docs, usable, sample_texts, sample_bytes)
+    fitted = sample.groupBy().applyInArrow(fit, from_arrow_schema(_PARAMETERS)).first()
+    if fitted is None:
         log_odds = math.log(counts[1] / (counts[0] + 1)) if counts[1] else -math.inf
-        constant = np.append(np.zeros(EVIDENCE_SIZE - 1), log_odds)
-        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -1.0, constant)
+        fitted = [], [], -1.0, [0.0] * (EVIDENCE_SIZE - 1) + [log_odds]
+    words, coefficients, bias, calibration = fitted
+    landmarks = pa.array(words, pa.string())
+    return ToxicityModel(landmarks, np.array(coefficients), bias, np.array(calibration))
+
+
+def _fitted_parameters(
+    rows: pa.Table, class_sizes: np.ndarray, n_landmarks: int, cost: float
+) -> pa.Table:
+    """One row, or none if a class has no words."""
+    rows = rows.sort_by([("label", "ascending"), ("signature", "ascending")])
+    sample, label = Sentences.of(rows["text"]), rows["label"].to_numpy()
+    if set(label[np.diff(sample.sentence_offsets) > 0].tolist()) != {0, 1}:
+        return _PARAMETERS.empty_table()
 
     machine, margins = fit_machine(sample, label == 1, n_landmarks, cost)
-    weights = (counts / np.bincount(label) * len(label) / counts.sum())[label]
+    weights = (class_sizes / np.bincount(label) * len(label) / class_sizes.sum())[label]
     calibration = calibrate(text_evidence(margins, sample.sentence_offsets), label, weights)
-    return ToxicityModel(machine.kernel.landmarks, machine.coefficients, machine.bias, calibration)
+    values = machine.kernel.landmarks.to_pylist(), machine.coefficients, machine.bias, calibration
+    return pa.table([[value] for value in values], schema=_PARAMETERS)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """More ids are drawn than needed, so that a large group of copies cannot fill the sample."""
     drawn = materialize(_first_per_class(labels, "doc_id", _DRAWN_PER_TEXT * max_texts), "drawn")
     size = F.octet_length("text")
@@ -128,8 +153,6 @@ def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
         _first_per_class(materialize(unlike, "sample"), "signature", max_texts)
         .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("signature")))
         .where(F.col("so_far") <= max_bytes)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("signature", "ascending")])
     )
 
 

@@ -36,11 +36,14 @@ class LandmarkKernel:
         self.landmarks = landmarks
         found = list(_subsequences(landmarks))
         known = np.unique(np.concatenate([[0], *(codes.ravel() for _, codes, _ in found)]))
-        self._row_of = np.zeros(1 << 24, np.min_scalar_type(len(known)))
-        self._row_of[known] = np.arange(len(known))
+        openings = np.unique(known >> 8)
+        self._by_opening = np.zeros(1 << 16, np.int32)
+        self._by_opening[openings] = np.arange(1, len(openings) + 1) << 8
+        self._by_last = np.zeros((len(openings) + 1) << 8, np.int32)
+        self._by_last[self._by_opening[known >> 8] | known & 0xFF] = np.arange(len(known))
         self._weights = np.zeros((len(known), len(landmarks)), np.float32)
         for word, codes, gaps in found:
-            np.add.at(self._weights, (self._row_of[codes], word[:, None]), _GAP_WEIGHTS[gaps])
+            np.add.at(self._weights, (self._rows(codes), word[:, None]), _GAP_WEIGHTS[gaps])
         self._weights /= np.linalg.norm(self._weights, axis=0).clip(min=1)
 
     def similarities(self, words: pa.Array) -> np.ndarray:
@@ -62,9 +65,13 @@ class LandmarkKernel:
         values, vectors = np.linalg.eigh(self.similarities(self.landmarks).astype(float))
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
+    def _rows(self, codes: np.ndarray) -> np.ndarray:
+        """Looked up by the first two symbols, then the last. No landmark has those of row 0."""
+        return self._by_last[self._by_opening[codes >> 8] | codes & 0xFF]
+
     def _by_piece(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for word, codes, gaps in _subsequences(words):
-            rows = self._row_of[codes.T].astype(np.intp)
+            rows = self._rows(codes.T).astype(np.intp)
             products = np.zeros((len(word), len(self.landmarks)), np.float32)
             for gap in (2, 1, 0):
                 products *= GAP_DECAY

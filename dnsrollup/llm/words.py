@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from dnsrollup.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_offsets, sums
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
