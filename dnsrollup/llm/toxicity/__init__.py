@@ -1,5 +1,5 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
 ``classifier`` is the interface. ``sentences`` reads texts, ``kernel`` compares words with Nyström
-landmarks, and ``training`` chooses the landmarks and solves for the machine.
+landmarks, ``landmarks`` chooses those, and ``training`` solves for the machine.
 """

@@ -3,7 +3,8 @@
 Two words are alike if they share subsequences of three symbols, where the ends of a word count as
 symbols. A subsequence may skip up to two symbols and loses weight for each, so a word with
 inserted characters stays close to the original. See Lodhi et al., "Text classification using
-string kernels", JMLR 2, 2002. The kernel is normalised and raised to a power, which keeps it
+string kernels", JMLR 2, 2002. A subsequence also weighs less the later it begins, so that a word's
+stem counts for more than its ending. The kernel is normalised and raised to a power, which keeps it
 positive definite and lets unrelated words add up to almost nothing. The kernel between sentences
 is its sum over their pairs of words.
 """
@@ -19,6 +20,7 @@ from dnsrollup.llm.arrays import ranges, run_offsets, sums
 from dnsrollup.llm.words import NOT_SPACE, TextBlock
 
 GAP_DECAY = 0.7
+PLACES_PER_GAP = 3
 DEGREE = 4
 
 # A word of more bytes is taken as several, so that scripts without spaces are read whole.
@@ -26,7 +28,9 @@ _PIECE_BYTES = 24
 _PIECES_AT_ONCE = 512
 # Where a subsequence's second and third symbols lie, from its first.
 _SHAPES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
-_GAP_WEIGHTS = np.float32(GAP_DECAY) ** np.arange(3, dtype=np.float32)
+# A weight is a power of this step: one per place from the word's start, and several per gap.
+_STEP = GAP_DECAY ** (1 / PLACES_PER_GAP)
+_WEIGHTS = np.float32(_STEP) ** np.arange(64, dtype=np.float32)
 
 
 class LandmarkKernel:
@@ -42,8 +46,8 @@ class LandmarkKernel:
         self._by_last = np.zeros((len(openings) + 1) << 8, np.int32)
         self._by_last[self._by_opening[known >> 8] | known & 0xFF] = np.arange(len(known))
         self._weights = np.zeros((len(known), len(landmarks)), np.float32)
-        for word, codes, gaps in found:
-            np.add.at(self._weights, (self._rows(codes), word[:, None]), _GAP_WEIGHTS[gaps])
+        for word, codes, steps in found:
+            np.add.at(self._weights, (self._rows(codes), word[:, None]), _WEIGHTS[steps])
         self._weights /= np.linalg.norm(self._weights, axis=0).clip(min=1)
 
     def similarities(self, words: pa.Array) -> np.ndarray:
@@ -70,14 +74,14 @@ class LandmarkKernel:
         return self._by_last[self._by_opening[codes >> 8] | codes & 0xFF]
 
     def _by_piece(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for word, codes, gaps in _subsequences(words):
+        for word, codes, steps in _subsequences(words):
             rows = self._rows(codes.T).astype(np.intp)
             products = np.zeros((len(word), len(self.landmarks)), np.float32)
-            for gap in (2, 1, 0):
-                products *= GAP_DECAY
-                for row in rows[gaps == gap]:
+            for step in range(steps.max(), -1, -1):
+                products *= _STEP
+                for row in rows[steps == step]:
                     products += self._weights.take(row, axis=0)
-            products /= _norms(codes, gaps)[:, None]
+            products /= _norms(codes, steps)[:, None]
             powers = products.copy()
             for _ in range(DEGREE - 1):
                 powers *= products
@@ -88,7 +92,7 @@ class LandmarkKernel:
 
 
 def _subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For pieces of equal length: their words, their subsequences' codes, and those codes' gaps.
+    """For pieces of equal length: their words, their subsequences' codes, and those codes' steps.
 
     A letter that is repeated counts once, so ``doooolt`` is ``dolt``.
     """
@@ -105,18 +109,19 @@ def _subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
     for size in np.unique(sizes).tolist():
         places = [(at, at + b, at + c) for b, c in _SHAPES for at in range(size + 2 - c)]
         first, second, third = np.array(places).T
+        steps = (PLACES_PER_GAP * (third - first - 2) + first).astype(np.int32)
         pieces = np.flatnonzero(sizes == size)
         for some in np.array_split(pieces, -(-len(pieces) // _PIECES_AT_ONCE)):
             symbols = np.full((len(some), size + 2), ord(" "), np.int32)
             symbols[:, 1:-1] = data[starts[some, None] + np.arange(size)]
             codes = symbols[:, first] << 16 | symbols[:, second] << 8 | symbols[:, third]
-            yield owners[some], codes, (third - first - 2).astype(np.int32)
+            yield owners[some], codes, steps
 
 
-def _norms(codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+def _norms(codes: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """The length of each row's vector, in which the weights of equal subsequences add up."""
-    ordered = np.sort(codes << 2 | gaps, axis=1).ravel()
+    ordered = np.sort(codes << 6 | steps, axis=1).ravel()
     row = np.repeat(np.arange(len(codes), dtype=np.int32), codes.shape[1])
-    runs = run_offsets(ordered >> 2, row)[:-1]
-    weights = np.add.reduceat(_GAP_WEIGHTS[ordered & 3], runs)
+    runs = run_offsets(ordered >> 6, row)[:-1]
+    weights = np.add.reduceat(_WEIGHTS[ordered & 63], runs)
     return np.sqrt(np.bincount(row[runs], weights * weights)).astype(np.float32)

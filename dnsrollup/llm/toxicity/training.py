@@ -4,7 +4,7 @@ Every sentence of a clean text is clean, while a toxic text only has some toxic
 best-scoring ones stand for it, and are chosen again after each fit. See Andrews, Tsochantaridis
 and Hofmann, "Support vector machines for multiple-instance learning", NIPS 2002. Where each text
 is one sentence, this is the ordinary machine. Toxic sentences are also shown with a character
-inserted, which moves the boundary out to where such spellings lie.
+inserted at several places, which moves the boundary out to where such spellings lie.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ import pyarrow as pa
 
 from dnsrollup.llm.arrays import offsets_of, owners_of, ranges, sigmoid, sums
 from dnsrollup.llm.toxicity.kernel import LandmarkKernel
+from dnsrollup.llm.toxicity.landmarks import choose_landmarks
 from dnsrollup.llm.toxicity.sentences import Sentences
 
 _PASSES = 3
 _CLEAN_SENTENCES_PER_PASS = 3000
 _SENTENCES_AT_ONCE = 2000
 _TELLING_SENTENCES = 3
+_DISGUISES = 3
 _NEWTON_STEPS = 25
+_CALIBRATION_RIDGE = 0.02
 
 EVIDENCE_SIZE = _TELLING_SENTENCES + 2
 
@@ -45,7 +48,7 @@ def fit_machine(
     """The machine for texts of which ``toxic`` marks some, and its margin on every sentence."""
     random = np.random.default_rng(0)
     text_of_sentence = owners_of(sample.sentence_offsets)
-    word_values, kernel = _choose_landmarks(sample, toxic, n_landmarks)
+    word_values, kernel = choose_landmarks(sample, toxic, n_landmarks)
     to_features = kernel.nystroem_map().astype(np.float32)
     margins = sample.add_up(word_values) - 1
 
@@ -59,8 +62,11 @@ def fit_machine(
         positives = order[telling & toxic[text_of_sentence]]
 
         plain = _similarities(kernel, sample, positives)
-        disguised = plain + _disguise(kernel, sample, positives, word_values, random)
-        rows = np.concatenate([plain, disguised, _similarities(kernel, sample, negatives)])
+        disguised = [
+            plain + _disguise(kernel, sample, positives, word_values, random)
+            for _ in range(_DISGUISES)
+        ]
+        rows = np.concatenate([plain, *disguised, _similarities(kernel, sample, negatives)])
         signs = np.where(np.arange(len(rows)) < len(rows) - len(negatives), 1.0, -1.0)
         weights = solve_svm(rows @ to_features, signs, cost)
         machine = SentenceMachine(kernel, to_features @ weights[:-1], weights[-1])
@@ -109,7 +115,7 @@ def text_evidence(margins: np.ndarray, sentence_offsets: np.ndarray) -> np.ndarr
 
 def calibrate(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Coefficients that turn evidence into log odds: Platt's logistic fit, with weighted rows."""
-    ridge = np.append(np.full(evidence.shape[1] - 1, 0.02), 1e-6)
+    ridge = np.append(np.full(evidence.shape[1] - 1, _CALIBRATION_RIDGE), 1e-6)
     coefficients = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
         chance = sigmoid(evidence @ coefficients)
@@ -119,52 +125,6 @@ def calibrate(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> n
     return coefficients
 
 
-def _choose_landmarks(
-    sample: Sentences, toxic: np.ndarray, n_landmarks: int
-) -> tuple[np.ndarray, LandmarkKernel]:
-    """Each word's strength as a cue; and the cues, with the clean words most like them, as kernel.
-
-    Cues are picked greedily to cover the toxic texts. A text counts less for each cue that it has
-    already, so that a group of near copies cannot fill the list with its own words. A strength
-    below 1 may be chance, and makes a sentence stand for its text only if the text has no better.
-    """
-    size = len(sample.vocabulary)
-    text_of_word = owners_of(sample.word_offsets[sample.sentence_offsets])
-    pairs = np.sort(text_of_word * size + sample.words)
-    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
-    in_clean = np.bincount(word[~toxic[text]], minlength=size)
-    text, word = text[toxic[text]], word[toxic[text]]
-    in_toxic = np.bincount(word, minlength=size)
-
-    expected = (in_clean + 1) * len(word) / max(in_clean.sum(), 1)
-    purity = (1 - expected / in_toxic.clip(min=1)).clip(min=0) ** 4
-    strength = _significance(in_toxic, in_clean).clip(0.01, 2) ** 4
-    text, word = text[purity[word] > 0], word[purity[word] > 0]
-    unexplained, cues = np.ones(len(toxic)), np.zeros(size)
-    for _ in range(n_landmarks * 3 // 4):
-        gains = np.bincount(word, unexplained[text], size) * purity
-        if not gains.any():
-            break
-        best = gains.argmax()
-        cues[best], purity[best] = strength[best], 0
-        unexplained[text[word == best]] /= 2
-
-    chosen = np.flatnonzero(cues)
-    of_cues = LandmarkKernel(sample.vocabulary.take(chosen))
-    likeness = of_cues.expansion(sample.vocabulary, cues[chosen])
-    confusing = np.where(cues > 0, 0, likeness**2 * np.log1p(in_clean))
-    lookalikes = np.argsort(-confusing, kind="stable")[: n_landmarks - len(chosen)]
-    landmarks = np.append(chosen, lookalikes[confusing[lookalikes] > 0])
-    return cues, LandmarkKernel(sample.vocabulary.take(landmarks))
-
-
-def _significance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Each word's log-likelihood ratio, in units of what the luckiest word reaches by chance."""
-    counts = np.stack([in_toxic, in_clean]) + 1e-9
-    expected = counts.sum(0) * counts.sum(1, keepdims=True) / counts.sum()
-    return (counts * np.log(counts / expected)).sum(0) / np.log(np.count_nonzero(in_toxic) + 1)
-
-
 def _similarities(kernel: LandmarkKernel, sample: Sentences, chosen: np.ndarray) -> np.ndarray:
     """The kernel between the chosen sentences and the landmarks."""
     rows = []

@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 
 from dnsrollup.llm import jobs
 from dnsrollup.llm.toxicity.classifier import fit_toxicity_model
-from dnsrollup.llm.toxicity.kernel import DEGREE, GAP_DECAY, LandmarkKernel
+from dnsrollup.llm.toxicity.kernel import DEGREE, GAP_DECAY, PLACES_PER_GAP, LandmarkKernel
 from dnsrollup.llm.toxicity.sentences import Sentences
 from dnsrollup.llm.toxicity.training import solve_svm
-from tests.llm.corpus import ODD_TEXTS, frame, prose
+from tests.llm.corpus import ODD_TEXTS, frame, prose, words
 
 # Mild insults, put into made-up prose for the test.
 INSULTS = ["nitwit", "blockhead", "dimwitted"]
@@ -27,7 +27,7 @@ def subsequences(word):
     weights = Counter()
     for i, j, k in combinations(range(len(symbols)), 3):
         if k - i <= 4:
-            weights[symbols[i], symbols[j], symbols[k]] += GAP_DECAY ** (k - i - 2)
+            weights[symbols[i], symbols[j], symbols[k]] += GAP_DECAY ** (k - i - 2 + i / PLACES_PER_GAP)
     return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
 
 
@@ -61,9 +61,9 @@ def model(spark):
 
 @settings(max_examples=25, deadline=None)
 @given(*[st.lists(st.text("abcé", max_size=12), min_size=1, max_size=6)] * 2)
-def test_the_kernel_counts_gapped_subsequences(words, landmarks):
-    found = LandmarkKernel(pa.array(landmarks)).similarities(pa.array(words))
-    expected = [[kernel(word, landmark) for landmark in landmarks] for word in words]
+def test_the_kernel_counts_gapped_subsequences(spelled, landmarks):
+    found = LandmarkKernel(pa.array(landmarks)).similarities(pa.array(spelled))
+    expected = [[kernel(word, landmark) for landmark in landmarks] for word in spelled]
     assert found == pytest.approx(np.array(expected), abs=1e-4)
 
 
@@ -133,6 +133,17 @@ def test_a_large_group_of_copies_does_not_crowd_out_other_insults(spark):
     assert model.probabilities(pa.array(unseen)).min() >= 0.3
 
 
+def test_an_insult_is_learned_from_forms_that_never_repeat(spark):
+    rng = random.Random(5)
+    forms = [f"nitwit{ending}" for ending in dict.fromkeys(words(rng, 200))]
+    toxic = [with_words(rng, prose(rng), [form]) for form in forms]
+    texts = [(prose(rng), 0) for _ in range(200)] + [(text, 1) for text in toxic[:60]]
+    model = fit(spark, [(n, *row) for n, row in enumerate(texts)], n_landmarks=24)
+
+    assert model.probabilities(pa.array(toxic[60:])).min() >= 0.3
+    assert model.probabilities(pa.array([prose(rng) for _ in range(50)])).max() < 0.3
+
+
 def test_held_out_accuracy(spark, large_tables):
     scored = jobs.toxicity_scores(spark, large_tables).where("held_out")
     rows = scored.join(jobs.read(spark, large_tables, "labels"), "doc_id").collect()
