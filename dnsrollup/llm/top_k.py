@@ -3,9 +3,10 @@
 Queries and candidates are dealt into blocks, and a task searches one block of candidates for one
 block of queries. It lays the candidates out by dimension and adds up scores a few dimensions at a
 time. By the Cauchy-Schwarz inequality, the dimensions still to come add at most the product of
-the two vectors' remaining norms, so candidates that cannot reach the k-th best score are dropped
-and the rest are compacted. See Kuffo, Krippner and Boncz, "PDX: a data layout for vector
-similarity search", SIGMOD 2025.
+the two vectors' remaining norms, so candidates that cannot reach the k-th best score are dropped.
+While many are left, a step is one matrix product for several queries; then the survivors are
+compacted, and only their values are read. See Kuffo, Krippner and Boncz, "PDX: a data layout for
+vector similarity search", SIGMOD 2025.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ DIMENSIONS_PER_STEP = 16
 _LEAST_BLOCK_ROWS = 256
 # Squared norms below these keep every partial inner product exact in a double and in a long.
 _EXACT_IN_DOUBLE, _EXACT_IN_LONG = 2.0**52, 2.0**62
+_NO_BAR = -(1 << 62)
+_PAIRS_AT_ONCE, _QUERIES_AT_ONCE = 1 << 18, 256
+_STRIPES_PER_RANK = 4
+# While a larger share of the pairs is left, scanning them all is cheaper than picking those out.
+_COMPACT_BELOW = 1 / 16
 
 
 def quantize(rows: DataFrame, scale: int, column: str = "embedding") -> DataFrame:
@@ -80,35 +86,80 @@ def top_k_inner_products(
 
 
 class ColumnarBlock:
-    """Candidates in vertical layout: one row of ``columns`` per dimension."""
+    """Candidates in vertical layout: one row of ``columns`` per dimension.
 
-    def __init__(self, ids: np.ndarray, columns: np.ndarray) -> None:
-        self._ids, self._columns = ids, columns
-        self._norms_from = _remaining_norms(columns)
+    ``products`` counts the multiplications that its searches have spent on scores.
+    """
+
+    def __init__(self, ids: np.ndarray, columns: np.ndarray, k: int) -> None:
+        self._k, self._stripes = k, min(_STRIPES_PER_RANK * k, len(ids))
+        # Dealt out in turn, so that similar rows which lie together lead different stripes.
+        dealt = np.argsort(np.arange(len(ids)) % max(self._stripes, 1), kind="stable")
+        self._ids, self._columns = ids[dealt], columns.take(dealt, axis=1)
+        self._norms_from = _remaining_norms(self._columns)
         self.products = 0
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best candidates. ``products`` counts the multiplications."""
-        query_norms = _remaining_norms(query)
-        alive = np.flatnonzero(self._ids != query_id)
-        scores = np.zeros(len(alive), self._columns.dtype)
-        bar = -np.inf
-        for step, start in enumerate(range(0, len(query), DIMENSIONS_PER_STEP), 1):
-            stop = start + DIMENSIONS_PER_STEP
-            scores += self._partial_scores(query, slice(start, stop), alive)
-            if len(alive) > k:
-                leaders = np.argpartition(scores, -k)[-k:]
-                rest = self._partial_scores(query, slice(stop, None), alive[leaders])
-                bar = max(bar, (scores[leaders] + rest).min())
-                hopeful = query_norms[step] * self._norms_from[step, alive] >= bar - scores
-                alive, scores = alive[hopeful], scores[hopeful]
-        best = np.lexsort((self._ids[alive], -scores))[:k]
-        return self._ids[alive[best]], scores[best].astype(np.int64)
-
-    def _partial_scores(self, query: np.ndarray, dimensions: slice, of: np.ndarray) -> np.ndarray:
-        values = self._columns[dimensions].take(of, axis=1)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Rows of query ids, candidate ids and scores: the best ``k`` per column of ``queries``."""
+        norms = _remaining_norms(queries)
+        scanned, scores, bars, hopeful = self._scan(query_ids, queries, norms)
+        query, alive = np.divmod(np.flatnonzero(hopeful), max(len(self._ids), 1))
+        scores = scores[query, alive]
+        for step in range(scanned, len(norms) - 1):
+            scores += self._partial_scores(queries, _dimensions(step), query, alive)
+            at_most = norms[step + 1, query] * self._norms_from[step + 1, alive]
+            kept = at_most >= bars[query] - scores
+            query, alive, scores = query[kept], alive[kept], scores[kept]
+
+        order = np.lexsort((self._ids[alive], -scores, query))
+        best = order[ranges(0, np.bincount(query)) < self._k]
+        return np.stack([query_ids[query[best]], self._ids[alive[best]], scores[best].astype(int)])
+
+    def _scan(
+        self, query_ids: np.ndarray, queries: np.ndarray, norms: np.ndarray
+    ) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """Take steps over all pairs until few are left.
+
+        Gives the steps taken, the partial scores, each query's bar and the pairs that may reach it.
+        """
+        others = self._ids != query_ids[:, None]
+        scores = np.zeros(others.shape, self._columns.dtype)
+        bars = np.full(len(query_ids), _NO_BAR, scores.dtype)
+        step, hopeful = 0, others
+        while step < len(norms) - 1 and np.count_nonzero(hopeful) > _COMPACT_BELOW * others.size:
+            columns = self._columns[_dimensions(step)]
+            scores += queries[_dimensions(step)].T @ columns
+            self.products += len(query_ids) * columns.size
+            step += 1
+            if self._stripes >= self._k:
+                bars = np.maximum(bars, self._bars(queries, step, scores, others))
+                hopeful = np.outer(norms[step], self._norms_from[step]) >= bars[:, None] - scores
+                hopeful &= others
+        return step, scores, bars, hopeful
+
+    def _bars(
+        self, queries: np.ndarray, step: int, scores: np.ndarray, others: np.ndarray
+    ) -> np.ndarray:
+        """A score that ``k`` candidates reach, from the whole scores of each stripe's leader."""
+        width = len(self._ids) // self._stripes
+        striped = scores[:, : self._stripes * width].reshape(len(scores), self._stripes, width)
+        leader = (striped.argmax(axis=2) + width * np.arange(self._stripes)).ravel()
+        query = np.repeat(np.arange(len(scores)), self._stripes)
+        rest = slice(step * DIMENSIONS_PER_STEP, None)
+        whole = scores[query, leader] + self._partial_scores(queries, rest, query, leader)
+        whole[~others[query, leader]] = _NO_BAR
+        return np.sort(whole.reshape(len(scores), -1))[:, -self._k]
+
+    def _partial_scores(
+        self, queries: np.ndarray, dimensions: slice, query: np.ndarray, candidate: np.ndarray
+    ) -> np.ndarray:
+        values = self._columns[dimensions].take(candidate, axis=1)
         self.products += values.size
-        return query[dimensions] @ values
+        return np.einsum("dp,dp->p", queries[dimensions].take(query, axis=1), values)
+
+
+def _dimensions(step: int) -> slice:
+    return slice(step * DIMENSIONS_PER_STEP, (step + 1) * DIMENSIONS_PER_STEP)
 
 
 def _remaining_norms(columns: np.ndarray) -> np.ndarray:
@@ -121,13 +172,12 @@ def _remaining_norms(columns: np.ndarray) -> np.ndarray:
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     vectors = pa.concat_tables([queries, candidates], promote_options="permissive")["vector"]
     columns = _by_dimension(vectors.combine_chunks())
-    ids = candidates["vec_id"].to_numpy()
-    block = ColumnarBlock(ids, np.ascontiguousarray(columns[:, len(queries) :]))
+    block = ColumnarBlock(candidates["vec_id"].to_numpy(), columns[:, len(queries) :], k)
 
-    found = [np.empty((3, 0), np.int64)]
-    for place, query_id in enumerate(queries["vec_id"].to_pylist()):
-        best, scores = block.search(query_id, columns[:, place].copy(), k)
-        found.append(np.stack([np.full(len(best), query_id), best, scores]))
+    query_ids = queries["vec_id"].to_numpy()
+    at_once = min(_QUERIES_AT_ONCE, math.ceil(_PAIRS_AT_ONCE / max(len(candidates), 1)))
+    together = np.array_split(np.arange(len(queries)), max(1, math.ceil(len(queries) / at_once)))
+    found = [block.search(query_ids[some], columns[:, some]) for some in together]
     return pa.table(dict(zip(["query_id", "vec_id", "score"], np.concatenate(found, axis=1))))
 
 

@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from dnsrollup.llm import jobs, statements
 from dnsrollup.llm.top_k import ColumnarBlock, quantize, top_k_inner_products
@@ -51,13 +53,36 @@ def test_bounds_spare_most_dimensions_where_there_are_close_neighbours():
     rng = np.random.default_rng(1)
     centres = rng.integers(-100, 100, (50, 128))
     vectors = np.repeat(centres, 40, axis=0) + rng.integers(-5, 5, (2000, 128))
-    block = ColumnarBlock(np.arange(2000), vectors.T.copy())
+    block = ColumnarBlock(np.arange(2000), vectors.T, k=5)
 
-    _, scores = block.search(-1, vectors[0], 5)
+    _, _, scores = block.search(np.array([-1]), vectors[:1].T)
     assert scores.tolist() == sorted(vectors @ vectors[0], reverse=True)[:5]
     assert block.products < vectors.size / 3
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.integers(0, 400),
+    st.integers(0, 70),
+    st.integers(1, 7),
+    st.sampled_from([(1, float), (100, float), (2**26, np.int64)]),
+)
+def test_a_block_is_exact_for_ties_clusters_and_huge_scores(rows, dimensions, k, kind):
+    (spread, dtype), rng = kind, np.random.default_rng([rows, dimensions])
+    centres = rng.integers(-spread, spread + 1, (rows // 10 + 1, dimensions))
+    vectors = rng.choice(centres, rows) + rng.integers(0, 2, (rows, dimensions))
+    ids = rng.permutation(rows)
+    found = ColumnarBlock(ids, vectors.T.astype(dtype), k).search(
+        ids[:9], vectors[:9].T.astype(dtype)
+    )
+
+    expected = []
+    for own, query in zip(ids[:9], vectors):
+        ranked = sorted((-score, i) for score, i in zip(vectors @ query, ids) if i != own)
+        expected += [[own, i, -negated] for negated, i in ranked[:k]]
+    assert found.T.tolist() == expected
+
+
 def test_the_job_is_as_stated(spark, medium_tables):
     result = jobs.nearest_vectors(spark, medium_tables).toArrow()
     assert_same_table(result, stated(statements.NEAREST_VECTORS, medium_tables))
