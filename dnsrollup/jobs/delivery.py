@@ -19,7 +19,8 @@ from dnsrollup.sinks.tables import replace_table
 def resume_positions(spark: SparkSession, data: Data) -> DataFrame:
     """For every partition of every feed: where a restart begins, what expired and what waits."""
     inputs = Inputs(spark, data)
-    starts = _starts(inputs, delivery.last_commits(inputs.table("offset_commits")))
+    saved = delivery.last_commits(inputs.table("offset_commits"))
+    starts = materialize(_starts(inputs, inputs.messages(), saved), "start-positions")
     return delivery.with_backlog(starts, inputs.messages())
 
 
@@ -40,11 +41,14 @@ def resume_from_offsets(
     counters = CounterTable(spark, f"{folder}/counters")
     run = positions.next_run()
 
-    starts = _starts(inputs, positions.over(delivery.last_commits(inputs.table("offset_commits"))))
-    replace_table(starts.where("status != 'saved'"), f"{folder}/resets/run={run}")
-    ranges = positions.claim(delivery.unread_ranges(inputs.messages(), starts))
+    log = inputs.messages()
+    saved = positions.over(delivery.last_commits(inputs.table("offset_commits")))
+    known = materialize(_starts(inputs, log.limit(0), saved), "start-positions")
+    ranges = positions.claim(delivery.unread_ranges(log, known, inputs.feeds))
+    resets = _starts(inputs, ranges, saved).where("status != 'saved'")
+    replace_table(resets, f"{folder}/resets/run={run}")
 
-    unread = delivery.in_ranges(inputs.messages(), ranges)
+    unread = delivery.in_ranges(log, ranges)
     counters.add(run, keyed_counts(check_lines(unread), inputs.address_plan))
     positions.save(ranges, inputs.feeds)
     return counters.added_by(run)
@@ -89,7 +93,6 @@ def resolver_silences(
     return delivery.silences(Inputs(spark, data).messages(), longer_than)
 
 
-def _starts(inputs: Inputs, saved: DataFrame) -> DataFrame:
+def _starts(inputs: Inputs, partitions: DataFrame, saved: DataFrame) -> DataFrame:
     marks = inputs.table("retention_marks")
-    starts = delivery.start_positions(inputs.messages(), saved, marks, inputs.feeds)
-    return materialize(starts, "start-positions")
+    return delivery.start_positions(partitions, saved, marks, inputs.feeds)

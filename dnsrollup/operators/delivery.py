@@ -75,10 +75,17 @@ def unread(messages: DataFrame, starts: DataFrame) -> DataFrame:
     return messages.join(broadcast_if_small(starts), PARTITION).where("msg_offset >= start_offset")
 
 
-def unread_ranges(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per partition: ``start_offset``, ``until_offset`` and ``first_arrival`` of what is unread."""
+def unread_ranges(messages: DataFrame, starts: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Per partition: ``start_offset``, ``until_offset`` and ``first_arrival`` of what is unread.
+
+    A feed's partition that ``starts`` lacks begins at 0, so the log need not be searched for such
+    partitions first.
+    """
     return (
-        unread(messages, starts)
+        messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
+        .join(broadcast_if_small(starts), PARTITION, "left")
+        .fillna(0, "start_offset")
+        .where("msg_offset >= start_offset")
         .groupBy(*PARTITION, "start_offset")
         .agg(
             F.expr("max(msg_offset) + 1 AS until_offset"),

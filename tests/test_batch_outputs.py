@@ -146,6 +146,22 @@ def test_resuming_counts_every_message_once_although_the_log_grows(spark, tables
     assert rows_of(resets, "run", "status", "lost_offsets") == [("run-0", "expired", 1)]
 
 
+def test_a_partition_that_only_the_log_knows_is_read_whole_and_reported(spark, tables, out):
+    log = messages([line()] * 3) + messages([line()] * 4, 50, partition=1)
+    data = tables(
+        dns_messages=log + messages([line()], topic="no_settings"),
+        offset_commits=[(1, "count_north", "north", 0, 2, NOON)],
+    )
+    added = [rows_of(delivery.resume_from_offsets(spark, data, out), "cnt") for _ in range(2)]
+
+    folder = f"{out}/resume_from_offsets"
+    assert added == [[(5,)], []]
+    resets = spark.read.parquet(f"{folder}/resets")
+    assert rows_of(resets, "run", "partition_id", "status") == [("run-0", 1, "unsaved")]
+    saved = PositionStore(spark, f"{folder}/positions").read()
+    assert rows_of(saved, "partition_id", "saved_offset") == [(0, 3), (1, 54)]
+
+
 def test_the_offset_audit_does_not_grow_on_a_rerun(spark, tables, out):
     data = tables(dns_messages=messages([None, None]) + messages([None], 70, NEXT_DAY))
     for _ in range(2):
