@@ -73,12 +73,13 @@ def drop_contaminated(found: DataFrame) -> DataFrame:
 
 def cut_hit_spans(found: DataFrame) -> DataFrame:
     """The rows of ``find_contamination`` with the hit spans cut out of ``text``."""
-    kept = """transform(
-        sequence(0, size(hit_spans)),
-        i -> string(substring(
-            substring(binary(text), 1, int(coalesce(get(hit_spans, i).start, octet_length(text)))),
-            int(coalesce(get(hit_spans, i - 1).end, 0) + 1))))"""
-    return found.withColumn("text", F.expr(f"if(n_hit = 0, text, array_join({kept}, ''))"))
+    first = "int(coalesce(get(hit_spans, i - 1).end, 0))"
+    stop = "int(coalesce(get(hit_spans, i).start, length(bytes)))"
+    between = f"string(substring(bytes, {first} + 1, {stop} - {first}))"
+    kept = f"array_join(transform(sequence(0, size(hit_spans)), i -> {between}), '')"
+    # The outer function names the text's bytes, which would otherwise be copied for each span.
+    cut = f"transform(array(binary(text)), bytes -> {kept})[0]"
+    return found.withColumn("text", F.expr(f"if(n_hit = 0, text, {cut})"))
 
 
 class WindowIndex:
@@ -125,6 +126,7 @@ class WindowIndex:
 
     def items_by_text(self, text: np.ndarray, window: np.ndarray) -> dict[int, set[str]]:
         """The ids of the items that hold the windows found in each text."""
+        text, window = np.divmod(np.unique(text << 32 | window), 1 << 32)
         starts = self._item_offsets[window]
         counts = self._item_offsets[window + 1] - starts
         pairs = np.unique(np.repeat(text, counts) << 32 | self._items[ranges(starts, counts)])

@@ -94,3 +94,12 @@ def test_the_job_is_as_stated(spark, small_tables):
     result = jobs.benchmark_contamination(spark, small_tables).toArrow()
     assert any(result["contaminated"].to_pylist())
     assert_same_table(result, stated(statements.BENCHMARK_CONTAMINATION, small_tables))
+
+
+def test_a_long_text_that_keeps_repeating_a_window_of_many_items(spark):
+    docs = frame(spark, [(1, "é asked often, " * 200_000)]).selectExpr("*", "1 bytes", "2 i")
+    items = frame(spark, [(number, "asked often") for number in range(5000)], "item_id")
+    row = cut_hit_spans(find_contamination(docs, items)).first()
+
+    assert (row.n_hit, len(row.hit_spans), len(row.item_ids)) == (400_000, 200_000, 5000)
+    assert row.text == "é , " * 200_000
