@@ -100,10 +100,12 @@ class RuleBook:
             if rule.verdict not in (ALLOW, BLOCK):
                 raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {rule.verdict}")
             self._by_host[rule.host.lower()].append(rule)
+        self._longest_host = max(map(len, self._by_host), default=0)
 
     def longest(self, host: str, path: str) -> Rule | None:
         """Of rules that are equally long, that with the longer host wins, and then a block."""
-        fitting = []
+        # A host that is cut here stays longer than any rule's, so only its whole labels can fit.
+        fitting, host = [], host[-self._longest_host - 1 :]
         while host:
             fitting += (rule for rule in self._by_host.get(host, ()) if path.startswith(rule.path))
             host = host.partition(".")[2]

@@ -64,5 +64,11 @@ def test_ties_between_rules_and_unknown_verdicts():
         RuleBook([Rule("maybe", "org", "/")])
 
 
+def test_a_host_of_a_million_labels_fits_by_its_whole_last_labels():
+    rule = Rule("block", "example.net", "/")
+    assert RuleBook([rule]).longest("a." * 1_000_000 + "example.net", "/") == rule
+    assert RuleBook([rule]).longest("a." * 1_000_000 + "badexample.net", "/") is None
+
+
 def test_an_empty_vocabulary_finds_nothing():
     assert Vocabulary([], {}).hits("http://casino.example.org/") == (0, 0, 0)
