@@ -3,6 +3,9 @@
 An answered lookup that finds no live entry makes one, so each entry depends on the one before. That
 chain is followed per resolver and domain, over bitmaps of the seconds that had an answer: 1,440
 words for a day, however many lookups there were. Everything else is counted in parallel.
+
+Few rows share a key here, so merging them before a shuffle would hold a whole split in memory and
+save little. They are shuffled first, into as many partitions as their number asks for.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dnsrollup.functions.times import DAY, MINUTE
 from dnsrollup.plans.scratch import materialize
+from dnsrollup.plans.sizing import partitions_for_rows, partitions_for_scan
 
 LIFETIMES = (60, 300, 3600)
 
@@ -31,7 +35,9 @@ def cache_sizes(lookups: DataFrame, lifetimes: Sequence[int] = LIFETIMES) -> Dat
         raise ValueError("give at least one lifetime, each of a second or more")
     ttl = F.explode(F.lit(sorted(set(lifetimes)))).alias("ttl_seconds")
     seconds = materialize(_seconds(lookups), "cache-seconds")
-    chains = _answered_days(seconds, min(MINUTE, *lifetimes)).select("*", ttl)
+    # A second starts at most one entry per lifetime.
+    partitions = partitions_for_rows(seconds.sparkSession, seconds.count() * len(set(lifetimes)))
+    chains = _answered_days(seconds, min(MINUTE, *lifetimes), partitions).select("*", ttl)
     entries = chains.selectExpr(*_NAME, "ttl_seconds", f"explode_outer({_ENTRY_STARTS}) AS start")
     entries = materialize(entries, "cache-entries")
 
@@ -39,12 +45,12 @@ def cache_sizes(lookups: DataFrame, lifetimes: Sequence[int] = LIFETIMES) -> Dat
     totals = seconds.groupBy(*_RESOLVER).agg(
         F.expr("sum(lookups) AS lookups"), F.expr("sum(leading) AS leading")
     )
-    covered = _covered(seconds.where("leading > 0").select("*", ttl), entries)
+    covered = _covered(seconds.where("leading > 0").select("*", ttl), entries, partitions)
     hits = "lookups - leading + coalesce(covered, 0) - coalesce(entries, 0)"
     return (
         totals.select("*", ttl)
         .join(covered.groupBy(*per_cache).agg(F.expr("sum(leading) AS covered")), per_cache, "left")
-        .join(_peaks(entries), per_cache, "left")
+        .join(_peaks(entries, partitions), per_cache, "left")
         .selectExpr(
             *per_cache,
             "lookups",
@@ -63,7 +69,7 @@ def _seconds(lookups: DataFrame) -> DataFrame:
     return (
         lookups.where("msg_key IS NOT NULL")
         .select(*_NAME, "second", "partition_id", "msg_offset", "is_unanswered")
-        .repartition(*_NAME, "second")
+        .repartition(partitions_for_scan(lookups), *_NAME, "second")
         .distinct()
         .withColumn("first_answer", first_answer)
         .groupBy(*_NAME, "second")
@@ -74,14 +80,17 @@ def _seconds(lookups: DataFrame) -> DataFrame:
     )
 
 
-def _answered_days(seconds: DataFrame, width: int) -> DataFrame:
+def _answered_days(seconds: DataFrame, width: int, partitions: int) -> DataFrame:
     """Per name, its ``days`` in order, each with the bitmaps of ``width`` seconds in order."""
     return (
         seconds.where("lookups > leading")
-        .groupBy(*_NAME, F.expr(f"second - second % {width} AS opens"))
+        .selectExpr(*_NAME, "second", f"(second - second % {width}) DIV {DAY} AS day")
+        .repartition(partitions, *_NAME, "day")
+        .groupBy(*_NAME, "day", F.expr(f"second - second % {width} AS opens"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(second % {width}))) AS bits"))
-        .groupBy(*_NAME, F.expr(f"opens DIV {DAY}"))
+        .groupBy(*_NAME, "day")
         .agg(F.expr("sort_array(collect_list(struct(opens, bits))) AS bitmaps"))
+        .repartition(partitions, *_NAME)
         .groupBy(*_NAME)
         .agg(F.expr("sort_array(collect_list(bitmaps)) AS days"))
     )
@@ -102,18 +111,19 @@ _ENTRY_STARTS = f"""
             today || array(bitmap.opens + bit_count(({_AFTER_EXPIRY} & -{_AFTER_EXPIRY}) - 1)))))"""
 
 
-def _covered(seconds: DataFrame, entries: DataFrame) -> DataFrame:
+def _covered(seconds: DataFrame, entries: DataFrame, partitions: int) -> DataFrame:
     """The seconds in which an entry from before is live. Each meets two entries at most."""
     keys = [*_NAME, "ttl_seconds", "period"]
     periods = "explode(sequence(start DIV ttl_seconds, start DIV ttl_seconds + 1)) AS period"
     return (
         seconds.selectExpr("*", "second DIV ttl_seconds AS period")
-        .join(entries.selectExpr("*", periods), keys)
+        .repartition(partitions, *keys)
+        .join(entries.selectExpr("*", periods).repartition(partitions, *keys).hint("merge"), keys)
         .where("start < second AND second < start + ttl_seconds")
     )
 
 
-def _peaks(entries: DataFrame) -> DataFrame:
+def _peaks(entries: DataFrame, partitions: int) -> DataFrame:
     """Per cache, its ``entries`` and the most that were live at once. Days are summed apart."""
     cache = [*_RESOLVER, "ttl_seconds"]
     days = f"explode(sequence(start DIV {DAY}, (start + ttl_seconds - 1) DIV {DAY})) AS day"
@@ -121,10 +131,12 @@ def _peaks(entries: DataFrame) -> DataFrame:
                          start + ttl_seconds, -count, 0L) AS (moment, step, made)"""
     live = F.sum("step").over(Window.partitionBy(*cache, "day").orderBy("moment"))
     return (
-        entries.groupBy(*cache, "start")
+        entries.repartition(partitions, *cache, "start")
+        .groupBy(*cache, "start")
         .count()
         .selectExpr("*", days)
         .selectExpr(*cache, "day", steps)
+        .repartition(partitions, *cache, "day")
         .withColumn("live", live)
         .groupBy(*cache)
         .agg(F.expr("sum(made) AS entries"), F.expr("max(live) AS peak_entries"))

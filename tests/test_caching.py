@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from dnsrollup.jobs.reports import resolver_cache_sizing
-from tests.support.tables import NOON, at, line, rows_of, write_tables
+from tests.support.stages import stages_of
+from tests.support.tables import NOON, at, line, messages, rows_of, write_tables
 
 MIDNIGHT = 12 * 3600
 
@@ -41,3 +42,14 @@ def test_hits_and_peaks_around_midnight(spark, tmp_path, lifetimes):
         for resolver, lookups in sorted(by_resolver.items())
         for ttl in lifetimes
     ]
+
+
+def test_a_longer_log_gets_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dnsrollup.plans.sizing.ROWS_PER_TASK", 1000)
+    monkeypatch.setattr("dnsrollup.plans.sizing.FILE_BYTES_PER_TASK", 10_000)
+    log = messages(line(domain=f"d{number}.com", time=at(number * 300)) for number in range(6000))
+    tables = write_tables(tmp_path, dns_messages=log)
+
+    stages = stages_of(spark, lambda: resolver_cache_sizing(spark, tables).collect())
+
+    assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) <= 3000
