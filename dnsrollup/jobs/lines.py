@@ -92,9 +92,9 @@ def lookup_events(
 ) -> DataFrame:
     """Load the log into a typed table of single lookups, partitioned by day.
 
-    Messages that are no lookups are quarantined with their line and a reason in the same pass. The
-    log is roughly in time order already, so it is written without a shuffle. A rerun replaces what
-    the log gave, and the late lines of the next log join their days.
+    Messages that are no lookups are quarantined with their line and a reason in the same pass. A
+    writer sorts all its rows by day, so it gets a bounded share of them, not a split of the log. A
+    rerun replaces what the log gave, and the late lines of the next log join their days.
     """
     messages = Inputs(spark, data).messages()
     table = backfill(
@@ -103,7 +103,6 @@ def lookup_events(
         ["status", "day"],
         LogSpan.of(messages),
         Days(first_day, last_day),
-        cluster=False,
     )
     return accepted(table).select(*LOOKUP_COLUMNS)
 

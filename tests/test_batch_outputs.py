@@ -11,7 +11,9 @@ from dnsrollup.sinks.positions import PositionStore
 from dnsrollup.sinks.tables import replace_partitions
 from dnsrollup.sources.messages import TextFiles
 from tests.support.failures import stopping
-from tests.support.tables import NOON, counter, feed, line, messages, rows_of, write_tables
+from tests.support.plans import configured
+from tests.support.stages import stages_of
+from tests.support.tables import NOON, at, counter, feed, line, messages, rows_of, write_tables
 
 NEXT_DAY = NOON + timedelta(days=1)
 
@@ -189,6 +191,18 @@ def test_lines_that_are_no_lookups_are_quarantined(spark, tables, out):
     assert rows_of(quarantine, "reject_reason", "log_line") == list(zip(reasons, rejects))
 
 
+def test_no_writer_of_lookups_sorts_a_whole_split_of_the_log(spark, tables, out):
+    data = tables(dns_messages=messages(line(time=at(n * 60)) for n in range(4000)))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with configured(spark, small_tasks):
+        stages = stages_of(spark, lambda: lines.lookup_events(spark, data, out))
+    (writing,) = [stage for stage in stages if stage.outputRecords()]
+    assert writing.outputRecords() == 4000 and writing.numTasks() >= 4
+
+
 def test_unusable_ranges_are_reported(spark, tables, out):
     data = tables(ip_ranges=[(1, 2, "1", 750000), (2, 1, "1", 750000), (1, 2, None, 750000)])
     assert ranges.province_ranges(spark, data, out).count() == 1
