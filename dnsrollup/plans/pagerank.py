@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from dnsrollup.plans.joins import join_hot_keys
 from dnsrollup.plans.scratch import Scratch, materialize
+from dnsrollup.plans.sizing import partitions_for_rows
 
 LINKS_PER_SHARD = 1_000_000
 
+_LINKS_PER_TASK = 2_000_000
 _STEPS_PER_QUERY = 4
 _STEPS_PER_CYCLE = 16
 _CHAIN_DOUBLINGS = 4
@@ -88,8 +90,12 @@ def _moves(shares: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def _partitioned(moves: DataFrame) -> DataFrame:
-    """Kept as the steps join them. A lost block is made again from the stored table."""
-    partitions = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Kept as the steps join them. A lost block is made again from the stored table.
+
+    In every step each partition sends one sum to each of its targets, so there are no more
+    partitions than the cores and the size of a task ask for.
+    """
+    partitions = partitions_for_rows(moves.sparkSession, moves.count(), _LINKS_PER_TASK)
     keys = ["id", "shard"]
     kept = moves.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     # The planner relies on a cache's partitioning only once the cache is filled.

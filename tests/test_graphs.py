@@ -14,11 +14,12 @@ import pytest
 from dnsrollup.jobs.security import site_navigation_rank
 from dnsrollup.plans import similarity
 from dnsrollup.plans.components import connected_components
-from dnsrollup.plans.pagerank import pagerank
+from dnsrollup.plans.pagerank import _hops, _partitioned, pagerank
 from dnsrollup.plans.scratch import Scratch
 from dnsrollup.plans.similarity import similar_sets
 from tests.support.compare import stated
 from tests.support.plans import configured, plan_of
+from tests.support.stages import rows_shuffled
 from tests.support.tables import frame, rows_of
 
 
@@ -88,6 +89,22 @@ def test_pagerank_shuffles_its_links_once_and_frees_its_steps(spark, monkeypatch
     assert plans and left == {"nodes", "hops", "steps"}
 
 
+def test_a_step_sends_few_sums_per_node_whatever_the_shuffle_setting(spark):
+    nodes, cores = 400, spark.sparkContext.defaultParallelism
+    links = spark.range(nodes * nodes).selectExpr(
+        f"id DIV {nodes} AS id", "0L AS shard", f"id % {nodes} AS target", "0.001D AS share"
+    )
+    scratch = Scratch(spark)
+    values = spark.range(nodes).selectExpr("id", "1L AS shards", "1D AS hop_0")
+    links = links.union(values.selectExpr("id", "0L", "id", "NULL"))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(8 * cores)}):
+        moves = _partitioned(scratch.materialize(links, "moves"))
+        shuffled = rows_shuffled(spark, _hops(values, moves).collect)
+    moves.unpersist()
+    scratch.free()
+    assert shuffled <= 4 * nodes * (cores + 1)
+
+
 def test_navigation_rank(spark, awkward_tables):
     lookups = stated("site_lookups", awkward_tables).to_pylist()
     visits = sorted({(row["client"], row["event_time"], row["site"]) for row in lookups})
