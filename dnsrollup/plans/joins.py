@@ -15,6 +15,8 @@ from dnsrollup.plans.columns import pinned
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 32 << 20
 
+_SIEVE_WORDS = 1_000_000
+
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if its files and its rows are both within their limit.
@@ -37,3 +39,17 @@ def join_hot_keys(
     """
     joined = pinned(rows, *keys).join(pinned(per_key, *keys), list(keys), how)
     return pinned(joined, *keys)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are among the wanted ones, and some others, without shuffling the rows.
+
+    Each wanted key sets one bit in a broadcast bitmap of fixed size. More keys therefore need no
+    more memory; they let more other rows through, for an exact step to drop.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({digest}, 6), {_SIEVE_WORDS})"
+    bit = f"shiftleft(1L, int({digest} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -160,13 +160,16 @@ class Ledger:
         """The table's content."""
         return self.merged(self.rows(days))
 
+    def rows_near(self, load: str) -> DataFrame:
+        """The rows from before a load that may share a key with it: those around its slots."""
+        if self._slot is None:
+            return self.rows(before=load)
+        slots = Slots.of(self.load_rows(load), self._day_column, self._slot)
+        return self.rows_around(slots, before=load)
+
     def touched_by(self, load: str, keys: Sequence[str]) -> DataFrame:
         """The content, as of a load, for the keys that it added to. Only its slots are read."""
-        added = self.load_rows(load)
-        if self._slot is None:
-            earlier = self.rows(before=load)
-        else:
-            earlier = self.rows_around(Slots.of(added, self._day_column, self._slot), before=load)
+        added, earlier = self.load_rows(load), self.rows_near(load)
         touched = join_hot_keys(earlier, added.select(*keys).distinct(), keys, "left_semi")
         return self.merged(added.unionByName(touched))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from dnsrollup.files import SharedPath
 from dnsrollup.functions.times import SLOT, day_text, time_at
 
-PUSHED_RUNS = 64
+# The runs become one generated method with the scan, and the JVM compiles none over 8,000 bytes.
+PUSHED_RUNS = 24
 # Writer options for a table that is sorted by slot. A reader can skip no less than a page.
 SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 

@@ -9,7 +9,7 @@ from dnsrollup.functions.domains import parent_names
 from dnsrollup.functions.times import HOUR, MINUTE, SLOT, period_number, period_start
 from dnsrollup.operators.lookups import to_lookups
 from dnsrollup.operators.sites import SiteRules
-from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
+from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys, sieved
 from dnsrollup.plans.scratch import Scratch, materialize
 from dnsrollup.sinks.ledger import Ledger, UpsertTable, merge_by
 from dnsrollup.sinks.tables import write_once
@@ -86,7 +86,7 @@ class FloodAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._sites = sites
-        self._min_lookups = min_lookups
+        self._is_alert = f"is_new AND lookups >= {min_lookups}"
         # One row per name, so that distinct names stay exact without a set per client.
         self._names = Ledger(
             spark,
@@ -113,25 +113,38 @@ class FloodAlerts(StreamJob):
         return lookups.select("client", "domain", "day", minute_start, "is_unanswered")
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
-        names = rows.groupBy("client", "domain", "day", "minute_start").agg(
-            F.expr("count(*) AS lookups"), F.expr("count_if(is_unanswered) AS unanswered")
-        )
+        # Few lookups repeat a name within its minute, so they are stored without a shuffle.
+        names = rows.selectExpr("*", "1 AS lookups", "int(is_unanswered) AS unanswered")
         if not self._names.add(load, self._sites.with_site(names)):
             return
+        added = self._names.load_rows(load).withColumn("is_new", F.lit(True))
+        stored = added.unionByName(self._names.rows_near(load).withColumn("is_new", F.lit(False)))
         minutes = (
-            self._names.touched_by(load, self._MINUTE)
+            self._in_busy_minutes(stored)
             .groupBy(*self._MINUTE)
             .agg(
                 F.expr("sum(lookups) AS lookups"),
-                F.expr("count(*) AS domains"),
+                F.expr("count(DISTINCT domain) AS domains"),
                 F.expr("sum(unanswered) AS unanswered"),
+                F.expr("any(is_new) AS is_new"),
             )
         )
-        self.alerts.put(load, minutes.where(f"lookups >= {self._min_lookups}"))
+        self.alerts.put(load, minutes.where(self._is_alert))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _in_busy_minutes(self, names: DataFrame) -> DataFrame:
+        """The rows of the minutes that may be alerts, found by shuffling hashes instead of names.
+
+        Minutes that share a hash only look busier than they are.
+        """
+        hashed = names.withColumn("digest", F.xxhash64(*self._MINUTE))
+        totals = hashed.groupBy("digest").agg(
+            F.expr("sum(lookups) AS lookups"), F.expr("any(is_new) AS is_new")
+        )
+        return sieved(hashed, totals.where(self._is_alert), ["digest"])
+
 
 class NewDomains(StreamJob):
     """Reports the first lookup of every domain that is not among the ``known`` ones.

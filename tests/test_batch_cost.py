@@ -1,16 +1,22 @@
 """A micro-batch reads and writes about as much, however much of the day is stored already."""
 
+import re
+
 import pytest
 
 from dnsrollup.feeds import Feed
 from dnsrollup.operators.sites import SiteRules
+from dnsrollup.plans.scratch import materialize
 from dnsrollup.sinks.cells import FolderCellStore
+from dnsrollup.sources.partitions import Slots
 from dnsrollup.streaming.alerts import FloodAlerts
 from dnsrollup.streaming.counts import RunningCounts
 from dnsrollup.streaming.landing import LogArchive
 from dnsrollup.streaming.recovery import FailureRecovery
 from dnsrollup.streaming.sessions import ClientSessions
 from dnsrollup.streaming.top_sites import SlidingTopSites
+from tests.support.plans import configured
+from tests.support.stages import rows_shuffled
 from tests.support.tables import DEFAULT_ROWS, frame
 
 LINES_PER_HOUR = 3600
@@ -76,3 +82,19 @@ def test_a_batch_with_a_late_line_does_not_read_the_day(spark, tmp_path, name):
         return rows_read_and_written(spark, lambda: job.add_batch("next", job.prepare(batch)))
 
     assert cost(23) - cost(5) < 3 * LINES_PER_HOUR
+
+
+def test_quiet_clients_are_shuffled_once_in_the_search_for_floods(spark, tmp_path):
+    job = FloodAlerts(spark, str(tmp_path), sites(spark))
+    batch = job.prepare(log(spark.range(0, LINES_PER_HOUR, 1, 2)))
+    assert rows_shuffled(spark, lambda: job.add_batch("hour", batch)) < 1.1 * LINES_PER_HOUR
+
+
+def test_a_scan_of_scattered_slots_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    scattered = spark.range(500).selectExpr("'20240101' AS day", "id * 3 AS slot")
+    stored = materialize(scattered, "slots")
+    covered = stored.where(Slots.of(stored, "day", "slot").cover("slot"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        covered.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000 and covered.count() == 500
