@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dnsrollup.functions.times import MINUTE, SLOT, time_at
 from dnsrollup.operators.lookups import to_lookups
+from dnsrollup.plans.joins import sieved
 from dnsrollup.sinks.ledger import Ledger, merge_by
 from dnsrollup.sources.messages import with_checked_ids
 from dnsrollup.sources.partitions import Slots
@@ -22,7 +23,7 @@ class FailureRecovery(StreamJob):
 
     ``recovered_after`` is null if that took longer than ``within_seconds``. Either side may arrive
     first. Successes are kept as one bitmap of seconds per minute, so a failure meets a few rows
-    however many successes there are.
+    however many successes there are. Most follow no failure, and are dropped as they are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 60) -> None:
@@ -77,9 +78,9 @@ class FailureRecovery(StreamJob):
     def _waits(self, failures: DataFrame, successes: DataFrame, how: str) -> DataFrame:
         """For each failure and minute within reach, the wait for that minute's next success."""
         minutes = f"sequence(second DIV {MINUTE}, (second + {self._within}) DIV {MINUTE})"
+        waiting = failures.selectExpr(*_FAILURE, f"explode({minutes}) AS minute")
         return (
-            failures.selectExpr(*_FAILURE, f"explode({minutes}) AS minute")
-            .join(successes.drop("day"), _MINUTE, how)
+            waiting.join(sieved(successes.drop("day"), waiting, _MINUTE), _MINUTE, how)
             .selectExpr("*", f"int(minute * {MINUTE} - second) AS until_minute")
             .selectExpr("*", "shiftright(seconds, greatest(-until_minute, 0)) AS later")
             .selectExpr("*", "greatest(until_minute, 0) + bit_count((later & -later) - 1) AS wait")
