stream_log_archive: find copies by runs of offsets

Symptom: Archiving 3.0 million messages read 9.26 million rows and shuffled 700 MB.
Evidence: Scattered redeliveries made the batches read 3.28 million stored ids again, and a batch was shuffled for the distinct, for the anti join and for the write.
Fix: The archive's files now mark runs of consecutive offsets in a run_length column, so a batch reads one row per run and drops old and new copies in one shuffle. Files without the column still work, and a batch with very many copies of one message still takes the distinct first.
Effect: at 1 GB of input CPU 925 -> 740 s, shuffle 7.51 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 9.39 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4773 -> 2677 s, shuffle 44.59 -> 24.13 GB, spill 9.27 -> 0.00 GB, read 59.21 -> 56.38 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 805 -> 302 MB; with hot keys, at 1 GB of input CPU 807 -> 696 s, shuffle 7.62 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 9.40 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dnsrollup.feeds import Feed
@@ -21,6 +21,12 @@ from dnsrollup.sources.partitions import SMALL_PAGES, Slots, read_partitions
 from dnsrollup.sources.tables import MESSAGE_ID, SCHEMAS, column_names
 from dnsrollup.streaming.base import StreamJob, cached
 
+# Copies are sorted out within short blocks of offsets, so a busy partition spreads over all tasks.
+_BLOCK = ["block", "topic", "partition_id"]
+_BLOCK_OFFSETS = 64
+# Only very many copies make a block larger. Each task then drops its own before the block meets.
+_MAX_BLOCK_ROWS = 4096
+
 
 class SourceIntake(StreamJob):
     """Keeps how many messages and bytes each partition has delivered, and which offsets."""
@@ -110,6 +116,10 @@ class LogArchive(StreamJob):
 
     A copy has the arrival time of its original, so the archive itself is the only state needed: a
     batch is compared with the ids stored for its own five minutes, however long ago that was.
+
+    Those ids are read as runs of consecutive offsets. A run's last message has its ``run_length``
+    and the others have 0; a file starts with the former, so that the pages of the rest are skipped.
+    A message stored without a length stands for itself.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -125,18 +135,78 @@ class LogArchive(StreamJob):
 
     def add_batch(self, load: str, rows: DataFrame) -> None:
         with cached(rows):
-            slots = Slots.of(rows, "arrival_day", "arrival_slot")
+            largest = Observation()
+            blocks = _with_block(rows).groupBy(*_BLOCK, "arrival_day", "arrival_slot").count()
+            blocks = blocks.observe(largest, F.max("count").alias("rows"))
+            slots = Slots.of(blocks, "arrival_day", "arrival_slot")
+            is_crowded = slots.days and largest.get["rows"] > _MAX_BLOCK_ROWS
+
             nearby = self._stored(slots.days).where(slots.cover("arrival_slot"))
-            earlier = nearby.where(F.col("batch") != load).select(*MESSAGE_ID)
-            fresh = rows.distinct().join(earlier, list(MESSAGE_ID), "left_anti")
+            earlier = _runs(nearby.where(F.col("batch") != load))
+            fresh = _with_run_length(_unseen(rows.distinct() if is_crowded else rows, earlier))
+            in_order = (
+                clustered(fresh, "arrival_day")
+                .sortWithinPartitions("arrival_day", F.col("run_length") == 0, "arrival_slot")
+                .withColumn("batch", F.lit(load))
+            )
             folders = ["arrival_day", "batch"]
-            fresh = clustered(fresh, "arrival_day").withColumn("batch", F.lit(load))
-            in_order = fresh.sortWithinPartitions(*folders, "arrival_slot")
             write_partitions(in_order, self.archive_path, *folders, cluster=False, **SMALL_PAGES)
 
     def read(self) -> DataFrame:
-        return self._stored().drop("arrival_slot", "batch")
+        return self._stored().drop("arrival_slot", "run_length", "batch")
 
     def _stored(self, days: Container[str] | None = None) -> DataFrame:
-        schema = f"{SCHEMAS['dns_messages']}, arrival_slot BIGINT, arrival_day STRING, batch STRING"
+        schema = (
+            f"{SCHEMAS['dns_messages']}, arrival_slot BIGINT, run_length INT,"
+            " arrival_day STRING, batch STRING"
+        )
         return read_partitions(self.spark, self.archive_path, schema, days)
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.expr(f"msg_offset DIV {_BLOCK_OFFSETS}"))
+
+
+def _runs(stored: DataFrame) -> DataFrame:
+    """The first id and the ``last_offset`` of each stored run. An id with a null matches none."""
+    ends = stored.where("run_length > 0 OR run_length IS NULL").dropna(subset=MESSAGE_ID)
+    return ends.selectExpr(
+        "topic",
+        "partition_id",
+        "msg_offset - coalesce(run_length - 1, 0) AS msg_offset",
+        "msg_offset AS last_offset",
+    )
+
+
+def _unseen(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct rows that lie in no run, with their ``block``. A run sorts before its rows."""
+    order = ["msg_offset", F.desc_nulls_last("last_offset"), "arrived_at", "msg_key", "log_line"]
+    so_far = Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    marks = {
+        "is_copy": F.row_number().over(so_far) > F.rank().over(so_far),
+        "is_stored": F.max("last_offset").over(so_far) >= F.col("msg_offset"),
+    }
+    return (
+        _with_block(rows.unionByName(runs, allowMissingColumns=True))
+        .withColumns(marks)
+        .where("NOT is_copy AND is_stored IS NOT TRUE")
+        .select("block", *rows.columns)
+    )
+
+
+def _with_run_length(rows: DataFrame) -> DataFrame:
+    """Replace ``block`` by ``run_length``.
+
+    Runs end with their block and with their slot, so a copy always meets the run that it lies in.
+    """
+    in_block = Window.partitionBy(*_BLOCK).orderBy("msg_offset")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    offset, slot = F.col("msg_offset"), F.col("arrival_slot")
+    follows = (offset - F.lag(offset).over(in_block) == 1) & (slot == F.lag(slot).over(in_block))
+    first = F.max(F.when(~F.col("follows"), offset)).over(so_far)
+    length = F.when(F.lead("follows").over(in_block), 0).otherwise(offset - first + 1)
+    return (
+        rows.withColumn("follows", follows.eqNullSafe(True))
+        .withColumn("run_length", length.cast("int"))
+        .drop("block", "follows")
+    )

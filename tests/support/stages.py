@@ -23,3 +23,7 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
 
 def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
