@@ -156,6 +156,11 @@ class Ledger:
         rows = self._scan(self._live_before(before), slots.days)
         return rows.where(slots.cover("_slot")).drop("_slot")
 
+    def other_rows_around(self, slots: Slots, load: str) -> DataFrame:
+        """Like ``rows_around``, with the loads after the named one as well as those before it."""
+        others = [entry for entry in _live(self._entries()) if entry.load != load]
+        return self._scan(others, slots.days).where(slots.cover("_slot")).drop("_slot")
+
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The table's content."""
         return self.merged(self.rows(days))

@@ -63,11 +63,17 @@ class FailureRecovery(StreamJob):
 
             ahead = Slots.between(new_failures, "second", f"second + {self._within}")
             opens = f"minute * {MINUTE}"
-            behind = Slots.between(new_successes, f"{opens} - {self._within}", opens)
-            found = self._waits(new_failures, self._successes.rows_around(ahead), "left").union(
-                self._waits(self._failures.rows_around(behind, before=load), new_successes, "inner")
+            behind = Slots.between(successes, f"{opens} - {self._within}", opens)
+            stored_failures = self._failures.rows_around(behind, before=load)
+            stored_successes = self._successes.other_rows_around(ahead, load)
+
+            newly_waiting = self._per_minute(new_failures)
+            waiting = _new_and_stored(newly_waiting, self._per_minute(stored_failures))
+            answers = _new_and_stored(
+                sieved(new_successes, waiting, _MINUTE),
+                sieved(stored_successes, newly_waiting, _MINUTE),
             )
-            self._failures.add(load, self._failures.merged(found))
+            self._failures.add(load, self._failures.merged(self._waits(waiting, answers)))
 
     def read(self) -> DataFrame:
         event_time = time_at(F.col("second")).alias("event_time")
@@ -75,12 +81,21 @@ class FailureRecovery(StreamJob):
             *MESSAGE_ID, "client", "domain", event_time, "recovered_after"
         )
 
-    def _waits(self, failures: DataFrame, successes: DataFrame, how: str) -> DataFrame:
-        """For each failure and minute within reach, the wait for that minute's next success."""
+    def _per_minute(self, failures: DataFrame) -> DataFrame:
+        """One row for each failure and ``minute`` within its reach."""
         minutes = f"sequence(second DIV {MINUTE}, (second + {self._within}) DIV {MINUTE})"
-        waiting = failures.selectExpr(*_FAILURE, f"explode({minutes}) AS minute")
+        return failures.selectExpr(*_FAILURE, f"explode({minutes}) AS minute")
+
+    def _waits(self, waiting: DataFrame, successes: DataFrame) -> DataFrame:
+        """For each failure and minute, the wait for that minute's next success, if either is new.
+
+        A new failure keeps the row of its own minute in any case, so that it gets stored.
+        """
+        answers = successes.selectExpr(*_MINUTE, "seconds", "is_new AS is_new_answer")
+        is_own_minute = f"minute = second DIV {MINUTE}"
         return (
-            waiting.join(sieved(successes.drop("day"), waiting, _MINUTE), _MINUTE, how)
+            waiting.join(answers, _MINUTE, "left")
+            .where(f"if(is_new, seconds IS NOT NULL OR {is_own_minute}, is_new_answer)")
             .selectExpr("*", f"int(minute * {MINUTE} - second) AS until_minute")
             .selectExpr("*", "shiftright(seconds, greatest(-until_minute, 0)) AS later")
             .selectExpr("*", "greatest(until_minute, 0) + bit_count((later & -later) - 1) AS wait")
@@ -89,3 +104,9 @@ class FailureRecovery(StreamJob):
                 f"bigint(if(later != 0 AND wait <= {self._within}, wait, NULL)) AS recovered_after",
             )
         )
+
+
+def _new_and_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Both as one table with the columns of ``new``, told apart by ``is_new``."""
+    earlier = stored.selectExpr(*new.columns, "false AS is_new")
+    return new.selectExpr("*", "true AS is_new").union(earlier)

@@ -2,7 +2,7 @@
 
 from dnsrollup.streaming.recovery import FailureRecovery
 from tests.support.plans import configured
-from tests.support.stages import rows_shuffled
+from tests.support.stages import rows_read, rows_shuffled
 from tests.support.tables import at, frame, line, messages, rows_of
 
 
@@ -16,3 +16,15 @@ def test_a_late_failure_does_not_shuffle_the_successes_of_its_slot(spark, tmp_pa
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_shuffled(spark, lambda: job.add_batch("late", late)) < 100
     assert rows_of(job.read(), "domain", "recovered_after") == [("d7.com", 9)]
+
+
+def test_the_successes_of_a_batch_are_read_back_once(spark, tmp_path):
+    job = FailureRecovery(spark, str(tmp_path))
+    failed = messages([line(domain="d7.com", answers=";")])
+    job.add_batch("failed", job.prepare(frame(spark, failed, "dns_messages")))
+    answered = [line(domain=f"d{number}.com", time=at(9)) for number in range(3000)]
+    mixed = messages([*answered, line(domain="d8.com", time=at(4), answers=";")], 1)
+    batch = job.prepare(frame(spark, mixed, "dns_messages"))
+
+    assert rows_read(spark, lambda: job.add_batch("mixed", batch)) < 1.5 * len(answered)
+    assert rows_of(job.read(), "domain", "recovered_after") == [("d7.com", 9), ("d8.com", 5)]

@@ -9,7 +9,7 @@ from dnsrollup.feeds import Feed
 from dnsrollup.jobs import streams
 from dnsrollup.operators.address_plan import AddressPlan
 from dnsrollup.operators.sites import SiteRules
-from dnsrollup.sinks.ledger import UpsertTable
+from dnsrollup.sinks.ledger import Ledger, UpsertTable
 from dnsrollup.sources.messages import MessageFiles
 from dnsrollup.sources.tables import read_table, table_path
 from dnsrollup.streaming.alerts import FloodAlerts, NewDomains, RejectRateAlerts, WatchlistHits
@@ -173,6 +173,29 @@ def test_failures_and_successes_meet_in_either_order(spark, tmp_path, deliver):
     assert rows_of(job.read(), "recovered_after") == [(None,), (None,), (0,), (31,), (60,)]
 
 
+def test_a_resumed_batch_meets_the_successes_that_came_meanwhile(spark, tmp_path, deliver):
+    job = FailureRecovery(spark, str(tmp_path))
+    batch = frame(spark, messages([line(answers=";"), line(time=at(40))], 5), "dns_messages")
+    with stopping(Ledger, "add", after_call=True):
+        job.add_batch("stopped", job.prepare(batch))
+    deliver(job, [line(time=at(7))])
+    job.add_batch("stopped", job.prepare(batch))
+    assert rows_of(job.read(), "recovered_after") == [(7,)]
+
+
+def test_recovery_with_nulls_repeated_ids_and_empty_batches(spark, tmp_path, deliver):
+    job = FailureRecovery(spark, str(tmp_path))
+    # The damaged lines are made up for the test.
+    failures = [line(answers=";"), None, "", "|||", line(domain="lost.com", answers=";")]
+    deliver(job, [])
+    deliver(job, failures, first_offset=0)
+    deliver(job, failures[:1], first_offset=0, topic=None, partition=None)
+    deliver(job, [line(time=at(60)), None])
+    deliver(job, failures, first_offset=0)
+    waits = rows_of(job.read(), "topic", "msg_offset", "recovered_after")
+    assert waits == [(None, 0, 60), ("north", 0, 60), ("north", 4, None)]
+
+
 def test_one_job_can_follow_the_archive_that_another_lands(spark, tmp_path, empty_tables):
     inbox = Live(MessageFiles(f"{tmp_path}/inbox"))
     archive = Live(MessageFiles(f"{tmp_path}/stream_log_archive/dns_messages.parquet"))
