periodic_lookups: count a day's gaps without a shuffle

Symptom: Searching 87 MB of log for clock-like lookups wrote and read 282 MB of shuffle.
Evidence: Three shuffles of 83, 95 and 104 MB followed each other. The middle one only counted equal gaps, and turned 2,585,237 rows into 2,579,561.
Fix: Equal gaps are now counted in the day's sorted times, which removes that shuffle and still spreads a busy client and domain over tasks by day. The domain comes first in the key, which compresses better, and pairs with too few times are dropped before the sort for the median.
Effect: at 1 GB of input CPU 838 -> 539 s, shuffle 3.03 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 839 -> 374 MB; at 6 GB of input CPU 3363 -> 2705 s, shuffle 18.13 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 487 -> 341 MB; with hot keys, at 1 GB of input CPU 792 -> 653 s, shuffle 3.03 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 839 -> 374 MB.

@@ -13,6 +13,9 @@ from dnsrollup.plans.joins import broadcast_if_small, join_hot_keys
 from dnsrollup.plans.ordering import in_overlapping_stretches
 from dnsrollup.plans.scratch import materialize
 
+# Rows are shuffled in the order of these keys, and compress better with the longer text first.
+_PAIR = ["domain", "client"]
+
 
 def spikes(lookups: DataFrame, min_lookups: int = 10, factor: int = 5) -> DataFrame:
     """The slots in which a domain gets over ``factor`` times its mean of the hour before."""
@@ -89,11 +92,13 @@ def beacons(lookups: DataFrame, min_times: int = 8, min_gap: int = 30) -> DataFr
     ``typical_gap`` is the lower median of the seconds between distinct times. At least four fifths
     of the gaps must lie within a tenth of it.
     """
-    pair = Window.partitionBy("client", "domain")
+    pair = Window.partitionBy(*_PAIR)
     gaps_so_far = F.sum("gaps").over(pair.orderBy("gap"))
     return (
         _gap_counts(lookups)
-        .withColumn("in_upper_half", gaps_so_far * 2 >= F.sum("gaps").over(pair))
+        .withColumn("all_gaps", F.sum("gaps").over(pair))
+        .where(f"all_gaps + 1 >= {min_times}")
+        .withColumn("in_upper_half", gaps_so_far * 2 >= F.col("all_gaps"))
         .withColumn("typical_gap", F.expr("min(if(in_upper_half, gap, NULL))").over(pair))
         .groupBy("client", "domain")
         .agg(
@@ -103,7 +108,7 @@ def beacons(lookups: DataFrame, min_times: int = 8, min_gap: int = 30) -> DataFr
             F.expr("min(typical_gap) AS typical_gap"),
             F.expr("sum(if(abs(gap - typical_gap) * 10 <= typical_gap, gaps, 0)) AS regular_gaps"),
         )
-        .where(f"times >= {min_times} AND typical_gap >= {min_gap}")
+        .where(f"typical_gap >= {min_gap}")
         .where("regular_gaps * 5 >= (times - 1) * 4")
     )
 
@@ -144,27 +149,26 @@ def lookalikes(site_lookups: DataFrame, popular_sites: int = 100) -> DataFrame:
 
 
 def _gap_counts(lookups: DataFrame) -> DataFrame:
-    """How often (``gaps``) each ``gap`` lies between a client's distinct times for a domain.
+    """How often in a day (``gaps``) each ``gap`` lies between a client's times for a domain.
 
     A day has at most 86,400 distinct seconds, so they are sorted as one array. The row for a day's
     first time carries when the day ``opens`` and ``closes``, and takes its gap from the day before.
-    Distinct gaps grow with the square root of the time span only, so the result is small per pair.
+    No more than 415 different gaps fit into a day, so even a busy pair has few rows to bring
+    together, and they are counted in the array without a shuffle of their own.
     """
-    days = lookups.groupBy("client", "domain", "day").agg(
-        F.expr("sort_array(collect_set(second)) AS seconds")
-    )
-    steps = days.selectExpr(
-        "client",
-        "domain",
-        """inline(transform(seconds, (second, place) -> struct(
-            second - get(seconds, place - 1) AS gap,
-            if(place = 0, second, NULL) AS opens,
-            if(place = 0, element_at(seconds, -1), NULL) AS closes)))""",
-    )
-    closed_before = F.lag("closes").over(Window.partitionBy("client", "domain").orderBy("opens"))
+    days = lookups.groupBy(*_PAIR, "day").agg(F.expr("sort_array(collect_set(second)) AS seconds"))
+    steps = "transform(seconds, (second, place) -> second - get(seconds, place - 1))"
+    closed_before = F.lag("closes").over(Window.partitionBy(*_PAIR).orderBy("opens"))
     return (
-        steps.groupBy(*steps.columns)
-        .count()
+        days.selectExpr("*", f"{steps} AS steps")
+        .selectExpr("*", "explode(array_distinct(steps)) AS gap")
+        .selectExpr(
+            *_PAIR,
+            "gap",
+            "if(gap IS NULL, 1, size(steps) - size(array_remove(steps, gap))) AS count",
+            "if(gap IS NULL, seconds[0], NULL) AS opens",
+            "if(gap IS NULL, element_at(seconds, -1), NULL) AS closes",
+        )
         .withColumn("gap", F.coalesce("gap", F.col("opens") - closed_before))
         .selectExpr("*", "if(gap IS NULL, 0, count) AS gaps")
     )
